@@ -60,6 +60,6 @@ class DailyDetection:
             .where(F.col("load_date").isNotNull())
             .select("account_id", "load_date", "day_count", "is_last", *Moments.names("baseline"))
         )
-        scored = attach(rows, baselines, [*ACCOUNT, "load_date"], "day_count")
-        batch.append(ANOMALIES, self.detector.judge(scored.withColumn("zscore", self.detector.zscore())))
+        scored = self.detector.with_zscore(attach(rows, baselines, [*ACCOUNT, "load_date"], "day_count"))
+        batch.append(ANOMALIES, self.detector.judge(scored))
         batch.upsert(BASELINES, baselines.where("is_last"))

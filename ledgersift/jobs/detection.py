@@ -1,6 +1,8 @@
 """From transaction files to explained anomalies and a closing report."""
 
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -41,12 +43,9 @@ def report_summary(
     An input that cannot be read is reported on standard error before the failure is passed on.
     """
     detector = detector or Detector(population=strict)
-    try:
+    with reporting_errors():
         anomalies = detect_strict(spark, path, detector, delivery) if strict else detect_lenient(spark, path, detector)
         summary = materialize(reports.summary(anomalies))
-    except (PySparkException, Py4JJavaError) as failure:
-        report_error(str(getattr(failure, "java_exception", failure)))
-        raise
 
     lines = {row.label: row.report_line for row in summary.collect()}
     print("=== Summary ===", lines.pop(reports.TOTAL_LABEL), "", "Anomaly type breakdown:", sep="\n")
@@ -55,6 +54,16 @@ def report_summary(
     return summary
 
 
+@contextmanager
+def reporting_errors() -> Iterator[None]:
+    """Report a failure of Spark within the block, then pass it on."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        report_error(str(getattr(failure, "java_exception", failure)))
+        raise
+
+
 def report_error(cause: str) -> None:
     """Print the first line of `cause` on standard error."""
     print(ERROR_PREFIX + cause.partition("\n")[0], file=sys.stderr)

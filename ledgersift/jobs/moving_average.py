@@ -26,7 +26,7 @@ def export_moving_average(
     averaged = with_moving_average(numbered, SYMBOL, [*BAR_ORDER, "line_id"], "close_price", length).drop("line_id")
     export_csv(averaged, target)
 
-    exported = read_export(spark, target, averaged.schema).fillna({"symbol": ""})
+    exported = read_export(spark, target, averaged.schema)
     if preview_rows:
         exported.orderBy("symbol", *BAR_ORDER).show(preview_rows)
     return exported

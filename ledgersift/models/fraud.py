@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.transactions.detector import amount_text
+from ledgersift.functions.formatting import amount_text
 from ledgersift.workspace import materialize
 
 TRANSACTION_KINDS = ("purchase", "transfer", "withdrawal", "payment", "refund")

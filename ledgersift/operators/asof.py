@@ -10,17 +10,27 @@ from ledgersift.operators.series import Series
 from ledgersift.workspace import materialize
 
 
-def join_as_of(rows: DataFrame, quotes: DataFrame, time: str, quote_time: str, keys: Sequence[str] = ()) -> DataFrame:
+def join_as_of(
+    rows: DataFrame, quotes: DataFrame, time: str, quote_time: str, keys: Sequence[str] = ()
+) -> DataFrame:
     """Add to each row the columns of the latest quote of its key not after it, however old; nulls if none.
 
     `quotes` holds one row per key and non-null `quote_time`. Only the distinct times of `rows` are
     sorted among the quotes; the rows themselves then meet their answer in an equi-join.
     """
-    quoted = [name for name in quotes.columns if name not in keys]
-    questions = rows.groupBy(*keys, time).agg(F.count("*").alias("_rows"))
-    answers = quotes.select(*keys, F.col(quote_time).alias(time), F.struct(quote_time, F.struct(*quoted).alias("values")).alias("_quote"))
-    # Quotes have no `_rows`, and nulls sort first, so a quote comes before the rows of its own time.
-    timeline = materialize(questions.unionByName(answers, allowMissingColumns=True))
-    standing = Series.of(timeline, keys, [time, "_rows"]).with_earlier_max("_standing", F.col("_quote")).to_frame()
-    lookup = standing.where(F.col("_rows").isNotNull()).select(*keys, time, "_rows", "_standing.values.*")
-    return attach(rows, materialize(lookup), [*keys, time], "_rows").drop("_rows")
+    quoted = [quote_time, *(name for name in quotes.columns if name not in (*keys, quote_time))]
+    events = rows.select(*keys, time).unionByName(
+        quotes.withColumn(time, F.col(quote_time)), allowMissingColumns=True
+    )
+    timeline = materialize(
+        events.groupBy(*keys, time).agg(
+            F.count_if(F.isnull(quote_time)).alias("_rows"), *(F.max(name).alias(name) for name in quoted)
+        )
+    )
+    own_quote = F.when(F.isnotnull(quote_time), F.struct(*quoted))
+    filled = Series.of(timeline, keys, [time]).with_earlier_max("_earlier", own_quote).to_frame()
+    standing = F.coalesce(own_quote, "_earlier")
+    answers = filled.where(F.col("_rows") > 0).select(
+        *keys, time, "_rows", *(standing[name].alias(name) for name in quoted)
+    )
+    return attach(rows, materialize(answers), [*keys, time], "_rows").drop("_rows")

@@ -1,21 +1,27 @@
-"""Separates groups that fit in an array from those that need the whole cluster."""
+"""Separates groups that one task can finish from those that need the whole cluster."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import join_on
+from ledgersift.operators.joins import LARGEST_GROUPS, attach, join_on
 from ledgersift.workspace import materialize
 
-# The largest group that may be gathered into an array: under 1 MB per numeric column.
-ROWS_PER_ARRAY = 100_000
+# The most rows of one group that may be gathered in memory: under 1 MB per numeric column.
+SMALL_GROUP = 100_000
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most `limit` rows, and a stored table of the others if there are any."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large_keys = materialize(sizes.where(F.col("_rows") > limit).select(*keys))
-    if large_keys.isEmpty():
+    large = materialize(sizes.where(F.col("_rows") > limit))
+    large_groups = large.count()
+    if not large_groups:
         return rows, None
-    return join_on(rows, large_keys, keys, "left_anti"), materialize(join_on(rows, large_keys, keys, "left_semi"))
+    if large_groups <= LARGEST_GROUPS:
+        marked = join_on(rows, F.broadcast(large), keys, "left")
+    else:
+        marked = attach(rows, large, keys, "_rows")
+    is_large = F.col("_rows").isNotNull()
+    return marked.where(~is_large).drop("_rows"), materialize(marked.where(is_large).drop("_rows"))

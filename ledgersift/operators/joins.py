@@ -40,6 +40,7 @@ def attach(
     route = F.when(F.col("_large").isNull(), home).otherwise(F.xxhash64(*keys, *(numbers or rows.columns)))
 
     routed = join_on(rows, F.broadcast(large), keys, "left").withColumn("_route", route)
-    joined = join_on(routed, packed.withColumn("_route", home), [*keys, "_route"], "left")
+    # The hash goes first because numbers sort much faster than text.
+    joined = join_on(routed, packed.withColumn("_route", home), ["_route", *keys], "left")
     group = F.coalesce("_large", "_group")
     return joined.select(*rows.columns, *(group[name].alias(name) for name in values))

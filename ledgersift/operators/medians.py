@@ -2,23 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.operators.joins import attach
 from ledgersift.operators.series import Series
+from ledgersift.workspace import materialize
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
-    """Per group, its `group_size` and the median of the non-null column `value`.
+def with_median(rows: DataFrame, keys: Sequence[str], value: Column, row_id: str, name: str) -> DataFrame:
+    """Add the median of the non-null `value` over each row's group: the mean of the middle one or two.
 
-    With an even number of rows the median is the mean of the middle two. `row_id` tells equal values
-    apart, so that a long run of them can be split.
+    `row_id` tells equal values apart, so that even a long run of them can be split.
     """
-    ranked = Series.of(rows, keys, [value, row_id]).with_position("position", length="group_size")
-    is_middle = F.abs(2 * F.col("position") + 1 - F.col("group_size")) <= 1
-    return (
-        ranked.to_frame()
-        .where(is_middle)
-        .groupBy(*keys)
-        .agg(F.max("group_size").alias("group_size"), F.avg(value).alias(name))
-    )
+    values = rows.select(*keys, row_id, value.alias("_value"))
+    ranked = Series.of(values, keys, ["_value", row_id]).with_position("_position", length="_rows").to_frame()
+    middle = ranked.where(F.abs(2 * F.col("_position") + 1 - F.col("_rows")) <= 1)
+    medians = middle.groupBy(*keys).agg(F.max("_rows").alias("_rows"), F.avg("_value").alias(name))
+    return attach(rows, materialize(medians), keys, "_rows").drop("_rows")

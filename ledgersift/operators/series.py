@@ -16,6 +16,7 @@ and has no bearing on the result.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -32,8 +33,10 @@ CHUNK = "_chunk"
 _OWN = "_own"
 _SERIES = "_series"
 
+_MIN_CHUNKS = 128
 _CHUNKS_PER_TASK = 4
 _SAMPLES_PER_CHUNK = 32
+_MIN_THINNING = 16
 # A chunk holds at least this many times the rows it borrows.
 _OWN_PER_BORROWED = 8
 _EXACT_TIMES = {
@@ -55,21 +58,17 @@ class Series:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> Series:
         """Cut each series of `rows` into chunks. This runs one sampling job over `keys` and `order`.
 
-        `order` sorts ascending with nulls first and must be unique within a series. Without `keys`
-        all rows form one series. `lookback` is the furthest that `lag` and `frame` may reach.
+        `order` sorts ascending with nulls first and must be unique within a series. The sample is
+        drawn by its last column, which should rarely repeat within a series. Without `keys` all rows
+        form one series. `lookback` is the furthest that `lag` and `frame` may reach.
         """
         labelled = rows.withColumn(_SERIES, _fingerprint(keys))
-        passed = _marks_passed(labelled, order, lookback)
+        located = _with_marks_passed(labelled, order, _marks(labelled, order, lookback))
         # Marks come in pairs: where a chunk starts to borrow, and where its own rows start.
-        located = labelled.withColumn("_passed", passed).drop(_SERIES)
-        home = F.shiftright("_passed", 1)
-        if lookback:
-            is_lent = F.col("_passed") % 2 == 1
-            chunk = F.explode(F.when(is_lent, F.array(home, home + 1)).otherwise(F.array(home)))
-        else:
-            chunk = home
+        home, is_lent = F.shiftright("_passed", 1), F.col("_passed") % 2 == 1
+        chunk = F.explode(F.when(is_lent, F.array(home, home + 1)).otherwise(F.array(home)))
         chunked = located.withColumn(CHUNK, chunk).withColumn(_OWN, F.col(CHUNK).eqNullSafe(home))
-        return cls(chunked.drop("_passed"), tuple(keys), tuple(order), lookback)
+        return cls(chunked.select(*rows.columns, CHUNK, _OWN), tuple(keys), tuple(order), lookback)
 
     @property
     def window(self) -> WindowSpec:
@@ -181,51 +180,53 @@ def _fingerprint(keys: Sequence[str]) -> Column:
 
 
 def _sample(labelled: DataFrame, order: Sequence[str], size: int, thinning: int) -> DataFrame:
-    """At most `size` distinct rows, drawn evenly in one pass: the smallest hash in each of `size` slots."""
-    drawn = labelled.withColumn("_draw", F.xxhash64(_SERIES, *order))
-    if thinning > 1:
-        drawn = drawn.where(F.pmod(F.xxhash64("_draw"), F.lit(thinning)) == 0)
+    """At most `size` distinct rows, drawn evenly in one pass: the smallest hash in each of `size` slots.
+
+    Only one row in `thinning` competes. That filter needs a single column, so it usually runs at the scan.
+    """
+    entrants = labelled.where(F.pmod(F.xxhash64(order[-1]), F.lit(thinning)) == 0)
+    drawn = entrants.withColumn("_draw", F.xxhash64(_SERIES, *order))
     winners = drawn.groupBy(F.pmod("_draw", F.lit(size))).agg(
         *(F.min_by(name, "_draw").alias(name) for name in (_SERIES, *order))
     )
     return winners.select(_SERIES, F.struct(_SERIES, *order).alias("point"))
 
 
-def _marks_passed(labelled: DataFrame, order: Sequence[str], lookback: int) -> Column:
-    """The number of marks at or before each row; null in a series that is too short to be cut.
+def _marks(labelled: DataFrame, order: Sequence[str], lookback: int) -> list[str]:
+    """Two points per cut, as JSON and in order: the sampled row `lookback` samples before it, and the cut.
 
-    Every sampled point is a real row, so at least `lookback` rows lie between a cut and the point
-    that many samples before it.
+    Every sampled point is a real row, so at least `lookback` rows lie between the two.
     """
     tasks = shuffle_width(labelled.sparkSession)
     stride = max(_SAMPLES_PER_CHUNK, _OWN_PER_BORROWED * lookback)
-    # A wide shuffle implies much data, of which a small fraction fills the sample just as well.
-    sample = _sample(labelled, order, size=tasks * _CHUNKS_PER_TASK * stride, thinning=tasks // 16)
+    chunks = max(_MIN_CHUNKS, _CHUNKS_PER_TASK * tasks)
+    # A wide shuffle implies much data, of which a smaller fraction fills the sample just as well.
+    sample = _sample(labelled, order, size=chunks * stride, thinning=max(_MIN_THINNING, tasks // _MIN_THINNING))
 
     by_series = Window.partitionBy(_SERIES).orderBy("point")
     cuts = sample.select(
-        _SERIES,
         F.row_number().over(by_series).alias("rank"),
         F.array(F.lag("point", lookback).over(by_series), "point").alias("marks"),
     ).where(F.col("rank") % stride == 0)
-    cut_series, cut_count, marks_json = cuts.agg(
-        F.collect_set(_SERIES),
-        F.count("*"),
-        F.to_json(F.sort_array(F.flatten(F.collect_list("marks"))), _EXACT_TIMES),
-    ).first()
-    if not cut_count:
-        return F.lit(None).cast("int")
-
-    marks = F.from_json(F.lit(marks_json), ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
-    is_cut = F.expr(f"{_SERIES} IN ({', '.join(f'{series}L' for series in cut_series)})")
-    return F.when(is_cut, _binary_search(marks, 2 * cut_count, F.struct(_SERIES, *order)))
+    in_order = F.sort_array(F.flatten(F.collect_list("marks")))
+    return cuts.agg(F.transform(in_order, lambda mark: F.to_json(mark, _EXACT_TIMES))).first()[0]
 
 
-def _binary_search(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+def _with_marks_passed(labelled: DataFrame, order: Sequence[str], marks: list[str]) -> DataFrame:
+    """Add `_passed`, the number of marks at or before the row; null in a series that is not cut.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search, unrolled so that it compiles: each step consults one level of the search tree.
+    """
+    if not marks:
+        return labelled.withColumn("_passed", F.lit(None).cast("int"))
+    cut_series = sorted({json.loads(mark)[_SERIES] for mark in marks})
+    is_cut = F.expr(f"{_SERIES} IN ({', '.join(f'{series}L' for series in cut_series)})")
+    level_type = ArrayType(labelled.select(_SERIES, *order).schema.toNullable())
+    point = F.struct(_SERIES, *order).cast(level_type.elementType)
+    rows = labelled.withColumns({"_point": F.when(is_cut, point), "_passed": F.when(is_cut, 0)})
+    for bit in reversed(range(len(marks).bit_length())):
+        step = 1 << bit
+        level = F.from_json(F.lit(f"[{','.join(marks[step - 1 :: 2 * step])}]"), level_type, _EXACT_TIMES)
+        goes_right = F.when(F.get(level, "_passed") <= F.col("_point"), 1).otherwise(0)
+        rows = rows.withColumn("_passed", 2 * F.col("_passed") + goes_right)
+    return rows

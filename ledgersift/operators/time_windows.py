@@ -16,18 +16,25 @@ from ledgersift.operators.running import with_accumulated
 
 
 def window_sums(
-    rows: DataFrame, keys: Sequence[str], time: str, sums: Mapping[str, Column], before: int, after: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    sums: Mapping[str, Column],
+    before: int,
+    after: int,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Per key and time, the `sums` over rows from `before` minutes earlier to `after` minutes later.
 
     Both ends are included. Each sum is the difference of two running sums, which suits counts and
-    values of similar size.
+    values of similar size. With `wanted`, only the times of rows that meet it are reported.
     """
     width = before + after + 1
     minute = F.col("_minute")
+    is_wanted = F.lit(True) if wanted is None else F.max(wanted)
     spread = (
         rows.groupBy(*keys, time)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .agg(is_wanted.alias("_wanted"), *(F.sum(value).alias(name) for name, value in sums.items()))
         .withColumn("_minute", minute_number(F.col(time)))
         .withColumn(
             "_block",
@@ -40,7 +47,8 @@ def window_sums(
     summed = spread.withColumns(
         {name: F.sum(name).over(up_to_end) - F.coalesce(F.sum(name).over(up_to_start), F.lit(0)) for name in sums}
     )
-    return summed.where(F.col("_block") == whole_part(minute, width)).select(*keys, time, *sums)
+    at_home = F.col("_block") == whole_part(minute, width)
+    return summed.where(at_home & F.col("_wanted")).select(*keys, time, *sums)
 
 
 def trailing_moments(rows: DataFrame, keys: Sequence[str], time: str, value: str, minutes: int) -> DataFrame:

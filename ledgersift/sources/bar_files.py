@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType, TimestampType
@@ -16,7 +17,7 @@ from ledgersift.functions.clock import utc_wall_time
 from ledgersift.functions.parsing import finite, parse_bar_time, parse_decimal
 from ledgersift.sources.tables import BAR_FIELDS, PRICE_FIELDS, PRICES
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # The header's name for each bar field.
 _HEADER_NAMES = dict(zip(BAR_FIELDS, ("time", "open", "high", "low", "close", "volume")))
@@ -34,8 +35,14 @@ class TypedLoad:
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read bar files with column names from the header and types inferred from the values."""
-    reader = spark.read.options(timestampFormat=TIME_FORMAT, timeZone="UTC", preferDate=False, **_DIALECT)
-    bars = reader.csv(path, inferSchema=True)
+    reader = spark.read.options(timestampFormat=_TIME_FORMAT, timeZone="UTC", preferDate=False, **_DIALECT)
+    try:
+        bars = reader.csv(path, inferSchema=True)
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # The folder holds no files.
+        return reader.schema(", ".join(f"{name} string" for name in _HEADER_NAMES.values())).csv(path)
     if "symbol" in bars.columns and bars.schema["symbol"].dataType != StringType():
         # Symbols such as 0700 were taken for numbers.
         fields = [field for field in bars.schema if field.name != "symbol"]

@@ -3,18 +3,15 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgersift.sources.bar_files import TIME_FORMAT
 from ledgersift.sources.folders import list_names
 
-_DIALECT = {
-    "header": False,
-    "escape": '"',
-    "timestampNTZFormat": TIME_FORMAT,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"header": False, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# With a null marker that never occurs, an empty field still reads as null, but `""` as empty text.
+_READING = {"multiLine": True, "nullValue": "\0", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 # What a finished or an interrupted export leaves in its folder.
 _EXPORT_ENTRY = re.compile(r"\.?(part-.*\.csv(\.\w+)?|_SUCCESS|_temporary)(\.crc)?")
@@ -28,9 +25,11 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     foreign = [name for name in list_names(rows.sparkSession, folder) if not _EXPORT_ENTRY.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} is not an earlier export: it holds {foreign[0]}.")
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    # As text, a time shows a fraction of a second only if it has one.
+    times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(times).write.mode("overwrite").options(**_DIALECT).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what `export_csv` wrote."""
-    return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(folder)
+    return spark.read.schema(schema).options(**_DIALECT, **_READING).csv(folder)

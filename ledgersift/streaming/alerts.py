@@ -58,7 +58,7 @@ class FixedBaselineAlerts(AlertJob):
         # An account may be busy now without having been so before, so sizes come from the batch.
         sizes = rows.groupBy("account_id").agg(F.count("*").alias("rows"))
         baselines = join_on(sizes, self.store.read(BASELINES), ACCOUNT, "left")
-        scored = attach(rows, baselines, ACCOUNT, "rows").withColumn("zscore", self.detector.zscore())
+        scored = self.detector.with_zscore(attach(rows, baselines, ACCOUNT, "rows"))
         batch.append(self.output, self.detector.judge(scored))
 
 

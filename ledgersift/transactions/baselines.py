@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import DAY
 from ledgersift.functions.moments import Moments
+from ledgersift.operators.columns import computed_once
+from ledgersift.operators.group_sizes import SMALL_GROUP, split_by_size
 from ledgersift.operators.joins import attach
-from ledgersift.operators.medians import medians
+from ledgersift.operators.medians import with_median
 from ledgersift.operators.rules import exceeds
 from ledgersift.operators.time_windows import trailing_moments
 from ledgersift.transactions.detector import ACCOUNT, Z_LIMIT, Detector
@@ -82,14 +84,13 @@ def against_other_rows(transactions: DataFrame, min_rows: int = 5, z_limit: floa
     other_highs = Moments.of_copies(high, F.col("highs") - (amount == high).cast("int"))
     own_if_inner = F.when((low < amount) & (amount < high), amount)
     other = Moments.named("other")
-    outliers = (
+    compared = (
         attach(rows, materialize(accounts), ACCOUNT, "rows")
         .select("*", *other_lows.merge(other_highs).aliased("ends"))
         .select("*", *Moments.named("ends").merge(Moments.named("inner")).aliased("rest"))
-        .select(*rows.columns, F.inline(F.array(F.struct(*Moments.named("rest").without(own_if_inner).aliased("other")))))
-        .withColumn("zscore", other.zscore(amount))
-        .where(exceeds(F.abs("zscore"), z_limit))
+        .select(*rows.columns, *Moments.named("rest").without(own_if_inner).aliased("other"))
     )
+    outliers = computed_once(compared, {"zscore": other.zscore(amount)}).where(exceeds(F.abs("zscore"), z_limit))
     default_score = other.merge(Moments.of_copies(amount, F.lit(1))).zscore(amount)
     return outliers.select(
         *rows.columns,
@@ -100,22 +101,23 @@ def against_other_rows(transactions: DataFrame, min_rows: int = 5, z_limit: floa
     )
 
 
-def against_median(transactions: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
+def against_median(transactions: DataFrame, z_limit: float = Z_LIMIT, small_group: int = SMALL_GROUP) -> DataFrame:
     """Rows far from their account's exact median, on a scale that a few huge amounts cannot stretch.
 
-    An account where over half the amounts are equal has no scale and gives no rows.
+    An account where over half the amounts are equal has no scale and gives no rows. Accounts of up to
+    `small_group` rows are finished after one shuffle; larger ones are ranked across the cluster.
     """
-    rows = materialize(transactions.select("row_id", "account_id", "amount"))
+    small, large = split_by_size(transactions.select("row_id", "account_id", "amount"), ACCOUNT, small_group)
     offset = F.col("amount") - F.col("median_amount")
-    centres = materialize(medians(rows, ACCOUNT, "amount", "row_id", "median_amount"))
-    distances = attach(rows, centres, ACCOUNT, "group_size").drop("group_size").withColumn("distance", F.abs(offset))
-    scales = medians(distances, ["account_id", "median_amount"], "distance", "row_id", "median_deviation")
-    return (
-        attach(rows, materialize(scales), ACCOUNT, "group_size")
-        .drop("group_size")
-        .withColumn("score", F.try_divide(offset, MEDIAN_DEVIATION_SCALE * F.col("median_deviation")))
-        .where(exceeds(F.abs("score"), z_limit))
+    account = Window.partitionBy("account_id")
+    scaled = small.withColumn("median_amount", F.median("amount").over(account)).withColumn(
+        "median_deviation", F.median(F.abs(offset)).over(account)
     )
+    if large is not None:
+        centred = with_median(large, ACCOUNT, F.col("amount"), "row_id", "median_amount")
+        scaled = scaled.unionByName(with_median(centred, ACCOUNT, F.abs(offset), "row_id", "median_deviation"))
+    scored = scaled.withColumn("score", F.try_divide(offset, MEDIAN_DEVIATION_SCALE * F.col("median_deviation")))
+    return scored.where(exceeds(F.abs("score"), z_limit))
 
 
 def busy_days(timed: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:

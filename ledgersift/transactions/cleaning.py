@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.parsing import finite, is_finite, parse_decimal, parse_transaction_time, without_commas
+from ledgersift.operators.columns import computed_once
 from ledgersift.operators.versions import latest
 
 
@@ -19,7 +20,7 @@ def with_valid_amounts(raw: DataFrame) -> DataFrame:
 
 def with_parsed_times(rows: DataFrame) -> DataFrame:
     """Turn `txn_time` into a timestamp; null where it is no real day-first time."""
-    return _computed_once(rows, "txn_time", parse_transaction_time(F.col("txn_time")))
+    return computed_once(rows, {"txn_time": parse_transaction_time(F.col("txn_time"))})
 
 
 def with_valid_times(rows: DataFrame) -> DataFrame:
@@ -53,9 +54,4 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
 
 
 def _with_decimal_amounts(raw: DataFrame) -> DataFrame:
-    return _computed_once(raw, "amount", parse_decimal(without_commas(F.col("amount"))))
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn` through a one-row generator. Otherwise every later filter would parse the text again."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return computed_once(raw, {"amount": parse_decimal(without_commas(F.col("amount")))})

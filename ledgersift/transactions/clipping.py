@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.moments import Moments
-from ledgersift.operators.group_sizes import ROWS_PER_ARRAY, split_by_size
+from ledgersift.operators.group_sizes import SMALL_GROUP, split_by_size
 from ledgersift.operators.joins import attach
 from ledgersift.operators.rules import SCORE_TOLERANCE
 from ledgersift.transactions.detector import ACCOUNT, Z_LIMIT
@@ -18,15 +18,15 @@ _PROFILE = "rounds int, kept bigint, removed bigint, clipped_mean double, clippe
 
 
 def clipped_profiles(
-    transactions: DataFrame, max_rounds: int = 10, z_limit: float = Z_LIMIT, rows_per_array: int = ROWS_PER_ARRAY
+    transactions: DataFrame, max_rounds: int = 10, z_limit: float = Z_LIMIT, small_group: int = SMALL_GROUP
 ) -> DataFrame:
     """Per account, the mean and sample deviation of the rows that outlast repeated use of the z rule.
 
     Each round removes every remaining row over `z_limit` deviations from the mean of the remaining
-    rows. `rounds` counts those that removed something. Accounts of up to `rows_per_array` rows are
+    rows. `rounds` counts those that removed something. Accounts of up to `small_group` rows are
     finished after one shuffle; only larger ones take a distributed pass per round.
     """
-    small, large = split_by_size(transactions.select("row_id", "account_id", "amount"), ACCOUNT, rows_per_array)
+    small, large = split_by_size(transactions.select("row_id", "account_id", "amount"), ACCOUNT, small_group)
     reach = z_limit + SCORE_TOLERANCE
     profiles = _clip_arrays(small, max_rounds, reach)
     return profiles if large is None else profiles.unionByName(_clip_in_passes(large, max_rounds, reach))

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.formatting import amount_text
 from ledgersift.functions.moments import Moments
+from ledgersift.operators.columns import computed_once
 from ledgersift.operators.joins import attach
 from ledgersift.operators.rules import Rule, apply_rules, exceeds
 from ledgersift.sources.tables import TRANSACTION_FIELDS
@@ -24,11 +26,6 @@ HIGH_AMOUNT_SENTENCE = "Transaction amount %s exceeds threshold."
 SMALLEST_FLAGGABLE_GROUP = 11
 
 
-def amount_text(amount: Column) -> Column:
-    """An amount as reports print it: `60000.0`, and from ten million `1.25E7`."""
-    return amount.cast("string")
-
-
 @dataclass(frozen=True)
 class Detector:
     """Judges each `amount` against all amounts of its group, itself and later ones included.
@@ -53,7 +50,11 @@ class Detector:
         The baselines are those of `transactions` themselves unless others are given.
         """
         groups = self.baselines(transactions) if baselines is None else baselines
-        return attach(transactions, groups, self.keys, "baseline_count").withColumn("zscore", self.zscore())
+        return self.with_zscore(attach(transactions, groups, self.keys, "baseline_count"))
+
+    def with_zscore(self, rows: DataFrame) -> DataFrame:
+        """Add the `zscore` to rows that carry their `baseline` moments."""
+        return computed_once(rows, {"zscore": self.zscore()})
 
     def zscore(self) -> Column:
         """The score against the `baseline` moments: 0 if they have no spread, null if there are none."""

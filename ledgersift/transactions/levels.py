@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.operators.group_sizes import ROWS_PER_ARRAY, split_by_size
+from ledgersift.operators.group_sizes import SMALL_GROUP, split_by_size
 from ledgersift.operators.joins import attach
 from ledgersift.operators.series import Series
 from ledgersift.transactions.detector import ACCOUNT, SMALLEST_FLAGGABLE_GROUP
@@ -33,15 +33,15 @@ DEFAULT_CUT_RULE = CutRule()
 
 
 def level_segments(
-    timed: DataFrame, rule: CutRule = DEFAULT_CUT_RULE, rows_per_array: int = ROWS_PER_ARRAY
+    timed: DataFrame, rule: CutRule = DEFAULT_CUT_RULE, small_group: int = SMALL_GROUP
 ) -> DataFrame:
     """One row per stretch of an account at a steady level, where a row's level is ln(1 + |amount|).
 
     A segment is cut where that lowers the cost most, earliest on ties, and both sides are treated
-    alike. Accounts of up to `rows_per_array` rows are finished after one shuffle; larger ones take a
+    alike. Accounts of up to `small_group` rows are finished after one shuffle; larger ones take a
     distributed pass for each depth of cutting.
     """
-    small, large = split_by_size(timed.select("account_id", *TIME_ORDER, "amount"), ACCOUNT, rows_per_array)
+    small, large = split_by_size(timed.select("account_id", *TIME_ORDER, "amount"), ACCOUNT, small_group)
     segments = _cut_arrays(small, rule)
     if large is not None:
         segments = segments.unionByName(_cut_in_passes(large, rule))

@@ -1,6 +1,6 @@
 """Accounts seen as a graph, linked by the merchants they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgersift.operators.components import connected_components
@@ -50,31 +50,36 @@ def propagate_risk(
         .groupBy("account_id", "merchant")
         .agg(F.count("*").alias("rows"), F.count_if("is_anomaly").alias("anomalies"))
     )
-    accounts = visits.groupBy("account_id").agg(
-        (F.sum("anomalies") / F.sum("rows")).alias("own_rate"),
-        F.ceil(F.count("merchant") / links_per_shard).alias("account_id_shards"),
-    )
     pairs = visits.select("account_id", "merchant").where(F.col("merchant").isNotNull())
-    merchants = pairs.groupBy("merchant").agg(F.ceil(F.count("*") / links_per_shard).alias("merchant_shards"))
-    links = materialize(
-        attach(attach(pairs, accounts, ACCOUNT, "account_id_shards"), merchants, ["merchant"], "merchant_shards")
-    )
+    own_rate = (F.sum("anomalies") / F.sum("rows")).alias("own_rate")
+    accounts = _nodes(visits, "account_id", "account", links_per_shard, own_rate)
+    merchants = _nodes(pairs, "merchant", "shop", links_per_shard)
+    named_links = attach(attach(pairs, accounts, ACCOUNT, "account_shards"), merchants, ["merchant"], "shop_shards")
+    links = materialize(named_links.drop("account_id", "merchant"))
 
-    start = accounts.withColumn("risk", F.col("own_rate"))
-    is_linked = F.col("account_id_shards") > 0
-    mixed = own_weight * F.col("own_rate") + (1 - own_weight) * F.avg("risk")
-    current = start.where(is_linked)
+    mixed = own_weight * F.max("own_rate") + (1 - own_weight) * F.avg("risk")
+    current = accounts.where(F.col("account_shards") > 0).withColumn("risk", F.col("own_rate"))
     # One plan for all steps lets Spark shuffle the links once per direction and reuse that in every step.
     for _ in range(steps):
-        sent = _along(links, current, "account_id", "merchant")
-        at_merchants = sent.groupBy("merchant", "merchant_shards").agg(F.avg("risk").alias("risk"))
-        returned = _along(links, at_merchants, "merchant", "account_id")
-        current = returned.groupBy(*accounts.columns).agg(mixed.alias("risk"))
-    return current.unionByName(start.where(~is_linked)).select("account_id", "own_rate", "risk")
+        at_merchants = _send(links, current, "account", "shop").agg(F.avg("risk").alias("risk"))
+        current = _send(links, at_merchants, "shop", "account").agg(mixed.alias("risk"))
+    return accounts.join(current.select("account", "risk"), "account", "left").select(
+        "account_id", "own_rate", F.coalesce("risk", "own_rate").alias("risk")
+    )
+
+
+def _nodes(pairs: DataFrame, key: str, side: str, links_per_shard: int, *extras: Column) -> DataFrame:
+    """Per `key`, a number to stand for it in the steps, and into how many shards its links are dealt.
+
+    The numbers are stored at once, so a task that is run again cannot change them.
+    """
+    shards = F.ceil(F.count("merchant") / links_per_shard).alias(f"{side}_shards")
+    return materialize(pairs.groupBy(key).agg(shards, *extras).withColumn(side, F.monotonically_increasing_id()))
 
 
-def _along(links: DataFrame, values: DataFrame, source: str, target: str) -> DataFrame:
-    """Give every link the `risk` of its `source` end, with one copy of that value per shard of links."""
+def _send(links: DataFrame, values: DataFrame, source: str, target: str) -> GroupedData:
+    """Pass each `source` node's `risk` along its links, one copy per shard, and group them by `target`."""
     shards = F.col(f"{source}_shards")
     copies = values.select(source, "risk", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-    return links.withColumn("shard", F.pmod(F.xxhash64(target), shards)).join(copies, [source, "shard"])
+    sent = links.withColumn("shard", F.pmod(F.xxhash64(target), shards)).join(copies, [source, "shard"])
+    return sent.groupBy(target, f"{target}_shards")

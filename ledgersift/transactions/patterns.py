@@ -58,8 +58,8 @@ def split_amounts(
     )
     sums = {"piece_count": F.lit(1), "total_amount": amount}
     recent = window_sums(pieces, ACCOUNT, "txn_time", sums, before=within_minutes - 1, after=0)
-    summed = attach(pieces, recent, ["account_id", "txn_time"], "piece_count")
-    return summed.where(F.round("total_amount", 2) > limit)
+    over_limit = materialize(recent.where(F.round("total_amount", 2) > limit))
+    return attach(pieces, over_limit, ["account_id", "txn_time"], "piece_count").where(F.isnotnull("piece_count"))
 
 
 def _soon_after_previous(series: Series, within_minutes: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.transactions.detector import amount_text
+from ledgersift.functions.formatting import amount_text
 
 # The lines of the closing report.
 TOTAL_LABEL = "Total"

@@ -99,7 +99,8 @@ def with_context(
     previous = F.array(*(series.lag("amount", distance) for distance in range(history, 0, -1)))
     anomalies = series.with_columns({"previous": previous}).to_frame().where("is_anomaly")
 
-    activity = window_sums(rows, ACCOUNT, "txn_time", {"nearby": F.lit(1)}, nearby_minutes, nearby_minutes)
+    count, reach = {"nearby": F.lit(1)}, nearby_minutes
+    activity = materialize(window_sums(rows, ACCOUNT, "txn_time", count, reach, reach, F.col("is_anomaly")))
     visits = (
         rows.where(F.col("merchant").isNotNull())
         .groupBy("account_id", "merchant")

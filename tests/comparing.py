@@ -1,6 +1,7 @@
 """Compares results as unordered rows, allowing for rounding in floating-point numbers."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -44,6 +45,14 @@ def assert_matches_sql(frame: DataFrame, warehouse: str, statement: str) -> None
     assert_same_rows(frame, rows)
 
 
+def roc_area(scored: list[tuple[float, bool]]) -> float:
+    """The chance that a true row outscores a false one, with ties counting half."""
+    falses = sorted(score for score, label in scored if not label)
+    trues = [score for score, label in scored if label]
+    wins = sum(bisect_left(falses, score) + bisect_right(falses, score) for score in trues) / 2
+    return wins / (len(trues) * len(falses))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return _plain(list(value.values()))
