@@ -41,15 +41,18 @@ def behaviour(transactions: DataFrame) -> DataFrame:
         )
     )
     level, count = F.col("level"), F.col("account_rows")
-    accounts = rows.groupBy("account_id").agg(
-        F.count("*").alias("account_rows"),
-        F.sum(level).cast("double").alias("sum"),
-        F.sum(level * level).cast("double").alias("sum_of_squares"),
+    places = rows.groupBy("account_id", "location").agg(
+        F.count("*").alias("location_rows"), F.sum(level).alias("sum"), F.sum(level * level).alias("sum_of_squares")
     )
-    known = attach(rows, accounts, ACCOUNT, "account_rows")
-    for field in ("merchant", "location"):
-        visits = rows.groupBy("account_id", field).agg(F.count("*").alias(f"{field}_rows"))
-        known = attach(known, visits, ["account_id", field], f"{field}_rows")
+    accounts = places.groupBy("account_id").agg(
+        F.sum("location_rows").alias("account_rows"),
+        *(F.sum(name).cast("double").alias(name) for name in ("sum", "sum_of_squares")),
+    )
+    # The account's figures travel with its places, which saves the rows a join.
+    habits = materialize(attach(places.drop("sum", "sum_of_squares"), accounts, ACCOUNT, "account_rows"))
+    visits = rows.groupBy("account_id", "merchant").agg(F.count("*").alias("merchant_rows"))
+    known = attach(rows, visits, ["account_id", "merchant"], "merchant_rows")
+    known = attach(known, habits, ["account_id", "location"], "location_rows")
 
     mean = F.col("sum") / count
     variance = (F.col("sum_of_squares") - mean * F.col("sum") + PRIOR_ROWS) / (count + PRIOR_ROWS)

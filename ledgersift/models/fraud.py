@@ -6,8 +6,9 @@ with one part per factor, so every score can be explained exactly.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,7 +23,6 @@ TRANSACTION_KINDS = ("purchase", "transfer", "withdrawal", "payment", "refund")
 
 # Weights are kept to this many decimals, so the order in which tasks finish does not show in the scores.
 _DECIMALS = 5
-_SAVED_MODEL = "intercept double, terms array<struct<name string, weight double, centre double>>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,13 +116,12 @@ class FraudModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FraudModel:
         """Read a model that `save` wrote."""
-        saved = spark.read.schema(_SAVED_MODEL).json(folder).first()
-        return cls(saved.intercept, {name: (weight, centre) for name, weight, centre in saved.terms})
+        saved = json.loads(spark.read.text(folder).first().value)
+        return cls(saved["intercept"], {name: tuple(fit) for name, fit in saved["terms"].items()})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder, as one line of JSON."""
-        terms = [(name, *fit) for name, fit in self.terms.items()]
-        spark.createDataFrame([(self.intercept, terms)], _SAVED_MODEL).repartition(1).write.json(folder)
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.text(folder)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add a `fraud_score` between 0 and 1 to `behaviour` rows."""
@@ -132,7 +131,9 @@ class FraudModel:
     def explain(self, scored: DataFrame, most: int = 3) -> DataFrame:
         """Add, as `anomaly_types` and `reason`, the factors that raise each row's score most."""
         effects = [
-            F.struct(self._effect(factor).alias("effect"), F.lit(factor.label).alias("label"), factor.phrase.alias("phrase"))
+            F.struct(
+                self._effect(factor).alias("effect"), F.lit(factor.label).alias("label"), factor.phrase.alias("phrase")
+            )
             for factor in factors()
         ]
         raising = F.filter(F.sort_array(F.array(*effects), asc=False), lambda factor: factor["effect"] > 0)

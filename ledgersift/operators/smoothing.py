@@ -1,8 +1,10 @@
 """Moving and exponential averages over series of any length."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -37,24 +39,32 @@ def with_exponential_averages(
 
     A series starts at its first value, and each later value enters with weight 2 / (span + 1). The
     recursion is linear, so the average at every cut follows from one summary per chunk, and each
-    chunk then continues from there on its own.
+    chunk then continues from there on its own, one Arrow batch at a time.
     """
     weights = {name: 2 / (span + 1) for name, span in spans.items()}
     series = Series.of(rows, keys, order)
-    seeded = series.carry(series.rows, _averages_at_cuts(series, value, weights))
-    columns, sort_by = rows.columns, list(order)
-
-    def smooth(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values(sort_by, na_position="first", ignore_index=True)
-        for name, weight in weights.items():
-            values, seed = chunk[value].astype("float64"), chunk.at[0, name]
-            if pd.notna(seed):
-                values[0] = weight * values[0] + (1 - weight) * seed
-            chunk[name] = values.ewm(alpha=weight, adjust=False).mean()
-        return chunk[[*columns, *weights]]
+    marked = series.with_columns({"_starts_chunk": F.row_number().over(series.window) == 1})
+    seeded = series.carry(marked.rows, _averages_at_cuts(series, value, weights))
+    columns = rows.columns
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        standing = dict.fromkeys(weights, np.nan)
+        for batch in filter(len, batches):
+            starts = batch["_starts_chunk"].to_numpy(zero_copy_only=False)
+            values = batch[value].to_numpy()
+            result = batch.select(columns)
+            for name, weight in weights.items():
+                # A chunk's first row continues from its cut, and a batch's first row from the batch before.
+                before = np.where(starts, batch[name].to_numpy(zero_copy_only=False), np.nan)
+                before[0] = before[0] if starts[0] else standing[name]
+                resumed = pd.Series(np.where(np.isnan(before), values, weight * values + (1 - weight) * before))
+                averages = resumed.groupby(starts.cumsum()).ewm(alpha=weight, adjust=False).mean().to_numpy()
+                standing[name] = averages[-1]
+                result = result.append_column(name, pa.array(averages))
+            yield result
 
     schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in weights)])
-    return seeded.groupBy(*keys, CHUNK).applyInPandas(smooth, schema)
+    return seeded.sortWithinPartitions(*keys, CHUNK, *order).mapInArrow(smooth, schema)
 
 
 def _averages_at_cuts(series: Series, value: str, weights: Mapping[str, float]) -> DataFrame:
@@ -77,4 +87,6 @@ def _averages_at_cuts(series: Series, value: str, weights: Mapping[str, float])
 
     earlier = series.chunks.rowsBetween(Window.unboundedPreceding, -1)
     unknown = F.lit(None).cast("double")
-    return effects.withColumns({name: F.aggregate(F.collect_list(name).over(earlier), unknown, after) for name in weights})
+    return effects.withColumns(
+        {name: F.aggregate(F.collect_list(name).over(earlier), unknown, after) for name in weights}
+    )

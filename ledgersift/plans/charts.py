@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.bars import charts
+from ledgersift.bars.anomalies import unusual_bars
+from ledgersift.bars.cleaning import latest_revisions
 from ledgersift.plans.inputs import complete_bars
 from ledgersift.sources.tables import read_table
+from ledgersift.workspace import materialize
 
 
 def candlestick_chart(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -18,6 +21,13 @@ def overlay_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
     return _chart(spark, warehouse).highlights
 
 
+def overlay_detected_bars(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The highlights of the bars that the z rule finds unusual, in place of hand-made marks."""
+    bars = complete_bars(spark, warehouse)
+    marks = materialize(unusual_bars(latest_revisions(bars)).withColumnRenamed("data", "bar"))
+    return charts.build_chart(bars, marks).highlights
+
+
 def chart_overview(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each series condensed into the 46 candles that fit a chart."""
     return charts.overview(complete_bars(spark, warehouse), read_table(spark, warehouse, "bar_marks"))

@@ -1,6 +1,7 @@
 """The results of the chart queries, stated in DuckDB SQL."""
 
 from ledgersift.plans.inputs_sql import BAR_VALUES, COMPLETE_BARS
+from ledgersift.plans.prices_sql import DETECT_BAR_ANOMALIES
 
 BAR_EXTENT = f"""
     SELECT symbol, count(*) AS bars,
@@ -20,10 +21,22 @@ _PLACED = f"""(
         coalesce(volume / nullif(max_volume, 0), 0) AS volume_share
     FROM {COMPLETE_BARS} JOIN ({BAR_EXTENT}) USING (symbol))"""
 
-_MATCHED_MARKS = f"""(
-    SELECT bar_id, anomaly_types
-    FROM (SELECT symbol, {BAR_VALUES}, min(bar_id) AS bar_id FROM {COMPLETE_BARS} GROUP BY ALL)
-    JOIN (SELECT symbol, bar.*, anomaly_types FROM bar_marks) USING (symbol, {BAR_VALUES}))"""
+
+def _matched(marks: str) -> str:
+    return f"""(
+        SELECT bar_id, anomaly_types
+        FROM (SELECT symbol, {BAR_VALUES}, min(bar_id) AS bar_id FROM {COMPLETE_BARS} GROUP BY ALL)
+        JOIN (SELECT symbol, bar.*, anomaly_types FROM {marks}) USING (symbol, {BAR_VALUES}))"""
+
+
+def _highlights(marks: str) -> str:
+    return f"""
+        SELECT symbol, bar_index, bar_id, high_y, span_y,
+            coalesce(array_to_string(anomaly_types, ','), '') AS caption
+        FROM {_PLACED} JOIN {_matched(marks)} USING (bar_id)"""
+
+
+_MATCHED_MARKS = _matched("bar_marks")
 
 CANDLESTICK_CHART = f"""
     SELECT symbol, bar_index, bar_id, open_y, high_y, low_y, close_y, volume_share,
@@ -32,9 +45,9 @@ CANDLESTICK_CHART = f"""
         bar_id IN (SELECT bar_id FROM {_MATCHED_MARKS}) AS marked
     FROM {_PLACED}"""
 
-OVERLAY_ANOMALIES = f"""
-    SELECT symbol, bar_index, bar_id, high_y, span_y, coalesce(array_to_string(anomaly_types, ','), '') AS caption
-    FROM {_PLACED} JOIN {_MATCHED_MARKS} USING (bar_id)"""
+OVERLAY_ANOMALIES = _highlights("bar_marks")
+
+OVERLAY_DETECTED_BARS = _highlights(f"(SELECT symbol, data AS bar, anomaly_types FROM ({DETECT_BAR_ANOMALIES}))")
 
 CHART_OVERVIEW = f"""
     WITH numbered AS (

@@ -7,7 +7,7 @@ from ledgersift.jobs.detection import detect_lenient, detect_strict, report_summ
 from ledgersift.jobs.loading import TransactionLoader
 from ledgersift.jobs.moving_average import export_moving_average
 from ledgersift.plans.inputs import bar_files, transaction_files
-from ledgersift.sources.bar_files import conform, read_inferred
+from ledgersift.sources.bar_files import conform, read_inferred, read_typed
 from ledgersift.sources.csv_export import export_csv, read_export
 from ledgersift.sources.tables import read_table
 from ledgersift.sources.transaction_files import read_lenient, read_strict
@@ -52,9 +52,12 @@ def validate_transaction_files(spark: SparkSession, warehouse: str) -> DataFrame
 
 def load_transactions_table(spark: SparkSession, warehouse: str) -> DataFrame:
     """The CSV files loaded into a typed table by month, with the dropped lines kept in a quarantine."""
-    loader = TransactionLoader(spark, scratch_folder(spark, "transactions"))
-    loader.load(transaction_files(spark, warehouse))
-    return loader.result()
+    return _load_transactions(spark, warehouse).result()
+
+
+def quarantined_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The raw fields of the lines that a load of the CSV files sets aside."""
+    return _load_transactions(spark, warehouse).quarantine().drop("source_file")
 
 
 def moving_average_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -72,9 +75,20 @@ def read_bars_typed(spark: SparkSession, warehouse: str) -> DataFrame:
     return load_complete_bars(spark, bar_files(spark, warehouse), f"{scratch_folder(spark, 'rejected')}/lines")
 
 
+def rejected_bar_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The lines of the bar files that do not fill the declared schema, and which fields they lack."""
+    return read_typed(spark, bar_files(spark, warehouse)).rejected.drop("file")
+
+
 def write_csv_overwrite(spark: SparkSession, warehouse: str) -> DataFrame:
     """The bar feed as read back from a CSV export without a header."""
     bars = read_table(spark, warehouse, "price_bars")
     folder = f"{scratch_folder(spark, 'export')}/bars"
     export_csv(bars, folder)
     return read_export(spark, folder, bars.schema)
+
+
+def _load_transactions(spark: SparkSession, warehouse: str) -> TransactionLoader:
+    loader = TransactionLoader(spark, scratch_folder(spark, "transactions"))
+    loader.load(transaction_files(spark, warehouse))
+    return loader

@@ -1,6 +1,7 @@
 """The results of the file queries, stated in DuckDB SQL over the line archives."""
 
 from ledgersift.plans.inputs_sql import (
+    AMOUNT,
     BAR_VALUES,
     CSV_LINES,
     FIELDS,
@@ -68,6 +69,8 @@ LOAD_TRANSACTIONS_TABLE = f"""
     SELECT {FIELDS}, date_trunc('month', txn_time)::DATE AS txn_month
     FROM (SELECT * REPLACE ({TIME} AS txn_time) FROM {with_valid_amounts(CSV_LINES)})"""
 
+QUARANTINED_TRANSACTIONS = f"FROM ({READ_TRANSACTIONS_LENIENT}) WHERE {AMOUNT} IS NULL"
+
 READ_BARS_INFERRED = rf"""
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(bar_time, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
@@ -84,4 +87,8 @@ MOVING_AVERAGE_JOB = f"""
 
 READ_BARS_TYPED = f"FROM {_BAR_LINES} WHERE COLUMNS(*) IS NOT NULL"
 
+_NAMES_OF_NULLS = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in BAR_VALUES.split(", "))
+
+REJECTED_BAR_LINES = f"SELECT *, concat_ws(', ', {_NAMES_OF_NULLS}) AS missing FROM {_BAR_LINES} WHERE missing <> ''"
+
 WRITE_CSV_OVERWRITE = f"SELECT bar_id, symbol, {BAR_VALUES} FROM price_bars"

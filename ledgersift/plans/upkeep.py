@@ -11,7 +11,7 @@ from ledgersift.sources.tables import read_table
 from ledgersift.streaming.replay import split_into_waves, wave_ends
 from ledgersift.transactions.cleaning import deduplicate
 from ledgersift.transactions.corrections import changed_alerts
-from ledgersift.transactions.quality import delivery_quality
+from ledgersift.transactions.quality import account_misspellings, delivery_quality
 from ledgersift.workspace import scratch_folder
 
 BATCHES = 2
@@ -22,6 +22,11 @@ def delivery_quality_report(spark: SparkSession, warehouse: str) -> DataFrame:
     return delivery_quality(read_table(spark, warehouse, "raw_txns"))
 
 
+def misspelled_accounts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Account ids that are a more common id in another case or with padding."""
+    return account_misspellings(read_table(spark, warehouse, "raw_txns"))
+
+
 def bar_quality_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per instrument, the faults that distort a moving average or a chart."""
     return feed_quality(read_table(spark, warehouse, "price_bars"))

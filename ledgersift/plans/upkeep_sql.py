@@ -34,6 +34,12 @@ DELIVERY_QUALITY_REPORT = f"""
         FROM raw_txns)
     GROUP BY load_date"""
 
+MISSPELLED_ACCOUNTS = """
+    SELECT *, first(account_id) OVER alike AS usual_id, first(row_count) OVER alike AS usual_row_count
+    FROM (SELECT account_id, count(*) AS row_count FROM raw_txns WHERE account_id IS NOT NULL GROUP BY 1)
+    WINDOW alike AS (PARTITION BY upper(trim(account_id, ' ')) ORDER BY row_count DESC, account_id)
+    QUALIFY account_id <> usual_id"""
+
 BAR_QUALITY_REPORT = f"""
     SELECT symbol, count(*) AS row_count,
         count(*) FILTER (NOT {IS_COMPLETE}) AS incomplete,

@@ -1,12 +1,12 @@
 """The few file-system calls that DataFrame readers and writers lack, for any storage Spark can reach."""
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `location`, and the location as a Hadoop path."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -15,10 +15,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    # Joining the paths in the JVM takes one call, where asking for each name would take several.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, path = resolve(spark, location)
     file_system.create(path, False).close()
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

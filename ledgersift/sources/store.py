@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from ledgersift.operators.joins import join_on
 from ledgersift.operators.versions import latest
 from ledgersift.sources.folders import create_marker, list_names
+from ledgersift.workspace import scratch_scope
 
 _WHOLE = ".whole"
 _REMOVED = "is_removed"
@@ -63,7 +64,8 @@ class Store:
         if batch_id in applied:
             return False
         commit = f"{len(applied):010d}-{uuid.uuid4().hex[:12]}-{batch_id}"
-        write(Batch(self, commit))
+        with scratch_scope():
+            write(Batch(self, commit))
         create_marker(self.spark, f"{self.root}/_commits/{commit}")
         return True
 
@@ -78,6 +80,10 @@ class Store:
         untouched = join_on(self.scan(table, folders[:1]), changes.select(*table.key), table.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_REMOVED))).select(*table.columns)
 
+    def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The part of a table whose `keys` occur in `rows`. For few `rows`, the table is not shuffled."""
+        return join_on(self.read(table), rows.select(*keys).distinct(), keys, "left_semi")
+
     def live_folders(self, name: str) -> list[str]:
         """The folders that make up a table now, oldest first. Any others may be archived."""
         commits = {f"commit={commit}" for commit in self._commits()}

@@ -62,9 +62,11 @@ def read_strict(spark: SparkSession, path: str, delivery: str | None = None) ->
     text is parsed once, into a scratch table, because no row can be used before its whole file is known.
     """
     file = F.col("_metadata.file_path")
-    # Declaring the folder column keeps it there when there are no files at all.
-    reader = spark.read.schema(f"value string, `{delivery}` string") if delivery else spark.read
-    text = reader.text(path).select(
+    source = spark.read.text(path)
+    if delivery and delivery not in source.columns and not source.inputFiles():
+        # Without files there are no folder columns either.
+        delivery = None
+    text = source.select(
         (F.col(delivery) if delivery else file).alias("delivery"),
         file.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

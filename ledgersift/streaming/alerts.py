@@ -57,7 +57,7 @@ class FixedBaselineAlerts(AlertJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # An account may be busy now without having been so before, so sizes come from the batch.
         sizes = rows.groupBy("account_id").agg(F.count("*").alias("rows"))
-        baselines = join_on(sizes, self.store.read(BASELINES), ACCOUNT, "left")
+        baselines = join_on(sizes, self.store.read_matching(BASELINES, rows, ACCOUNT), ACCOUNT, "left")
         scored = self.detector.with_zscore(attach(rows, baselines, ACCOUNT, "rows"))
         batch.append(self.output, self.detector.judge(scored))
 

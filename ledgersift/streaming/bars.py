@@ -32,7 +32,7 @@ class MovingAverages(StreamJob):
         return self.store.read(self.side_table)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        remembered = self.store.read(self.memory).join(rows.select("symbol").distinct(), "symbol", "left_semi")
+        remembered = self.store.read_matching(self.memory, rows, SYMBOL)
         bars = rows.withColumn("is_new", F.lit(True)).unionByName(
             remembered.select("symbol", F.inline("bars"), F.lit(False).alias("is_new")), allowMissingColumns=True
         )
@@ -68,11 +68,10 @@ class DailyCandles(StreamJob):
         return complete(stream).withColumn("bar_date", F.col("bar_time").cast("date"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        key = list(self.output.key)
+        key = self.output.key
         arrived = batch.append(self.history, rows)
         # A plain bound on the date lets the scan skip the files of older batches.
         first_day = arrived.agg(F.min("bar_date")).first()[0]
-        recent = self.store.read(self.history).where(F.col("bar_date") >= first_day)
-        same_days = recent.join(arrived.select(*key).distinct(), key, "left_semi")
+        same_days = self.store.read_matching(self.history, arrived, key).where(F.col("bar_date") >= first_day)
         candles = latest_revisions(arrived.unionByName(same_days)).groupBy(*key).agg(*candle("bar_time"))
         batch.upsert(self.output, candles.withColumn("direction", direction()))

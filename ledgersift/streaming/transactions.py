@@ -29,8 +29,8 @@ class FirstArrivals(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         key = ["transaction_id", "identity"]
         firsts = earliest(rows.withColumn("identity", identity()), key, ["row_id"])
-        seen = self.result().select("transaction_id", identity().alias("identity"))
-        batch.append(self.output, join_on(firsts, seen, key, "left_anti"))
+        seen = self.result().join(rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        batch.append(self.output, join_on(firsts, seen.withColumn("identity", identity()), key, "left_anti"))
 
 
 class AccountProfiles(StreamJob):
@@ -106,6 +106,6 @@ class HourlyTotals(StreamJob):
             )
         )
         key = self.output.key
-        both = added.unionByName(join_on(self.result(), added.select(*key), key, "left_semi"))
+        both = added.unionByName(self.store.read_matching(self.output, added, key))
         sums = (F.sum(name).alias(name) for name in added.columns if name not in key)
         batch.upsert(self.output, both.groupBy(*key).agg(*sums))

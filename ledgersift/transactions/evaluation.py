@@ -66,7 +66,10 @@ def sweep_limits(
     return (
         per_account.unionByName(pairs, allowMissingColumns=True)
         .groupBy("z_limit", "amount_limit")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts), F.count("anomalies").alias("accounts"))
+        .agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+            F.count("anomalies").alias("accounts"),
+        )
     )
 
 

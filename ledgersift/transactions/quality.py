@@ -49,3 +49,18 @@ def delivery_quality(raw: DataFrame) -> DataFrame:
     resent = F.col("identified") - F.coalesce("firsts", F.lit(0))
     joined = deliveries.join(first_arrivals, "load_date", "left")
     return joined.withColumn("resent_rows", resent).drop("identified", "firsts")
+
+
+def account_misspellings(raw: DataFrame) -> DataFrame:
+    """Account ids that differ only in case or outer spaces from a more common one, and so miss its baseline."""
+    spellings = (
+        raw.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("tidy_id", F.upper(F.trim("account_id")))
+    )
+    usual = spellings.groupBy("tidy_id").agg(
+        F.min_by("account_id", F.struct(-F.col("row_count"), "account_id")).alias("usual_id"),
+        F.max("row_count").alias("usual_row_count"),
+    )
+    return spellings.join(usual, "tidy_id").where(F.col("account_id") != F.col("usual_id")).drop("tidy_id")

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from ledgersift.sources.folders import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -24,14 +29,28 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder under the shared root. It is removed when the application ends."""
+    """Make a new, uniquely named folder under the shared root.
+
+    It is removed at the end of the enclosing `scratch_scope`, or else when the application ends.
+    """
     folder = f"{shared_root(spark)}/ledgersift-{purpose}-{uuid.uuid4().hex}"
     file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if scope := _scope.get(None):
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, so a long-running job leaves no trail."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 

@@ -4,7 +4,7 @@ import csv
 import io
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ BAD_AMOUNTS = [None, "", " ", "n/a", "NaN", "-Infinity", "1e999", "$5.00", "5d",
 BAD_TIMES = [None, "junk", "30-02-2024 10:00", "2024-01-05T10:00", "01-01-2024 24:00", "01-01-2024 10:00 local"]
 # The 1970 placeholder, times far from the rest, and an hour that daylight saving skips in New York.
 ODD_TIMES = ["01-01-1970 00:00", "31-12-1969 23:59", "1-1-2099 0:0", "10-03-2024 02:30"]
+ODD_BAR_LINES = ["", "soon\t1\t1\tn/a\t1\t1", "2024-03-10 02:30:00\t1\t1\t1\t1\t1"]
 BAD_PRICES = [None, math.nan, math.inf, 0.0, -1.0]
 
 
@@ -118,7 +119,7 @@ def _raw_transactions(dice: random.Random) -> list[tuple]:
         day = time.date() + timedelta(days=_spoil(dice, 0, [-1, 3, 4], 0.05))
         deliveries += [(day, *fields)] * (1 if account in special else _spoil(dice, 1, [2, 3]))
     deliveries.sort(key=lambda row: row[0])
-    return [(7 * number - 50 + (row[0] - date(2023, 12, 31)).days * 10**10, *row) for number, row in enumerate(deliveries)]
+    return [((row[0] - START.date()).days * 10**10 + 7 * number, *row) for number, row in enumerate(deliveries)]
 
 
 def csv_line(fields: tuple) -> str:
@@ -130,10 +131,8 @@ def csv_line(fields: tuple) -> str:
 
 def _csv_lines(dice: random.Random, transactions: list[tuple]) -> list[tuple]:
     def clean(size: int) -> list[str]:
-        return [
-            csv_line(("5-1-2024 8:30", "C1", dice.choice(["K1", "K2", None]), round(dice.lognormvariate(8, 1.3), 2), "x,y", "", ""))
-            for _ in range(size)
-        ]
+        charges = [(dice.choice(["K1", "K2", None]), round(dice.lognormvariate(8, 1.3), 2)) for _ in range(size)]
+        return [csv_line(("5-1-2024 8:30", "C1", *charge, "x,y", "", "")) for charge in charges]
 
     dirty = [csv_line(row[2:]) for row in dice.sample(transactions, 2500)]
     debris = ["", " ", ",,,,,,", "END OF BATCH", CSV_HEADER, "1-1-2024 0:00,S1,K1,70000", f"{clean(1)[0]},,7"]
@@ -198,7 +197,7 @@ def _tsv_lines(dice: random.Random, bars: list[tuple]) -> list[tuple]:
     files = {}
     for _, symbol, *values in bars[:3000]:
         line = "\t".join("" if value is None else str(value) for value in values)
-        odd_lines = ["", f"{line}\t3", line.rsplit("\t", 2)[0], "soon\t1\t1\tn/a\t1\t1", "2024-03-10 02:30:00\t1\t1\t1\t1\t1"]
+        odd_lines = [f"{line}\t3", line.rsplit("\t", 2)[0], *ODD_BAR_LINES]
         files.setdefault((symbol, dice.randrange(2)), [TSV_HEADER]).append(_spoil(dice, line, odd_lines, 0.03))
     return [
         (file, number, symbol, line)
@@ -210,7 +209,11 @@ def _tsv_lines(dice: random.Random, bars: list[tuple]) -> list[tuple]:
 def _marks(dice: random.Random, bars: list[tuple]) -> list[tuple]:
     label_lists = [None, [], ["Spike"], ["Spike", None, "Gap", "Spike"]]
     marks = [
-        (_spoil(dice, symbol, [None, symbol.lower()], 0.1), _spoil(dice, tuple(values), [None]), dice.choice(label_lists), None)
+        (
+            _spoil(dice, symbol, [None, symbol.lower()], 0.1),
+            _spoil(dice, tuple(values), [None]),
+            dice.choice(label_lists),
+        )
         for _, symbol, *values in dice.sample(bars, 600)
     ]
     return marks + marks[:40]

@@ -66,7 +66,10 @@ def test_grid_labels_round_the_decimal_text_half_up(spark):
 def test_an_overview_keeps_extremes_and_marks(bars, marks):
     assert_same_rows(
         charts.overview(bars, marks, candles=2),
-        [("X", 0, BARS[0][0], 100.0, 106.0, 98.0, 99.0, 70, 3, 0), ("X", 1, BARS[3][0], 99.0, 115.0, 95.0, 108.0, 75, 3, 1)],
+        [
+            ("X", 0, BARS[0][0], 100.0, 106.0, 98.0, 99.0, 70, 3, 0),
+            ("X", 1, BARS[3][0], 99.0, 115.0, 95.0, 108.0, 75, 3, 1),
+        ],
     )
 
 

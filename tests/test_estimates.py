@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -71,7 +71,9 @@ def test_distinct_accounts(spark, warehouse):
 def test_the_audit_sample_is_even_weighted_and_repeatable(spark, warehouse):
     _, grouped = run_sql(
         warehouse,
-        f"SELECT date_trunc('month', load_date)::DATE, is_anomaly, list(row_id ORDER BY row_id) FROM {FLAGGED} GROUP BY ALL",
+        f"""
+        SELECT date_trunc('month', load_date)::DATE, is_anomaly, list(row_id ORDER BY row_id)
+        FROM {FLAGGED} GROUP BY ALL""",
     )
     strata = {row[:2]: row[2] for row in grouped}
     drawn = rows_of(audit_sample(spark, warehouse))

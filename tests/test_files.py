@@ -1,5 +1,6 @@
 """Reading and writing files. All file contents, the corrupted lines too, are made up for these tests."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -45,7 +46,7 @@ def test_one_bad_line_refuses_its_file_and_no_other(spark, tmp_path, capsys):
     write_lines(tmp_path / "header-only.csv", CSV_HEADER)
 
     assert_same_rows(detect_strict(spark, str(tmp_path)).select("data"), [(GOOD_ROW,)])
-    reported = sorted(line for line in capsys.readouterr().err.splitlines() if line.startswith("Error processing file: "))
+    reported = sorted(re.findall("^Error processing file: .*", capsys.readouterr().err, re.MULTILINE))
     assert len(reported) == len(faults)
     for number, (message, fault) in enumerate(zip(reported, faults.values())):
         assert f"bad{number}.csv: {fault}" in message

@@ -44,7 +44,8 @@ def _expected_segments(ordered_rows):
 
 
 def _histories(warehouse):
-    return run_sql(warehouse, f"SELECT account_id, row_id, amount FROM {TIMED} ORDER BY account_id, txn_time, row_id")[1]
+    statement = f"SELECT account_id, row_id, amount FROM {TIMED} ORDER BY account_id, txn_time, row_id"
+    return run_sql(warehouse, statement)[1]
 
 
 def test_level_segments_match_brute_force(spark, medium_warehouse):

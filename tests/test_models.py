@@ -1,7 +1,6 @@
 """Learned jobs: accuracy on held-out rows, repeatability, and rows with missing or unseen values."""
 
 import math
-import statistics
 
 import numpy as np
 import pytest
@@ -140,7 +139,7 @@ def test_expected_amounts_beat_the_account_mean(spark, medium_warehouse):
     )
     assert_same_rows([row[:2] for row in predicted], [row[:2] for row in by_account])
     assert all(residual == log_amount - expected for _, log_amount, expected, residual in predicted)
-    assert statistics.fmean(row[3] ** 2 for row in predicted) < 0.9 * statistics.fmean(row[2] ** 2 for row in by_account)
+    assert sum(row[3] ** 2 for row in predicted) < 0.9 * sum(row[2] ** 2 for row in by_account)
 
 
 def test_unseen_values_are_expected_at_the_overall_mean(spark):

@@ -14,6 +14,7 @@ from ledgersift.operators.smoothing import with_exponential_averages, with_movin
 from ledgersift.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import frame
+from tests.settings import changed_settings
 
 ROWS = 30_000
 ORDER = ["time", "id"]
@@ -31,8 +32,8 @@ def rows(spark):
         spark.range(ROWS).selectExpr(
             "id",
             "CASE id % 3 WHEN 0 THEN 'long' WHEN 1 THEN concat('short', id % 1000) END AS key",
-            "IF(id % 5 = 0, NULL, TIMESTAMP_NTZ '2024-03-10 01:00:00' + INTERVAL '7.000001' SECOND * pmod(hash(id), 999))"
-            " AS time",
+            "IF(id % 5 = 0, NULL, TIMESTAMP_NTZ '2024-03-10 01:00:00')"
+            " + INTERVAL '7.000001' SECOND * pmod(hash(id), 999) AS time",
             "IF(pmod(hash(id, 1), 3) = 0, NULL, double(pmod(hash(id, 2), 1000))) AS value",
         )
     )
@@ -88,7 +89,7 @@ def test_reaching_beyond_the_lookback_is_refused(rows):
         series.frame(-1, 1)
 
 
-def test_exponential_averages_follow_the_recursion_across_cuts(rows):
+def test_exponential_averages_follow_the_recursion_across_cuts_and_batches(spark, rows):
     known = rows.where("value IS NOT NULL")
     spans = {"fast": 3, "slow": 5000}
     expected, standing = [], {}
@@ -96,7 +97,9 @@ def test_exponential_averages_follow_the_recursion_across_cuts(rows):
         before = standing.get(key, [value] * len(spans))
         standing[key] = [old + 2 / (span + 1) * (value - old) for old, span in zip(before, spans.values())]
         expected.append((row_id, *standing[key]))
-    assert_same_rows(with_exponential_averages(known, ["key"], ORDER, "value", spans).select("id", *spans), expected)
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "10000"}):
+        averaged = with_exponential_averages(known, ["key"], ORDER, "value", spans)
+        assert_same_rows(averaged.select("id", *spans), expected)
 
 
 def test_median_matches_the_built_in_one(rows):
@@ -107,7 +110,9 @@ def test_median_matches_the_built_in_one(rows):
 
 def test_as_of_join_takes_the_latest_quote_of_the_key_that_is_not_later(spark):
     noon, tick = datetime(2024, 1, 1, 12), timedelta(microseconds=1)
-    quotes = frame([("a", noon, 1.0), ("a", noon + tick, None), (None, noon, 3.0)], "key string, at timestamp_ntz, rate double")
+    quotes = frame(
+        [("a", noon, 1.0), ("a", noon + tick, None), (None, noon, 3.0)], "key string, at timestamp_ntz, rate double"
+    )
     expected = [
         ("a", noon - tick, None, None),
         ("a", noon, noon, 1.0),

@@ -10,9 +10,10 @@ from ledgersift.jobs.backfill import DailyDetection
 from ledgersift.jobs.bar_table import BARS, BarTable
 from ledgersift.jobs.ledger import Ledger
 from ledgersift.plans import upkeep_sql
+from ledgersift.sources.folders import list_names
 from ledgersift.sources.store import Store, Table
 from ledgersift.sources.tables import SCHEMAS, read_table
-from ledgersift.workspace import materialize, shared_root
+from ledgersift.workspace import materialize, scratch_folder, scratch_scope, shared_root
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import START, frame
 from tests.stopping import stop_before_commit
@@ -69,6 +70,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope():
+        inner = scratch_folder(spark, "inner")
+    left = {f"{shared_root(spark)}/{name}" for name in list_names(spark, shared_root(spark))}
+    assert outer in left and inner not in left
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
