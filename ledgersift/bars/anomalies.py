@@ -1,10 +1,13 @@
 """The z rule for bars, which supplies a chart with marks."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.bars.cleaning import SYMBOL
 from ledgersift.functions.moments import Moments
+from ledgersift.operators.columns import computed_once
 from ledgersift.operators.joins import attach
 from ledgersift.operators.rules import Rule, apply_rules, exceeds
 from ledgersift.sources.tables import BAR_FIELDS
@@ -14,24 +17,36 @@ from ledgersift.transactions.detector import Z_LIMIT
 SMALLEST_DEVIATION = 1e-9
 
 
+class _Measure(NamedTuple):
+    name: str
+    label: str
+    wording: str
+    value: Column
+
+
 def unusual_bars(bars: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     """The complete bars whose move, range or volume is unusual for their symbol, labelled and explained."""
-    measures = {
-        "move": ("Price Move", F.col("close_price") - F.col("open_price")),
-        "range": ("Price Range", F.col("high_price") - F.col("low_price")),
-        "volume": ("Volume", F.col("volume").cast("double")),
-    }
+    measures = [
+        _Measure("move", "Price Move", "Price move %.5f", F.col("close_price") - F.col("open_price")),
+        _Measure("range", "Price Range", "Price range %.5f", F.col("high_price") - F.col("low_price")),
+        _Measure("volume", "Volume", "Volume %.0f", F.col("volume").cast("double")),
+    ]
     baselines = bars.groupBy("symbol").agg(
-        *(part for name, (_, value) in measures.items() for part in Moments.of(value).aliased(name))
+        *(part for measure in measures for part in Moments.of(measure.value).aliased(measure.name))
     )
-    rules = [_rule(label, value, Moments.named(name), z_limit) for name, (label, value) in measures.items()]
-    return apply_rules(attach(bars, baselines, SYMBOL, "volume_count"), rules).select(
+    scores = {f"{measure.name}_score": _score(measure) for measure in measures}
+    scored = computed_once(attach(bars, baselines, SYMBOL, "volume_count"), scores)
+    return apply_rules(scored, [_rule(measure, z_limit) for measure in measures]).select(
         "bar_id", "symbol", F.struct(*BAR_FIELDS).alias("data"), "anomaly_types", "reason"
     )
 
 
-def _rule(label: str, value: Column, baseline: Moments, z_limit: float) -> Rule:
-    score = F.when(baseline.deviation() >= SMALLEST_DEVIATION, baseline.zscore(value))
-    shown = F.format_string("%.0f" if label == "Volume" else "%.5f", value)
-    sentence = F.format_string(f"{label.capitalize()} %s (z-score: %.2f) is unusual.", shown, score)
-    return Rule(label, exceeds(F.abs(score), z_limit), sentence)
+def _score(measure: _Measure) -> Column:
+    baseline = Moments.named(measure.name)
+    return F.when(baseline.deviation() >= SMALLEST_DEVIATION, baseline.zscore(measure.value))
+
+
+def _rule(measure: _Measure, z_limit: float) -> Rule:
+    score = F.col(f"{measure.name}_score")
+    sentence = F.format_string(f"{measure.wording} (z-score: %.2f) is unusual.", measure.value, score)
+    return Rule(measure.label, exceeds(F.abs(score), z_limit), sentence)

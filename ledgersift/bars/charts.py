@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgersift.bars.cleaning import SYMBOL, complete
 from ledgersift.bars.resampling import candle
 from ledgersift.functions.clock import iso_minute, whole_part
-from ledgersift.operators.joins import attach
+from ledgersift.operators.joins import attach, with_origin
 from ledgersift.operators.series import Series
 from ledgersift.sources.tables import BAR_FIELDS, PRICE_FIELDS
 
@@ -53,7 +53,7 @@ def build_chart(bars: DataFrame, marks: DataFrame) -> Chart:
         "symbol", *BAR_FIELDS, "bar_index", "bar_id", "high_y", "span_y", "marks"
     )
     highlights = (
-        attach(_unpack(marks), spots, ["symbol", *BAR_FIELDS], "marks")
+        attach(with_origin(_unpack(marks)), spots, ["symbol", *BAR_FIELDS], "marks")
         .where(F.col("marks").isNotNull())
         .select("symbol", "bar_index", "bar_id", "high_y", "span_y", "caption")
     )

@@ -1,6 +1,6 @@
 """Averages of the close, and the signals drawn from them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.bars.cleaning import SYMBOL, with_finite_prices
@@ -78,8 +78,5 @@ def band_breaks(closes: DataFrame, length: int = 20, z_limit: float = Z_LIMIT) -
             "moving_deviation": F.when(is_full, F.stddev_samp("close_price").over(before)),
         }
     )
-    return banded.to_frame().withColumn("zscore", _band_score()).where(exceeds(F.abs("zscore"), z_limit))
-
-
-def _band_score() -> Column:
-    return F.try_divide(F.col("close_price") - F.col("moving_avg"), F.col("moving_deviation"))
+    score = F.try_divide(F.col("close_price") - F.col("moving_avg"), F.col("moving_deviation"))
+    return banded.to_frame().withColumn("zscore", score).where(exceeds(F.abs("zscore"), z_limit))

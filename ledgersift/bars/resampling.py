@@ -42,35 +42,27 @@ def fill_gaps(
     A slot takes its latest close. Empty slots between two that start at most `longest_gap` minutes
     apart repeat the earlier close; longer gaps, such as weekends, stay empty.
     """
-    slot, target = F.col("slot"), F.col("target")
+    slot, back = F.col("slot"), F.col("slots_back")
     traded = closes.groupBy("symbol", whole_part(minute_number(F.col("bar_time")), slot_minutes).alias("slot")).agg(
         F.max_by("close_price", "bar_time").alias("close_price")
     )
-    # Each traded slot emits itself and the gap before it, and carries every close their averages can need.
     series = Series.of(materialize(traded), SYMBOL, ["slot"], lookback=length)
-    recent = {f"back_{back}": series.lag(F.struct(slot, "close_price"), back) for back in range(length + 1)}
-
-    def is_bridged(back: int) -> Column:
-        return (F.col(f"back_{back - 1}.slot") - F.col(f"back_{back}.slot")) * slot_minutes <= longest_gap
-
-    def close_at(place: Column) -> Column:
-        close = F.when(place == slot, F.col("close_price"))
-        for back in range(1, length + 1):
-            source = F.col(f"back_{back}")
-            stands = (place == source["slot"]) | is_bridged(back)
-            close = close.when(place >= source["slot"], F.when(stands, source["close_price"]))
-        return close
-
-    first_target = F.when(is_bridged(1), F.col("back_1.slot") + 1).otherwise(slot)
-    grid = series.with_columns(recent).to_frame().withColumn("target", F.explode(F.sequence(first_target, slot)))
-    frame = [close_at(target - back) for back in range(length)]
-    total = sum(F.coalesce(close, F.lit(0.0)) for close in frame)
-    return grid.select(
+    gap = slot - series.lag(slot)
+    to_fill = F.when(gap * slot_minutes <= longest_gap, gap - 1).otherwise(0)
+    close = F.when(back > 0, F.col("last_close")).otherwise(F.col("close_price"))
+    # Each traded slot yields itself and the gap before it, without leaving its chunk.
+    grid = (
+        series.with_columns({"to_fill": to_fill, "last_close": series.lag("close_price")})
+        .with_columns({"slots_back": F.explode(F.sequence(F.lit(0), "to_fill"))})
+        .with_columns({"slot": slot - back, "close_price": close})
+        .with_columns({"moving_avg": F.avg("close_price").over(series.window.rangeBetween(1 - length, 0))})
+    )
+    return grid.to_frame().select(
         "symbol",
-        minute_start(target * slot_minutes).alias("slot_start"),
-        frame[0].alias("close_price"),
-        (target < slot).alias("is_filled"),
-        (total / sum(close.isNotNull().cast("int") for close in frame)).alias("moving_avg"),
+        minute_start(slot * slot_minutes).alias("slot_start"),
+        "close_price",
+        (back > 0).alias("is_filled"),
+        "moving_avg",
     )
 
 

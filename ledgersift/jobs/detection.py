@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.operators.joins import with_origin
 from ledgersift.sources.transaction_files import read_lenient, read_strict
 from ledgersift.transactions import reports
 from ledgersift.transactions.cleaning import with_valid_amounts
@@ -19,7 +20,7 @@ ERROR_PREFIX = "Error processing file: "
 
 def detect_lenient(spark: SparkSession, path: str, detector: Detector = SAMPLE_DETECTOR) -> DataFrame:
     """Flat anomalies of the CSV files at `path`. Rows without a valid amount are dropped before any statistic."""
-    return flat(detector.detect(with_valid_amounts(read_lenient(spark, path))))
+    return flat(detector.detect(with_origin(with_valid_amounts(read_lenient(spark, path)))))
 
 
 def detect_strict(
@@ -32,7 +33,7 @@ def detect_strict(
     load = read_strict(spark, path, delivery)
     for refusal in load.refused.toLocalIterator():
         report_error(refusal.message)
-    return nested(detector.detect(load.transactions))
+    return nested(detector.detect(with_origin(load.transactions)))
 
 
 def report_summary(

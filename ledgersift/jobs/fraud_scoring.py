@@ -28,8 +28,9 @@ def train_and_score(transactions: DataFrame, reviews: DataFrame, score_from: dat
     Verdicts on the scored transactions serve only to measure the model, and that measure is printed.
     """
     spark = transactions.sparkSession
-    rows = materialize(current_versions(behaviour(transactions)).join(verdicts(reviews), "transaction_id", "left"))
     is_later, is_labelled = F.col("load_date") >= score_from, F.col("is_fraud").isNotNull()
+    judged = current_versions(behaviour(transactions)).join(verdicts(reviews), "transaction_id", "left")
+    rows = materialize(judged.where(is_later | is_labelled))
 
     FraudModel.train(rows.where(~is_later & is_labelled)).save(spark, model_folder)
     model = FraudModel.load(spark, model_folder)

@@ -24,7 +24,7 @@ class ExpectedAmountModel:
     @classmethod
     def train(cls, transactions: DataFrame, sweeps: int = 1) -> ExpectedAmountModel:
         """Fit to the positive amounts by backfitting: each field in turn, to what the others leave over."""
-        rows = materialize(_with_log_amount(transactions).select(*SHRINKAGE, "log_amount"))
+        rows = materialize(_with_log_amount(transactions).select("row_id", *SHRINKAGE, "log_amount"))
         model = cls(rows.agg(F.round(F.avg("log_amount"), 6)).first()[0] or 0.0, {})
         for field in list(SHRINKAGE) * sweeps:
             others = {name: effect for name, effect in model.effects.items() if name != field}

@@ -1,4 +1,4 @@
-"""How each transaction compares with the habits of its account."""
+"""How each transaction compares with the habits of its account, and with all others."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,64 +10,82 @@ from ledgersift.workspace import materialize
 
 FEATURES = (
     "row_id bigint, load_date date, transaction_id string, account_id string, amount double, kind string, "
-    "hour int, level double, account_rows bigint, level_offset double, level_score double, "
-    "merchant_rarity double, location_rarity double"
+    "hour int, hour_share double, level double, overall_score double, account_rows bigint, level_offset double, "
+    "level_score double, merchant_rarity double, location_rarity double"
 )
 
-# An account's variance starts from this many imagined rows of variance 1, so a short history gives no wild score.
+# A variance starts from this many imagined rows of variance 1, so that a short history gives no wild score.
 PRIOR_ROWS = 5
 
 
 def behaviour(transactions: DataFrame) -> DataFrame:
     """The `FEATURES` of every transaction. Only `kind` and `hour` can be null among the derived ones.
 
-    `level` is ln(1 + |amount|), `level_offset` its distance from the account's mean, and `level_score`
-    that distance in deviations. `merchant_rarity` is one over the account's visits to the merchant.
-    `location_rarity` is the share of the account's rows made elsewhere. Both are 0 where the field is missing.
+    * `level` is ln(1 + |amount|), and `level_offset` its distance from the account's mean.
+    * `level_score` is that distance in the account's deviations; `overall_score` is the same for all rows.
+    * `hour_share` is the share of all rows made in that hour of the day, or 1/24 for an unknown hour.
+    * `merchant_rarity` is one over the account's visits to the merchant, or 0 without a merchant.
+    * `location_rarity` is the share of the account's rows made elsewhere, or 0 without a location.
     """
-    rows = materialize(
-        with_parsed_times(transactions).select(
-            "row_id",
-            "load_date",
-            "transaction_id",
-            "account_id",
-            "amount",
-            F.lower(F.trim("transaction_type")).alias("kind"),
-            F.hour("txn_time").alias("hour"),
-            # Decimals add up the same in any order, so every run gives the same features.
-            F.log1p(F.abs("amount")).cast("decimal(8, 4)").alias("level"),
-            _name_key("merchant").alias("merchant"),
-            _name_key("txn_location").alias("location"),
-        )
-    )
-    level, count = F.col("level"), F.col("account_rows")
-    places = rows.groupBy("account_id", "location").agg(
-        F.count("*").alias("location_rows"), F.sum(level).alias("sum"), F.sum(level * level).alias("sum_of_squares")
-    )
-    accounts = places.groupBy("account_id").agg(
-        F.sum("location_rows").alias("account_rows"),
-        *(F.sum(name).cast("double").alias(name) for name in ("sum", "sum_of_squares")),
-    )
-    # The account's figures travel with its places, which saves the rows a join.
-    habits = materialize(attach(places.drop("sum", "sum_of_squares"), accounts, ACCOUNT, "account_rows"))
+    rows = materialize(_essentials(transactions))
+    overall = [F.lit(total) for total in rows.agg(F.count("*"), *_level_sums()).first()]
+    # At most 25 rows: the hours of the day, and null.
+    hours = F.broadcast(rows.groupBy("hour").agg((F.count("*") / overall[0]).alias("hour_share")))
     visits = rows.groupBy("account_id", "merchant").agg(F.count("*").alias("merchant_rows"))
-    known = attach(rows, visits, ["account_id", "merchant"], "merchant_rows")
-    known = attach(known, habits, ["account_id", "location"], "location_rows")
 
-    mean = F.col("sum") / count
-    variance = (F.col("sum_of_squares") - mean * F.col("sum") + PRIOR_ROWS) / (count + PRIOR_ROWS)
+    known = attach(rows, visits, ["account_id", "merchant"], "merchant_rows")
+    known = attach(known, _habits(rows), ["account_id", "location"], "location_rows").join(hours, "hour", "left")
+    level, count, total = F.col("level").cast("double"), F.col("account_rows"), F.col("sum").cast("double")
     return known.select(
         *rows.drop("level", "merchant", "location").columns,
-        level.cast("double").alias("level"),
+        F.coalesce("hour_share", F.lit(1 / 24)).alias("hour_share"),
+        level.alias("level"),
+        _level_score(*overall).alias("overall_score"),
         count,
-        (level - mean).alias("level_offset"),
-        ((level - mean) / F.sqrt(variance)).alias("level_score"),
+        (level - total / count).alias("level_offset"),
+        _level_score(count, total, F.col("sum_of_squares")).alias("level_score"),
         F.nvl2("merchant", 1 / F.col("merchant_rows"), F.lit(0.0)).alias("merchant_rarity"),
         F.nvl2("location", 1 - F.col("location_rows") / count, F.lit(0.0)).alias("location_rarity"),
     )
 
 
+def _essentials(transactions: DataFrame) -> DataFrame:
+    return with_parsed_times(transactions).select(
+        "row_id",
+        "load_date",
+        "transaction_id",
+        "account_id",
+        "amount",
+        F.lower(F.trim("transaction_type")).alias("kind"),
+        F.hour("txn_time").alias("hour"),
+        # Decimals add up the same in any order, so every run gives the same features.
+        F.log1p(F.abs("amount")).cast("decimal(8, 4)").alias("level"),
+        _name_key("merchant").alias("merchant"),
+        _name_key("txn_location").alias("location"),
+    )
+
+
 def _name_key(name: str) -> Column:
     """A short stand-in for a name that ignores case and outer spaces; null for a missing or blank name."""
     tidy = F.lower(F.trim(name))
     return F.when(tidy != "", F.xxhash64(tidy))
+
+
+def _habits(rows: DataFrame) -> DataFrame:
+    """Per account and location, its rows there. The account's totals ride along, which saves the rows a join."""
+    places = rows.groupBy("account_id", "location").agg(F.count("*").alias("location_rows"), *_level_sums())
+    accounts = places.groupBy("account_id").agg(
+        F.sum("location_rows").alias("account_rows"), *(F.sum(name).alias(name) for name in ("sum", "sum_of_squares"))
+    )
+    return materialize(attach(places.drop("sum", "sum_of_squares"), accounts, ACCOUNT, "account_rows"))
+
+
+def _level_sums() -> list[Column]:
+    level = F.col("level")
+    return [F.sum(level).alias("sum"), F.sum(level * level).alias("sum_of_squares")]
+
+
+def _level_score(count: Column, total: Column, sum_of_squares: Column) -> Column:
+    mean = total.cast("double") / count
+    variance = (sum_of_squares - mean * total + PRIOR_ROWS) / (count + PRIOR_ROWS)
+    return (F.col("level") - mean) / F.sqrt(variance)

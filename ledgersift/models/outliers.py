@@ -1,7 +1,5 @@
 """How unusual each transaction is in several respects at once, learned without labels."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +10,13 @@ LOCATION_WEIGHT = 2.0
 def outlier_scores(features: DataFrame) -> DataFrame:
     """Add an `outlier_score` to rows of `behaviour`; higher is more unusual.
 
-    The score is a sum of surprises, on the scale of a negative log-likelihood: the amount under a
-    log-normal fit to the account, the hour under the histogram of all hours, and the rarity of the
-    merchant and the location for the account. An unknown hour counts as one of 24 equal ones.
+    The score is a sum of surprises, on the scale of a negative log-likelihood: the amount under
+    log-normal fits to its account and to all rows, the hour under the histogram of all hours, and the
+    rarity of the merchant and the location for the account.
     """
-    hours = features.where(F.col("hour").isNotNull()).groupBy("hour").count().collect()
-    dated_rows = sum(count for _, count in hours)
-    surprises = [math.log(24)] * 24
-    for hour, count in hours:
-        surprises[hour] = math.log(dated_rows / count)
-
     score = (
-        F.col("level_score") ** 2 / 2
-        + F.coalesce(F.get(F.lit(surprises), "hour"), F.lit(math.log(24)))
+        (F.col("level_score") ** 2 + F.col("overall_score") ** 2) / 2
+        - F.log("hour_share")
         + F.col("merchant_rarity")
         + LOCATION_WEIGHT * F.col("location_rarity")
     )

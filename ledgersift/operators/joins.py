@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-# How many of the largest groups `attach` broadcasts. Any other holds under 1/4096 of the rows.
-LARGEST_GROUPS = 4096
+# A group of this many rows counts as heavy, and `attach` broadcasts at most that many heavy groups.
+# So any group that it shuffles whole is light, or holds under 1/4096 of the rows.
+HEAVY_ROWS = 1_000
+LARGEST_GROUPS = 4_096
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,30 +19,30 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def attach(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    largest: int = LARGEST_GROUPS,
-) -> DataFrame:
+def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Add to every row the columns of its group, or nulls if `groups` has no such group.
 
-    `groups` holds one row per key, and its column `size` says how many rows that key has. The
-    `largest` groups reach their rows by broadcast, so those rows need no partner in the join that
-    serves all the others and are scattered evenly over it. Rows that agree in every number cannot
-    be told apart here; adaptive execution splits such a pile of copies.
+    `groups` holds one row per key, and its column `size` says how many rows that key has. The heaviest
+    groups reach their rows by broadcast. Those rows then need no partner in the join that serves all
+    the others, and are scattered over it by a hash of their numeric columns, such as a row id. A heavy
+    key that `groups` lacks is left for adaptive execution to split.
     """
     values = [name for name in groups.columns if name not in keys]
     packed = groups.select(*keys, F.struct(*values).alias("_group"))
-    large = packed.orderBy(F.col("_group")[size].desc()).limit(largest).withColumnRenamed("_group", "_large")
+    weight = F.col("_group")[size]
+    heavy = packed.where(weight >= HEAVY_ROWS).orderBy(weight.desc()).limit(LARGEST_GROUPS)
 
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     home = F.xxhash64(*keys)
-    route = F.when(F.col("_large").isNull(), home).otherwise(F.xxhash64(*keys, *(numbers or rows.columns)))
+    route = F.when(F.col("_heavy").isNull(), home).otherwise(F.xxhash64(*keys, *(numbers or rows.columns)))
 
-    routed = join_on(rows, F.broadcast(large), keys, "left").withColumn("_route", route)
+    served = join_on(rows, F.broadcast(heavy.withColumnRenamed("_group", "_heavy")), keys, "left")
     # The hash goes first because numbers sort much faster than text.
-    joined = join_on(routed, packed.withColumn("_route", home), ["_route", *keys], "left")
-    group = F.coalesce("_large", "_group")
+    joined = join_on(served.withColumn("_route", route), packed.withColumn("_route", home), ["_route", *keys], "left")
+    group = F.coalesce("_heavy", "_group")
     return joined.select(*rows.columns, *(group[name].alias(name) for name in values))
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add the number of the partition each row is in, by which `attach` can scatter rows that have no id."""
+    return rows.withColumn("_origin", F.spark_partition_id())

@@ -58,6 +58,7 @@ class Series:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> Series:
         """Cut each series of `rows` into chunks. This runs one sampling job over `keys` and `order`.
 
+        The rows are read more than once, and must have the same keys and order values each time.
         `order` sorts ascending with nulls first and must be unique within a series. The sample is
         drawn by its last column, which should rarely repeat within a series. Without `keys` all rows
         form one series. `lookback` is the furthest that `lag` and `frame` may reach.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.plans.inputs import transactions
 from ledgersift.transactions import sketches
-from ledgersift.workspace import materialize
+from ledgersift.workspace import scratch_folder
 
 
 def approx_amount_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -19,4 +19,6 @@ def approx_account_fences(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def approx_distinct_accounts(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many accounts, and how many flagged ones, each merchant sees, from stored monthly sketches."""
-    return sketches.distinct_accounts(materialize(sketches.account_sketches(transactions(spark, warehouse))))
+    folder = f"{scratch_folder(spark, 'sketches')}/merchants"
+    sketches.store_account_sketches(transactions(spark, warehouse), folder)
+    return sketches.distinct_accounts(spark, folder)

@@ -7,7 +7,7 @@ from ledgersift.functions.clock import DAY
 from ledgersift.functions.moments import Moments
 from ledgersift.operators.columns import computed_once
 from ledgersift.operators.group_sizes import SMALL_GROUP, split_by_size
-from ledgersift.operators.joins import attach
+from ledgersift.operators.joins import HEAVY_ROWS, attach
 from ledgersift.operators.medians import with_median
 from ledgersift.operators.rules import exceeds
 from ledgersift.operators.time_windows import trailing_moments
@@ -48,14 +48,15 @@ def against_recent_past(
     minute, trailing = Moments.named("minute"), Moments.named("trailing")
     holds_outlier = exceeds(F.greatest(trailing.zscore(minute.high), -trailing.zscore(minute.low)), z_limit)
     minutes = trailing_moments(rows, ACCOUNT, "txn_time", "amount", days * DAY)
-    suspect_minutes = materialize(minutes.where((trailing.count >= min_rows) & holds_outlier))
-    scored = attach(rows, suspect_minutes, ["account_id", "txn_time"], "minute_count").select(
+    # Heavy minutes are kept too, so that the join knows to scatter their rows.
+    notable = materialize(minutes.where(((trailing.count >= min_rows) & holds_outlier) | (minute.count >= HEAVY_ROWS)))
+    scored = attach(rows, notable, ["account_id", "txn_time"], "minute_count").select(
         *rows.columns,
         trailing.count.alias("baseline_count"),
         trailing.mean.alias("baseline_mean"),
         trailing.zscore(F.col("amount")).alias("zscore"),
     )
-    return scored.where(exceeds(F.abs("zscore"), z_limit))
+    return scored.where((F.col("baseline_count") >= min_rows) & exceeds(F.abs("zscore"), z_limit))
 
 
 def against_other_rows(transactions: DataFrame, min_rows: int = 5, z_limit: float = Z_LIMIT) -> DataFrame:
@@ -71,7 +72,7 @@ def against_other_rows(transactions: DataFrame, min_rows: int = 5, z_limit: floa
     )
     accounts = (
         attach(rows, ranges, ACCOUNT, "rows")
-        .where((F.col("rows") > min_rows) & (low < high))
+        .where(F.col("rows") > min_rows)
         .groupBy("account_id", "rows", "low", "high")
         .agg(
             F.count_if(amount == low).alias("lows"),

@@ -26,6 +26,8 @@ def clipped_profiles(
     rows. `rounds` counts those that removed something. Accounts of up to `small_group` rows are
     finished after one shuffle; only larger ones take a distributed pass per round.
     """
+    if z_limit < 1:
+        raise ValueError("A limit below one deviation could remove every row of an account.")
     small, large = split_by_size(transactions.select("row_id", "account_id", "amount"), ACCOUNT, small_group)
     reach = z_limit + SCORE_TOLERANCE
     profiles = _clip_arrays(small, max_rounds, reach)

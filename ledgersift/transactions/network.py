@@ -10,7 +10,7 @@ from ledgersift.transactions.detector import ACCOUNT, SAMPLE_DETECTOR, Detector
 from ledgersift.workspace import materialize
 
 # An account or merchant with more links than this has them dealt out over several tasks.
-LINKS_PER_SHARD = 100_000
+LINKS_PER_SHARD = 10_000
 
 
 def rings(transactions: DataFrame, detector: Detector = SAMPLE_DETECTOR) -> DataFrame:
@@ -54,8 +54,8 @@ def propagate_risk(
     own_rate = (F.sum("anomalies") / F.sum("rows")).alias("own_rate")
     accounts = _nodes(visits, "account_id", "account", links_per_shard, own_rate)
     merchants = _nodes(pairs, "merchant", "shop", links_per_shard)
-    named_links = attach(attach(pairs, accounts, ACCOUNT, "account_shards"), merchants, ["merchant"], "shop_shards")
-    links = materialize(named_links.drop("account_id", "merchant"))
+    named_links = attach(attach(pairs, accounts, ACCOUNT, "account_links"), merchants, ["merchant"], "shop_links")
+    links = materialize(named_links.drop("account_id", "merchant", "account_links", "shop_links"))
 
     mixed = own_weight * F.max("own_rate") + (1 - own_weight) * F.avg("risk")
     current = accounts.where(F.col("account_shards") > 0).withColumn("risk", F.col("own_rate"))
@@ -73,8 +73,11 @@ def _nodes(pairs: DataFrame, key: str, side: str, links_per_shard: int, *extras:
 
     The numbers are stored at once, so a task that is run again cannot change them.
     """
-    shards = F.ceil(F.count("merchant") / links_per_shard).alias(f"{side}_shards")
-    return materialize(pairs.groupBy(key).agg(shards, *extras).withColumn(side, F.monotonically_increasing_id()))
+    links = F.count("merchant")
+    nodes = pairs.groupBy(key).agg(
+        links.alias(f"{side}_links"), F.ceil(links / links_per_shard).alias(f"{side}_shards"), *extras
+    )
+    return materialize(nodes.withColumn(side, F.monotonically_increasing_id()))
 
 
 def _send(links: DataFrame, values: DataFrame, source: str, target: str) -> GroupedData:

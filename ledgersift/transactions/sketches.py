@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import month_start
@@ -50,11 +50,11 @@ def account_fences(transactions: DataFrame, spreads: float = 3.0, accuracy: int
     return fenced.groupBy(*fences.columns).agg(F.count_if(is_outside).alias("outliers"))
 
 
-def account_sketches(transactions: DataFrame, detector: Detector = SAMPLE_DETECTOR) -> DataFrame:
-    """Per merchant and month of delivery, HyperLogLog sketches of all accounts and of the flagged ones."""
+def store_account_sketches(transactions: DataFrame, folder: str, detector: Detector = SAMPLE_DETECTOR) -> None:
+    """Write, per merchant and month of delivery, HyperLogLog sketches of all accounts and of the flagged ones."""
     # Sketches ignore the empty string, so they are fed a hash.
     account = F.when(F.col("account_id").isNotNull(), F.xxhash64("account_id"))
-    return (
+    (
         detector.flag(transactions)
         .where(F.col("merchant").isNotNull())
         .groupBy("merchant", month_start(F.col("load_date")).alias("load_month"))
@@ -62,12 +62,13 @@ def account_sketches(transactions: DataFrame, detector: Detector = SAMPLE_DETECT
             F.hll_sketch_agg(account, SKETCH_BITS).alias("accounts"),
             F.hll_sketch_agg(F.when(F.col("is_anomaly"), account), SKETCH_BITS).alias("flagged_accounts"),
         )
+        .write.parquet(folder)
     )
 
 
-def distinct_accounts(sketches: DataFrame) -> DataFrame:
-    """The estimates of `account_sketches`, per month and, with a null month, over all months."""
-    counted = ("accounts", "flagged_accounts")
+def distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """From the stored sketches alone, the estimates per month and, with a null month, over all months."""
+    sketches, counted = spark.read.parquet(folder), ("accounts", "flagged_accounts")
     all_months = sketches.groupBy("merchant").agg(*(F.hll_union_agg(name).alias(name) for name in counted))
     both = sketches.unionByName(all_months, allowMissingColumns=True)
     return both.withColumns({name: F.hll_sketch_estimate(name) for name in counted})

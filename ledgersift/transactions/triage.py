@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import DAY, HOUR, minutes_between, month_start, period_start
-from ledgersift.operators.joins import attach
+from ledgersift.operators.joins import attach, with_origin
 from ledgersift.operators.series import Series
 from ledgersift.operators.time_windows import window_sums
 from ledgersift.transactions.cleaning import with_valid_times
@@ -50,7 +50,7 @@ def risk_ranking(transactions: DataFrame, detector: Detector = SAMPLE_DETECTOR)
         {"accounts_ahead": F.col("tied"), "money_ahead": money}, whole={"all_money": money}
     )
     share = F.try_divide(F.col("money_ahead") + money, F.col("all_money"))
-    return attach(accounts, running.to_frame(), ["cents"], "tied").select(
+    return attach(with_origin(accounts), running.to_frame(), ["cents"], "tied").select(
         "account_id",
         "txn_count",
         "anomalies",
@@ -62,7 +62,7 @@ def risk_ranking(transactions: DataFrame, detector: Detector = SAMPLE_DETECTOR)
 
 def episodes(transactions: DataFrame, gap_minutes: int = HOUR, detector: Detector = SAMPLE_DETECTOR) -> DataFrame:
     """An account's anomalies bundled into cases, each ending where the next is over `gap_minutes` later."""
-    found = detector.detect(transactions).select("account_id", "txn_time", "amount", "merchant")
+    found = detector.detect(transactions).select("row_id", "account_id", "txn_time", "amount", "merchant")
     anomalies = materialize(with_valid_times(found).withColumn("slot", period_start(F.col("txn_time"), gap_minutes)))
 
     # No episode ends inside a slot as short as the gap. So only slots are ordered, which the calendar bounds.

@@ -143,9 +143,9 @@ def test_expected_amounts_beat_the_account_mean(spark, medium_warehouse):
 
 
 def test_unseen_values_are_expected_at_the_overall_mean(spark):
-    schema = "account_id string, merchant string, transaction_type string, amount double"
-    model = ExpectedAmountModel.train(frame([(None, "M", "T", 10.0), ("A", None, None, 1000.0)], schema))
-    later = frame([("new", "new", "new", 1.0), (None, "new", "new", 1.0), ("A", "M", "T", -5.0)], schema)
+    schema = "row_id bigint, account_id string, merchant string, transaction_type string, amount double"
+    model = ExpectedAmountModel.train(frame([(1, None, "M", "T", 10.0), (2, "A", None, None, 1000.0)], schema))
+    later = frame([(3, "new", "new", "new", 1.0), (4, None, "new", "new", 1.0), (5, "A", "M", "T", -5.0)], schema)
     expected = dict(rows_of(model.predict(later).select("account_id", "expected_log")))
     assert expected.keys() == {"new", None}
     assert expected[None] < expected["new"] == pytest.approx(math.log(100))

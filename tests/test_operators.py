@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.moments import Moments
 from ledgersift.operators.components import connected_components
 from ledgersift.operators.group_sizes import split_by_size
-from ledgersift.operators.joins import attach, join_on
+from ledgersift.operators.joins import attach, join_on, with_origin
 from ledgersift.operators.time_windows import trailing_moments, window_sums
 from ledgersift.operators.versions import earliest, latest
 from tests.comparing import assert_same_rows
@@ -22,22 +22,38 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, NULL, concat('k', id % 10000)) AS key")
+    ids = spark.range(30_000, numPartitions=200)
+    return ids.selectExpr("id", "IF(id % 2 = 0, NULL, concat('k', id % 10000)) AS key")
 
 
 def test_attach_gives_the_result_of_a_left_join_on_both_of_its_routes(skewed):
     groups = skewed.groupBy("key").agg(F.count("*").alias("rows"), F.max("id").alias("last")).where("last % 7 != 0")
-    assert_same_rows(attach(skewed, groups, ["key"], "rows", largest=3), join_on(skewed, groups, ["key"], "left"))
+    assert_same_rows(attach(skewed, groups, ["key"], "rows"), join_on(skewed, groups, ["key"], "left"))
 
 
-def test_attach_scatters_a_group_that_holds_half_the_rows(spark, skewed):
+@pytest.mark.parametrize("has_id", [True, False])
+def test_attach_scatters_a_group_that_holds_half_the_rows(spark, skewed, has_id):
+    rows = skewed if has_id else with_origin(skewed.drop("id"))
     with changed_settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
-        joined = attach(skewed, skewed.groupBy("key").count(), ["key"], "count", largest=1)
+        joined = attach(rows, skewed.groupBy("key").count(), ["key"], "count")
         loads = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")).collect()
     assert len(loads) == 8
     assert max(load.rows for load in loads) < 1.2 * 30_000 / 8
 
 
+def test_adaptive_execution_splits_a_heavy_key_that_has_no_group(spark, skewed, capsys):
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with changed_settings(spark, {**NO_BROADCASTS, **small_limits}):
+        joined = attach(skewed.coalesce(8), skewed.dropna().groupBy("key").count(), ["key"], "count")
+        assert len(joined.collect()) == 30_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("limit, small_rows", [(15_000, 30_000), (3, 15_000), (2, 0)])
 def test_split_by_size_loses_no_row(skewed, limit, small_rows):
     small, large = split_by_size(skewed, ["key"], limit)

@@ -26,8 +26,8 @@ def final_plan(spark, capsys):
     return run
 
 
-def test_scoring_reads_three_columns_and_shuffles_the_rows_once(final_plan, small_warehouse):
-    plan = final_plan(scoring.score_transactions, small_warehouse)
+def test_scoring_reads_three_columns_and_shuffles_the_rows_once(final_plan, odd_warehouse):
+    plan = final_plan(scoring.score_transactions, odd_warehouse)
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
         "account_id:string,amount:string",
         "row_id:bigint,account_id:string,amount:string",
