@@ -1,48 +1,28 @@
 """Ordered windows over series of any length.
 
 `Window.partitionBy(key)` sends a whole series to one task. `Series` first cuts every long series
-into chunks of consecutive rows, at cut points read from a sample, and partitions by key and chunk.
+into chunks of consecutive rows and partitions by key and chunk.
 Two devices keep the results exact across the cuts:
 
 * A frame that looks back n rows: each chunk borrows at least n rows from the end of the one before.
 * A frame that looks back to the start: each chunk is summarized, and the summaries of earlier
   chunks are carried into it.
 
-The number of cuts follows the session's shuffle width, not the data, so the cut points and the
-summaries stay small enough to send to every task. A row's chunk is a function of its own values,
-so a task that is run again puts it in the same place. The sample decides where the work is done
-and has no bearing on the result.
+There are few cuts however many rows there are (see `cut_points`), so the summaries can be broadcast.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ledgersift.functions.moments import Moments
+from ledgersift.operators.cut_points import CHUNK, IS_OWN, with_chunks
 from ledgersift.operators.joins import join_on
 from ledgersift.operators.running import with_accumulated
-from ledgersift.session import shuffle_width
-
-CHUNK = "_chunk"
-_OWN = "_own"
-_SERIES = "_series"
-
-_MIN_CHUNKS = 128
-_CHUNKS_PER_TASK = 4
-_SAMPLES_PER_CHUNK = 32
-_MIN_THINNING = 16
-# A chunk holds at least this many times the rows it borrows.
-_OWN_PER_BORROWED = 8
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,13 +43,7 @@ class Series:
         drawn by its last column, which should rarely repeat within a series. Without `keys` all rows
         form one series. `lookback` is the furthest that `lag` and `frame` may reach.
         """
-        labelled = rows.withColumn(_SERIES, _fingerprint(keys))
-        located = _with_marks_passed(labelled, order, _marks(labelled, order, lookback))
-        # Marks come in pairs: where a chunk starts to borrow, and where its own rows start.
-        home, is_lent = F.shiftright("_passed", 1), F.col("_passed") % 2 == 1
-        chunk = F.explode(F.when(is_lent, F.array(home, home + 1)).otherwise(F.array(home)))
-        chunked = located.withColumn(CHUNK, chunk).withColumn(_OWN, F.col(CHUNK).eqNullSafe(home))
-        return cls(chunked.select(*rows.columns, CHUNK, _OWN), tuple(keys), tuple(order), lookback)
+        return cls(with_chunks(rows, keys, order, lookback), tuple(keys), tuple(order), lookback)
 
     @property
     def window(self) -> WindowSpec:
@@ -107,7 +81,7 @@ class Series:
         """Add the `Moments` of `value` over all earlier rows of the series."""
         summaries = self.summarize(*Moments.of(value).aliased("_part"))
         carried = with_accumulated(summaries, Moments.named("_part"), self.chunks, "_carried", inclusive=False)
-        local = Moments.of(F.when(F.col(_OWN), F.col(value)), over=_earlier(self.window))
+        local = Moments.of(F.when(F.col(IS_OWN), F.col(value)), over=_earlier(self.window))
         rows = self.rows.select("*", *local.aliased("_local"))
         rows = self.carry(rows, carried.drop(*Moments.names("_part")))
         merged = Moments.named("_carried").merge(Moments.named("_local"))
@@ -115,7 +89,7 @@ class Series:
 
     def to_frame(self) -> DataFrame:
         """The rows, each once, with the columns that were added."""
-        return self.rows.where(F.col(_OWN)).drop(CHUNK, _OWN)
+        return self.rows.where(F.col(IS_OWN)).drop(CHUNK, IS_OWN)
 
     @property
     def chunks(self) -> WindowSpec:
@@ -124,7 +98,7 @@ class Series:
 
     def summarize(self, *aggregates: Column) -> DataFrame:
         """One row of `aggregates` per chunk of the series that were cut: at most two rows per cut."""
-        cut = self.rows.where(F.col(CHUNK).isNotNull() & F.col(_OWN))
+        cut = self.rows.where(F.col(CHUNK).isNotNull() & F.col(IS_OWN))
         return cut.groupBy(*self.keys, CHUNK).agg(*aggregates)
 
     def carry(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -147,7 +121,7 @@ class Series:
             *(aggregate(name).over(frames[name](self.chunks)).alias(f"_carried_{name}") for name in values),
         )
         local = {
-            name: aggregate(F.when(F.col(_OWN), value)).over(frames[name](self.window))
+            name: aggregate(F.when(F.col(IS_OWN), value)).over(frames[name](self.window))
             for name, value in values.items()
         }
         # The carried figure for a whole series already includes the row's own chunk.
@@ -173,61 +147,3 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 def _add(first: Column, second: Column) -> Column:
     return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
-
-
-def _fingerprint(keys: Sequence[str]) -> Column:
-    """A 64-bit stand-in for the keys. The hash skips nulls, so their places are hashed as well."""
-    return F.xxhash64(F.lit(0), *keys, *map(F.isnull, keys))
-
-
-def _sample(labelled: DataFrame, order: Sequence[str], size: int, thinning: int) -> DataFrame:
-    """At most `size` distinct rows, drawn evenly in one pass: the smallest hash in each of `size` slots.
-
-    Only one row in `thinning` competes. That filter needs a single column, so it usually runs at the scan.
-    """
-    entrants = labelled.where(F.pmod(F.xxhash64(order[-1]), F.lit(thinning)) == 0)
-    drawn = entrants.withColumn("_draw", F.xxhash64(_SERIES, *order))
-    winners = drawn.groupBy(F.pmod("_draw", F.lit(size))).agg(
-        *(F.min_by(name, "_draw").alias(name) for name in (_SERIES, *order))
-    )
-    return winners.select(_SERIES, F.struct(_SERIES, *order).alias("point"))
-
-
-def _marks(labelled: DataFrame, order: Sequence[str], lookback: int) -> list[str]:
-    """Two points per cut, as JSON and in order: the sampled row `lookback` samples before it, and the cut.
-
-    Every sampled point is a real row, so at least `lookback` rows lie between the two.
-    """
-    tasks = shuffle_width(labelled.sparkSession)
-    stride = max(_SAMPLES_PER_CHUNK, _OWN_PER_BORROWED * lookback)
-    chunks = max(_MIN_CHUNKS, _CHUNKS_PER_TASK * tasks)
-    # A wide shuffle implies much data, of which a smaller fraction fills the sample just as well.
-    sample = _sample(labelled, order, size=chunks * stride, thinning=max(_MIN_THINNING, tasks // _MIN_THINNING))
-
-    by_series = Window.partitionBy(_SERIES).orderBy("point")
-    cuts = sample.select(
-        F.row_number().over(by_series).alias("rank"),
-        F.array(F.lag("point", lookback).over(by_series), "point").alias("marks"),
-    ).where(F.col("rank") % stride == 0)
-    in_order = F.sort_array(F.flatten(F.collect_list("marks")))
-    return cuts.agg(F.transform(in_order, lambda mark: F.to_json(mark, _EXACT_TIMES))).first()[0]
-
-
-def _with_marks_passed(labelled: DataFrame, order: Sequence[str], marks: list[str]) -> DataFrame:
-    """Add `_passed`, the number of marks at or before the row; null in a series that is not cut.
-
-    This is a binary search, unrolled so that it compiles: each step consults one level of the search tree.
-    """
-    if not marks:
-        return labelled.withColumn("_passed", F.lit(None).cast("int"))
-    cut_series = sorted({json.loads(mark)[_SERIES] for mark in marks})
-    is_cut = F.expr(f"{_SERIES} IN ({', '.join(f'{series}L' for series in cut_series)})")
-    level_type = ArrayType(labelled.select(_SERIES, *order).schema.toNullable())
-    point = F.struct(_SERIES, *order).cast(level_type.elementType)
-    rows = labelled.withColumns({"_point": F.when(is_cut, point), "_passed": F.when(is_cut, 0)})
-    for bit in reversed(range(len(marks).bit_length())):
-        step = 1 << bit
-        level = F.from_json(F.lit(f"[{','.join(marks[step - 1 :: 2 * step])}]"), level_type, _EXACT_TIMES)
-        goes_right = F.when(F.get(level, "_passed") <= F.col("_point"), 1).otherwise(0)
-        rows = rows.withColumn("_passed", 2 * F.col("_passed") + goes_right)
-    return rows

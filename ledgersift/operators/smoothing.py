@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgersift.operators.series import CHUNK, Series
+from ledgersift.operators.cut_points import CHUNK
+from ledgersift.operators.series import Series
 
 MOVING_AVERAGE_ROWS = 3
 

@@ -50,8 +50,9 @@ class StreamJob(ABC):
     def _commit(self, rows: DataFrame, number: int) -> None:
         rows.persist()
         try:
-            if not self.store.apply(str(number), lambda batch: self.process(rows, batch)):
-                # Stateful steps save their state only if their output is read to the end.
-                rows.write.format("noop").mode("append").save()
+            # Reading to the end gives later steps a measured size, and lets stateful ones save their state
+            # even for a batch that the store has already applied.
+            rows.count()
+            self.store.apply(str(number), lambda batch: self.process(rows, batch))
         finally:
             rows.unpersist()

@@ -1,6 +1,5 @@
 """Feeds recorded history to incremental jobs in its order of arrival, to backtest them or to seed their tables."""
 
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -32,25 +31,24 @@ def split_into_waves(history: DataFrame, order: str, waves: int = WAVES) -> list
 
 
 def replay_table(job: StreamJob, history: DataFrame, order: str, waves: int = WAVES) -> DataFrame:
-    """Stream a table through `job`, restarting it for each wave, and return the job's result."""
+    """Stream a table through `job` and return the job's result.
+
+    The job is stopped while a wave is written, and restarted to take that wave's files as one micro-batch.
+    """
     spark = history.sparkSession
     inbox = scratch_folder(spark, "inbox")
     stream = spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(inbox)
-    return _replay(job, stream, inbox, split_into_waves(history, order, waves), lambda rows, to: rows.write.parquet(to))
+    for number, rows in enumerate(split_into_waves(history, order, waves)):
+        rows.write.parquet(f"{inbox}/wave-{number}")
+        job.catch_up(stream)
+    return job.result()
 
 
 def replay_transaction_files(job: StreamJob, lines: DataFrame, waves: int = WAVES) -> DataFrame:
     """Like `replay_table`, for archived CSV lines, which arrive as whole files."""
-    spark = lines.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    return _replay(job, stream_lenient(spark, inbox), inbox, split_into_waves(lines, "file_id", waves), restore_files)
-
-
-def _replay(
-    job: StreamJob, stream: DataFrame, inbox: str, waves: list[DataFrame], deliver: Callable[[DataFrame, str], None]
-) -> DataFrame:
-    # The job is stopped while a wave is written, so it takes the wave's files as one micro-batch.
-    for number, rows in enumerate(waves):
-        deliver(rows, f"{inbox}/wave-{number}")
+    inbox = scratch_folder(lines.sparkSession, "inbox")
+    stream = stream_lenient(lines.sparkSession, inbox)
+    for number, rows in enumerate(split_into_waves(lines, "file_id", waves)):
+        restore_files(rows, f"{inbox}/wave-{number}")
         job.catch_up(stream)
     return job.result()

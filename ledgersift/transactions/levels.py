@@ -41,10 +41,12 @@ def level_segments(
     alike. Accounts of up to `small_group` rows are finished after one shuffle; larger ones take a
     distributed pass for each depth of cutting.
     """
-    small, large = split_by_size(timed.select("account_id", *TIME_ORDER, "amount"), ACCOUNT, small_group)
+    rows = materialize(timed.select("account_id", *TIME_ORDER, "amount"))
+    small, large = split_by_size(rows, ACCOUNT, small_group)
     segments = _cut_arrays(small, rule)
     if large is not None:
         segments = segments.unionByName(_cut_in_passes(large, rule))
+    # Every cut takes a fixed share off the cost, so an account has few segments however long it is.
     number = F.row_number().over(Window.partitionBy("account_id").orderBy("start"))
     return segments.select("account_id", number.alias("segment_no"), "first_row_id", "txn_count", "mean_amount")
 

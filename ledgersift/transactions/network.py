@@ -12,6 +12,9 @@ from ledgersift.workspace import materialize
 # An account or merchant with more links than this has them dealt out over several tasks.
 LINKS_PER_SHARD = 10_000
 
+# Steps in one plan share their shuffles of the links. Storing the risks between plans keeps the lineage short.
+STEPS_PER_PLAN = 4
+
 
 def rings(transactions: DataFrame, detector: Detector = SAMPLE_DETECTOR) -> DataFrame:
     """Groups of accounts chained together by anomalies at the same merchant on the same day.
@@ -59,8 +62,9 @@ def propagate_risk(
 
     mixed = own_weight * F.max("own_rate") + (1 - own_weight) * F.avg("risk")
     current = accounts.where(F.col("account_shards") > 0).withColumn("risk", F.col("own_rate"))
-    # One plan for all steps lets Spark shuffle the links once per direction and reuse that in every step.
-    for _ in range(steps):
+    for step in range(steps):
+        if step and step % STEPS_PER_PLAN == 0:
+            current = materialize(current)
         at_merchants = _send(links, current, "account", "shop").agg(F.avg("risk").alias("risk"))
         current = _send(links, at_merchants, "shop", "account").agg(mixed.alias("risk"))
     return accounts.join(current.select("account", "risk"), "account", "left").select(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.moments import Moments
 from ledgersift.operators.asof import join_as_of
+from ledgersift.operators.cut_points import CHUNK
 from ledgersift.operators.medians import with_median
-from ledgersift.operators.series import CHUNK, Series
+from ledgersift.operators.series import Series
 from ledgersift.operators.smoothing import with_exponential_averages, with_moving_average
 from ledgersift.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of
