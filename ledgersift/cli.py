@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.bars.charts import build_chart
+from ledgersift.functions.parsing import BAR_TIME_FORMAT
 from ledgersift.jobs.backfill import DailyDetection
 from ledgersift.jobs.detection import detect_lenient, detect_strict, report_summary, reporting_errors
 from ledgersift.jobs.loading import TransactionLoader
@@ -56,7 +57,7 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def moving_average(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export tab-separated bar files as CSV with the moving average of the close."""
-    export_moving_average(spark, options.source, options.target, options.rows)
+    export_moving_average(spark, options.source, options.target, options.rows, options.time_format)
 
 
 def chart(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     add([watch], "--every", help="keep running and look this often, as in '30 seconds'")
     add([backfill], "--through", type=date.fromisoformat, required=True, help="the last day to judge")
     add([moving_average], "--rows", type=int, default=MOVING_AVERAGE_ROWS)
+    add([moving_average], "--time-format", default=BAR_TIME_FORMAT, help="a Spark datetime pattern")
     return parser
 
 

@@ -11,8 +11,7 @@ _DECIMAL_CHARACTERS = r"^[0-9.+\-eE ]*+\z"
 # Day-first `d-M-yyyy H:m`, padded or not. Other text matches the last branch and leaves the groups empty.
 _DAY_FIRST_TIME = r"(?s)^(?: *(\d\d?)-(\d\d?)-(?!0000)(\d{4}) (\d\d?:\d\d?) *\z|.*)"
 
-# `yyyy-MM-dd HH:mm:ss`, the time format of bar files.
-_YEAR_FIRST_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def is_finite(number: Column) -> Column:
@@ -50,6 +49,7 @@ def parse_transaction_time(text: Column) -> Column:
     return F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1 $4").try_cast("timestamp_ntz")
 
 
-def parse_bar_time(text: Column) -> Column:
-    """A real `yyyy-MM-dd HH:mm:ss` time, as a timestamp without zone."""
-    return F.when(text.rlike(_YEAR_FIRST_TIME), text.try_cast("timestamp_ntz"))
+def parse_bar_time(text: Column, time_format: str = BAR_TIME_FORMAT) -> Column:
+    """A real time in a Spark datetime pattern, as a timestamp without zone."""
+    # `to_timestamp_ntz` raises on bad text, and `try_to_timestamp` goes through the session's zone.
+    return F.from_csv(text, "time timestamp_ntz", {"timestampNTZFormat": time_format, "sep": "\t", "quote": ""})["time"]

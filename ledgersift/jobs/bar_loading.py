@@ -2,8 +2,7 @@
 
 import sys
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.sources.bar_files import read_typed
 
@@ -11,8 +10,7 @@ from ledgersift.sources.bar_files import read_typed
 def load_complete_bars(spark: SparkSession, source: str, rejected_folder: str) -> DataFrame:
     """The bars at `source` that have every field. The other lines go to a new Parquet folder and are counted."""
     load = read_typed(spark, source)
-    rejected = Observation()
-    load.rejected.observe(rejected, F.count("*").alias("lines")).write.parquet(rejected_folder)
-    if rejected.get["lines"]:
-        print(f"Rejected bar lines: {rejected.get['lines']}, kept in {rejected_folder}", file=sys.stderr)
+    load.rejected.write.parquet(rejected_folder)
+    if rejected := spark.read.schema(load.rejected.schema).parquet(rejected_folder).count():
+        print(f"Rejected bar lines: {rejected}, kept in {rejected_folder}", file=sys.stderr)
     return load.bars

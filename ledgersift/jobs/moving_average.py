@@ -1,12 +1,17 @@
 """From tab-separated bar files to a CSV export with the moving average of the close."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.bars.cleaning import SYMBOL
+from ledgersift.bars.indicators import PREVIEW_ROWS
+from ledgersift.functions.parsing import BAR_TIME_FORMAT
 from ledgersift.operators.smoothing import MOVING_AVERAGE_ROWS, with_moving_average
 from ledgersift.sources.bar_files import conform, read_inferred
 from ledgersift.sources.csv_export import export_csv, read_export
+from ledgersift.sources.tables import BAR_FIELDS
 from ledgersift.workspace import materialize
 
 # Ties in time are settled by the values, so the order of lines and files does not matter.
@@ -14,19 +19,30 @@ BAR_ORDER = ("bar_time", "close_price", "open_price", "high_price", "low_price",
 
 
 def export_moving_average(
-    spark: SparkSession, source: str, target: str, length: int = MOVING_AVERAGE_ROWS, preview_rows: int = 20
+    spark: SparkSession,
+    source: str,
+    target: str,
+    length: int = MOVING_AVERAGE_ROWS,
+    time_format: str = BAR_TIME_FORMAT,
+    preview_rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """Write the bars at `source` and their `moving_avg` to `target`, replacing an earlier export.
 
-    All files of a symbol form one series. Prints the first rows and returns the export as read back.
+    All files of a symbol form one series, and a source without symbol folders gets no symbol column.
+    Prints the first rows and returns the export as read back.
     """
-    bars = conform(read_inferred(spark, source))
+    lines = read_inferred(spark, source, time_format)
     # Numbering the lines tells exact copies apart, so that even a long run of them can be split.
-    numbered = materialize(bars.withColumn("line_id", F.monotonically_increasing_id()))
-    averaged = with_moving_average(numbered, SYMBOL, [*BAR_ORDER, "line_id"], "close_price", length).drop("line_id")
-    export_csv(averaged, target)
+    numbered = materialize(conform(lines, time_format).withColumn("line_id", F.monotonically_increasing_id()))
+    if undated := numbered.where(F.isnull("bar_time")).count():
+        print(f"Bars without a {time_format} time, which sort first: {undated}", file=sys.stderr)
+
+    averaged = with_moving_average(numbered, SYMBOL, [*BAR_ORDER, "line_id"], "close_price", length)
+    symbol = SYMBOL if "symbol" in lines.columns else ()
+    result = averaged.select(*symbol, *BAR_FIELDS, "moving_avg")
+    export_csv(result, target)
 
-    exported = read_export(spark, target, averaged.schema)
+    exported = read_export(spark, target, result.schema)
     if preview_rows:
-        exported.orderBy("symbol", *BAR_ORDER).show(preview_rows)
+        exported.orderBy(*symbol, *BAR_ORDER).show(preview_rows)
     return exported

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType, TimestampType
 
 from ledgersift.functions.clock import utc_wall_time
-from ledgersift.functions.parsing import finite, parse_bar_time, parse_decimal
+from ledgersift.functions.parsing import BAR_TIME_FORMAT, finite, parse_bar_time, parse_decimal
 from ledgersift.sources.tables import BAR_FIELDS, PRICE_FIELDS, PRICES
 
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 # The header's name for each bar field.
 _HEADER_NAMES = dict(zip(BAR_FIELDS, ("time", "open", "high", "low", "close", "volume")))
 
@@ -33,16 +31,16 @@ class TypedLoad:
     rejected: DataFrame
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, time_format: str = BAR_TIME_FORMAT) -> DataFrame:
     """Read bar files with column names from the header and types inferred from the values."""
-    reader = spark.read.options(timestampFormat=_TIME_FORMAT, timeZone="UTC", preferDate=False, **_DIALECT)
+    reader = spark.read.options(timestampFormat=time_format, timeZone="UTC", preferDate=False, **_DIALECT)
     try:
         bars = reader.csv(path, inferSchema=True)
     except AnalysisException as failure:
         if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # The folder holds no files.
-        return reader.schema(", ".join(f"{name} string" for name in _HEADER_NAMES.values())).csv(path)
+        return reader.schema(", ".join(f"{name} string" for name in (*_HEADER_NAMES.values(), "symbol"))).csv(path)
     if "symbol" in bars.columns and bars.schema["symbol"].dataType != StringType():
         # Symbols such as 0700 were taken for numbers.
         fields = [field for field in bars.schema if field.name != "symbol"]
@@ -50,7 +48,7 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     return bars
 
 
-def conform(inferred: DataFrame) -> DataFrame:
+def conform(inferred: DataFrame, time_format: str = BAR_TIME_FORMAT) -> DataFrame:
     """Give the result of `read_inferred` the standard bar columns, whichever types were inferred.
 
     One stray word turns a whole column into text, so each value is judged alone: those that are
@@ -62,7 +60,8 @@ def conform(inferred: DataFrame) -> DataFrame:
         raise ValueError(f"The header of the bar files lacks: {', '.join(missing)}.")
 
     time = F.col("time")
-    bar_time = utc_wall_time(time) if types["time"] == TimestampType() else parse_bar_time(time.cast("string"))
+    was_parsed = types["time"] == TimestampType()
+    bar_time = utc_wall_time(time) if was_parsed else parse_bar_time(time.cast("string"), time_format)
     prices = [_number(_HEADER_NAMES[name], types[_HEADER_NAMES[name]]).alias(name) for name in PRICE_FIELDS]
     volume = _number("volume", types["volume"])
     return inferred.select(

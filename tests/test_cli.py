@@ -44,12 +44,19 @@ def test_backfill_stops_at_the_given_day(spark, tmp_path, small_warehouse):
     assert str(DailyDetection(spark, str(tmp_path)).finished_through()) == "2024-01-09"
 
 
-def test_moving_average_takes_a_single_file(tmp_path):
-    bars = (f"2024-01-0{day} 00:00:00\t1\t9\t1\t{day}\t5" for day in (1, 2, 3))
-    source = write_lines(tmp_path / "bars.tsv", TSV_HEADER, *bars)
-    assert main(["moving-average", source, str(tmp_path / "out"), "--rows", "2"]) == 0
+@pytest.mark.parametrize("undated", [[], ["soon"]])
+def test_moving_average_takes_a_single_file_in_any_time_format(tmp_path, capsys, undated):
+    bars = (f"0{day}.01.2024 00:30\t1\t9\t1\t{9 - day}\t5" for day in (3, 1, 2))
+    source = write_lines(tmp_path / "bars.tsv", TSV_HEADER.title(), *bars, *undated)
+    options = ["--rows", "2", "--time-format", "dd.MM.yyyy HH:mm"]
+    assert main(["moving-average", source, str(tmp_path / "out"), *options]) == 0
     lines = sorted(line for part in (tmp_path / "out").glob("part-*") for line in part.read_text().splitlines())
-    assert [line.split(",")[-1] for line in lines] == ["1.0", "1.5", "2.5"]
+    assert lines == [",,,,,,"] * len(undated) + [
+        "2024-01-01 00:30:00,1.0,9.0,1.0,8.0,5,8.0",
+        "2024-01-02 00:30:00,1.0,9.0,1.0,7.0,5,7.5",
+        "2024-01-03 00:30:00,1.0,9.0,1.0,6.0,5,6.5",
+    ]
+    assert ("which sort first: 1" in capsys.readouterr().err) == bool(undated)
 
 
 def test_chart_writes_its_three_tables(tmp_path, small_warehouse):

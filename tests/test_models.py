@@ -64,10 +64,11 @@ def test_one_kind_of_verdict_gives_every_row_the_same_score(spark, small_warehou
 
 def test_every_flagged_transaction_names_what_raised_its_score(spark, medium_warehouse):
     explained = learning.explain_fraud_scores(spark, medium_warehouse).collect()
+    labels = {factor.label for factor in factors()}
     assert explained
     for row in explained:
         assert row.fraud_score > learning.FLAGGING_SCORE
-        assert set(row.anomaly_types) <= {factor.label for factor in factors()}
+        assert set(row.anomaly_types) <= labels
         assert row.reason.count("(odds x") == len(row.anomaly_types) > 0
 
 
