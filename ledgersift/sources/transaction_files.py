@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.parsing import parse_strict_amount, parse_transaction_time
+from ledgersift.operators.joins import join_on
 from ledgersift.sources.tables import TRANSACTION_FIELDS, TRANSACTION_TEXT
 from ledgersift.workspace import materialize
 
@@ -87,11 +88,8 @@ def read_strict(spark: SparkSession, path: str, delivery: str | None = None) ->
         )
     )
     headers_like_data = files.where(~F.col("header_has_fault")).select(F.col("header_id").alias("line_id"))
-    transactions = (
-        lines.where(F.col("fault").isNull())
-        .join(refused, "delivery", "left_anti")
-        .join(headers_like_data, "line_id", "left_anti")
-    )
+    accepted = join_on(lines.where(F.col("fault").isNull()), refused, ["delivery"], "left_anti")
+    transactions = accepted.join(headers_like_data, "line_id", "left_anti")
     return StrictLoad(transactions.select(*TRANSACTION_FIELDS), refused)
 
 

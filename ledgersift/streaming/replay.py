@@ -12,6 +12,8 @@ from ledgersift.workspace import scratch_folder
 
 WAVES = 3
 
+_SMALLEST_FILE = 30_000
+
 
 def wave_ends(history: DataFrame, order: str, waves: int = WAVES) -> list[Any]:
     """The last value of `order` in each of up to `waves` stretches of about equal size."""
@@ -38,8 +40,10 @@ def replay_table(job: StreamJob, history: DataFrame, order: str, waves: int = WA
     spark = history.sparkSession
     inbox = scratch_folder(spark, "inbox")
     stream = spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(inbox)
+    # A wave may come from only a few of the table's splits. A file per core keeps them all busy on it.
+    rows_per_file = max(_SMALLEST_FILE, history.count() // (waves * spark.sparkContext.defaultParallelism))
     for number, rows in enumerate(split_into_waves(history, order, waves)):
-        rows.write.parquet(f"{inbox}/wave-{number}")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{inbox}/wave-{number}")
         job.catch_up(stream)
     return job.result()
 
