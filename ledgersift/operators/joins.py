@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ledgersift.operators.columns import computed_once
+
 # A group of this many rows counts as heavy, and `attach` broadcasts at most that many heavy groups.
 # So any group that it shuffles whole is light, or holds under 1/4096 of the rows.
 HEAVY_ROWS = 1_000
@@ -19,13 +21,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def attach(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, where: Column | None = None
+) -> DataFrame:
     """Add to every row the columns of its group, or nulls if `groups` has no such group.
 
     `groups` holds one row per key, and its column `size` says how many rows that key has. The heaviest
     groups reach their rows by broadcast. Those rows then need no partner in the join that serves all
     the others, and are scattered over it by a hash of their numeric columns, such as a row id. A heavy
     key that `groups` lacks is left for adaptive execution to split.
+
+    `where` filters the result. Rows of the broadcast groups that fail it are never shuffled.
     """
     values = [name for name in groups.columns if name not in keys]
     packed = groups.select(*keys, F.struct(*values).alias("_group"))
@@ -37,10 +43,13 @@ def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -
     route = F.when(F.col("_heavy").isNull(), home).otherwise(F.xxhash64(*keys, *(numbers or rows.columns)))
 
     served = join_on(rows, F.broadcast(heavy.withColumnRenamed("_group", "_heavy")), keys, "left")
+    if where is not None:
+        served = served.select("*", "_heavy.*").where(F.col("_heavy").isNull() | where).drop(*values)
     # The hash goes first because numbers sort much faster than text.
     joined = join_on(served.withColumn("_route", route), packed.withColumn("_route", home), ["_route", *keys], "left")
     group = F.coalesce("_heavy", "_group")
-    return joined.select(*rows.columns, *(group[name].alias(name) for name in values))
+    result = joined.select(*rows.columns, *(group[name].alias(name) for name in values))
+    return result if where is None else computed_once(result, {"_kept": where}).where("_kept").drop("_kept")
 
 
 def with_origin(rows: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ class Rule:
 
 
 def exceeds(score: Column, limit: Column | float) -> Column:
-    """Whether a score is above `limit` by more than rounding noise. A null score is not."""
-    return F.coalesce(score > limit + SCORE_TOLERANCE, F.lit(False))
+    """Whether a score is above `limit` by more than rounding noise. A null or NaN score is not."""
+    return F.coalesce(F.nanvl(score, F.lit(None)) > limit + SCORE_TOLERANCE, F.lit(False))
 
 
 def labels(rules: Sequence[Rule]) -> Column:

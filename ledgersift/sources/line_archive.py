@@ -26,13 +26,15 @@ def restore_files(
     lines = lines.withColumn("line_text", F.when(is_blank_header, "untitled").otherwise(text))
 
     placed = lines.withColumn("part", whole_part(line_no - 1, lines_per_part))
-    later_parts = placed.where(line_no > lines_per_part).select("file_id", "part").distinct()
-    repeated_headers = lines.where(line_no == 1).join(later_parts, "file_id")
+    overflow = placed.where(line_no > lines_per_part)
+    # Parquet statistics answer this cheaply, whereas finding the headers takes a scan.
+    if overflow.count():
+        repeated_headers = lines.where(line_no == 1).join(overflow.select("file_id", "part").distinct(), "file_id")
+        placed = placed.unionByName(repeated_headers)
 
     location = [*subfolders, "file_id", "part"]
     (
-        placed.unionByName(repeated_headers)
-        .repartition(shuffle_width(lines.sparkSession), *location)
+        placed.repartition(shuffle_width(lines.sparkSession), *location)
         .sortWithinPartitions(*location, "line_no")
         .select(*location, "line_text")
         .write.partitionBy(*location)

@@ -71,7 +71,7 @@ class DailyCandles(StreamJob):
         key = self.output.key
         arrived = batch.append(self.history, rows)
         # A plain bound on the date lets the scan skip the files of older batches.
-        first_day = arrived.agg(F.min("bar_date")).first()[0]
+        first_day = F.lit(arrived.agg(F.min("bar_date").cast("string")).first()[0]).cast("date")
         same_days = self.store.read_matching(self.history, arrived, key).where(F.col("bar_date") >= first_day)
         candles = latest_revisions(arrived.unionByName(same_days)).groupBy(*key).agg(*candle("bar_time"))
         batch.upsert(self.output, candles.withColumn("direction", direction()))

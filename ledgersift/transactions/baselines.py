@@ -48,15 +48,16 @@ def against_recent_past(
     minute, trailing = Moments.named("minute"), Moments.named("trailing")
     holds_outlier = exceeds(F.greatest(trailing.zscore(minute.high), -trailing.zscore(minute.low)), z_limit)
     minutes = trailing_moments(rows, ACCOUNT, "txn_time", "amount", days * DAY)
-    # Heavy minutes are kept too, so that the join knows to scatter their rows.
+    # Heavy minutes are kept too, so that the join does not pile up their rows.
     notable = materialize(minutes.where(((trailing.count >= min_rows) & holds_outlier) | (minute.count >= HEAVY_ROWS)))
-    scored = attach(rows, notable, ["account_id", "txn_time"], "minute_count").select(
+    score = trailing.zscore(F.col("amount"))
+    is_outlier = (trailing.count >= min_rows) & exceeds(F.abs(score), z_limit)
+    return attach(rows, notable, ["account_id", "txn_time"], "minute_count", where=is_outlier).select(
         *rows.columns,
         trailing.count.alias("baseline_count"),
         trailing.mean.alias("baseline_mean"),
-        trailing.zscore(F.col("amount")).alias("zscore"),
+        score.alias("zscore"),
     )
-    return scored.where((F.col("baseline_count") >= min_rows) & exceeds(F.abs("zscore"), z_limit))
 
 
 def against_other_rows(transactions: DataFrame, min_rows: int = 5, z_limit: float = Z_LIMIT) -> DataFrame:

@@ -44,13 +44,9 @@ class Detector:
         """One row per group, with the `baseline` moments of its amounts."""
         return transactions.groupBy(*self.keys).agg(*Moments.of("amount").aliased("baseline"))
 
-    def score(self, transactions: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
-        """Add the group's `baseline` moments and the `zscore`.
-
-        The baselines are those of `transactions` themselves unless others are given.
-        """
-        groups = self.baselines(transactions) if baselines is None else baselines
-        return self.with_zscore(attach(transactions, groups, self.keys, "baseline_count"))
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add the group's `baseline` moments and the `zscore`."""
+        return self.with_zscore(attach(transactions, self.baselines(transactions), self.keys, "baseline_count"))
 
     def with_zscore(self, rows: DataFrame) -> DataFrame:
         """Add the `zscore` to rows that carry their `baseline` moments."""
@@ -87,8 +83,13 @@ class Detector:
         return apply_rules(scored, [self.zscore_rule(), self.amount_rule()])
 
     def detect(self, transactions: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
-        """`score`, then `judge`."""
-        return self.judge(self.score(transactions, baselines))
+        """Like `score` and then `judge`, but the normal rows of heavy groups are dropped before any shuffle.
+
+        The baselines are those of `transactions` themselves unless others are given.
+        """
+        groups = self.baselines(transactions) if baselines is None else baselines
+        fires = exceeds(F.abs(self.zscore()), self.z_limit) | (F.col("amount") > self.amount_limit)
+        return self.judge(self.with_zscore(attach(transactions, groups, self.keys, "baseline_count", where=fires)))
 
 
 SAMPLE_DETECTOR = Detector()

@@ -31,6 +31,12 @@ def test_attach_gives_the_result_of_a_left_join_on_both_of_its_routes(skewed):
     assert_same_rows(attach(skewed, groups, ["key"], "rows"), join_on(skewed, groups, ["key"], "left"))
 
 
+def test_attach_filters_heavy_and_light_groups_alike(skewed):
+    groups = skewed.groupBy("key").agg(F.count("*").alias("rows"), F.max("id").alias("last"))
+    is_last = F.col("id") == F.col("last")
+    assert_same_rows(attach(skewed, groups, ["key"], "rows", is_last), join_on(skewed, groups, ["key"]).where(is_last))
+
+
 @pytest.mark.parametrize("has_id", [True, False])
 def test_attach_scatters_a_group_that_holds_half_the_rows(spark, skewed, has_id):
     rows = skewed if has_id else with_origin(skewed.drop("id"))

@@ -102,6 +102,16 @@ def test_later_rows_raise_and_withdraw_an_old_alert(spark, tmp_path):
         assert_same_rows(job.result().select("row_id"), alerts)
 
 
+def test_a_late_revision_lowers_a_high_however_old_its_day(spark, tmp_path):
+    job, inbox = DailyCandles(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    stream = _stream(spark, inbox, SCHEMAS["price_bars"])
+    for bar_id, high in enumerate([9.0, 3.0]):
+        bar = (bar_id, "X", START.replace(year=1), 1.0, high, 1.0, 2.0, 5)
+        frame([bar], SCHEMAS["price_bars"]).write.mode("append").parquet(str(inbox))
+        job.catch_up(stream)
+    assert_same_rows(job.result().select("high_price", "volume"), [(3.0, 5)])
+
+
 def test_a_high_amount_is_reported_once_per_line(spark, tmp_path):
     job, inbox = HighAmountAlerts(spark, str(tmp_path / "job")), tmp_path / "inbox"
     write_lines(inbox / "a.csv", CSV_HEADER, 't,T1,A,"60,000"', 't,T1,A,"60,000"', "t,T2,A,50000")
