@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.joins import attach
-from ledgersift.workspace import materialize
+from ledgersift.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent"))
     links = materialize(links.where(F.col("node") != F.col("parent")).distinct())
     while not _is_settled(links):
-        links = materialize(_join_parents(_adopt_grandparents(links)))
+        previous, links = links, materialize(_join_parents(_adopt_grandparents(links)))
+        release(previous)
     members = links.select("node", F.col("parent").alias("component"))
     return members.union(links.select("parent", "parent").distinct())
 

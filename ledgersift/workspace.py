@@ -6,14 +6,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.sources.folders import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -55,9 +58,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage, lets later readers prune columns, and gives the optimizer a measured
-    size on which to choose between a broadcast and a shuffle.
+    size on which to choose between a broadcast and a shuffle. Nothing can need the shuffle files
+    behind a written table, so Spark is told to free them at once.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.mode("append").parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing reads them. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            file_system, path = resolve(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
