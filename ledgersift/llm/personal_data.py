@@ -5,6 +5,7 @@ after it. Patterns and the values that they surround form a graph, on which conf
 (Agichtein and Gravano, 2000). Trusted patterns then vouch for identifiers that no rule knows.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -120,7 +121,7 @@ class PersonalDataFinder:
         """The `confidence` of each `value` that is a seed or has a trusted pattern."""
         edges = self._graph(mentions, corpus)
         degrees = edges.groupBy("value").agg(F.count("*").alias("patterns"))
-        scores, known_patterns = seeds, 0
+        scores, total_trust = seeds, 0.0
         for _ in range(self.iterations):
             scored = attach(edges, degrees.join(scores, "value", "left"), ["value"], "patterns")
             patterns = scored.groupBy("side", "pair").agg(
@@ -130,8 +131,8 @@ class PersonalDataFinder:
             )
             is_trusted = (F.col("support") >= self.min_support) & (F.round("trust", 9) >= self.min_confidence)
             trusted = materialize(patterns.where(is_trusted))
-            previous, known_patterns = known_patterns, trusted.count()
-            if known_patterns == previous:
+            previous, total_trust = total_trust, trusted.agg(F.sum("trust")).first()[0] or 0.0
+            if math.isclose(total_trust, previous):
                 break
             vouched = attach(edges, trusted, ["side", "pair"], "values", where=F.isnotnull("trust"))
             evidence = seeds.union(vouched.select("value", "trust")).groupBy("value")
