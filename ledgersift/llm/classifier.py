@@ -27,6 +27,9 @@ TERM_LETTERS = 40
 LEAST_EXAMPLES = 3
 MAX_TERMS = 4_096
 
+# A constant, the length, and nine shares of the words with their squares.
+STYLE_MEASURES = 20
+
 _STEPS, _STEP_SIZE, _STYLE_PENALTY, _TERM_PENALTY = 400, 1.5, 1.0, 0.3
 
 
