@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -58,20 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage, lets later readers prune columns, and gives the optimizer a measured
-    size on which to choose between a broadcast and a shuffle. Nothing can need the shuffle files
-    behind a written table, so Spark is told to free them at once.
+    size on which to choose between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize(build())`, but the scratch folders that `build` makes on the way are removed."""
     folder = scratch_folder(spark, "table")
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        rows.write.mode("append").parquet(folder)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
-    table = spark.read.schema(rows.schema).parquet(folder)
-    _table_folders[table] = folder
-    return table
+    with scratch_scope():
+        return _store(build(), folder)
 
 
 def release(*tables: DataFrame) -> None:
@@ -81,3 +77,16 @@ def release(*tables: DataFrame) -> None:
             file_system, path = resolve(table.sparkSession, folder)
             file_system.delete(path, True)
             file_system.cancelDeleteOnExit(path)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with ExitStack() as settings:
+        # Nothing can need the shuffle files behind a written table, so Spark may free them at once.
+        if spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            settings.callback(spark.conf.set, SHUFFLE_CLEANUP_SETTING, "false")
+        rows.write.mode("append").parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
