@@ -5,6 +5,7 @@ Any column may be null, rows may repeat, further columns may have any name, and
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from ledgersift.llm.quality import drop_rejected, fit_quality_classifier
 from ledgersift.llm.queries import document_site, packing_manifest
 from ledgersift.llm.tables import read_table
 from ledgersift.session import build_session
-from ledgersift.workspace import materialize, release
+from ledgersift.workspace import materialize_only, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_only(spark, partial(stage, spark, docs, sf_dir))
         release(previous)
     return docs
 
