@@ -18,6 +18,7 @@ from ledgersift.llm.corpus import DOC, texts, without
 from ledgersift.workspace import materialize
 
 _SEARCH_BYTES = 1 << 20
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,9 @@ class Decontaminator:
     Verbatim items are always found. The hashing is repeated until a share `recall` of simulated passages with
     the most edits allowed is found. A shard of the benchmark holds about `shard_bytes` of text.
 
+    Each line of an item that has `min_line_words` words is looked for too. That finds a question without
+    its answer, and an item of which line deduplication has removed the middle.
+
     An item with fewer than `min_words` words, such as a null or empty one, proves nothing and matches nothing.
     Repeated items count once, and an item's id may be null. A null or empty document is clean. Document ids
     may be null or repeat, and repeated rows get the same result. Items and documents of any length are read
@@ -37,6 +41,7 @@ class Decontaminator:
     max_edit_share: float = 0.2
     recall: float = 0.99
     min_words: int = 5
+    min_line_words: int = 8
     shard_bytes: int = 2 << 20
 
     def __post_init__(self):
@@ -44,8 +49,11 @@ class Decontaminator:
             raise ValueError("Use an edit share of 0 to 0.3, a recall between 0 and 1, and at least two words.")
 
     def leaks(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """One row per document and item in it: `doc_id`, `item_id`, the fewest `edits`, and that match's `end_word`."""
-        return self._search(documents, benchmark).select("doc.doc_id", "item_id", "edits", "end_word")
+        """One row per document and item in it: `doc_id`, `item_id`, and `is_part`, `edits` and `end_word` of the match.
+
+        That is the closest match of the whole item or, if there is none, of one of its lines.
+        """
+        return self._search(documents, benchmark).select("doc.doc_id", "item_id", "is_part", "edits", "end_word")
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `contaminated`, the sorted `item_ids` in it, and the fewest `edits` of any."""
@@ -61,25 +69,28 @@ class Decontaminator:
         return without(documents, self._search(documents, benchmark))
 
     def _search(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-        items = items.where(F.col("text").isNotNull())
+        text = F.make_valid_utf8("text")
+        lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_count(line, F.lit(_WORD)) >= self.min_line_words)
+        passages = F.posexplode(F.array_union(F.array(text), lines)).alias("part", "text")
+        items = benchmark.select(F.col("item_id").cast("long"), passages)
         shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // self.shard_bytes + 1
         shard_of = F.pmod(F.xxhash64("item_id", "text"), shards)
         found = [self._scan(texts(documents), items.where(shard_of == shard).distinct()) for shard in range(shards)]
-        closest = F.min(F.struct("edits", "end_word")).alias("closest")
+        closest = F.min(F.struct("is_part", "edits", "end_word")).alias("closest")
         return reduce(DataFrame.union, found).groupBy("doc", "item_id").agg(closest).select("*", "closest.*")
 
     def _scan(self, corpus: DataFrame, shard: DataFrame) -> DataFrame:
         items = shard.toArrow()
         index = ItemIndex(items["text"].combine_chunks(), self.max_edit_share, self.recall, self.min_words)
-        shared = corpus.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
+        labels = items["item_id"].combine_chunks(), items["part"].to_numpy() > 0
+        shared = corpus.sparkSession.sparkContext.broadcast((index, *labels))
 
         def search(block: pa.RecordBatch) -> Columns:
-            item_index, item_ids = shared.value
+            item_index, item_ids, is_part = shared.value
             text, item, edits, end = np.array(list(item_index.matches(block["text"])), np.int64).reshape(-1, 4).T
-            return block["doc"].take(text), item_ids.take(item), edits, end
+            return block["doc"].take(text), item_ids.take(item), is_part[item], edits, end
 
-        leaks = map_blocks(corpus, search, f"{DOC}, item_id bigint, edits int, end_word int", _SEARCH_BYTES)
-        leaks = materialize(leaks)
+        schema = f"{DOC}, item_id bigint, is_part boolean, edits int, end_word int"
+        leaks = materialize(map_blocks(corpus, search, schema, _SEARCH_BYTES))
         shared.destroy()
         return leaks

@@ -79,10 +79,17 @@ def test_reports_on_odd_documents_and_items(spark, shard_bytes):
 def test_only_the_leaking_text_of_an_id_is_dropped(spark):
     corpus = documents(spark, [(1, "so " + prose(1, 20)), (1, "clean"), (2, None)])
     items = benchmark(spark, [(9, prose(1, 20))])
-    assert_same_rows(Decontaminator().leaks(corpus, items), [(1, 9, 0, 21)])
+    assert_same_rows(Decontaminator().leaks(corpus, items), [(1, 9, False, 0, 21)])
     assert_same_rows(Decontaminator().drop_contaminated(corpus, items), documents(spark, [(1, "clean"), (2, None)]))
 
 
+def test_a_long_line_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
+    question, hint, answer = prose(1, 12), prose(2, 7), prose(3, 20)
+    corpus = documents(spark, [(1, f"{question} {hint} also {answer}"), (2, question), (3, hint)])
+    leaks = Decontaminator().leaks(corpus, benchmark(spark, [(9, f"{question}\n{hint}\n{answer}")]))
+    assert_same_rows(leaks, [(1, 9, False, 1, 40), (2, 9, True, 0, 12)])
+
+
 def test_empty_tables(spark):
     assert Decontaminator().report(documents(spark, []), benchmark(spark, [(1, prose(1, 9))])).collect() == []
     report = Decontaminator().report(documents(spark, [(1, prose(1, 9))]), benchmark(spark, []))
