@@ -24,7 +24,7 @@ from ledgersift.workspace import materialize, release
 FILTER_VECTORS = 128
 BLOCK_VECTORS = 1_024
 
-# Large tight groups are looked for among this many vectors. Finding them only saves comparisons.
+# Tight groups that would overflow a block are looked for among this many vectors. That only saves comparisons.
 SAMPLED_VECTORS = 2_048
 SAMPLED_PER_BALL = 4
 _NO_BALL = -1
@@ -72,10 +72,11 @@ def embedding_groups(embeddings: DataFrame, cosine: float = 0.9, recall: float =
 
 def _links(nodes: DataFrame, cosine: float, recall: float) -> DataFrame:
     """Rows of a `node`, an `other` one that it is connected with, and a part of its count of `neighbours`."""
-    filters = CapFilters.tuned(FILTER_VECTORS / max(nodes.count(), 1), cosine, recall)
+    count = nodes.count()
+    filters = CapFilters.tuned(FILTER_VECTORS / max(count, 1), cosine, recall)
     # Vectors within half the angle of one centre form a ball, in which all are linked without a comparison.
     radius = math.sqrt((1 + cosine) / 2) + 1e-9
-    decode = partial(_decode, filters=filters, centres=_ball_centres(nodes, radius), radius=radius)
+    decode = partial(_decode, filters=filters, centres=_ball_centres(nodes, count, radius), radius=radius)
     vector_type = nodes.schema["embedding"].dataType.simpleString()
     schema = f"node bigint, copies bigint, embedding {vector_type}, ball int, filters array<bigint>"
     score_bytes = 16 * filters.codes * filters.words
@@ -86,7 +87,8 @@ def _links(nodes: DataFrame, cosine: float, recall: float) -> DataFrame:
     main = in_balls.groupBy("bucket").agg(F.mode("ball", True).alias("main_ball"), F.count("*").alias("members"))
     members = attach(in_balls, main, ["bucket"], "members")
     members = members.select("bucket", "node", (F.col("ball") == F.col("main_ball")).alias("settled"))
-    members = materialize(members.union(entries.where(F.col("ball") == _NO_BALL).select("bucket", "node", F.lit(False))))
+    outside_balls = entries.where(F.col("ball") == _NO_BALL).select("bucket", "node", F.lit(False))
+    members = materialize(members.union(outside_balls))
     tiles = plan_tiles(members.withColumn("load", F.lit(1)), BLOCK_VECTORS).join(coded, "node")
     verified = map_groups(tiles, TILE, partial(_verify, cosine=cosine), "node bigint, other bigint, neighbours bigint")
 
@@ -109,12 +111,12 @@ def _units_by_length(vectors: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return groups
 
 
-def _ball_centres(nodes: DataFrame, radius: float) -> list[np.ndarray]:
+def _ball_centres(nodes: DataFrame, count: int, radius: float) -> list[np.ndarray]:
     sample = nodes.orderBy("digest").limit(SAMPLED_VECTORS).select("embedding").toArrow()
-    centres = []
+    centres, least_crowd = [], max(SAMPLED_PER_BALL, BLOCK_VECTORS * len(sample) / max(count, 1))
     for _, units in _units_by_length(sample["embedding"].combine_chunks()):
         is_near = units @ units.T >= radius
-        while (crowd := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= SAMPLED_PER_BALL:
+        while (crowd := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= least_crowd:
             centre = units[crowd].sum(axis=0)
             centres.append(centre / np.linalg.norm(centre))
             is_near[:, crowd] = False
