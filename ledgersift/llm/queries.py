@@ -10,7 +10,7 @@ from ledgersift.llm.lattice import PieceModel
 from ledgersift.llm.line_templates import TemplateTree
 from ledgersift.llm.lm_scoring import score_documents
 from ledgersift.llm.near_dedup import NearDuplicates
-from ledgersift.llm.packing import SEQUENCE_TOKENS, pack_pieces
+from ledgersift.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_pieces
 from ledgersift.llm.personal_data import DISCOVERED, RULES, PersonalDataFinder
 from ledgersift.llm.quality import fit_quality_classifier, judge_documents
 from ledgersift.llm.repeats import remove_repeats
@@ -37,6 +37,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(read_table(spark, folder, "documents"))
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents packed into sequences of at most 2048 token ids."""
+    return assemble_sequences(pack_pieces(_pieces(read_table(spark, folder, "documents"))))
+
+
 def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations that no other continues, as ChatML with the spans to train on."""
     return ChatFormat().render(read_table(spark, folder, "conversations"))
@@ -73,9 +78,14 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return NearDuplicates().classes(read_table(spark, folder, "documents"))
 
 
-def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occurred earlier."""
-    return remove_repeats(read_table(spark, folder, "documents")).select(
+    return remove_repeats(read_table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, with a digest of the rest."""
+    return texts_without_repeats(spark, folder).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -98,5 +108,8 @@ def document_site() -> tuple[Column, Column]:
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """The packed pieces of `documents`, with a checksum in place of their token ids."""
-    pieces = token_pieces(documents, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    return token_pieces(documents, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)

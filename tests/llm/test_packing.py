@@ -83,7 +83,8 @@ def test_pieces_match_the_tokenizer_and_fill_the_fewest_sequences(spark, most_wo
         ids = [*tokenize(text), 0]
         for start in range(0, len(ids), 2_048):
             part = ids[start : start + 2_048]
-            expected.append((doc_id, start // 2_048, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))))
+            checksum = zlib.crc32(struct.pack(f"<{len(part)}I", *part))
+            expected.append((doc_id, start // 2_048, start, len(part), checksum))
     assert_same_rows([piece[:5] for piece in pieces], expected)
     fill = fill_of_sequences(pieces)
     fewest_possible = max(-(-sum(fill) // 2_048), sum(piece.length > 1_024 for piece in pieces))

@@ -23,7 +23,7 @@ def judge_sites(spark, sites):
     """The verdict on one doubtful text in each `(host, path, spam texts, good texts)`."""
     rows = []
     for number, (host, path, bad, good) in enumerate(sites):
-        rows += [(number, "doubtful", host, path), *[(None, "spam", host, path)] * bad, *[(-1, "ok", host, path)] * good]
+        rows += [(*text, host, path) for text in [(number, "doubtful"), *[(None, "spam")] * bad, *[(-1, "ok")] * good]]
     corpus = with_clashing_columns(spark.createDataFrame(rows, "doc_id int, text string, host string, path string"))
     judged = judge_documents(corpus, BY_HAND, F.col("host"), F.col("path"))
     return judged.where("doc_id >= 0").orderBy("doc_id").collect()
