@@ -9,7 +9,7 @@ from ledgersift.bars.cleaning import SYMBOL
 from ledgersift.functions.moments import Moments
 from ledgersift.operators.columns import computed_once
 from ledgersift.operators.joins import attach
-from ledgersift.operators.rules import Rule, apply_rules, exceeds
+from ledgersift.operators.rules import TIE_MARGIN, Rule, apply_rules, exceeds
 from ledgersift.sources.tables import BAR_FIELDS
 from ledgersift.transactions.detector import Z_LIMIT
 
@@ -49,4 +49,4 @@ def _score(measure: _Measure) -> Column:
 def _rule(measure: _Measure, z_limit: float) -> Rule:
     score = F.col(f"{measure.name}_score")
     sentence = F.format_string(f"{measure.wording} (z-score: %.2f) is unusual.", measure.value, score)
-    return Rule(measure.label, exceeds(F.abs(score), z_limit), sentence)
+    return Rule(measure.label, exceeds(F.abs(score), z_limit, TIE_MARGIN), sentence)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.bars.cleaning import SYMBOL, with_finite_prices
-from ledgersift.operators.rules import exceeds
+from ledgersift.operators.rules import TIE_MARGIN, exceeds
 from ledgersift.operators.series import Series
 from ledgersift.operators.smoothing import MOVING_AVERAGE_ROWS, with_exponential_averages, with_moving_average
 from ledgersift.transactions.detector import Z_LIMIT
@@ -12,6 +12,7 @@ from ledgersift.workspace import materialize
 
 FEED_ORDER = ("bar_time", "bar_id")
 PREVIEW_ROWS = 20
+SLOW_AVERAGE_ROWS = 24
 
 # Averages that differ by no more than this share are level with each other.
 LEVEL_TOLERANCE = 1e-9
@@ -41,10 +42,10 @@ def exponential_averages(closes: DataFrame, spans: tuple[int, ...] = (3, 48)) ->
     return with_exponential_averages(closes, SYMBOL, ["bar_time"], "close_price", named)
 
 
-def crossovers(closes: DataFrame, fast: int = MOVING_AVERAGE_ROWS, slow: int = 24) -> DataFrame:
-    """The bars at which the `fast` moving average changes `side` of the `slow` one.
+def with_sides(closes: DataFrame, fast: int, slow: int) -> Series:
+    """Each series of closes with two moving averages, and the `side` of the `slow` one that the `fast` one is on.
 
-    A bar where the two are level, or where the slow frame is not yet full, has no side and is passed over.
+    A bar where the two are level, or where the slow frame is not yet full, has no side.
     """
     series = Series.of(closes, SYMBOL, ["bar_time"], lookback=slow)
     is_full = series.lag("close_price", slow - 1).isNotNull()
@@ -55,10 +56,13 @@ def crossovers(closes: DataFrame, fast: int = MOVING_AVERAGE_ROWS, slow: int = 2
         }
     )
     lead, margin = F.col("fast_avg") - F.col("slow_avg"), LEVEL_TOLERANCE * F.col("slow_avg")
-    sided = averaged.with_columns({"side": F.when(lead > margin, "above").when(lead < -margin, "below")})
+    return averaged.with_columns({"side": F.when(lead > margin, "above").when(lead < -margin, "below")})
 
+
+def crossovers(closes: DataFrame, fast: int = MOVING_AVERAGE_ROWS, slow: int = SLOW_AVERAGE_ROWS) -> DataFrame:
+    """The bars at which the `fast` moving average changes `side` of the `slow` one, passing over those without."""
     # A level stretch may be any length, so the runs of one side are found first and then compared.
-    side = F.col("side")
+    sided, side = with_sides(closes, fast, slow), F.col("side")
     bars = sided.with_columns({"side_before": sided.lag("side")}).to_frame()
     run_starts = bars.where(side.isNotNull() & ~side.eqNullSafe(F.col("side_before")))
     runs = Series.of(materialize(run_starts), SYMBOL, ["bar_time"], lookback=1)
@@ -79,4 +83,4 @@ def band_breaks(closes: DataFrame, length: int = 20, z_limit: float = Z_LIMIT) -
         }
     )
     score = F.try_divide(F.col("close_price") - F.col("moving_avg"), F.col("moving_deviation"))
-    return banded.to_frame().withColumn("zscore", score).where(exceeds(F.abs("zscore"), z_limit))
+    return banded.to_frame().withColumn("zscore", score).where(exceeds(F.abs("zscore"), z_limit, TIE_MARGIN))

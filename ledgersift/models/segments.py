@@ -1,7 +1,5 @@
 """Groups of accounts that behave alike, as peers for those with little history of their own."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,7 +10,10 @@ from ledgersift.workspace import materialize
 
 TRAITS = ("log_count", "log_mean", "log_spread")
 
-_POINTS_PER_TASK = 500_000
+# Accounts are counted on a grid of this many cells per deviation. How many cells are occupied follows the
+# spread of the traits, not the number of accounts, so one fixed layout of the cells suits any size.
+_CELLS_PER_DEVIATION = 32
+_CELL_PARTITIONS = 4
 # A trait that varies less than this is constant, but for rounding noise.
 _SMALLEST_DEVIATION = 1e-12
 
@@ -34,10 +35,9 @@ def segment_accounts(transactions: DataFrame, segments: int = 5, seed: int = 0)
             level.deviation(population=True).alias("log_spread"),
         )
     )
-    count, *scales = accounts.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
+    scales = accounts.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
     point = [_standardized(name, *scale) for name, scale in zip(TRAITS, scales)]
-    points = accounts.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("accounts"))
-    centres = _centres(points, segments, seed, tasks=math.ceil((count + 1) / _POINTS_PER_TASK))
+    centres = _centres(accounts.select(F.array(*point).alias("point")), segments, seed)
 
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(0)
@@ -50,14 +50,18 @@ def _standardized(name: str, mean: float | None, deviation: float | None) -> Col
     return F.round((F.col(name) - mean) / deviation, 9)
 
 
-def _centres(points: DataFrame, segments: int, seed: int, tasks: int) -> list[list[float]]:
-    """The sorted centres of distinct, weighted points."""
-    # The seeding draws per partition, so a layout fixed by the data alone makes it repeatable.
-    laid_out = points.repartition(tasks, "point").sortWithinPartitions("point").persist()
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """The sorted centres. A cell of the grid enters as its smallest point, weighted by its accounts."""
+    cell = F.transform("point", lambda value: F.floor(value * _CELLS_PER_DEVIATION))
+    cells = points.groupBy(cell).agg(F.min("point").alias("point"), F.count("*").alias("accounts"))
+    # The seeding draws per partition, so a fixed layout makes it repeatable.
+    laid_out = cells.repartition(_CELL_PARTITIONS, "point").sortWithinPartitions("point").persist()
     try:
-        first = laid_out.take(segments + 1)
+        first = [tuple(row.point) for row in laid_out.take(segments + 1)]
         if len(first) <= segments:
-            return sorted(row.point for row in first)
+            # Points that share a cell make up for the cells that are lacking.
+            others = [tuple(row.point) for row in points.distinct().orderBy("point").take(segments)]
+            return sorted(map(list, list(dict.fromkeys(first + others))[:segments]))
         kmeans = KMeans(k=segments, seed=seed, weightCol="accounts", initSteps=5, maxIter=200, tol=1e-3)
         model = kmeans.fit(laid_out.select(array_to_vector("point").alias("features"), "accounts"))
         return sorted(centre.tolist() for centre in model.clusterCenters())

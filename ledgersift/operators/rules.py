@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A score that equals its limit on paper can come out a hair above it, depending on the order of rows.
-SCORE_TOLERANCE = 1e-9
+ROUNDING_NOISE = 1e-12
+# Scores of prices, of counts and in population deviations often equal their limit, and get a wider margin.
+TIE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,9 +23,9 @@ class Rule:
     sentence: Column
 
 
-def exceeds(score: Column, limit: Column | float) -> Column:
-    """Whether a score is above `limit` by more than rounding noise. A null or NaN score is not."""
-    return F.coalesce(F.nanvl(score, F.lit(None)) > limit + SCORE_TOLERANCE, F.lit(False))
+def exceeds(score: Column, limit: Column | float, margin: float = ROUNDING_NOISE) -> Column:
+    """Whether a score is above `limit` by more than `margin`. A null or NaN score is not."""
+    return F.coalesce(F.nanvl(score, F.lit(None)) > limit + margin, F.lit(False))
 
 
 def labels(rules: Sequence[Rule]) -> Column:

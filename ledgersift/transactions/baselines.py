@@ -9,7 +9,7 @@ from ledgersift.operators.columns import computed_once
 from ledgersift.operators.group_sizes import SMALL_GROUP, split_by_size
 from ledgersift.operators.joins import HEAVY_ROWS, attach
 from ledgersift.operators.medians import with_median
-from ledgersift.operators.rules import exceeds
+from ledgersift.operators.rules import TIE_MARGIN, exceeds
 from ledgersift.operators.time_windows import trailing_moments
 from ledgersift.transactions.detector import ACCOUNT, Z_LIMIT, Detector
 from ledgersift.workspace import materialize
@@ -136,4 +136,4 @@ def busy_days(timed: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
         return F.when(deviation >= SMALLEST_DAILY_DEVIATION, distance / deviation).otherwise(0.0)
 
     scored = days.withColumns({"count_zscore": score("txn_count"), "total_zscore": score("total_amount")})
-    return scored.where(exceeds(F.greatest("count_zscore", "total_zscore"), z_limit))
+    return scored.where(exceeds(F.greatest("count_zscore", "total_zscore"), z_limit, TIE_MARGIN))

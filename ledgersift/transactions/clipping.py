@@ -1,21 +1,18 @@
 """Baselines free of outliers, and of the outliers that those masked."""
 
+from collections.abc import Callable
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.moments import Moments
 from ledgersift.operators.group_sizes import SMALL_GROUP, split_by_size
 from ledgersift.operators.joins import attach
-from ledgersift.operators.rules import SCORE_TOLERANCE
+from ledgersift.operators.rules import ROUNDING_NOISE
 from ledgersift.transactions.detector import ACCOUNT, Z_LIMIT
 from ledgersift.workspace import materialize
 
-_PROFILE = "rounds int, kept bigint, removed bigint, clipped_mean double, clipped_deviation double"
-
 
 def clipped_profiles(
     transactions: DataFrame, max_rounds: int = 10, z_limit: float = Z_LIMIT, small_group: int = SMALL_GROUP
@@ -29,28 +26,49 @@ def clipped_profiles(
     if z_limit < 1:
         raise ValueError("A limit below one deviation could remove every row of an account.")
     small, large = split_by_size(transactions.select("row_id", "account_id", "amount"), ACCOUNT, small_group)
-    reach = z_limit + SCORE_TOLERANCE
+    reach = z_limit + ROUNDING_NOISE
     profiles = _clip_arrays(small, max_rounds, reach)
     return profiles if large is None else profiles.unionByName(_clip_in_passes(large, max_rounds, reach))
 
 
 def _clip_arrays(rows: DataFrame, max_rounds: int, reach: float) -> DataFrame:
-    def clip(amounts: np.ndarray) -> tuple:
-        kept, rounds = amounts, 0
-        while rounds < max_rounds and kept[0] < kept[-1]:
-            is_outlier = np.abs(kept - kept.mean()) > reach * kept.std(ddof=1)
-            if not is_outlier.any():
-                break
-            kept, rounds = kept[~is_outlier], rounds + 1
-        mean, deviation = (kept.mean(), kept.std(ddof=1)) if kept[0] < kept[-1] else (kept[0], 0.0)
-        return rounds, len(kept), len(amounts) - len(kept), mean, deviation if len(kept) > 1 else None
-
-    @F.pandas_udf(_PROFILE)
-    def clip_each(accounts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(amounts) for amounts in accounts])
+    def clip(state: Column, _: Column) -> Column:
+        def is_outlier(amount: Column) -> Column:
+            return F.abs(amount - state.mean) > reach * state.deviation
+
+        has_outliers = is_outlier(F.element_at(state.kept, 1)) | is_outlier(F.element_at(state.kept, -1))
+        remaining = F.filter(state.kept, lambda amount: ~is_outlier(amount))
+        return F.when(has_outliers, _let(remaining, lambda kept: _described(kept, state.rounds + 1))).otherwise(state)
 
     accounts = rows.groupBy("account_id").agg(F.sort_array(F.collect_list("amount")).alias("amounts"))
-    return accounts.select("account_id", clip_each("amounts").alias("profile")).select("account_id", "profile.*")
+    last = F.aggregate(F.array_repeat(F.lit(0), max_rounds), _described(F.col("amounts"), F.lit(0)), clip)
+    kept = F.size("last.kept").cast("long")
+    return accounts.withColumn("last", last).select(
+        "account_id",
+        "last.rounds",
+        kept.alias("kept"),
+        (F.size("amounts") - kept).alias("removed"),
+        F.col("last.mean").alias("clipped_mean"),
+        F.col("last.deviation").alias("clipped_deviation"),
+    )
+
+
+def _described(kept: Column, rounds: Column) -> Column:
+    """Sorted amounts with their mean and sample deviation. Equal amounts deviate by exactly 0."""
+    zero, lowest, count = F.lit(0.0), F.element_at(kept, 1), F.size(kept)
+
+    def describe(mean: Column) -> Column:
+        squares = F.aggregate(kept, zero, lambda total, amount: total + (amount - mean) * (amount - mean))
+        deviation = F.sqrt(F.try_divide(squares, count - 1))
+        return F.struct(kept.alias("kept"), rounds.alias("rounds"), mean.alias("mean"), deviation.alias("deviation"))
+
+    average = F.aggregate(kept, zero, lambda total, amount: total + amount) / count
+    return _let(F.when(lowest < F.element_at(kept, -1), average).otherwise(lowest), describe)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, not again for every element that a lambda within visits."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _clip_in_passes(rows: DataFrame, max_rounds: int, reach: float) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgersift.functions.formatting import amount_text
 from ledgersift.functions.moments import Moments
 from ledgersift.operators.columns import computed_once
 from ledgersift.operators.joins import attach
-from ledgersift.operators.rules import Rule, apply_rules, exceeds
+from ledgersift.operators.rules import ROUNDING_NOISE, TIE_MARGIN, Rule, apply_rules, exceeds
 from ledgersift.sources.tables import TRANSACTION_FIELDS
 
 ACCOUNT = ("account_id",)
@@ -44,9 +44,9 @@ class Detector:
         """One row per group, with the `baseline` moments of its amounts."""
         return transactions.groupBy(*self.keys).agg(*Moments.of("amount").aliased("baseline"))
 
-    def score(self, transactions: DataFrame) -> DataFrame:
-        """Add the group's `baseline` moments and the `zscore`."""
-        return self.with_zscore(attach(transactions, self.baselines(transactions), self.keys, "baseline_count"))
+    def score(self, transactions: DataFrame, where: Column | None = None) -> DataFrame:
+        """Add the group's `baseline` moments and the `zscore`. `where` may filter the rows by their baseline."""
+        return self.with_zscore(attach(transactions, self.baselines(transactions), self.keys, "baseline_count", where))
 
     def with_zscore(self, rows: DataFrame) -> DataFrame:
         """Add the `zscore` to rows that carry their `baseline` moments."""
@@ -58,13 +58,21 @@ class Detector:
         signed = baseline.zscore(F.col("amount"), self.population)
         return F.coalesce(signed if self.population else F.abs(signed), F.when(baseline.count > 0, 0.0))
 
+    def is_unusual(self, score: Column) -> Column:
+        """Whether a score is beyond the limit, on either side."""
+        return exceeds(F.abs(score), self.z_limit, TIE_MARGIN if self.population else ROUNDING_NOISE)
+
+    def fires(self) -> Column:
+        """Whether either rule fires on a row that carries its `baseline` moments."""
+        return self.is_unusual(self.zscore()) | (F.col("amount") > self.amount_limit)
+
     def zscore_rule(self) -> Rule:
         """Fires on a `zscore` beyond the limit, on either side."""
         score = F.col("zscore")
         # Signed scores are rounded half-up; absolute ones half-even, with thousands commas.
         shown = F.format_string("%.2f", score) if self.population else F.format_number(score, 2)
         sentence = F.format_string(ZSCORE_SENTENCE, amount_text(F.col("amount")), shown)
-        return Rule(ZSCORE_LABEL, exceeds(F.abs(score), self.z_limit), sentence)
+        return Rule(ZSCORE_LABEL, self.is_unusual(score), sentence)
 
     def amount_rule(self) -> Rule:
         """Fires on an `amount` above the limit. A large refund is negative and does not."""
@@ -82,14 +90,9 @@ class Detector:
         """Of rows with an `amount` and a `zscore`, the anomalies, with `anomaly_types` and `reason`."""
         return apply_rules(scored, [self.zscore_rule(), self.amount_rule()])
 
-    def detect(self, transactions: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
-        """Like `score` and then `judge`, but the normal rows of heavy groups are dropped before any shuffle.
-
-        The baselines are those of `transactions` themselves unless others are given.
-        """
-        groups = self.baselines(transactions) if baselines is None else baselines
-        fires = exceeds(F.abs(self.zscore()), self.z_limit) | (F.col("amount") > self.amount_limit)
-        return self.judge(self.with_zscore(attach(transactions, groups, self.keys, "baseline_count", where=fires)))
+    def detect(self, transactions: DataFrame) -> DataFrame:
+        """Like `score` and then `judge`, but the normal rows of heavy groups are dropped before any shuffle."""
+        return self.judge(self.score(transactions, where=self.fires()))
 
 
 SAMPLE_DETECTOR = Detector()

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.rules import exceeds
+from ledgersift.operators.joins import attach
+from ledgersift.operators.rules import ROUNDING_NOISE, TIE_MARGIN, exceeds
 from ledgersift.operators.versions import latest
 from ledgersift.transactions.cleaning import current_versions
 from ledgersift.transactions.detector import POPULATION_DETECTOR, SAMPLE_DETECTOR, Detector
@@ -29,15 +30,15 @@ def labelled(rows: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def compare_variants(transactions: DataFrame) -> DataFrame:
     """The rows that the population z rule flags, and whether the stricter sample rule agrees."""
-    both = SAMPLE_DETECTOR.flag(transactions).withColumn("population_zscore", POPULATION_DETECTOR.zscore())
-    return both.where(exceeds(F.abs("population_zscore"), POPULATION_DETECTOR.z_limit)).select(
+    population_zscore = POPULATION_DETECTOR.zscore()
+    return SAMPLE_DETECTOR.score(transactions, where=POPULATION_DETECTOR.is_unusual(population_zscore)).select(
         "row_id",
         "account_id",
         "amount",
         F.col("zscore").alias("sample_zscore"),
-        "population_zscore",
-        F.col("is_zscore_anomaly").alias("variants_agree"),
-        F.col("is_amount_anomaly").alias("is_high_amount"),
+        population_zscore.alias("population_zscore"),
+        exceeds(F.col("zscore"), SAMPLE_DETECTOR.z_limit, TIE_MARGIN).alias("variants_agree"),
+        SAMPLE_DETECTOR.amount_rule().fires.alias("is_high_amount"),
     )
 
 
@@ -49,7 +50,7 @@ def sweep_limits(
     """For each pair of limits, how many rows each rule would flag, and in how many accounts."""
     z_hit, amount_hit = _hits()
     cells = (
-        _with_limits_passed(SAMPLE_DETECTOR.score(transactions), z_limits, amount_limits)
+        _with_limits_passed(SAMPLE_DETECTOR.score(transactions), z_limits, amount_limits, TIE_MARGIN)
         .where(F.col("z_passed").isNotNull() | F.col("amount_passed").isNotNull())
         .groupBy("account_id", "z_passed", "amount_passed")
         .agg(F.count("*").alias("rows"))
@@ -75,8 +76,7 @@ def sweep_limits(
 
 def precision_recall(transactions: DataFrame, reviews: DataFrame, detector: Detector = SAMPLE_DETECTOR) -> DataFrame:
     """Each rule, either and both, measured on the transactions that have a verdict."""
-    flags = detector.flag(transactions).select("transaction_id", "row_id", "is_zscore_anomaly", "is_amount_anomaly")
-    unusual, high, fraud = F.col("is_zscore_anomaly"), F.col("is_amount_anomaly"), F.col("is_fraud")
+    unusual, high, fraud = detector.zscore_rule().fires, detector.amount_rule().fires, F.col("is_fraud")
     rules = {"zscore": unusual, "amount": high, "either": unusual | high, "both": unusual & high}
     tallies = [
         F.struct(
@@ -87,7 +87,8 @@ def precision_recall(transactions: DataFrame, reviews: DataFrame, detector: Dete
         )
         for name, fires in rules.items()
     ]
-    per_rule = labelled(flags, reviews).agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    scored = _scored_verdicts(transactions, reviews, detector)
+    per_rule = scored.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
     return per_rule.withColumns(
         {
             "precision_rate": F.try_divide("caught", "flagged"),
@@ -103,11 +104,8 @@ def best_limits(
     amount_limits: Sequence[int] = TUNING_AMOUNT_LIMITS,
 ) -> DataFrame:
     """Per transaction type with a known fraud, the pair of limits with the best F1; ties go to larger limits."""
-    scored = SAMPLE_DETECTOR.score(transactions).select(
-        "transaction_id", "row_id", "transaction_type", "amount", "zscore"
-    )
     cells = (
-        _with_limits_passed(labelled(scored, reviews), z_limits, amount_limits)
+        _with_limits_passed(_scored_verdicts(transactions, reviews, SAMPLE_DETECTOR), z_limits, amount_limits)
         .groupBy("transaction_type", "z_passed", "amount_passed")
         .agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))
     )
@@ -122,10 +120,18 @@ def best_limits(
     return latest(candidates, ["transaction_type"], ["f1", "z_limit", "amount_limit"])
 
 
-def _with_limits_passed(scored: DataFrame, z_limits: Sequence[float], amount_limits: Sequence[int]) -> DataFrame:
+def _scored_verdicts(transactions: DataFrame, reviews: DataFrame, detector: Detector) -> DataFrame:
+    """The `labelled` transactions with their `zscore`. Baselines cover all rows, but only these are scored."""
+    judged = labelled(transactions, reviews)
+    return detector.with_zscore(attach(judged, detector.baselines(transactions), detector.keys, "baseline_count"))
+
+
+def _with_limits_passed(
+    scored: DataFrame, z_limits: Sequence[float], amount_limits: Sequence[int], margin: float = ROUNDING_NOISE
+) -> DataFrame:
     """Add the highest limit of each kind that a row passes. Rows that agree in these can be counted together."""
     score, amount = F.col("zscore"), F.col("amount")
-    z_passed = F.coalesce(*(F.when(exceeds(score, limit), limit) for limit in sorted(z_limits, reverse=True)))
+    z_passed = F.coalesce(*(F.when(exceeds(score, limit, margin), limit) for limit in sorted(z_limits, reverse=True)))
     amount_passed = F.coalesce(*(F.when(amount > limit, limit) for limit in sorted(amount_limits, reverse=True)))
     return scored.withColumns({"z_passed": z_passed, "amount_passed": amount_passed})
 

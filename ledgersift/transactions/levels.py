@@ -1,10 +1,11 @@
 """Cuts each account's history where its spending level changes, by binary segmentation."""
 
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +14,10 @@ from ledgersift.operators.joins import attach
 from ledgersift.operators.series import Series
 from ledgersift.transactions.detector import ACCOUNT, SMALLEST_FLAGGABLE_GROUP
 from ledgersift.transactions.patterns import TIME_ORDER
-from ledgersift.workspace import materialize
+from ledgersift.workspace import materialize, release
 
-# Gains are compared as shares of the cost, to this many decimals, so that equal ones really tie.
-_GAIN_DECIMALS = 12
+# A gain that reaches this share of the best one ties with it, so that rounding noise does not choose the cut.
+_TIE = 1 - 1e-12
 _SEGMENT = ("account_id", "start")
 
 
@@ -52,81 +53,87 @@ def level_segments(
 
 
 def _cut_arrays(rows: DataFrame, rule: CutRule) -> DataFrame:
+    """The accounts of a batch lie end to end, and all their segments of one depth are cut together."""
     min_rows, min_gain, min_share = astuple(rule)
 
-    def best_cut(levels: np.ndarray) -> int | None:
-        size = len(levels)
-        centred = levels - levels.mean()
-        cost = centred @ centred
-        if size < 2 * min_rows or cost <= min_gain:
-            return None
-        left = np.arange(min_rows, size - min_rows + 1)
-        gains = np.cumsum(centred)[left - 1] ** 2 * size / (left * (size - left))
-        best = np.argmax(np.round(gains / cost, _GAIN_DECIMALS))
-        return int(left[best]) if gains[best] > max(min_gain, min_share * cost) else None
-
-    def cut(amounts: np.ndarray) -> list[dict]:
-        levels, pending, segments = np.log1p(np.abs(amounts)), [(0, len(amounts))], []
-        while pending:
-            start, end = pending.pop()
-            if left := best_cut(levels[start:end]):
-                pending += [(start, start + left), (start + left, end)]
-            else:
-                segments.append({"start": start, "txn_count": end - start, "mean_amount": amounts[start:end].mean()})
-        return segments
-
-    @F.pandas_udf("array<struct<start bigint, txn_count bigint, mean_amount double>>")
-    def cut_each(accounts: pd.Series) -> pd.Series:
-        return accounts.map(cut)
-
-    history = F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "amount")))
-    accounts = rows.groupBy("account_id").agg(history.alias("history"))
-    segments = accounts.select("account_id", "history.row_id", F.inline(cut_each("history.amount")))
-    first_row_id = F.get("row_id", F.col("start").cast("int"))
-    return segments.select(*_SEGMENT, first_row_id.alias("first_row_id"), "txn_count", "mean_amount")
+    def best_cuts(levels: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        sizes, places = np.diff(starts, append=len(levels)), np.arange(len(levels))
+        centred = levels - np.repeat(np.add.reduceat(levels, starts) / sizes, sizes)
+        left, size, sums = places - np.repeat(starts, sizes), np.repeat(sizes, sizes), np.cumsum(centred) - centred
+        gains = (sums - np.repeat(sums[starts], sizes)) ** 2 * size / np.maximum(left * (size - left), 1)
+        gains[np.minimum(left, size - left) < min_rows] = 0
+        best, cost = np.maximum.reduceat(gains, starts), np.add.reduceat(centred * centred, starts)
+        earliest = np.minimum.reduceat(np.where(gains >= _TIE * np.repeat(best, sizes), places, len(levels)), starts)
+        return earliest[best > np.maximum(min_gain, min_share * cost)]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            history, sizes = batch["history"].flatten(), batch["history"].value_lengths().to_numpy()
+            amounts, firsts = history.field("amount").to_numpy(), np.cumsum(sizes) - sizes
+            levels, starts = np.log1p(np.abs(amounts)), firsts
+            while len(cuts := best_cuts(levels, starts)):
+                starts = np.union1d(starts, cuts)
+            account, counts = np.searchsorted(firsts, starts, "right") - 1, np.diff(starts, append=len(amounts))
+            yield pa.record_batch(
+                {
+                    "account_id": batch["account_id"].take(account),
+                    "start": starts - firsts[account],
+                    "first_row_id": history.field("row_id").take(starts),
+                    "txn_count": counts,
+                    "mean_amount": np.add.reduceat(amounts, starts) / counts,
+                }
+            )
+
+    history = F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "amount"))).alias("history")
+    schema = "account_id string, start bigint, first_row_id bigint, txn_count bigint, mean_amount double"
+    return rows.groupBy("account_id").agg(history).mapInArrow(cut, schema)
 
 
 def _cut_in_passes(rows: DataFrame, rule: CutRule) -> DataFrame:
     """With running sums of the level, the gain of a cut at any row follows from that row alone.
 
-    Each row carries its segment's `start` and `end` positions and the running sums at both.
+    Each row carries its segment's `start` and `end` positions and the running sums at both. The sums are
+    decimals, so that the difference of two large ones is still exact.
     """
     level, one = F.log1p(F.abs("amount")), F.lit(1)
+    exact = level.cast("decimal(19, 16)")
     series = Series.of(rows, ACCOUNT, TIME_ORDER).with_sums(
-        {"position": one, "sum_before": level}, whole={"end": one, "sum_at_end": level}
+        {"position": one, "sum_before": exact}, whole={"end": one, "sum_at_end": exact}
     )
-    pending = series.to_frame().withColumns({"start": F.lit(0).cast("long"), "sum_at_start": F.lit(0.0)})
+    pending = materialize(series.to_frame().withColumns({"start": F.lit(0).cast("long"), "sum_at_start": F.lit(0)}))
 
     finished = []
     while True:
-        pending = materialize(pending)
         segments = materialize(_judge_segments(pending, level, rule))
-        finished.append(segments.where(~F.col("is_cut")).drop("cut", "is_cut"))
-        cuts = segments.where("is_cut").select(*_SEGMENT, "txn_count", "cut")
-        if cuts.isEmpty():
+        finished.append(segments.where(~F.col("is_cut")).drop("best_gain", "is_cut"))
+        to_cut = segments.where("is_cut").select(*_SEGMENT, "txn_count", "best_gain")
+        if to_cut.isEmpty():
+            release(pending)
             return reduce(DataFrame.union, finished)
-        pending = _apply_cuts(pending, cuts)
+        tied = attach(pending, to_cut, _SEGMENT, "txn_count", where=_gain(rule) >= _TIE * F.col("best_gain"))
+        earliest = F.min(F.struct("position", "sum_before")).alias("cut")
+        cuts = materialize(tied.groupBy(*_SEGMENT, "txn_count").agg(earliest))
+        previous, pending = pending, materialize(_apply_cuts(pending, cuts))
+        release(previous, cuts)
+
+
+def _gain(rule: CutRule) -> Column:
+    """By how much a cut just before the row lowers the cost; null where a side would be too short."""
+    left, right = F.col("position") - F.col("start"), F.col("end") - F.col("position")
+    left_sum, right_sum = F.col("sum_before") - F.col("sum_at_start"), F.col("sum_at_end") - F.col("sum_before")
+    step = left_sum.cast("double") / left - right_sum.cast("double") / right
+    return F.when(F.least(left, right) >= rule.min_rows, step * step * left * right / (left + right))
 
 
 def _judge_segments(rows: DataFrame, level: Column, rule: CutRule) -> DataFrame:
-    """Per segment, its summary, its best `cut` and whether that `is_cut`."""
-    position = F.col("position")
-    left, right = position - F.col("start"), F.col("end") - position
-    step = (F.col("sum_before") - F.col("sum_at_start")) / left - (F.col("sum_at_end") - F.col("sum_before")) / right
-    gain = F.when(F.least(left, right) >= rule.min_rows, step * step * left * right / (left + right))
-    rank = F.struct(F.round(F.col("gain") / (left + right), _GAIN_DECIMALS), -position)
-    cost = F.var_pop(level) * F.count("*")
-    is_cut = F.max("gain") > F.greatest(F.lit(rule.min_gain), rule.min_share * cost)
-    return (
-        rows.withColumn("gain", gain)
-        .groupBy(*_SEGMENT)
-        .agg(
-            F.min_by("row_id", position).alias("first_row_id"),
-            F.count("*").alias("txn_count"),
-            F.avg("amount").alias("mean_amount"),
-            F.max_by(F.struct("position", "sum_before"), F.when(F.col("gain").isNotNull(), rank)).alias("cut"),
-            F.coalesce(is_cut, F.lit(False)).alias("is_cut"),
-        )
+    """Per segment, its summary, its `best_gain` and whether it `is_cut`."""
+    best, cost = F.max(_gain(rule)), F.var_pop(level) * F.count("*")
+    return rows.groupBy(*_SEGMENT).agg(
+        F.min_by("row_id", "position").alias("first_row_id"),
+        F.count("*").alias("txn_count"),
+        F.avg("amount").alias("mean_amount"),
+        best.alias("best_gain"),
+        F.coalesce(best > F.greatest(F.lit(rule.min_gain), rule.min_share * cost), F.lit(False)).alias("is_cut"),
     )
 
 

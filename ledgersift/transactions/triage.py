@@ -33,16 +33,13 @@ def risk_ranking(transactions: DataFrame, detector: Detector = SAMPLE_DETECTOR)
 
     Money is summed in whole cents, which is exact, so that equal sums share a rank.
     """
+    if detector.keys != ACCOUNT:
+        raise ValueError("Accounts are ranked by a detector that judges per account.")
     cents = F.rint(F.round(F.abs("amount"), 2) * 100)
     accounts = materialize(
-        detector.flag(transactions)
+        detector.detect(transactions)
         .groupBy("account_id")
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.count_if("is_anomaly").alias("anomalies"),
-            F.sum(F.when(F.col("is_anomaly"), cents)).alias("cents"),
-        )
-        .where(F.col("anomalies") > 0)
+        .agg(F.max("baseline_count").alias("txn_count"), F.count("*").alias("anomalies"), F.sum(cents).alias("cents"))
     )
     ties = accounts.groupBy("cents").agg(F.count("*").alias("tied")).withColumn("place", -F.col("cents"))
     money = F.col("cents") * F.col("tied")

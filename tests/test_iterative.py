@@ -74,6 +74,13 @@ def test_nested_and_tied_cuts(spark, small_group):
     assert_same_rows(actual.where("account_id IS NULL").select("segment_no", "txn_count"), [(1, 11), (2, 18)])
 
 
+def test_a_near_tie_is_settled_alike_at_every_account_size(spark):
+    rows = amounts({"A": [0] * 11 + [999] * 7 + [999_999.0000015] * 11, "B": [0] * 11 + [999] * 7 + [999_999.01] * 11})
+    for small_group in (0, 1000):
+        segments = level_segments(rows, small_group=small_group).select("account_id", "segment_no", "txn_count")
+        assert_same_rows(segments, [("A", 1, 11), ("A", 2, 18), ("B", 1, 18), ("B", 2, 11)])
+
+
 def test_clipping_large_and_small_accounts_together(spark, odd_warehouse):
     actual = clipped_profiles(transactions(spark, odd_warehouse), small_group=10)
     assert_matches_sql(actual, odd_warehouse, screening_sql.SIGMA_CLIPPED_PROFILES)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.plans import prices, prices_sql, scoring, scoring_sql
+from ledgersift.plans import prices, prices_sql, scoring, scoring_sql, screening
 from ledgersift.plans.inputs import transactions
 from ledgersift.plans.review import daily_review_queue
 from tests.comparing import assert_matches_sql
@@ -41,6 +41,10 @@ def test_the_moving_average_takes_one_shuffle_by_symbol_and_chunk(final_plan, od
     assert re.match(r"Exchange hashpartitioning\(symbol#\d+, _chunk#", exchange)
 
 
+def test_clipping_runs_no_python(final_plan, small_warehouse):
+    assert not re.search("Python|Pandas|Arrow", final_plan(screening.sigma_clipped_profiles, small_warehouse))
+
+
 @pytest.mark.parametrize("query", [prices.moving_average_preview, daily_review_queue])
 def test_top_rows_are_picked_before_the_shuffle(final_plan, small_warehouse, query):
     assert re.search(r"WindowGroupLimit .* 20, Partial", final_plan(query, small_warehouse))
