@@ -14,6 +14,7 @@ from ledgersift.bars.resampling import candle
 from ledgersift.functions.clock import iso_minute, whole_part
 from ledgersift.operators.joins import attach, with_origin
 from ledgersift.operators.series import Series
+from ledgersift.operators.versions import earliest
 from ledgersift.sources.tables import BAR_FIELDS, PRICE_FIELDS
 
 # The layout of a chart: a time label on every fifth bar, five steps between grid lines, 46 candles across.
@@ -21,6 +22,8 @@ LABEL_STRIDE = 5
 GRID_STEPS = 5
 CANDLES_ACROSS = 46
 
+_BAR_VALUES = ["symbol", *BAR_FIELDS]
+
 
 @dataclass(frozen=True)
 class Chart:
@@ -32,14 +35,19 @@ class Chart:
 
 
 def build_chart(bars: DataFrame, marks: DataFrame) -> Chart:
-    """Lay out the complete bars of each symbol in feed order, with the `marks` that match one of them."""
+    """Lay out the complete bars of each symbol in feed order, with the `marks` that match one of them.
+
+    `bar_id` must be unique within a symbol. One shuffle gives the bars their positions and their chart's axes.
+    """
     drawable = complete(bars)
-    placed = with_scales(with_bar_index(drawable), extents(drawable))
-    marked = placed.join(marked_bars(drawable, marks), "bar_id", "left")
-    candles = marked.select(
+    largest = {"max_price": _top(), "negated_min_price": -_bottom(), "max_volume": F.col("volume")}
+    series = Series.of(drawable, SYMBOL, ["bar_id"]).with_position("bar_index", largest=largest)
+    placed = series.to_frame().withColumn("min_price", -F.col("negated_min_price")).withColumns(_scales())
+    candles = placed.join(marked_bars(drawable, marks), ["symbol", "bar_id"], "left").select(
         "symbol",
         "bar_index",
         "bar_id",
+        "bar_time",
         "open_y",
         "high_y",
         "low_y",
@@ -49,14 +57,9 @@ def build_chart(bars: DataFrame, marks: DataFrame) -> Chart:
         axis_label().alias("axis_label"),
         F.col("marks").isNotNull().alias("marked"),
     )
-    spots = marked.where(F.col("marks").isNotNull()).select(
-        "symbol", *BAR_FIELDS, "bar_index", "bar_id", "high_y", "span_y", "marks"
-    )
-    highlights = (
-        attach(with_origin(_unpack(marks)), spots, ["symbol", *BAR_FIELDS], "marks")
-        .where(F.col("marks").isNotNull())
-        .select("symbol", "bar_index", "bar_id", "high_y", "span_y", "caption")
-    )
+    spots = _first_matches(placed, marks, "bar_index", "high_y", "span_y")
+    highlights = attach(with_origin(_unpack(marks)), spots, _BAR_VALUES, "marks", where=F.col("marks").isNotNull())
+    highlights = highlights.select("symbol", "bar_index", "bar_id", "high_y", "span_y", "caption")
     return Chart(candles, grid_levels(extents(drawable)), highlights)
 
 
@@ -64,8 +67,8 @@ def extents(bars: DataFrame) -> DataFrame:
     """Per symbol, the number of bars, the price range and the largest volume."""
     return bars.groupBy("symbol").agg(
         F.count("*").alias("bars"),
-        F.min(F.least("low_price", "open_price", "close_price")).alias("min_price"),
-        F.max(F.greatest("high_price", "open_price", "close_price")).alias("max_price"),
+        F.min(_bottom()).alias("min_price"),
+        F.max(_top()).alias("max_price"),
         F.max("volume").alias("max_volume"),
     )
 
@@ -86,10 +89,7 @@ def with_bar_index(bars: DataFrame) -> DataFrame:
 
 def with_scales(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add the height of each price, the `span_y` from high to low and the `volume_share`, given `extents`."""
-    top, price_range = F.col("max_price"), F.col("max_price") - F.col("min_price")
-    scales = {name.replace("_price", "_y"): _share(top - F.col(name), price_range) for name in PRICE_FIELDS}
-    scales["span_y"] = _share(F.col("high_price") - F.col("low_price"), price_range)
-    scales["volume_share"] = _share(F.col("volume"), F.col("max_volume"))
+    scales = _scales()
     return attach(bars, ranges, SYMBOL, "bars").withColumns(scales).select(*bars.columns, *scales)
 
 
@@ -117,14 +117,8 @@ def shapes(bars: DataFrame) -> DataFrame:
 
 
 def marked_bars(bars: DataFrame, marks: DataFrame) -> DataFrame:
-    """The number of `marks` per `bar_id`. A mark goes to the first bar with its symbol and six values.
-
-    Both sides are reduced to one row per value first, so copies on either side multiply nothing.
-    """
-    values = ["symbol", *BAR_FIELDS]
-    firsts = bars.groupBy(*values).agg(F.min("bar_id").alias("bar_id"))
-    counts = _unpack(marks).groupBy(*values).agg(F.count("*").alias("marks"))
-    return firsts.join(counts, values).select("bar_id", "marks")
+    """The number of `marks` per symbol and `bar_id`. A mark goes to the first bar with its symbol and six values."""
+    return _first_matches(bars, marks).select("symbol", "bar_id", "marks")
 
 
 def overview(bars: DataFrame, marks: DataFrame, candles: int = CANDLES_ACROSS) -> DataFrame:
@@ -133,7 +127,7 @@ def overview(bars: DataFrame, marks: DataFrame, candles: int = CANDLES_ACROSS) -
     length = F.col("length")
     candle_no = whole_part(F.col("position") * F.least(length, F.lit(candles)), length).cast("int")
     return (
-        numbered.join(marked_bars(bars, marks), "bar_id", "left")
+        numbered.join(marked_bars(bars, marks), ["symbol", "bar_id"], "left")
         .groupBy("symbol", candle_no.alias("candle_no"))
         .agg(
             F.min("bar_time").alias("started_at"),
@@ -144,6 +138,33 @@ def overview(bars: DataFrame, marks: DataFrame, candles: int = CANDLES_ACROSS) -
     )
 
 
+def _first_matches(bars: DataFrame, marks: DataFrame, *carried: str) -> DataFrame:
+    """Per marked value, its number of `marks`, and the `bar_id` and `carried` columns of its first bar.
+
+    Marks are counted first, so copies of a mark multiply nothing, and only the bars that match are aggregated.
+    Grouping by a struct, not by the keys of the join, leaves Spark free to split a bar with many copies.
+    """
+    counts = _unpack(marks).groupBy(*_BAR_VALUES).agg(F.count("*").alias("marks"))
+    matches = bars.join(counts, _BAR_VALUES).select(F.struct(*_BAR_VALUES).alias("bar"), "marks", "bar_id", *carried)
+    return earliest(matches, ["bar"], ["bar_id"]).select("bar.*", "marks", "bar_id", *carried)
+
+
+def _top() -> Column:
+    return F.greatest("high_price", "open_price", "close_price")
+
+
+def _bottom() -> Column:
+    return F.least("low_price", "open_price", "close_price")
+
+
+def _scales() -> dict[str, Column]:
+    top, price_range = F.col("max_price"), F.col("max_price") - F.col("min_price")
+    scales = {name.replace("_price", "_y"): _share(top - F.col(name), price_range) for name in PRICE_FIELDS}
+    scales["span_y"] = _share(F.col("high_price") - F.col("low_price"), price_range)
+    scales["volume_share"] = _share(F.col("volume"), F.col("max_volume"))
+    return scales
+
+
 def _unpack(marks: DataFrame) -> DataFrame:
     """The marks that can match a complete bar, with the bar's values as columns and a caption."""
     unpacked = marks.select("symbol", "bar.*", F.concat_ws(",", "anomaly_types").alias("caption"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -64,18 +65,24 @@ class Series:
         """Add columns, which may use `lag` and `frame`."""
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
-    def with_position(self, name: str, length: str | None = None) -> Series:
-        """Add each row's position in its series, from 0, and optionally the length of the series."""
+    def with_position(
+        self, name: str, length: str | None = None, largest: Mapping[str, Column] | None = None
+    ) -> Series:
+        """Add each row's position in its series, from 0, and optionally the series' length and `largest` values."""
         one = F.lit(1).cast("long")
-        return self.with_sums(earlier={name: one}, whole={length: one} if length else {})
+        whole = {key: _largest(value) for key, value in (largest or {}).items()}
+        return self._with_aggregates({name: _total(one)}, whole | ({length: _total(one)} if length else {}))
 
     def with_sums(self, earlier: Mapping[str, Column], whole: Mapping[str, Column] | None = None) -> Series:
         """Add sums over all earlier rows of the series, and over the whole series. Empty sums are 0."""
-        return self._with_aggregates(F.sum, _add, earlier, whole or {})
+        return self._with_aggregates(
+            {name: _total(value) for name, value in earlier.items()},
+            {name: _total(value) for name, value in (whole or {}).items()},
+        )
 
     def with_earlier_max(self, name: str, value: Column) -> Series:
         """Add the largest non-null `value` among all earlier rows of the series."""
-        return self._with_aggregates(F.max, F.greatest, {name: value}, {})
+        return self._with_aggregates({name: _largest(value)}, {})
 
     def with_earlier_moments(self, prefix: str, value: str) -> Series:
         """Add the `Moments` of `value` over all earlier rows of the series."""
@@ -105,29 +112,23 @@ class Series:
         """Add to `rows` the columns of their chunk's summary; nulls in a series that was not cut."""
         return join_on(rows, F.broadcast(summaries), [*self.keys, CHUNK], "left")
 
-    def _with_aggregates(
-        self,
-        aggregate: Callable[[Column | str], Column],
-        combine: Callable[[Column, Column], Column],
-        earlier: Mapping[str, Column],
-        whole: Mapping[str, Column],
-    ) -> Series:
+    def _with_aggregates(self, earlier: Mapping[str, _Aggregate], whole: Mapping[str, _Aggregate]) -> Series:
         values = {**earlier, **whole}
         frames = {name: _whole if name in whole else _earlier for name in values}
-        summaries = self.summarize(*(aggregate(value).alias(name) for name, value in values.items()))
+        summaries = self.summarize(*(each.function(each.value).alias(name) for name, each in values.items()))
         carried = summaries.select(
             *self.keys,
             CHUNK,
-            *(aggregate(name).over(frames[name](self.chunks)).alias(f"_carried_{name}") for name in values),
+            *(values[name].function(name).over(frames[name](self.chunks)).alias(f"_carried_{name}") for name in values),
         )
         local = {
-            name: aggregate(F.when(F.col(IS_OWN), value)).over(frames[name](self.window))
-            for name, value in values.items()
+            name: each.function(F.when(F.col(IS_OWN), each.value)).over(frames[name](self.window))
+            for name, each in values.items()
         }
         # The carried figure for a whole series already includes the row's own chunk.
         final = {
-            name: (F.coalesce if name in whole else combine)(F.col(f"_carried_{name}"), F.col(name))
-            for name in values
+            name: (F.coalesce if name in whole else each.combine)(F.col(f"_carried_{name}"), F.col(name))
+            for name, each in values.items()
         }
         rows = self.carry(self.rows.withColumns(local), carried).withColumns(final)
         return replace(self, rows=rows.drop(*(f"_carried_{name}" for name in values)))
@@ -137,6 +138,22 @@ class Series:
             raise ValueError(f"This series can look back 0 to {self.lookback} rows.")
 
 
+class _Aggregate(NamedTuple):
+    """An aggregate `function` of `value`, and how to `combine` its results for two stretches."""
+
+    value: Column
+    function: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _total(value: Column) -> _Aggregate:
+    return _Aggregate(value, F.sum, _add)
+
+
+def _largest(value: Column) -> _Aggregate:
+    return _Aggregate(value, F.max, F.greatest)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
