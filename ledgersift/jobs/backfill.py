@@ -30,18 +30,22 @@ class DailyDetection:
         self.detector = detector
 
     def finished_through(self) -> date | None:
-        """The last day of the last run that completed."""
+        """The last day of delivery that a completed run has processed."""
         return max(map(date.fromisoformat, self.store.batch_ids()), default=None)
 
     def run(self, raw: DataFrame, through: date) -> None:
-        """Process the deliveries from the first unfinished day up to `through`, reading no others."""
+        """Process the deliveries from the first unfinished day up to `through`, reading no others.
+
+        Days after the last delivery found stay unfinished, so a later run takes them up once they arrive.
+        """
         finished = self.finished_through()
         if finished and through <= finished:
             return
         due = raw.where(F.col("load_date") <= through)
         if finished:
             due = due.where(F.col("load_date") > finished)
-        self.store.apply(through.isoformat(), lambda batch: self._process(with_valid_amounts(due), batch))
+        if last_day := due.agg(F.max("load_date")).first()[0]:
+            self.store.apply(last_day.isoformat(), lambda batch: self._process(with_valid_amounts(due), batch))
 
     def anomalies(self) -> DataFrame:
         """The anomalies of all finished days."""
