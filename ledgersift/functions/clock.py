@@ -50,12 +50,6 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def utc_wall_time(instant: Column) -> Column:
-    """What a clock in UTC shows at a timestamp with zone."""
-    microsecond = F.expr("INTERVAL '0.000001' SECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + microsecond * F.unix_micros(instant)
-
-
 def iso_minute(time: Column) -> Column:
     """The time cut to the minute, like `2024-01-04T23:00`."""
     return F.replace(F.substring_index(time.cast("string"), ":", 2), F.lit(" "), F.lit("T"))

@@ -4,7 +4,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.sources.bar_files import read_typed
+from ledgersift.sources.bar_files import LINE_ORDER, read_typed
 
 
 def load_complete_bars(spark: SparkSession, source: str, rejected_folder: str) -> DataFrame:
@@ -13,4 +13,4 @@ def load_complete_bars(spark: SparkSession, source: str, rejected_folder: str) -
     load.rejected.write.parquet(rejected_folder)
     if rejected := spark.read.schema(load.rejected.schema).parquet(rejected_folder).count():
         print(f"Rejected bar lines: {rejected}, kept in {rejected_folder}", file=sys.stderr)
-    return load.bars
+    return load.bars.drop(*LINE_ORDER)

@@ -1,17 +1,28 @@
 """A stored table of bars whose moving average stays right as new, late and revised bars come in."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.bars.cleaning import BAR_KEY, SYMBOL, latest_revisions, with_finite_prices
-from ledgersift.operators.joins import attach
+from ledgersift.operators.joins import attach_counted
+from ledgersift.operators.pruning import covering
 from ledgersift.operators.smoothing import MOVING_AVERAGE_ROWS, with_moving_average
 from ledgersift.operators.versions import latest
 from ledgersift.sources.store import Batch, Store, Table
 from ledgersift.sources.tables import BAR
 from ledgersift.workspace import materialize
 
-BARS = Table("bars", f"symbol string, {BAR}, bar_id bigint, moving_avg double", key=BAR_KEY)
+# Spark can skip Parquet pages by a date but not by a time without zone, so the date is part of the key.
+BARS = Table(
+    "bars",
+    f"symbol string, {BAR}, bar_id bigint, moving_avg double, bar_date date",
+    key=(*BAR_KEY, "bar_date"),
+    sorted_by=("symbol", "bar_date"),
+)
+
+# The neighbours of a batch are looked for this far before and after it first, which spans a long weekend.
+NEARBY = "INTERVAL 4 DAYS"
+_NEIGHBOURS = MOVING_AVERAGE_ROWS - 1
 
 
 class BarTable:
@@ -26,7 +37,7 @@ class BarTable:
 
     def bars(self) -> DataFrame:
         """The stored bars with their `moving_avg`."""
-        return self.store.read(BARS)
+        return self.store.read(BARS).drop("bar_date")
 
     def _process(self, feed: DataFrame, batch: Batch) -> None:
         offered = with_finite_prices(feed).where(F.col("bar_time").isNotNull())
@@ -36,17 +47,38 @@ class BarTable:
 
         refreshed = with_moving_average(current, SYMBOL, ["bar_time"], "close_price", name="fresh_avg")
         differs = ~F.col("is_stored") | ~F.col("fresh_avg").eqNullSafe(F.col("moving_avg"))
-        batch.upsert(BARS, refreshed.where(F.col("is_affected") & differs).withColumn("moving_avg", F.col("fresh_avg")))
+        stored = {"moving_avg": F.col("fresh_avg"), "bar_date": F.col("bar_time").cast("date")}
+        batch.upsert(BARS, refreshed.where(F.col("is_affected") & differs).withColumns(stored))
 
     def _neighbours(self, offered: DataFrame) -> DataFrame:
-        """Per symbol, the stored bars from the earliest offered time on, and the few before that they average."""
-        starts = offered.groupBy("symbol").agg(F.min("bar_time").alias("start"), F.count("*").alias("offered"))
-        stored = (
-            attach(self.bars(), starts, SYMBOL, "offered")
-            .withColumns({"is_stored": F.lit(True), "is_affected": F.col("bar_time") >= F.col("start")})
-            .drop("start", "offered")
-        )
-        recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_time")))
-        earlier = stored.where(~F.col("is_affected")).withColumn("recency", recency)
-        lead_in = earlier.where(F.col("recency") < MOVING_AVERAGE_ROWS).drop("recency")
-        return stored.where("is_affected").union(lead_in)
+        """Per symbol, the stored bars within the offered times, and the few on each side that share a frame with them.
+
+        Only a symbol that has too few of those `NEARBY` has the rest of that side read.
+        """
+        time, first, last, nearby = F.col("bar_time"), F.col("first"), F.col("last"), F.expr(NEARBY)
+        spans = materialize(offered.groupBy("symbol").agg(F.min(time).alias("first"), F.max(time).alias("last")))
+        near = materialize(self._stored_between(spans, first - nearby, last + nearby))
+        sides = F.count_if(time < first).alias("before"), F.count_if(time > last).alias("after")
+        found = materialize(spans.join(near.groupBy("symbol").agg(*sides), "symbol", "left").fillna(0))
+        far_before = self._stored_between(found.where(F.col("before") < _NEIGHBOURS), None, first - nearby)
+        far_after = self._stored_between(found.where(F.col("after") < _NEIGHBOURS), last + nearby, None)
+
+        def nearest(bars: DataFrame, order: Column) -> DataFrame:
+            ranked = bars.withColumn("rank", F.row_number().over(Window.partitionBy("symbol").orderBy(order)))
+            return ranked.where(F.col("rank") <= _NEIGHBOURS).drop("rank")
+
+        before = nearest(near.where(time < first).union(far_before), time.desc())
+        after = nearest(near.where(time > last).union(far_after), time)
+        stored = near.where(time.between(first, last)).union(before).union(after)
+        return stored.withColumns({"is_stored": F.lit(True), "is_affected": time >= first}).drop("first", "last")
+
+    def _stored_between(self, spans: DataFrame, start: Column | None, end: Column | None) -> DataFrame:
+        """The stored bars of the symbols in `spans`, from `start` to just before `end`. None leaves a side open."""
+        is_wanted = F.col("first").isNotNull()
+        if start is not None:
+            is_wanted &= F.col("bar_time") >= start
+        if end is not None:
+            is_wanted &= F.col("bar_time") < end
+        days = tuple(None if time is None else time.cast("date") for time in (start, end))
+        stored = self.store.read(BARS).where(covering(spans, SYMBOL, {"bar_date": days})).drop("bar_date")
+        return attach_counted(stored, spans.select("symbol", "first", "last"), SYMBOL, is_wanted)

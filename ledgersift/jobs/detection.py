@@ -1,13 +1,9 @@
-"""From transaction files to explained anomalies and a closing report."""
+"""From transaction files to explained anomalies, a closing summary and a written report."""
 
-import sys
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgersift.jobs.errors import report_error, reporting_errors
 from ledgersift.operators.joins import with_origin
 from ledgersift.sources.transaction_files import read_lenient, read_strict
 from ledgersift.transactions import reports
@@ -15,7 +11,12 @@ from ledgersift.transactions.cleaning import with_valid_amounts
 from ledgersift.transactions.detector import POPULATION_DETECTOR, SAMPLE_DETECTOR, Detector, flat, nested
 from ledgersift.workspace import materialize
 
-ERROR_PREFIX = "Error processing file: "
+PRINTED_REFUSALS = 1_000
+
+# The headings of the report.
+ANOMALIES_HEADING = "=== Detected Anomalies ==="
+SUMMARY_HEADING = "=== Summary ==="
+BREAKDOWN_HEADING = "Anomaly type breakdown:"
 
 
 def detect_lenient(spark: SparkSession, path: str, detector: Detector = SAMPLE_DETECTOR) -> DataFrame:
@@ -24,47 +25,68 @@ def detect_lenient(spark: SparkSession, path: str, detector: Detector = SAMPLE_D
 
 
 def detect_strict(
-    spark: SparkSession, path: str, detector: Detector = POPULATION_DETECTOR, delivery: str | None = None
+    spark: SparkSession, path: str, detector: Detector = POPULATION_DETECTOR, refusals_folder: str | None = None
 ) -> DataFrame:
     """Nested anomalies of the CSV files at `path` that have no bad line.
 
-    Each refused file is reported on standard error. See `read_strict` for `delivery`.
+    Up to `PRINTED_REFUSALS` refused files are reported on standard error. All are written to
+    `refusals_folder`, a new Parquet folder, if one is given.
     """
-    load = read_strict(spark, path, delivery)
-    for refusal in load.refused.toLocalIterator():
+    load = read_strict(spark, path)
+    if refusals_folder:
+        load.refused.write.parquet(refusals_folder)
+    refusals = load.refused.take(PRINTED_REFUSALS + 1)
+    for refusal in refusals[:PRINTED_REFUSALS]:
         report_error(refusal.message)
+    if len(refusals) > PRINTED_REFUSALS:
+        listing = f"see {refusals_folder}" if refusals_folder else "name a folder for refusals to get them all"
+        report_error(f"{load.refused.count()} files were refused; {listing}")
     return nested(detector.detect(with_origin(load.transactions)))
 
 
-def report_summary(
-    spark: SparkSession, path: str, strict: bool = False, detector: Detector | None = None, delivery: str | None = None
-) -> DataFrame:
+def report_summary(spark: SparkSession, path: str, strict: bool = False, detector: Detector | None = None) -> DataFrame:
     """Run a detector on the files at `path`, print the total and the count per label, and return them.
 
     An input that cannot be read is reported on standard error before the failure is passed on.
     """
-    detector = detector or Detector(population=strict)
     with reporting_errors():
-        anomalies = detect_strict(spark, path, detector, delivery) if strict else detect_lenient(spark, path, detector)
-        summary = materialize(reports.summary(anomalies))
-
-    lines = {row.label: row.report_line for row in summary.collect()}
-    print("=== Summary ===", lines.pop(reports.TOTAL_LABEL), "", "Anomaly type breakdown:", sep="\n")
-    for label in sorted(lines):
-        print(lines[label])
+        summary, text = _summarize(_flat_anomalies(spark, path, strict, detector))
+    print(text)
     return summary
 
 
-@contextmanager
-def reporting_errors() -> Iterator[None]:
-    """Report a failure of Spark within the block, then pass it on."""
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as failure:
-        report_error(str(getattr(failure, "java_exception", failure)))
-        raise
+def write_report(
+    spark: SparkSession, source: str, target: str, strict: bool = False, detector: Detector | None = None
+) -> DataFrame:
+    """Write a readable block for every anomaly in the files at `source`, then the summary, and return the blocks.
+
+    `target` is a new folder whose text files, in the order of their names, make up the report. An input
+    that cannot be read is reported on standard error before the failure is passed on.
+    """
+
+    def section(text: str) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(F.lit(text))
+
+    with reporting_errors():
+        found = _flat_anomalies(spark, source, strict, detector)
+        anomalies = materialize(found.select("anomaly_types", reports.detail_text().alias("report")))
+    _, summary = _summarize(anomalies)
+    blocks = anomalies.select("report")
+    section(ANOMALIES_HEADING).union(blocks).union(section(f"\n{summary}")).write.text(target)
+    print(summary)
+    return blocks
+
+
+def _flat_anomalies(spark: SparkSession, path: str, strict: bool, detector: Detector | None) -> DataFrame:
+    detector = detector or Detector(population=strict)
+    if strict:
+        return detect_strict(spark, path, detector).select("data.*", "anomaly_types", "reason")
+    return detect_lenient(spark, path, detector)
 
 
-def report_error(cause: str) -> None:
-    """Print the first line of `cause` on standard error."""
-    print(ERROR_PREFIX + cause.partition("\n")[0], file=sys.stderr)
+def _summarize(anomalies: DataFrame) -> tuple[DataFrame, str]:
+    """The summary, which has one row more than there are rules, as a table and as text."""
+    summary = reports.summary(anomalies).toArrow()
+    lines = {row["label"]: row["report_line"] for row in summary.to_pylist()}
+    text = [SUMMARY_HEADING, lines.pop(reports.TOTAL_LABEL), "", BREAKDOWN_HEADING, *map(lines.get, sorted(lines))]
+    return anomalies.sparkSession.createDataFrame(summary), "\n".join(text)

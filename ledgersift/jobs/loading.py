@@ -7,7 +7,7 @@ from ledgersift.functions.clock import month_start
 from ledgersift.functions.parsing import parse_amount
 from ledgersift.sources.store import Batch, Table
 from ledgersift.sources.tables import TRANSACTION_TEXT
-from ledgersift.sources.transaction_files import stream_lenient
+from ledgersift.sources.transaction_files import BATCH_BYTES, lenient_fields, stream_files
 from ledgersift.streaming.job import StreamJob
 from ledgersift.transactions.cleaning import with_parsed_times, with_valid_amounts
 
@@ -27,16 +27,18 @@ class TransactionLoader(StreamJob):
     """
 
     output = TRANSACTIONS
+    caches_batch = False
 
-    def load(self, folder: str) -> None:
-        """Load the files below `folder` that no earlier call has loaded."""
-        self.catch_up(stream_lenient(self.store.spark, folder))
+    def load(self, folder: str, batch_bytes: int = BATCH_BYTES) -> None:
+        """Load the files below `folder` that no earlier call has loaded, committing about `batch_bytes` at a time."""
+        self.catch_up(stream_files(self.store.spark, folder, batch_bytes))
 
     def quarantine(self) -> DataFrame:
         """The lines that were not loaded, with the file each came from."""
         return self.store.read(QUARANTINE)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        typed = with_parsed_times(with_valid_amounts(rows))
+        fields = lenient_fields(rows)
+        typed = with_parsed_times(with_valid_amounts(fields))
         batch.append(TRANSACTIONS, typed.withColumn("txn_month", month_start(F.col("txn_time"))))
-        batch.append(QUARANTINE, rows.where(parse_amount(F.col("amount")).isNull()))
+        batch.append(QUARANTINE, fields.where(parse_amount(F.col("amount")).isNull()))

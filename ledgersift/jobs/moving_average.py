@@ -2,7 +2,7 @@
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.bars.cleaning import SYMBOL
@@ -11,6 +11,7 @@ from ledgersift.functions.parsing import BAR_TIME_FORMAT
 from ledgersift.operators.smoothing import MOVING_AVERAGE_ROWS, with_moving_average
 from ledgersift.sources.bar_files import conform, read_inferred
 from ledgersift.sources.csv_export import export_csv, read_export
+from ledgersift.sources.folders import list_names
 from ledgersift.sources.tables import BAR_FIELDS
 from ledgersift.workspace import materialize
 
@@ -29,20 +30,25 @@ def export_moving_average(
     """Write the bars at `source` and their `moving_avg` to `target`, replacing an earlier export.
 
     All files of a symbol form one series, and a source without symbol folders gets no symbol column.
-    Prints the first rows and returns the export as read back.
+    Prints the first rows and returns the export as read back. A source without any bar file never
+    replaces an export: that is a FileNotFoundError.
     """
-    lines = read_inferred(spark, source, time_format)
-    # Numbering the lines tells exact copies apart, so that even a long run of them can be split.
-    numbered = materialize(conform(lines, time_format).withColumn("line_id", F.monotonically_increasing_id()))
-    if undated := numbered.where(F.isnull("bar_time")).count():
+    load = read_inferred(spark, source, time_format)
+    if not load.files and list_names(spark, target):
+        raise FileNotFoundError(f"There are no bar files in {source}, so {target} was left as it is.")
+    bars = materialize(conform(load.lines, time_format))
+    # The statistics of the stored table let this count skip the pages that have no undated bar.
+    if undated := bars.where(F.isnull("bar_time")).count():
         print(f"Bars without a {time_format} time, which sort first: {undated}", file=sys.stderr)
 
-    averaged = with_moving_average(numbered, SYMBOL, [*BAR_ORDER, "line_id"], "close_price", length)
-    symbol = SYMBOL if "symbol" in lines.columns else ()
-    result = averaged.select(*symbol, *BAR_FIELDS, "moving_avg")
+    # Line ids tell exact copies apart, so that even a long run of them can be split.
+    order = [*BAR_ORDER, "line_id"]
+    columns = [*(SYMBOL if load.has_symbols or not load.files else ()), *BAR_FIELDS, "moving_avg"]
+    result = with_moving_average(bars, SYMBOL, order, "close_price", length).select(*columns)
     export_csv(result, target)
-
-    exported = read_export(spark, target, result.schema)
     if preview_rows:
-        exported.orderBy(*symbol, *BAR_ORDER).show(preview_rows)
-    return exported
+        # The frames of the first rows lie within the first rows.
+        frame = Window.partitionBy(*SYMBOL).orderBy(*order).rowsBetween(1 - length, 0)
+        first = bars.orderBy(*SYMBOL, *order).limit(preview_rows)
+        first.withColumn("moving_avg", F.avg("close_price").over(frame)).select(*columns).show(preview_rows)
+    return read_export(spark, target, result.schema, multi_line=False)

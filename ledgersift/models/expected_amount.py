@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import attach
+from ledgersift.operators.joins import attach_counted
 from ledgersift.workspace import materialize
 
 # The fields in the order they are fitted, each with the number of imagined rows that pull its effects to 0.
@@ -34,7 +34,7 @@ class ExpectedAmountModel:
                 cls(model.mean, others)
                 ._with_residuals(rows)
                 .groupBy(field)
-                .agg((total / (F.count("*") + SHRINKAGE[field])).alias("_effect"), F.count("*").alias("_rows"))
+                .agg((total / (F.count("*") + SHRINKAGE[field])).alias("_effect"))
             )
             model = cls(model.mean, {**others, field: materialize(effect)})
         return model
@@ -50,7 +50,7 @@ class ExpectedAmountModel:
         rows = rows.withColumn("expected_log", F.lit(self.mean))
         for field, effect in self.effects.items():
             raised = F.col("expected_log") + F.coalesce("_effect", F.lit(0.0))
-            rows = attach(rows, effect, [field], "_rows").withColumn("expected_log", raised).drop("_effect", "_rows")
+            rows = attach_counted(rows, effect, [field]).withColumn("expected_log", raised).drop("_effect")
         return rows.withColumn("residual", F.col("log_amount") - F.col("expected_log"))
 
 

@@ -3,23 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.joins import attach
+from ledgersift.operators.joins import attach, join_on
+from ledgersift.operators.series import Series
+from ledgersift.operators.versions import latest
 from ledgersift.transactions.cleaning import with_parsed_times
 from ledgersift.transactions.detector import ACCOUNT
 from ledgersift.workspace import materialize
 
-FEATURES = (
+# The features that need only the rows of a transaction's own account.
+ACCOUNT_FEATURES = (
     "row_id bigint, load_date date, transaction_id string, account_id string, amount double, kind string, "
-    "hour int, hour_share double, level double, overall_score double, account_rows bigint, level_offset double, "
-    "level_score double, merchant_rarity double, location_rarity double"
+    "hour int, level double, account_rows bigint, level_offset double, level_score double, "
+    "merchant_rarity double, location_rarity double"
 )
 
+# Running totals of an account's rows: of all, of those with one merchant, and of those in one location.
+HABIT_KEY = ("account_id", "trait", "name")
+HABITS = "account_id string, trait string, name bigint, rows bigint, sum decimal(28, 4), sum_of_squares decimal(34, 8)"
+
 # A variance starts from this many imagined rows of variance 1, so that a short history gives no wild score.
 PRIOR_ROWS = 5
 
 
 def behaviour(transactions: DataFrame) -> DataFrame:
-    """The `FEATURES` of every transaction. Only `kind` and `hour` can be null among the derived ones.
+    """The `ACCOUNT_FEATURES`, `hour_share` and `overall_score` of every row. Only `kind` and `hour` can be null.
 
     * `level` is ln(1 + |amount|), and `level_offset` its distance from the account's mean.
     * `level_score` is that distance in the account's deviations; `overall_score` is the same for all rows.
@@ -35,18 +42,52 @@ def behaviour(transactions: DataFrame) -> DataFrame:
 
     known = attach(rows, visits, ["account_id", "merchant"], "merchant_rows")
     known = attach(known, _habits(rows), ["account_id", "location"], "location_rows").join(hours, "hour", "left")
-    level, count, total = F.col("level").cast("double"), F.col("account_rows"), F.col("sum").cast("double")
     return known.select(
-        *rows.drop("level", "merchant", "location").columns,
+        *_account_features(),
         F.coalesce("hour_share", F.lit(1 / 24)).alias("hour_share"),
-        level.alias("level"),
         _level_score(*overall).alias("overall_score"),
+    )
+
+
+def behaviour_on_arrival(transactions: DataFrame, habits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `ACCOUNT_FEATURES` of every transaction by its account's rows up to itself, and the `HABITS` it changes.
+
+    `habits` holds the totals of all earlier deliveries. They enter each series as a row that sorts first.
+    """
+    rows = materialize(_essentials(transactions))
+    names = {"account": F.lit(None).cast("long"), "merchant": F.col("merchant"), "location": F.col("location")}
+    traits = F.create_map(*(part for trait, name in names.items() for part in (F.lit(trait), name)))
+    level, order = F.col("level"), ["load_date", "row_id"]
+    added = {"rows": F.lit(1), "sum": level, "sum_of_squares": level * level}
+    entries = rows.select("account_id", F.explode(traits).alias("trait", "name"), *order, "level").withColumns(added)
+    known = join_on(habits, entries.select(*HABIT_KEY).distinct(), HABIT_KEY, "left_semi")
+    entries = materialize(entries.drop("level").unionByName(known, allowMissingColumns=True))
+
+    running = Series.of(entries, HABIT_KEY, order).with_sums({f"earlier_{name}": F.col(name) for name in added})
+    totals = [(F.col(name) + F.col(f"earlier_{name}")).cast(habits.schema[name].dataType).alias(name) for name in added]
+    running = materialize(running.to_frame().where(F.isnotnull("row_id")).select(*HABIT_KEY, "row_id", *totals))
+
+    def of(trait: str, name: str) -> Column:
+        return F.max(F.when(F.col("trait") == trait, F.col(name)))
+
+    by_row = running.groupBy("row_id").agg(
+        *(of(trait, "rows").alias(f"{trait}_rows") for trait in names),
+        *(of("account", name).alias(name) for name in ("sum", "sum_of_squares")),
+    )
+    return rows.join(by_row, "row_id").select(*_account_features()), latest(running.drop("row_id"), HABIT_KEY, ["rows"])
+
+
+def _account_features() -> list[Column | str]:
+    level, count, total = F.col("level").cast("double"), F.col("account_rows"), F.col("sum").cast("double")
+    return [
+        *("row_id", "load_date", "transaction_id", "account_id", "amount", "kind", "hour"),
+        level.alias("level"),
         count,
         (level - total / count).alias("level_offset"),
         _level_score(count, total, F.col("sum_of_squares")).alias("level_score"),
         F.nvl2("merchant", 1 / F.col("merchant_rows"), F.lit(0.0)).alias("merchant_rarity"),
         F.nvl2("location", 1 - F.col("location_rows") / count, F.lit(0.0)).alias("location_rarity"),
-    )
+    ]
 
 
 def _essentials(transactions: DataFrame) -> DataFrame:
@@ -66,9 +107,8 @@ def _essentials(transactions: DataFrame) -> DataFrame:
 
 
 def _name_key(name: str) -> Column:
-    """A short stand-in for a name that ignores case and outer spaces; null for a missing or blank name."""
-    tidy = F.lower(F.trim(name))
-    return F.when(tidy != "", F.xxhash64(tidy))
+    """A short stand-in for the exact text of a name; null for a missing one."""
+    return F.when(F.isnotnull(name), F.xxhash64(name))
 
 
 def _habits(rows: DataFrame) -> DataFrame:

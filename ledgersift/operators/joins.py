@@ -28,8 +28,8 @@ def attach(
 
     `groups` holds one row per key, and its column `size` says how many rows that key has. The heaviest
     groups reach their rows by broadcast. Those rows then need no partner in the join that serves all
-    the others, and are scattered over it by a hash of their numeric columns, such as a row id. A heavy
-    key that `groups` lacks is left for adaptive execution to split.
+    the others, and are scattered over it by a hash of their numeric columns, such as a row id. If
+    `groups` does not know the sizes, or may lack a heavy key, use `attach_counted`.
 
     `where` filters the result. Rows of the broadcast groups that fail it are never shuffled.
     """
@@ -52,6 +52,12 @@ def attach(
     return result if where is None else computed_once(result, {"_kept": where}).where("_kept").drop("_kept")
 
 
+def attach_counted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Like `attach`, for groups that were not made from `rows`. It takes one more scan of the keys to weigh them."""
+    weighed = join_on(rows.groupBy(*keys).agg(F.count("*").alias("_weight")), groups, keys, "left")
+    return attach(rows, weighed, keys, "_weight", where).drop("_weight")
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """Add the number of the partition each row is in, by which `attach` can scatter rows that have no id."""
     return rows.withColumn("_origin", F.spark_partition_id())

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.bars import charts
-from ledgersift.bars.anomalies import unusual_bars
-from ledgersift.bars.cleaning import latest_revisions
+from ledgersift.jobs.charting import detected_marks
 from ledgersift.plans.inputs import complete_bars
 from ledgersift.sources.tables import read_table
-from ledgersift.workspace import materialize
 
 
 def candlestick_chart(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every complete bar's position, scaled prices and volume, direction, axis label and mark."""
-    return _chart(spark, warehouse).candles
+    return _chart(spark, warehouse).candles.drop("bar_time")
 
 
 def overlay_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -24,8 +22,7 @@ def overlay_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
 def overlay_detected_bars(spark: SparkSession, warehouse: str) -> DataFrame:
     """The highlights of the bars that the z rule finds unusual, in place of hand-made marks."""
     bars = complete_bars(spark, warehouse)
-    marks = materialize(unusual_bars(latest_revisions(bars)).withColumnRenamed("data", "bar"))
-    return charts.build_chart(bars, marks).highlights
+    return charts.build_chart(bars, detected_marks(bars)).highlights
 
 
 def chart_overview(spark: SparkSession, warehouse: str) -> DataFrame:

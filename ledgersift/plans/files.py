@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.jobs.bar_loading import load_complete_bars
-from ledgersift.jobs.detection import detect_lenient, detect_strict, report_summary
+from ledgersift.jobs.charting import chart_bar_files
+from ledgersift.jobs.detection import detect_lenient, detect_strict, report_summary, write_report
 from ledgersift.jobs.loading import TransactionLoader
 from ledgersift.jobs.moving_average import export_moving_average
 from ledgersift.plans.inputs import bar_files, transaction_files
@@ -22,7 +23,7 @@ def detect_anomalies_sample(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def detect_anomalies_population(spark: SparkSession, warehouse: str) -> DataFrame:
     """Nested anomalies with signed population scores, from the CSV files that pass a strict load."""
-    return detect_strict(spark, transaction_files(spark, warehouse), delivery="file_id")
+    return detect_strict(spark, transaction_files(spark, warehouse))
 
 
 def anomaly_summary_sample(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -32,7 +33,12 @@ def anomaly_summary_sample(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def anomaly_summary_population(spark: SparkSession, warehouse: str) -> DataFrame:
     """The closing report of the strict detector: the total and the count per label."""
-    return report_summary(spark, transaction_files(spark, warehouse), strict=True, delivery="file_id")
+    return report_summary(spark, transaction_files(spark, warehouse), strict=True)
+
+
+def anomaly_report_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The blocks of the written report on dirty CSV files, one for every anomaly."""
+    return write_report(spark, transaction_files(spark, warehouse), f"{scratch_folder(spark, 'report')}/text")
 
 
 def read_transactions_lenient(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -42,7 +48,7 @@ def read_transactions_lenient(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def read_transactions_strict(spark: SparkSession, warehouse: str) -> DataFrame:
     """The typed transactions of the CSV files that have no bad line."""
-    return read_strict(spark, transaction_files(spark, warehouse), delivery="file_id").transactions
+    return read_strict(spark, transaction_files(spark, warehouse)).transactions
 
 
 def validate_transaction_files(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -65,9 +71,16 @@ def moving_average_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return export_moving_average(spark, bar_files(spark, warehouse), f"{scratch_folder(spark, 'export')}/bars")
 
 
+def chart_from_bar_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The candles of the bar files, in file order, with a caption on those found unusual."""
+    candles = chart_bar_files(spark, bar_files(spark, warehouse), scratch_folder(spark, "chart")).candles
+    heights = ("open_y", "high_y", "low_y", "close_y")
+    return candles.select("symbol", "bar_index", "bar_time", *heights, "volume_share", "direction", "caption")
+
+
 def read_bars_inferred(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every non-blank data line of the bar files, read by header names, with null for unreadable values."""
-    return conform(read_inferred(spark, bar_files(spark, warehouse)))
+    return conform(read_inferred(spark, bar_files(spark, warehouse)).lines).drop("line_id")
 
 
 def read_bars_typed(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -6,7 +6,10 @@ from ledgersift.plans.inputs_sql import (
     CSV_LINES,
     FIELDS,
     TIME,
+    Z_LIMIT,
+    detail_report,
     flagged,
+    last_of,
     reason,
     strict_number,
     with_valid_amounts,
@@ -20,14 +23,18 @@ _ACCEPTED = f"(FROM {_STRICT_LINES} QUALIFY count(fault) OVER (PARTITION BY file
 _LENIENT_ANOMALIES = f"(FROM {flagged(with_valid_amounts(CSV_LINES))} WHERE is_anomaly)"
 _STRICT_ANOMALIES = f"(FROM {flagged(_ACCEPTED, population=True)} WHERE is_anomaly)"
 
-_BAR_LINES = rf"""(
-    SELECT symbol, nullif(field[1], '') AS bar_time,
+_NUMBERED_BAR_LINES = rf"""(
+    SELECT file_id, line_no, symbol, nullif(field[1], '') AS bar_time,
         {strict_number("field[2]")} AS open_price, {strict_number("field[3]")} AS high_price,
         {strict_number("field[4]")} AS low_price, {strict_number("field[5]")} AS close_price,
         CASE WHEN regexp_full_match(field[6], '[+-]?\d+') THEN try_cast(field[6] AS INTEGER) END AS volume
     FROM (
-        SELECT symbol, string_split(line_text, chr(9)) AS field
+        SELECT *, string_split(line_text, chr(9)) AS field
         FROM bar_tsv_lines WHERE line_no > 1 AND regexp_matches(line_text, '\S')))"""
+_BAR_LINES = f"(SELECT * EXCLUDE (file_id, line_no) FROM {_NUMBERED_BAR_LINES})"
+_BAR_TIME = r"""
+    CASE WHEN regexp_full_match(bar_time, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+    THEN try_strptime(bar_time, '%Y-%m-%d %H:%M:%S') END"""
 
 
 def _summary(anomalies: str) -> str:
@@ -50,6 +57,8 @@ ANOMALY_SUMMARY_SAMPLE = _summary(_LENIENT_ANOMALIES)
 
 ANOMALY_SUMMARY_POPULATION = _summary(_STRICT_ANOMALIES)
 
+ANOMALY_REPORT_JOB = f"SELECT {detail_report(population=False)} AS report FROM {_LENIENT_ANOMALIES}"
+
 READ_TRANSACTIONS_LENIENT = rf"SELECT {FIELDS} FROM {CSV_LINES} WHERE regexp_matches(line_text, '\S')"
 
 READ_TRANSACTIONS_STRICT = f"SELECT {FIELDS} FROM {_ACCEPTED}"
@@ -71,11 +80,33 @@ LOAD_TRANSACTIONS_TABLE = f"""
 
 QUARANTINED_TRANSACTIONS = f"FROM ({READ_TRANSACTIONS_LENIENT}) WHERE {AMOUNT} IS NULL"
 
-READ_BARS_INFERRED = rf"""
-    SELECT * REPLACE (
-        CASE WHEN regexp_full_match(bar_time, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
-        THEN try_strptime(bar_time, '%Y-%m-%d %H:%M:%S') END AS bar_time)
-    FROM {_BAR_LINES}"""
+READ_BARS_INFERRED = f"SELECT * REPLACE ({_BAR_TIME} AS bar_time) FROM {_BAR_LINES}"
+
+CHART_FROM_BAR_FILES = f"""
+    WITH bars AS (
+        SELECT *, row_number() OVER (chart ORDER BY file_id, line_no) - 1 AS bar_index,
+            max(greatest(high_price, open_price, close_price)) OVER chart AS top,
+            nullif(top - min(least(low_price, open_price, close_price)) OVER chart, 0) AS height,
+            coalesce(volume / nullif(max(volume) OVER chart, 0), 0) AS volume_share
+        FROM (SELECT * REPLACE ({_BAR_TIME} AS bar_time) FROM {_NUMBERED_BAR_LINES})
+        WHERE COLUMNS(*) IS NOT NULL WINDOW chart AS (PARTITION BY symbol)
+    ), measures AS (
+        SELECT symbol, {BAR_VALUES}, unnest(['Price Move', 'Price Range', 'Volume']) AS label,
+            unnest([close_price - open_price, high_price - low_price, volume]) AS value
+        FROM {last_of("bars", "symbol, bar_time", "bar_index DESC")}
+    ), fired AS (
+        SELECT *, stddev_samp(value) OVER measure AS deviation FROM measures
+        WINDOW measure AS (PARTITION BY symbol, label)
+        QUALIFY deviation >= 1e-9 AND abs(value - avg(value) OVER measure) / deviation > {Z_LIMIT}
+    ), captions AS (
+        SELECT symbol, {BAR_VALUES}, string_agg(label, ',' ORDER BY label) AS labels FROM fired GROUP BY ALL
+    )
+    SELECT symbol, bar_index, bar_time,
+        coalesce((top - open_price) / height, 0) AS open_y, coalesce((top - high_price) / height, 0) AS high_y,
+        coalesce((top - low_price) / height, 0) AS low_y, coalesce((top - close_price) / height, 0) AS close_y,
+        volume_share, if(close_price > open_price, 'up', 'down') AS direction,
+        if(bar_index = min(bar_index) OVER (PARTITION BY symbol, {BAR_VALUES}), labels, NULL) AS caption
+    FROM bars LEFT JOIN captions USING (symbol, {BAR_VALUES})"""
 
 MOVING_AVERAGE_JOB = f"""
     SELECT *, avg(close_price) OVER (

@@ -62,6 +62,22 @@ def reason(population: bool = False) -> str:
         CASE WHEN is_amount_anomaly THEN {opening} || ' exceeds threshold.' END)"""
 
 
+def detail_report(population: bool) -> str:
+    """The readable block of a `judged` row."""
+    return f"""concat_ws(chr(10),
+        'Time: ' || coalesce(txn_time, 'null'),
+        'Types: ' || array_to_string(anomaly_types, ', '),
+        'Reason: ' || {reason(population)},
+        'Transaction Details:',
+        '  TransactionID: ' || coalesce(transaction_id, 'null'),
+        '  AccountID: ' || coalesce(account_id, 'null'),
+        '  Amount: ' || {double_text("amount")},
+        '  Merchant: ' || coalesce(merchant, 'null'),
+        '  TransactionType: ' || coalesce(transaction_type, 'null'),
+        '  Location: ' || coalesce(txn_location, 'null'),
+        repeat('-', 50))"""
+
+
 AMOUNT = strict_number("replace(amount, ',', '')")
 
 TIME = r"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.bars import indicators, resampling
 from ledgersift.bars.anomalies import unusual_bars
+from ledgersift.bars.backtest import backtest_crossovers
 from ledgersift.bars.cleaning import latest_revisions
 from ledgersift.bars.valuation import at_market_rate
 from ledgersift.plans.inputs import closes, complete_bars, timed_transactions
@@ -39,6 +40,11 @@ def moving_average_crossovers(spark: SparkSession, warehouse: str) -> DataFrame:
     return indicators.crossovers(closes(spark, warehouse))
 
 
+def backtest_average_strategy(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per instrument, what trading on the moving average would have earned and risked, against holding."""
+    return backtest_crossovers(closes(spark, warehouse))
+
+
 def rolling_band_breaks(spark: SparkSession, warehouse: str) -> DataFrame:
     """The closes that lie over three deviations from the mean of the 20 before them."""
     return indicators.band_breaks(closes(spark, warehouse))

@@ -27,6 +27,25 @@ MOVING_AVERAGE_CROSSOVERS = f"""
     FROM averaged WHERE abs(fast_avg - slow_avg) > 1e-9 * slow_avg
     QUALIFY side <> lag(side) OVER (PARTITION BY symbol ORDER BY bar_time)"""
 
+BACKTEST_AVERAGE_STRATEGY = f"""
+    WITH signalled AS (
+        SELECT symbol, bar_time, close_price, ln(close_price / lag(close_price) OVER series) AS move,
+            avg(close_price) OVER (series ROWS 23 PRECEDING) AS slow_avg,
+            avg(close_price) OVER (series ROWS 2 PRECEDING) - slow_avg AS gap,
+            if(row_number() OVER series >= 24 AND abs(gap) > 1e-9 * slow_avg, sign(gap), NULL) AS signal
+        FROM {CLOSES} WINDOW series AS (PARTITION BY symbol ORDER BY bar_time)
+    ), traded AS (
+        SELECT *, coalesce(lag(signal IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY bar_time), 0) AS held,
+            coalesce(held * move, 0) AS gain
+        FROM signalled
+    ), summed AS (
+        SELECT *, sum(gain) OVER (PARTITION BY symbol ORDER BY bar_time) AS earned FROM traded
+    )
+    SELECT symbol, count(*) AS bars, count(*) FILTER (signal <> held) AS trades, sum(gain) AS strategy_return,
+        ln(arg_max(close_price, bar_time) / arg_min(close_price, bar_time)) AS hold_return,
+        max(peak - earned) AS max_drawdown
+    FROM (SELECT *, max(earned) OVER (PARTITION BY symbol ORDER BY bar_time) AS peak FROM summed) GROUP BY symbol"""
+
 ROLLING_BAND_BREAKS = f"""
     SELECT symbol, bar_time, close_price,
         avg(close_price) OVER band AS moving_avg, stddev_samp(close_price) OVER band AS moving_deviation,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.plans.inputs import transactions
 from ledgersift.sources.tables import read_table
-from ledgersift.transactions import breakdowns, evaluation, triage
+from ledgersift.transactions import breakdowns, evaluation, rule_mining, triage
 
 
 def daily_review_queue(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -65,3 +65,9 @@ def rule_precision_recall(spark: SparkSession, warehouse: str) -> DataFrame:
 def tune_thresholds(spark: SparkSession, warehouse: str) -> DataFrame:
     """The limits that fit analysts' verdicts best, per transaction type."""
     return evaluation.best_limits(transactions(spark, warehouse), read_table(spark, warehouse, "txn_reviews"))
+
+
+def mine_fraud_rules(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The simplest patterns of merchant, type, place, hour and size that analysts mostly judged to be fraud."""
+    reviews = read_table(spark, warehouse, "txn_reviews")
+    return rule_mining.simplest_fraud_patterns(transactions(spark, warehouse), reviews)

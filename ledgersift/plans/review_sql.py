@@ -3,6 +3,7 @@
 from ledgersift.plans.inputs_sql import (
     ANOMALIES,
     FLAGGED,
+    TIME,
     Z_LIMIT,
     current_versions,
     last_of,
@@ -121,3 +122,21 @@ TUNE_THRESHOLDS = f"""
         2 * count(*) FILTER (fires AND is_fraud) / (count(*) FILTER (fires) + count(*) FILTER (is_fraud)) AS f1
     FROM outcomes GROUP BY 1, 2, 3 HAVING bool_or(is_fraud)
     QUALIFY row_number() OVER (PARTITION BY transaction_type ORDER BY f1 DESC, z_limit DESC, amount_limit DESC) = 1"""
+
+_TRAITS = ("merchant", "transaction_type", "txn_location", "day_part", "amount_digits")
+
+MINE_FRAUD_RULES = f"""
+    WITH qualified AS (
+        SELECT {", ".join(_TRAITS)}, count(*) AS txn_count, count(*) FILTER (is_fraud) AS frauds,
+            frauds / txn_count AS precision_rate, grouping({", ".join(_TRAITS)}) AS left_open
+        FROM (
+            SELECT *, (hour({TIME}) // 6)::INTEGER AS day_part,
+                length(printf('%.0f', floor(abs(amount))))::INTEGER AS amount_digits
+            FROM {_LABELLED})
+        GROUP BY CUBE ({", ".join(_TRAITS)})
+        HAVING frauds >= 5 AND precision_rate > 0.5 AND left_open < 31
+            AND {" AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in _TRAITS)})
+    SELECT * EXCLUDE left_open FROM qualified AS whole
+    WHERE NOT EXISTS (
+        FROM qualified AS part WHERE part.left_open <> whole.left_open
+            AND {" AND ".join(f"(part.{name} IS NULL OR part.{name} = whole.{name})" for name in _TRAITS)})"""

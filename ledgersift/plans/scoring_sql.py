@@ -7,7 +7,7 @@ from ledgersift.plans.inputs_sql import (
     FLAGGED,
     TIME,
     TRANSACTIONS,
-    double_text,
+    detail_report,
     flagged,
     reason,
     zscore,
@@ -15,22 +15,6 @@ from ledgersift.plans.inputs_sql import (
 
 _SIGNED = flagged(TRANSACTIONS, population=True)
 
-
-def _report(population: bool) -> str:
-    return f"""concat_ws(chr(10),
-        'Time: ' || coalesce(txn_time, 'null'),
-        'Types: ' || array_to_string(anomaly_types, ', '),
-        'Reason: ' || {reason(population)},
-        'Transaction Details:',
-        '  TransactionID: ' || coalesce(transaction_id, 'null'),
-        '  AccountID: ' || coalesce(account_id, 'null'),
-        '  Amount: ' || {double_text("amount")},
-        '  Merchant: ' || coalesce(merchant, 'null'),
-        '  TransactionType: ' || coalesce(transaction_type, 'null'),
-        '  Location: ' || coalesce(txn_location, 'null'),
-        repeat('-', 50))"""
-
-
 CLEAN_AMOUNT = f"SELECT row_id, {AMOUNT} AS amount FROM raw_txns"
 
 PARSE_TIMESTAMP = f"SELECT row_id, {TIME} AS txn_time FROM raw_txns"
@@ -84,6 +68,6 @@ ANOMALY_TYPE_BREAKDOWN = f"SELECT label, count(*) AS anomalies FROM ({EXPLODE_LA
 BREAKDOWN_LINES = f"""
     SELECT label, printf('%-15s: %d', label, anomalies) AS report_line FROM ({ANOMALY_TYPE_BREAKDOWN})"""
 
-ANOMALY_DETAIL_REPORT = f"SELECT row_id, {_report(population=False)} AS report FROM {ANOMALIES}"
+ANOMALY_DETAIL_REPORT = f"SELECT row_id, {detail_report(population=False)} AS report FROM {ANOMALIES}"
 
-ANOMALY_DETAIL_TEXT = f"SELECT row_id, {_report(population=True)} AS report FROM {_SIGNED} WHERE is_anomaly"
+ANOMALY_DETAIL_TEXT = f"SELECT row_id, {detail_report(population=True)} AS report FROM {_SIGNED} WHERE is_anomaly"

@@ -1,6 +1,7 @@
 """The streaming jobs, fed with the warehouse's history in several waves and restarted for each."""
 
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from ledgersift.sources.tables import read_table
 from ledgersift.streaming.alerts import FixedBaselineAlerts, HighAmountAlerts, LiveAnomalyTable, RunningBaselineAlerts
 from ledgersift.streaming.bars import DailyCandles, MovingAverages
+from ledgersift.streaming.follow_up import AlertFollowUp, alerts_and_reviews
 from ledgersift.streaming.fraud import RefreshingFraudScores, combine_feeds
-from ledgersift.streaming.replay import replay_table, replay_transaction_files
+from ledgersift.streaming.replay import replay_table, replay_transaction_files, staged_stream
 from ledgersift.streaming.transactions import AccountProfiles, FirstArrivals, HourlyTotals
 from ledgersift.workspace import scratch_folder
 
@@ -23,6 +25,17 @@ def stream_high_amount_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
     return replay_transaction_files(job, read_table(spark, warehouse, "txn_csv_lines"))
 
 
+def stream_alert_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each high-amount alert with the verdict that closed it within a week, or as overdue."""
+    raw, deliveries = staged_stream(read_table(spark, warehouse, "raw_txns"), "load_date")
+    reviews, sittings = staged_stream(read_table(spark, warehouse, "txn_reviews"), F.col("reviewed_at").cast("date"))
+    job = AlertFollowUp(spark, scratch_folder(spark, "follow-up"))
+    for _ in zip_longest(deliveries, sittings):
+        job.catch_up(alerts_and_reviews(raw, reviews))
+    job.close()
+    return job.result()
+
+
 def stream_dedupe_transactions(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each transaction once, as it first arrived."""
     job = FirstArrivals(spark, scratch_folder(spark, "first-arrivals"))

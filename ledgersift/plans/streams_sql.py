@@ -72,3 +72,12 @@ STREAM_DAILY_CANDLES = f"""
             max(high_price) AS high_price, min(low_price) AS low_price,
             arg_max(close_price, bar_time) AS close_price, sum(volume)::BIGINT AS volume
         FROM {REVISED_BARS} GROUP BY 1, 2)"""
+
+STREAM_ALERT_VERDICTS = f"""
+    SELECT row_id, load_date, alert.transaction_id, account_id, amount,
+        CASE is_fraud WHEN true THEN 'fraud' WHEN false THEN 'cleared' ELSE 'overdue' END AS outcome, reviewed_at
+    FROM {TRANSACTIONS} AS alert LEFT JOIN txn_reviews AS review
+        ON review.transaction_id = alert.transaction_id AND is_fraud IS NOT NULL
+        AND reviewed_at >= load_date AND reviewed_at < load_date + 7
+    WHERE amount > 50000
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY reviewed_at, is_fraud DESC) = 1"""

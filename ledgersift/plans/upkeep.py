@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.bars.quality import feed_quality
+from ledgersift.jobs.audit_trail import AuditTrail
 from ledgersift.jobs.backfill import DailyDetection
 from ledgersift.jobs.bar_table import BarTable
 from ledgersift.jobs.ledger import Ledger
@@ -47,6 +48,16 @@ def merge_corrections(spark: SparkSession, warehouse: str) -> DataFrame:
     return ledger.transactions()
 
 
+def transaction_audit_trail(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every version of every transaction with the period in which it held, built batch by batch."""
+    trail = AuditTrail(spark, scratch_folder(spark, "audit-trail"))
+    trail.start(read_table(spark, warehouse, "raw_txns"))
+    corrections = read_table(spark, warehouse, "txn_corrections")
+    for number, batch in enumerate(split_into_waves(corrections, "change_id", BATCHES)):
+        trail.add(batch, f"corrections-{number}")
+    return trail.versions()
+
+
 def rescore_after_corrections(spark: SparkSession, warehouse: str) -> DataFrame:
     """The alerts that corrections raise or clear."""
     return changed_alerts(read_table(spark, warehouse, "raw_txns"), read_table(spark, warehouse, "txn_corrections"))

@@ -91,3 +91,12 @@ UPSERT_BARS_REFRESH_AVERAGE = f"""
     SELECT symbol, {BAR_VALUES}, bar_id,
         avg(close_price) OVER (PARTITION BY symbol ORDER BY bar_time ROWS 2 PRECEDING) AS moving_avg
     FROM {last_of(f"{FINITE_BARS} WHERE bar_time IS NOT NULL", "symbol, bar_time", "bar_id DESC")}"""
+
+TRANSACTION_AUDIT_TRAIL = f"""
+    SELECT transaction_id, row_number() OVER history::INTEGER AS version_no,
+        changed_at AS valid_from, lead(changed_at) OVER history AS valid_to, change_id,
+        coalesce(is_delete, false) AS is_delete, txn_time, account_id, amount, merchant, transaction_type, txn_location
+    FROM (
+        FROM {current_versions("raw_txns")}
+        UNION ALL BY NAME SELECT DISTINCT * FROM txn_corrections WHERE transaction_id IS NOT NULL)
+    WINDOW history AS (PARTITION BY transaction_id ORDER BY changed_at NULLS FIRST, change_id)"""

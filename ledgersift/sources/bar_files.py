@@ -1,74 +1,100 @@
 """Tab-separated bar files with the header `time open high low close volume`.
 
-Files in a folder named `symbol=<name>` belong to that instrument. Files outside such folders belong
-to one instrument whose symbol is empty.
+All files at any depth below the input are read. A file belongs to the instrument that a folder
+`symbol=<name>` on its path names, or else to the one named like its first folder below the input.
+Files that lie directly in the input belong to one instrument whose symbol is empty.
 """
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType, TimestampType
 
-from ledgersift.functions.clock import utc_wall_time
 from ledgersift.functions.parsing import BAR_TIME_FORMAT, finite, parse_bar_time, parse_decimal
-from ledgersift.sources.tables import BAR_FIELDS, PRICE_FIELDS, PRICES
+from ledgersift.operators.columns import computed_once
+from ledgersift.sources.folders import absolute_path
+from ledgersift.sources.tables import BAR_FIELDS, PRICE_FIELDS
+from ledgersift.sources.text_files import ParsedFiles, is_blank, of_header, read_lines
 
 # The header's name for each bar field.
 _HEADER_NAMES = dict(zip(BAR_FIELDS, ("time", "open", "high", "low", "close", "volume")))
 
-_DIALECT = {"sep": "\t", "header": True, "quote": "", "mode": "PERMISSIVE"}
+# Where a line lies: these sort the lines of a symbol by file, with numbers in names taken by value, and by line.
+LINE_ORDER = ("file_order", "block", "line_id")
+
+_MAX_HEADERS = 256
+
+
+@dataclass(frozen=True)
+class InferredLoad:
+    """The non-blank data `lines` with their `symbol` and a unique `line_id`, and what files they came from."""
+
+    lines: DataFrame
+    files: int
+    has_symbols: bool
 
 
 @dataclass(frozen=True)
 class TypedLoad:
-    """The `bars` that have every field, and the `(symbol, file, ...)` rows of the `rejected` lines."""
+    """The `bars` that have every field, with their `LINE_ORDER`, and the `rejected` lines with their `file`."""
 
     bars: DataFrame
     rejected: DataFrame
 
 
-def read_inferred(spark: SparkSession, path: str, time_format: str = BAR_TIME_FORMAT) -> DataFrame:
-    """Read bar files with column names from the header and types inferred from the values."""
-    reader = spark.read.options(timestampFormat=time_format, timeZone="UTC", preferDate=False, **_DIALECT)
-    try:
-        bars = reader.csv(path, inferSchema=True)
-    except AnalysisException as failure:
-        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        # The folder holds no files.
-        return reader.schema(", ".join(f"{name} string" for name in (*_HEADER_NAMES.values(), "symbol"))).csv(path)
-    if "symbol" in bars.columns and bars.schema["symbol"].dataType != StringType():
-        # Symbols such as 0700 were taken for numbers.
-        fields = [field for field in bars.schema if field.name != "symbol"]
-        bars = reader.schema(StructType([*fields, StructField("symbol", StringType())])).csv(path)
-    return bars
-
-
-def conform(inferred: DataFrame, time_format: str = BAR_TIME_FORMAT) -> DataFrame:
-    """Give the result of `read_inferred` the standard bar columns, whichever types were inferred.
-
-    One stray word turns a whole column into text, so each value is judged alone: those that are
-    unreadable or not finite become null.
+def read_inferred(spark: SparkSession, path: str, time_format: str = BAR_TIME_FORMAT) -> InferredLoad:
+    """Read bar files with column names from each file's own header, and types inferred from the values.
+
+    A column gets the narrowest type that reads every one of its values. A header may list the columns in
+    any order and case, and further ones. A blank header stands for the usual one; one that lacks a bar
+    field is a ValueError.
     """
-    types = {field.name.lower(): field.dataType for field in inferred.schema}
-    missing = [name for name in _HEADER_NAMES.values() if name not in types]
-    if missing:
-        raise ValueError(f"The header of the bar files lacks: {', '.join(missing)}.")
-
-    time = F.col("time")
-    was_parsed = types["time"] == TimestampType()
-    bar_time = utc_wall_time(time) if was_parsed else parse_bar_time(time.cast("string"), time_format)
-    prices = [_number(_HEADER_NAMES[name], types[_HEADER_NAMES[name]]).alias(name) for name in PRICE_FIELDS]
-    volume = _number("volume", types["volume"])
-    return inferred.select(
-        _symbol(inferred),
-        bar_time.alias("bar_time"),
-        *prices,
+    parsed = _split_lines(spark, path)
+    names = F.transform(F.col("header.fields"), lambda name: F.lower(F.trim(name)))
+    files = parsed.summarize(of_header(F.struct("is_blank", "fields")).alias("header"))
+    files = files.withColumns(
+        {
+            "header": F.when(F.col("header.is_blank"), F.lit(list(_HEADER_NAMES.values()))).otherwise(names),
+            "symbol": _symbol(spark, path),
+        }
+    )
+    columns, file_count, has_symbols = _check_headers(files)
+
+    places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in columns))
+    lines = parsed.data_lines(files.withColumn("places", places).drop("header")).where(~F.col("is_blank"))
+    texts = {name: _field(F.col("places")[number]) for number, name in enumerate(columns)}
+    readings = {
+        name: [parse_bar_time(text, time_format)] if name == "time" else [_parse_integer(text), parse_decimal(text)]
+        for name, text in texts.items()
+    }
+    fits = lines.agg(
+        *(F.array(*(F.count(reading) == F.count(texts[name]) for reading in readings[name])) for name in columns)
+    ).first()
+    typed = [[*readings[name], texts[name]][[*fit, True].index(True)].alias(name) for name, fit in zip(columns, fits)]
+    return InferredLoad(lines.select(*typed, "symbol", "line_id"), file_count, has_symbols)
+
+
+def conform(lines: DataFrame, time_format: str = BAR_TIME_FORMAT) -> DataFrame:
+    """Give the lines of `read_inferred` the standard bar columns, whichever types were inferred.
+
+    One stray word leaves a whole column as text, so each value is judged alone, by the rules that inferred
+    the types: those that are unreadable or not finite become null.
+    """
+    is_text = {name: kind == "string" for name, kind in lines.dtypes}
+
+    def number(name: str) -> Column:
+        return finite(parse_decimal(F.col(name)) if is_text[name] else F.col(name).cast("double"))
+
+    time, volume = F.col("time"), number("volume")
+    return lines.select(
+        "symbol",
+        (parse_bar_time(time, time_format) if is_text["time"] else time).alias("bar_time"),
+        *(number(_HEADER_NAMES[name]).alias(name) for name in PRICE_FIELDS),
         F.when(volume % 1 == 0, volume.try_cast("int")).alias("volume"),
+        "line_id",
     )
 
 
@@ -77,28 +103,57 @@ def read_typed(spark: SparkSession, path: str) -> TypedLoad:
 
     A rejected line keeps the fields that could be read, and `missing` names the others.
     """
-    # Without symbol folders, `symbol` would be filled from a seventh field, so the path is checked too.
-    declared = f"bar_time string, {PRICES}, volume int, symbol string"
-    file = F.col("_metadata.file_path")
-    lines = spark.read.schema(declared).options(**_DIALECT).csv(path)
-    lines = lines.select(
-        F.coalesce(F.when(file.contains("/symbol="), F.col("symbol")), F.lit("")).alias("symbol"),
-        file.alias("file"),
-        "bar_time",
-        *(finite(F.col(name)).alias(name) for name in PRICE_FIELDS),
-        "volume",
-    )
+    parsed = _split_lines(spark, path)
+    file_order = F.regexp_replace(F.regexp_replace("file", r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20,})", "$1")
+    files = parsed.summarize().withColumns({"symbol": _symbol(spark, path), "file_order": file_order})
+    time, *prices, volume = map(_field, range(len(BAR_FIELDS)))
+    values = [time, *(finite(parse_decimal(price)) for price in prices), _parse_integer(volume)]
+    lines = computed_once(parsed.data_lines(files).where(~F.col("is_blank")), dict(zip(BAR_FIELDS, values)))
+
     passes = reduce(and_, (F.col(name).isNotNull() for name in BAR_FIELDS))
-    missing = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in BAR_FIELDS))
-    return TypedLoad(lines.where(passes).drop("file"), lines.where(~passes).withColumn("missing", missing))
+    missing = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in BAR_FIELDS)).alias("missing")
+    return TypedLoad(
+        lines.where(passes).select("symbol", *BAR_FIELDS, *LINE_ORDER),
+        lines.where(~passes).select("symbol", "file", *BAR_FIELDS, missing),
+    )
+
+
+def _split_lines(spark: SparkSession, path: str) -> ParsedFiles:
+    parts = {"fields": F.split("line_text", "\t"), "is_blank": is_blank(F.col("line_text"))}
+    return ParsedFiles.of(read_lines(spark.read, path), lambda lines: lines.withColumns(parts))
+
+
+def _check_headers(files: DataFrame) -> tuple[list[str], int, bool]:
+    """The column names of all headers with the bar fields first, the number of files, and whether any has a symbol."""
+    usual = list(_HEADER_NAMES.values())
+    layouts = files.groupBy("header").agg(F.min("file"), F.count("*"), F.max("symbol")).take(_MAX_HEADERS + 1)
+    if len(layouts) > _MAX_HEADERS:
+        raise ValueError(f"The bar files have over {_MAX_HEADERS} different headers.")
+    for header, file, _, _ in layouts:
+        if missing := [name for name in usual if name not in header]:
+            raise ValueError(f"The header of {file} lacks: {', '.join(missing)}.")
+    further = {name for header, *_ in layouts for name in header} - {"", "symbol", "line_id", *usual}
+    return usual + sorted(further), sum(count for _, _, count, _ in layouts), any(symbol for *_, symbol in layouts)
+
+
+def _symbol(spark: SparkSession, path: str) -> Column:
+    """The instrument of a `file`, which is a URL. A `symbol=` folder escapes its name once more."""
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    depth = re.sub(r"/[^/]*[*?\[{].*", "", absolute_path(spark, path)).rstrip("/").count("/")
+    location = F.regexp_replace("file", "^[^/]*(//[^/]*)?", "")
+    named = F.regexp_extract(location, ".*/symbol=([^/]*)/", 1)
+    plain = F.regexp_extract(location, f"^(?:/[^/]+){{{depth}}}/([^/]+)/", 1)
+    # Spark writes an empty partition value under this name.
+    escaped = F.replace(unescaped(unescaped(named)), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.when(named != "", escaped).otherwise(unescaped(plain))
 
 
-def _symbol(lines: DataFrame) -> Column:
-    symbol = F.col("symbol") if "symbol" in lines.columns else F.lit(None)
-    return F.coalesce(symbol, F.lit("")).alias("symbol")
+def _field(place: Column | int) -> Column:
+    return F.nullif(F.get("fields", place), F.lit(""))
 
 
-def _number(name: str, inferred: DataType) -> Column:
-    value = F.col(name)
-    is_numeric = isinstance(inferred, NumericType)
-    return finite(value.cast("double") if is_numeric else parse_decimal(value.cast("string")))
+def _parse_integer(text: Column) -> Column:
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))

@@ -11,7 +11,7 @@ from ledgersift.sources.folders import list_names
 _DIALECT = {"header": False, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # With a null marker that never occurs, an empty field still reads as null, but `""` as empty text.
-_READING = {"multiLine": True, "nullValue": "\0", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+_READING = {"nullValue": "\0", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 # What a finished or an interrupted export leaves in its folder.
 _EXPORT_ENTRY = re.compile(r"\.?(part-.*\.csv(\.\w+)?|_SUCCESS|_temporary)(\.crc)?")
@@ -30,6 +30,6 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     rows.withColumns(times).write.mode("overwrite").options(**_DIALECT).csv(folder)
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read back what `export_csv` wrote."""
-    return spark.read.schema(schema).options(**_DIALECT, **_READING).csv(folder)
+def read_export(spark: SparkSession, folder: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
+    """Read back what `export_csv` wrote. If no value is `multi_line`, a file can be split over many tasks."""
+    return spark.read.schema(schema).options(multiLine=multi_line, **_DIALECT, **_READING).csv(folder)

@@ -10,6 +10,18 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The path of `location` from the root of its file system."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().getPath()
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below `folder`."""
+    file_system, path = resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries directly in `folder`; none if it does not exist."""
     file_system, path = resolve(spark, folder)

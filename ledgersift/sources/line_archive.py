@@ -3,38 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgersift.functions.clock import whole_part
 from ledgersift.session import shuffle_width
 
-LINES_PER_PART = 250_000
 
+def restore_files(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
+    """Write `(file_id, line_no, line_text)` rows as text files in a new folder, verbatim and in line order.
 
-def restore_files(
-    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
-) -> None:
-    """Write `(file_id, line_no, line_text)` rows as text files in a new folder, in line order.
-
-    Each file lands in `file_id=<id>/part=0`, below a folder for each column in `subfolders`. A file
-    longer than `lines_per_part` continues in further parts, written by other tasks, and each of
-    those starts with the file's header again.
+    Each file lands in `file_id=<id>`, below a folder for each column in `subfolders`. A file is one
+    stream of bytes, so one task writes it, from a sort that spills to disk.
     """
-    line_no, text = F.col("line_no"), F.col("line_text")
-    # Readers skip blank lines, and would take the first data line for a header that is blank.
-    is_blank_header = (line_no == 1) & text.rlike(r"^[\x00-\x20]*\z")
-    lines = lines.withColumn("line_text", F.when(is_blank_header, "untitled").otherwise(text))
-
-    placed = lines.withColumn("part", whole_part(line_no - 1, lines_per_part))
-    overflow = placed.where(line_no > lines_per_part)
-    # Parquet statistics answer this cheaply, whereas finding the headers takes a scan.
-    if overflow.count():
-        repeated_headers = lines.where(line_no == 1).join(overflow.select("file_id", "part").distinct(), "file_id")
-        placed = placed.unionByName(repeated_headers)
-
-    location = [*subfolders, "file_id", "part"]
+    location = [*subfolders, "file_id"]
     (
-        placed.repartition(shuffle_width(lines.sparkSession), *location)
+        lines.repartition(shuffle_width(lines.sparkSession), *location)
         .sortWithinPartitions(*location, "line_no")
         .select(*location, "line_text")
         .write.partitionBy(*location)

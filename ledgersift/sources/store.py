@@ -6,7 +6,9 @@ the last complete state readable, and a batch that is offered twice is applied o
 overwritten or deleted. A store has one writer at a time.
 
     <root>/_commits/<commit>
-    <root>/<table>/commit=<commit>[.whole]/*.parquet
+    <root>/<table>/commit=<commit>[.whole|.after<n>]/*.parquet
+
+A folder with a suffix also holds the rows of all earlier ones, or of all but the first n, and supersedes them.
 """
 
 from __future__ import annotations
@@ -21,22 +23,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift.operators.joins import join_on
+from ledgersift.operators.pruning import covering
 from ledgersift.operators.versions import latest
-from ledgersift.sources.folders import create_marker, list_names
+from ledgersift.sources.folders import create_marker, list_names, size_in_bytes
 from ledgersift.workspace import scratch_scope
 
-_WHOLE = ".whole"
+# A lookup in a sorted table reads whole pages, so these are kept short.
+PAGE_ROWS = 256
+
+_FOLDER = re.compile(r"commit=(?P<commit>[^.]+)(?P<merged>\.whole|\.after(?P<kept>\d+))?")
 _REMOVED = "is_removed"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a `Store`. One with a `key` takes upserts; one without is only appended to."""
+    """A table of a `Store`. One with a `key` takes upserts; one without is only appended to.
+
+    A table is either divided into folders by `partition_by`, or `sorted_by` the columns that batches look up.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -46,7 +56,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Store:
-    """The tables below `root`. A keyed table is written whole again after `max_changes` upserts."""
+    """The tables below `root`. Each has at most `max_changes` live folders besides its first."""
 
     spark: SparkSession
     root: str
@@ -71,26 +81,35 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last complete batch. Later batches do not change the returned DataFrame."""
-        folders = self.live_folders(table.name)
-        if not table.key or len(folders) < 2:
-            return self.scan(table, folders).select(*table.columns)
-        changes = self.scan(table, folders[1:])
-        if len(folders) > 2:
-            changes = latest(changes, table.key, ["commit"])
-        untouched = join_on(self.scan(table, folders[:1]), changes.select(*table.key), table.key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_REMOVED))).select(*table.columns)
+        rows = self.merge(table, self.live_folders(table.name))
+        return (rows.where(~F.col(_REMOVED).eqNullSafe(True)) if table.key else rows).select(*table.columns)
+
+    def read_around(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the part of a table whose `keys` occur in `rows`. If it is sorted by them, little else is read."""
+        return self.read(table).where(covering(rows, keys)) if self.live_folders(table.name) else self.read(table)
 
     def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The part of a table whose `keys` occur in `rows`. For few `rows`, the table is not shuffled."""
-        return join_on(self.read(table), rows.select(*keys).distinct(), keys, "left_semi")
+        """Exactly the part of a table whose `keys` occur in `rows`. For few `rows`, the table is not shuffled."""
+        stored = self.read_around(table, rows, keys) if table.sorted_by else self.read(table)
+        return join_on(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
     def live_folders(self, name: str) -> list[str]:
         """The folders that make up a table now, oldest first. Any others may be archived."""
-        commits = {f"commit={commit}" for commit in self._commits()}
-        entries = list_names(self.spark, f"{self.root}/{name}")
-        published = [entry for entry in entries if entry.removesuffix(_WHOLE) in commits]
-        start = max((place for place, entry in enumerate(published) if entry.endswith(_WHOLE)), default=0)
-        return [f"{self.root}/{name}/{entry}" for entry in published[start:]]
+        commits, live = set(self._commits()), []
+        for entry in filter(None, map(_FOLDER.fullmatch, list_names(self.spark, f"{self.root}/{name}"))):
+            if entry["commit"] in commits:
+                kept = int(entry["kept"] or 0) if entry["merged"] else len(live)
+                live[kept:] = [f"{self.root}/{name}/{entry[0]}"]
+        return live
+
+    def merge(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows of consecutive folders; for a keyed table, the last version of each key, removals included."""
+        if not table.key or len(folders) < 2:
+            return self.scan(table, folders).drop("commit")
+        changes = self.scan(table, folders[1:])
+        if len(folders) > 2:
+            changes = latest(changes, table.key, ["commit"])
+        return _overlay(table, self.scan(table, folders[:1]), changes).drop("commit")
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders of a table, with the commit that wrote each."""
@@ -111,15 +130,13 @@ class Batch:
     store: Store
     commit: str
 
-    def folder(self, name: str, whole: bool = False) -> str:
-        """This batch's folder for a table or a saved model. A `whole` one supersedes all before it."""
-        return f"{self.store.root}/{name}/commit={self.commit}{_WHOLE if whole else ''}"
+    def folder(self, name: str) -> str:
+        """This batch's folder for a table or a saved model."""
+        return f"{self.store.root}/{name}/commit={self.commit}"
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table without a key, and return them as stored."""
-        folder = self.folder(table.name)
-        _write(table, rows.select(*table.columns), folder)
-        return self.store.scan(table, [folder]).select(*table.columns)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` to a table without a key."""
+        self._add(table, rows.select(*table.columns))
 
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` and delete the keys in `removed`. No key may occur twice among them."""
@@ -127,16 +144,39 @@ class Batch:
         if removed is not None:
             tombstones = removed.select(*table.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if 0 < len(self.store.live_folders(table.name)) <= self.store.max_changes:
+        self._add(table, changes)
+
+    def _add(self, table: Table, changes: DataFrame) -> None:
+        """Write a new folder. If the table has enough of them, it takes in the newest ones.
+
+        An older folder is taken in only if it is no larger than those after it together. So a large one
+        is not rewritten until the table has doubled.
+        """
+        live = self.store.live_folders(table.name)
+        if len(live) <= self.store.max_changes:
             _write(table, changes, self.folder(table.name))
             return
-        untouched = join_on(self.store.read(table), changes.select(*table.key), table.key, "left_anti")
-        whole = untouched.unionByName(rows.select(*table.columns))
-        _write(table, whole, self.folder(table.name, whole=True))
+        sizes, kept = [size_in_bytes(self.store.spark, folder) for folder in live], self.store.max_changes
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        merged = _overlay(table, self.store.merge(table, live[kept:]).select(*changes.columns), changes)
+        if table.key and not kept:
+            merged = merged.where(~F.col(_REMOVED).eqNullSafe(True))
+        _write(table, merged, self.folder(table.name) + (f".after{kept}" if kept else ".whole"))
+
+
+def _overlay(table: Table, older: DataFrame, newer: DataFrame) -> DataFrame:
+    untouched = join_on(older, newer.select(*table.key), table.key, "left_anti") if table.key else older
+    return untouched.unionByName(newer)
 
 
 def _write(table: Table, rows: DataFrame, folder: str) -> None:
+    options = {}
     if table.partition_by:
         # Gives each partition few files, and still splits one that is too large for a task.
         rows = rows.hint("rebalance", *table.partition_by)
-    rows.write.partitionBy(*table.partition_by).parquet(folder)
+    elif table.sorted_by:
+        # The hash lets the rows of one frequent value be divided over several files.
+        rows = rows.orderBy(*table.sorted_by, F.xxhash64(*rows.columns))
+        options = {"parquet.page.row.count.limit": PAGE_ROWS}
+    rows.write.options(**options).partitionBy(*table.partition_by).parquet(folder)

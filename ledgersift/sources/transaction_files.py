@@ -1,4 +1,7 @@
-"""Comma-separated transaction files: a header, whatever it says, then seven fields by position."""
+"""Comma-separated transaction files: a header, whatever it says, then seven fields by position.
+
+Every reader takes a file, or all files at any depth below a folder.
+"""
 
 from dataclasses import dataclass
 
@@ -6,24 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.parsing import parse_strict_amount, parse_transaction_time
-from ledgersift.operators.joins import join_on
 from ledgersift.sources.tables import TRANSACTION_FIELDS, TRANSACTION_TEXT
-from ledgersift.workspace import materialize
+from ledgersift.sources.text_files import ParsedFiles, is_blank, of_header, read_lines
 
 SHORT_LINE = "fewer than seven fields"
 BAD_TIME = "invalid time"
 BAD_AMOUNT = "invalid amount"
 
+# A stream takes whole files of about this size together, so a backlog is worked off in several commits.
+BATCH_BYTES = 64 << 30
+
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
 
 # Six commas outside quotes. The CSV parser alone cannot tell a missing field from an empty one.
 _SEVEN_FIELDS = r'^(?:(?:"[^"]*+")*+[^,]*+,){6}'
+_QUOTED_CHARACTERS = 200
 
 
 @dataclass(frozen=True)
 class StrictLoad:
-    """The typed `transactions` of the accepted files, and a `(delivery, message)` row per `refused` one."""
+    """The typed `transactions` of the accepted files, and a `(file, message)` row per `refused` one."""
 
     transactions: DataFrame
     refused: DataFrame
@@ -31,76 +37,50 @@ class StrictLoad:
 
 def read_lenient(spark: SparkSession, path: str) -> DataFrame:
     """Read the seven fields as text. Empty and missing fields are null; extra fields are ignored."""
-    reader = spark.read.schema(TRANSACTION_TEXT).options(header=True, **_DIALECT)
-    return reader.csv(path).select(*TRANSACTION_FIELDS)
+    return lenient_fields(read_lines(spark.read, path)).drop("source_file")
+
+
+def stream_files(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of the lines of the files that land below `folder`. Pass each micro-batch to `lenient_fields`."""
+    return read_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes), folder)
 
 
-def stream_lenient(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_lenient`, as a stream of the files that land anywhere below `folder`."""
-    reader = spark.readStream.schema(TRANSACTION_TEXT).options(header=True, recursiveFileLookup=True, **_DIALECT)
-    return reader.csv(folder).select(*TRANSACTION_FIELDS, F.col("_metadata.file_path").alias("source_file"))
+def lenient_fields(lines: DataFrame) -> DataFrame:
+    """The seven text fields and the `source_file` of the lines of whole files, without headers and blank lines."""
+    parsed = ParsedFiles.of(lines, lambda rows: _with_fields(rows).withColumn("is_blank", is_blank(F.col("line_text"))))
+    data = parsed.data_lines(parsed.summarize()).where(~F.col("is_blank"))
+    return data.select(*TRANSACTION_FIELDS, F.col("file").alias("source_file"))
 
 
 def parse_strictly(lines: DataFrame) -> DataFrame:
     """Add the seven typed fields of `line_text`, and the line's first `fault`, null if it has none."""
-    text = F.col("line_text")
-    split = lines.withColumn("_fields", F.from_csv(text, TRANSACTION_TEXT, _DIALECT))
-    typed = split.select(*lines.columns, "_fields.*").withColumns(
+    typed = _with_fields(lines).withColumns(
         {"txn_time": parse_transaction_time(F.col("txn_time")), "amount": parse_strict_amount(F.col("amount"))}
     )
     fault = (
-        F.when(~text.rlike(_SEVEN_FIELDS), SHORT_LINE)
+        F.when(~F.col("line_text").rlike(_SEVEN_FIELDS), SHORT_LINE)
         .when(F.col("txn_time").isNull(), BAD_TIME)
         .when(F.col("amount").isNull(), BAD_AMOUNT)
     )
     return typed.withColumn("fault", fault)
 
 
-def read_strict(spark: SparkSession, path: str, delivery: str | None = None) -> StrictLoad:
-    """Read typed transactions, refusing every file that has a short line, a bad time or a bad amount.
-
-    `delivery` may name a folder column, as in `file_id=7/`, whose files stand or fall together. The
-    text is parsed once, into a scratch table, because no row can be used before its whole file is known.
-    """
-    file = F.col("_metadata.file_path")
-    source = spark.read.text(path)
-    if delivery and delivery not in source.columns and not source.inputFiles():
-        # Without files there are no folder columns either.
-        delivery = None
-    text = source.select(
-        (F.col(delivery) if delivery else file).alias("delivery"),
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
+def read_strict(spark: SparkSession, path: str) -> StrictLoad:
+    """Read typed transactions, refusing every file that has a short line, a bad time or a bad amount."""
+    complaint = F.concat("fault", F.lit(" in line '"), F.substring("line_text", 1, _QUOTED_CHARACTERS), F.lit("'"))
+    parsed = ParsedFiles.of(
+        read_lines(spark.read, path), lambda lines: parse_strictly(lines).withColumn("fault", complaint)
     )
-    complaint = F.concat("fault", F.lit(" in line '"), "line_text", F.lit("'"))
-    lines = materialize(parse_strictly(text).withColumn("fault", complaint).drop("line_text"))
-
-    files = materialize(_inspect_files(lines))
-    refused = (
-        files.where(F.col("bad_lines") > 0)
-        .groupBy("delivery")
-        .agg(
-            F.format_string(
-                "%s: %s (bad lines: %d)", F.min("file"), F.min_by("fault", "file"), F.sum("bad_lines")
-            ).alias("message")
-        )
+    is_bad = F.col("fault").isNotNull()
+    files = parsed.summarize(
+        (F.count("fault") - of_header(is_bad).cast("int")).alias("bad_lines"),
+        F.max_by("fault", F.when(is_bad, F.struct("block", "line_id"))).alias("last_fault"),
     )
-    headers_like_data = files.where(~F.col("header_has_fault")).select(F.col("header_id").alias("line_id"))
-    accepted = join_on(lines.where(F.col("fault").isNull()), refused, ["delivery"], "left_anti")
-    transactions = accepted.join(headers_like_data, "line_id", "left_anti")
-    return StrictLoad(transactions.select(*TRANSACTION_FIELDS), refused)
+    message = F.format_string("%s: %s (bad lines: %d)", "file", "last_fault", "bad_lines").alias("message")
+    accepted = parsed.data_lines(files.drop("last_fault")).where(F.col("bad_lines") == 0)
+    return StrictLoad(accepted.select(*TRANSACTION_FIELDS), files.where(F.col("bad_lines") > 0).select("file", message))
 
 
-def _inspect_files(lines: DataFrame) -> DataFrame:
-    """Per file, which line is its header, how many others are bad, and the fault of the last bad one."""
-    is_bad = F.col("fault").isNotNull()
-    id_in_first_block = F.when(F.col("block") == 0, F.col("line_id"))
-    header_has_fault = F.min_by(is_bad, id_in_first_block)
-    return lines.groupBy("delivery", "file").agg(
-        F.min(id_in_first_block).alias("header_id"),
-        header_has_fault.alias("header_has_fault"),
-        (F.count("fault") - header_has_fault.cast("int")).alias("bad_lines"),
-        F.max_by("fault", F.when(is_bad, F.struct("block", "line_id"))).alias("fault"),
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    split = lines.withColumn("_fields", F.from_csv("line_text", TRANSACTION_TEXT, _DIALECT))
+    return split.select(*lines.columns, "_fields.*")

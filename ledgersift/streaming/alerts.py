@@ -1,14 +1,19 @@
 """The detector on a stream of raw transactions, from no baseline at all to one that is always current."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.moments import Moments
-from ledgersift.operators.joins import attach, join_on
+from ledgersift.functions.parsing import is_finite
+from ledgersift.operators.joins import attach, attach_counted
+from ledgersift.operators.pruning import covering
 from ledgersift.operators.rules import apply_rules
 from ledgersift.operators.series import Series
 from ledgersift.sources.store import Batch, Table
 from ledgersift.sources.tables import TRANSACTION_WITH_AMOUNT
+from ledgersift.sources.transaction_files import lenient_fields
 from ledgersift.streaming.job import StreamJob
 from ledgersift.transactions.cleaning import with_valid_amounts
 from ledgersift.transactions.detector import ACCOUNT, AMOUNT_LIMIT, Z_LIMIT, Detector
@@ -18,6 +23,9 @@ from ledgersift.workspace import materialize
 _AMOUNTS = "row_id bigint, account_id string, amount double"
 _VERDICT = "zscore double, anomaly_types array<string>"
 
+# No rounding error lets an amount within this share of the z limit fire.
+_SAFE_SHARE = 0.999
+
 
 class AlertJob(StreamJob):
     """A streaming job that judges the valid amounts of each account by two limits."""
@@ -33,15 +41,16 @@ class AlertJob(StreamJob):
 
 
 class HighAmountAlerts(AlertJob):
-    """Raises the high-amount alert as each transaction file lands. It needs no memory of earlier rows."""
+    """Raises the high-amount alert on the lines of `stream_files`. It needs no memory of earlier rows."""
 
     output = Table("alerts", f"{TRANSACTION_WITH_AMOUNT}, anomaly_types array<string>, reason string")
+    caches_batch = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return apply_rules(with_valid_amounts(stream), [self.detector.amount_rule()])
+        return stream
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append(self.output, rows)
+        batch.append(self.output, apply_rules(with_valid_amounts(lenient_fields(rows)), [self.detector.amount_rule()]))
 
 
 class FixedBaselineAlerts(AlertJob):
@@ -55,10 +64,8 @@ class FixedBaselineAlerts(AlertJob):
         self.store.apply("history", lambda batch: batch.upsert(BASELINES, baselines))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        # An account may be busy now without having been so before, so sizes come from the batch.
-        sizes = rows.groupBy("account_id").agg(F.count("*").alias("rows"))
-        baselines = join_on(sizes, self.store.read_matching(BASELINES, rows, ACCOUNT), ACCOUNT, "left")
-        scored = self.detector.with_zscore(attach(rows, baselines, ACCOUNT, "rows"))
+        baselines = self.store.read_matching(BASELINES, rows, ACCOUNT)
+        scored = self.detector.with_zscore(attach_counted(rows, baselines, ACCOUNT))
         batch.append(self.output, self.detector.judge(scored))
 
 
@@ -86,16 +93,30 @@ class RunningBaselineAlerts(AlertJob):
 class LiveAnomalyTable(AlertJob):
     """Holds exactly what the batch detector would find in all rows so far.
 
-    A batch rescores the history of the accounts it touches, so it can add, change or withdraw old alerts.
+    A batch moves the baselines of the accounts it touches, so it can add, change or withdraw their old alerts.
+    The history is sorted by account and amount, and only the ends of those accounts' amounts are read again.
     """
 
-    output = Table("anomalies", f"{_AMOUNTS}, {_VERDICT}", key=("row_id",))
-    history = Table("history", _AMOUNTS)
+    output = Table("anomalies", f"{_AMOUNTS}, {_VERDICT}", key=(*ACCOUNT, "row_id"), sorted_by=ACCOUNT)
+    history = Table("history", _AMOUNTS, sorted_by=(*ACCOUNT, "amount"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         touched = extend_baselines(batch, rows).select("account_id", *Moments.names("baseline"))
-        seen = self.store.read(self.history).union(batch.append(self.history, rows))
+        batch.append(self.history, rows)
+        suspects = self.store.read(self.history).where(self._may_fire(touched)).union(rows)
+
         is_touched = F.col("baseline_count").isNotNull()
-        current = materialize(self.detector.detect(seen, touched).where(is_touched).select(*self.output.columns))
-        previous = attach(self.result(), touched, ACCOUNT, "baseline_count").where(is_touched)
+        flagged = attach_counted(suspects, touched, ACCOUNT, where=is_touched & self.detector.fires())
+        current = materialize(self.detector.judge(self.detector.with_zscore(flagged)).select(*self.output.columns))
+        previous = attach_counted(self.store.read_around(self.output, touched, ACCOUNT), touched, ACCOUNT, is_touched)
         batch.upsert(self.output, current, removed=previous.join(current, "row_id", "left_anti"))
+
+    def _may_fire(self, touched: DataFrame) -> Column:
+        """A filter for the scan that passes all amounts outside a band which is safely normal for their account."""
+        baseline = Moments.named("baseline")
+        reach = _SAFE_SHARE * self.detector.z_limit * baseline.deviation()
+        has_band = baseline.varies & is_finite(baseline.mean + reach)
+        floor = F.when(has_band, baseline.mean - reach).otherwise(-math.inf)
+        ceiling = F.least(F.when(has_band, baseline.mean + reach), F.lit(float(self.detector.amount_limit)))
+        below = covering(touched.where(baseline.low <= floor), ACCOUNT, {"amount": (None, floor)})
+        return below | covering(touched.where(baseline.high >= ceiling), ACCOUNT, {"amount": (ceiling, None)})

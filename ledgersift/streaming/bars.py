@@ -62,16 +62,14 @@ class DailyCandles(StreamJob):
         f"symbol string, bar_date date, {PRICES}, volume bigint, direction string",
         key=("symbol", "bar_date"),
     )
-    history = Table("bars", f"{SCHEMAS['price_bars']}, bar_date date")
+    history = Table("bars", f"{SCHEMAS['price_bars']}, bar_date date", sorted_by=("bar_date", "symbol"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return complete(stream).withColumn("bar_date", F.col("bar_time").cast("date"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         key = self.output.key
-        arrived = batch.append(self.history, rows)
-        # A plain bound on the date lets the scan skip the files of older batches.
-        first_day = F.lit(arrived.agg(F.min("bar_date").cast("string")).first()[0]).cast("date")
-        same_days = self.store.read_matching(self.history, arrived, key).where(F.col("bar_date") >= first_day)
-        candles = latest_revisions(arrived.unionByName(same_days)).groupBy(*key).agg(*candle("bar_time"))
+        batch.append(self.history, rows)
+        same_days = self.store.read_matching(self.history, rows, key)
+        candles = latest_revisions(rows.unionByName(same_days)).groupBy(*key).agg(*candle("bar_time"))
         batch.upsert(self.output, candles.withColumn("direction", direction()))

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.models.features import FEATURES, behaviour
+from ledgersift.models.features import ACCOUNT_FEATURES, HABIT_KEY, HABITS, behaviour_on_arrival
 from ledgersift.models.fraud import FraudModel
-from ledgersift.operators.joins import attach
 from ledgersift.sources.store import Batch, Table
-from ledgersift.sources.tables import SCHEMAS, TRANSACTION_WITH_AMOUNT
+from ledgersift.sources.tables import SCHEMAS
 from ledgersift.streaming.job import StreamJob
 from ledgersift.transactions.cleaning import with_valid_amounts
 from ledgersift.transactions.detector import ACCOUNT
 from ledgersift.transactions.evaluation import labelled
+from ledgersift.workspace import materialize
 
 # Until there are verdicts of both kinds, the z rule stands in: a score of one half at three deviations.
 STARTING_MODEL = FraudModel(0.0, {"deviations": (1.5, 3.0)})
 
 _MODELS = "models"
+_TRANSACTION = ("transaction_id",)
 
 
 def combine_feeds(raw: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -28,14 +29,16 @@ def combine_feeds(raw: DataFrame, reviews: DataFrame) -> DataFrame:
 class RefreshingFraudScores(StreamJob):
     """Scores the transactions of `combine_feeds` on arrival, and retrains after each batch with reviews.
 
+    A row's features come from its account's rows up to itself, so they do not depend on the batching.
     A batch is scored before its own reviews are learned from. The new model is published in the same
     commit as the scores, so a restart always continues with the model that belongs to them. Batches
-    must arrive in `row_id` order.
+    must arrive in the order of `load_date` and `row_id`.
     """
 
-    output = Table("scores", f"{FEATURES}, fraud_score double, model_version int")
-    history = Table("history", f"row_id bigint, load_date date, {TRANSACTION_WITH_AMOUNT}")
-    reviews = Table("reviews", SCHEMAS["txn_reviews"])
+    output = Table("scores", f"{ACCOUNT_FEATURES}, fraud_score double, model_version int", sorted_by=_TRANSACTION)
+    habits = Table("habits", HABITS, key=HABIT_KEY, sorted_by=HABIT_KEY)
+    reviews = Table("reviews", SCHEMAS["txn_reviews"], sorted_by=_TRANSACTION)
+    examples = Table("examples", f"{ACCOUNT_FEATURES}, is_fraud boolean", key=_TRANSACTION)
 
     def current_model(self) -> tuple[int, FraudModel]:
         """The version and the model that will score the next batch. Version 0 is the `STARTING_MODEL`."""
@@ -44,21 +47,26 @@ class RefreshingFraudScores(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         is_review = F.col("reviewed_at").isNotNull()
-        arrived = batch.append(self.history, with_valid_amounts(rows.where(~is_review)))
+        arrived, reviews = with_valid_amounts(rows.where(~is_review)), rows.where(is_review)
+        features, habits = behaviour_on_arrival(arrived, self.store.read_around(self.habits, arrived, ACCOUNT))
+        batch.upsert(self.habits, habits)
         version, model = self.current_model()
-        scored = model.score(self._features(arrived)).withColumn("model_version", F.lit(version))
-        all_scored = self.result().union(batch.append(self.output, scored))
+        scored = materialize(model.score(features).withColumn("model_version", F.lit(version)))
+        batch.append(self.output, scored)
+        batch.append(self.reviews, reviews)
 
-        if rows.where(is_review).isEmpty():
-            return
-        all_reviews = self.store.read(self.reviews).union(batch.append(self.reviews, rows.where(is_review)))
         # Training uses the features as they were on arrival, which is all that scoring will ever see.
-        retrained = FraudModel.train(labelled(all_scored, all_reviews))
+        touched = rows.select("transaction_id").dropna()
+        changed = materialize(
+            labelled(self._so_far(self.output, touched, scored), self._so_far(self.reviews, touched, reviews))
+        ).select(*self.examples.columns)
+        batch.upsert(self.examples, changed)
+        if reviews.isEmpty():
+            return
+        unchanged = self.store.read(self.examples).join(changed, "transaction_id", "left_anti")
+        retrained = FraudModel.train(unchanged.unionByName(changed))
         if retrained.terms:
             retrained.save(self.store.spark, batch.folder(_MODELS))
 
-    def _features(self, arrived: DataFrame) -> DataFrame:
-        """The `behaviour` of new rows, given all that their accounts have done so far."""
-        touched = arrived.groupBy("account_id").agg(F.count("*").alias("rows"))
-        past = attach(self.store.read(self.history), touched, ACCOUNT, "rows").where(F.col("rows").isNotNull())
-        return behaviour(arrived.union(past.drop("rows"))).join(arrived, "row_id", "left_semi")
+    def _so_far(self, table: Table, touched: DataFrame, added: DataFrame) -> DataFrame:
+        return self.store.read_matching(table, touched, _TRANSACTION).unionByName(added.select(*table.columns))

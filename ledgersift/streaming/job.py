@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, a store, and exactly one commit per micro-batch."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ class StreamJob(ABC):
 
     output: ClassVar[Table]
     output_mode: ClassVar[str] = "append"
+    # A job that reads each micro-batch only once, and keeps no state in Spark, need not hold it.
+    caches_batch: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.store = Store(spark, folder)
@@ -48,11 +51,10 @@ class StreamJob(ABC):
         return self.store.read(self.output)
 
     def _commit(self, rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
-            # Reading to the end gives later steps a measured size, and lets stateful ones save their state
-            # even for a batch that the store has already applied.
-            rows.count()
+        with ExitStack() as cache:
+            if self.caches_batch:
+                cache.callback(rows.persist().unpersist)
+                # Reading to the end gives later steps a measured size, and lets stateful ones save their
+                # state even for a batch that the store has already applied.
+                rows.count()
             self.store.apply(str(number), lambda batch: self.process(rows, batch))
-        finally:
-            rows.unpersist()

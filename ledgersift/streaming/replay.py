@@ -1,12 +1,13 @@
 """Feeds recorded history to incremental jobs in its order of arrival, to backtest them or to seed their tables."""
 
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.sources.line_archive import restore_files
-from ledgersift.sources.transaction_files import stream_lenient
+from ledgersift.sources.transaction_files import stream_files
 from ledgersift.streaming.job import StreamJob
 from ledgersift.workspace import scratch_folder
 
@@ -15,43 +16,52 @@ WAVES = 3
 _SMALLEST_FILE = 30_000
 
 
-def wave_ends(history: DataFrame, order: str, waves: int = WAVES) -> list[Any]:
-    """The last value of `order` in each of up to `waves` stretches of about equal size."""
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    inner, last = history.agg(F.percentile_approx(order, shares, 100), F.max(order)).first()
-    return sorted({*inner[:-1], last}) if inner else []
+def wave_ends(history: DataFrame, order: Column | str, waves: int = WAVES) -> list[Any]:
+    """Where each of up to `waves` equally long stretches of the dates or whole numbers in `order` ends."""
+    first, last = history.agg(F.min(order), F.max(order)).first()
+    return [] if first is None else sorted({first + (last - first) * wave // waves for wave in range(1, waves + 1)})
 
 
-def split_into_waves(history: DataFrame, order: str, waves: int = WAVES) -> list[DataFrame]:
+def split_into_waves(history: DataFrame, order: Column | str, waves: int = WAVES) -> list[DataFrame]:
     """All rows of `history`, in consecutive ranges of the non-null column `order`."""
     ends = wave_ends(history, order, waves)
-    remaining, parts = history, []
+    remaining, parts, value = history, [], F.col(order) if isinstance(order, str) else order
     for end in ends:
-        parts.append(remaining.where(F.col(order) <= end))
-        remaining = history.where(F.col(order) > end)
+        parts.append(remaining.where(value <= end))
+        remaining = history.where(value > end)
     return parts
 
 
-def replay_table(job: StreamJob, history: DataFrame, order: str, waves: int = WAVES) -> DataFrame:
+def replay_table(job: StreamJob, history: DataFrame, order: Column | str, waves: int = WAVES) -> DataFrame:
     """Stream a table through `job` and return the job's result.
 
     The job is stopped while a wave is written, and restarted to take that wave's files as one micro-batch.
     """
+    stream, deliveries = staged_stream(history, order, waves)
+    for _ in deliveries:
+        job.catch_up(stream)
+    return job.result()
+
+
+def staged_stream(history: DataFrame, order: Column | str, waves: int = WAVES) -> tuple[DataFrame, Iterator[int]]:
+    """A stream that is empty at first, and an iterator whose every step delivers one more wave of a table to it."""
     spark = history.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    stream = spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(inbox)
     # A wave may come from only a few of the table's splits. A file per core keeps them all busy on it.
     rows_per_file = max(_SMALLEST_FILE, history.count() // (waves * spark.sparkContext.defaultParallelism))
-    for number, rows in enumerate(split_into_waves(history, order, waves)):
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{inbox}/wave-{number}")
-        job.catch_up(stream)
-    return job.result()
+
+    def deliver() -> Iterator[int]:
+        for number, rows in enumerate(split_into_waves(history, order, waves)):
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{inbox}/wave-{number}")
+            yield number
+
+    return spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(inbox), deliver()
 
 
 def replay_transaction_files(job: StreamJob, lines: DataFrame, waves: int = WAVES) -> DataFrame:
     """Like `replay_table`, for archived CSV lines, which arrive as whole files."""
     inbox = scratch_folder(lines.sparkSession, "inbox")
-    stream = stream_lenient(lines.sparkSession, inbox)
+    stream = stream_files(lines.sparkSession, inbox)
     for number, rows in enumerate(split_into_waves(lines, "file_id", waves)):
         restore_files(rows, f"{inbox}/wave-{number}")
         job.catch_up(stream)

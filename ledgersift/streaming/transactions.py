@@ -5,32 +5,34 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import HOUR, period_start
 from ledgersift.functions.moments import Moments
-from ledgersift.operators.joins import join_on
 from ledgersift.operators.versions import earliest
 from ledgersift.sources.store import Batch, Table
 from ledgersift.sources.tables import TRANSACTION_WITH_AMOUNT
 from ledgersift.streaming.job import StreamJob
-from ledgersift.transactions.cleaning import identity, with_valid_amounts, with_valid_times
+from ledgersift.transactions.cleaning import with_valid_amounts, with_valid_times
 from ledgersift.transactions.detector import ACCOUNT, AMOUNT_LIMIT
+from ledgersift.workspace import materialize
 
 
 class FirstArrivals(StreamJob):
     """Passes on the first valid row of each transaction, and every valid row without an id.
 
-    Batches must arrive in `row_id` order. The output doubles as the memory of the ids seen, so it never
-    expires. Spark's own streaming deduplication would keep any row of a batch, not the first.
+    Batches must arrive in `row_id` order. The ids seen are kept in a sorted table of their own and never
+    expire. Spark's own streaming deduplication would keep any row of a batch, not the first.
     """
 
     output = Table("transactions", f"row_id bigint, {TRANSACTION_WITH_AMOUNT}")
+    seen_ids = Table("seen_ids", "transaction_id string", sorted_by=("transaction_id",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_valid_amounts(stream).select(*self.output.columns)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        key = ["transaction_id", "identity"]
-        firsts = earliest(rows.withColumn("identity", identity()), key, ["row_id"])
-        seen = self.result().join(rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        batch.append(self.output, join_on(firsts, seen.withColumn("identity", identity()), key, "left_anti"))
+        key, has_id = ["transaction_id"], F.col("transaction_id").isNotNull()
+        seen = self.store.read_matching(self.seen_ids, rows.where(has_id), key)
+        new = materialize(earliest(rows.where(has_id), key, ["row_id"]).join(seen, key, "left_anti"))
+        batch.append(self.seen_ids, new)
+        batch.append(self.output, new.unionByName(rows.where(~has_id)))
 
 
 class AccountProfiles(StreamJob):

@@ -8,7 +8,7 @@ from ledgersift.sources.store import Batch, Table
 from ledgersift.transactions.detector import ACCOUNT
 from ledgersift.workspace import materialize
 
-BASELINES = Table("baselines", f"account_id string, {Moments.schema('baseline')}", key=ACCOUNT)
+BASELINES = Table("baselines", f"account_id string, {Moments.schema('baseline')}", key=ACCOUNT, sorted_by=ACCOUNT)
 
 
 def extend_baselines(batch: Batch, transactions: DataFrame) -> DataFrame:
