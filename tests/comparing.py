@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame
 from ledgersift.sources.tables import SCHEMAS
 
 
+# Spark's names for those of DuckDB's types that it does not share.
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "list": "array"}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows of a DataFrame as plain tuples."""
     return [_plain(row) for row in frame.toArrow().to_pylist()]
 
 
-def run_sql(warehouse: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over views of a warehouse."""
+def run_sql(warehouse: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns with their Spark types, and the rows, of a DuckDB statement over views of a warehouse."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             table = Path(warehouse, f"{name}.parquet")
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        return [(name, _SPARK_TYPES.get(kind.id, kind.id)) for name, kind, *_ in result.description], result.fetchall()
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
@@ -39,9 +43,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def assert_matches_sql(frame: DataFrame, warehouse: str, statement: str) -> None:
-    """Fail unless a DataFrame has the columns and rows of a DuckDB statement."""
+    """Fail unless a DataFrame has the columns, types and rows of a DuckDB statement."""
     columns, rows = run_sql(warehouse, statement)
-    assert frame.columns == columns
+    found = [(name, kind.partition("<")[0]) for name, kind in frame.dtypes]
+    assert found == columns, f"{found} != {columns}"
     assert_same_rows(frame, rows)
 
 

@@ -24,12 +24,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_warehouse():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_warehouse():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_warehouse("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +40,9 @@ def odd_warehouse(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_warehouse(spark, tmp_path_factory):
     return made_up.write_warehouse(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_warehouse(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample warehouses.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -28,9 +28,36 @@ def test_summary_prints_its_report(inbox, capsys):
     assert "Total anomalies detected: 1" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("options, time", [([], "13-01-2024 08:00"), (["--strict"], "2024-01-13 08:00:00")])
+def test_report_writes_blocks_and_summary_in_order(tmp_path, inbox, options, time):
+    assert main(["report", inbox, str(tmp_path / "out"), *options]) == 0
+    assert "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*"))).splitlines() == [
+        "=== Detected Anomalies ===",
+        f"Time: {time}",
+        "Types: High Amount",
+        "Reason: Transaction amount 60000.0 exceeds threshold.",
+        "Transaction Details:",
+        "  TransactionID: T60000",
+        "  AccountID: A1",
+        "  Amount: 60000.0",
+        "  Merchant: Shop",
+        "  TransactionType: Purchase",
+        "  Location: Town",
+        "-" * 50,
+        "",
+        "=== Summary ===",
+        "Total anomalies detected: 1",
+        "",
+        "Anomaly type breakdown:",
+        "High Amount    : 1",
+    ]
+
+
 def test_a_missing_input_ends_with_an_error_status(tmp_path, capsys):
     assert main(["detect", str(tmp_path / "missing.csv")]) == 1
     assert "Error processing file: " in capsys.readouterr().err
+    assert main(["chart-files", str(tmp_path / "missing.tsv"), str(tmp_path / "out")]) == 1
+    assert "Error: [PATH_NOT_FOUND]" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize("command, job_class, rows", [("load", TransactionLoader, 2), ("watch", HighAmountAlerts, 1)])
@@ -65,6 +92,17 @@ def test_chart_writes_its_three_tables(tmp_path, small_warehouse):
     assert {folder.name for folder in tmp_path.iterdir()} == {"candles", "levels", "highlights"}
 
 
+def test_chart_files_numbers_bars_by_file_and_line_and_marks_the_unusual_one(spark, tmp_path):
+    bars = [f"2024-01-01 00:{59 - number}:00\t1\t3\t1\t2\t{900 if number == 12 else 5}" for number in range(20)]
+    write_lines(tmp_path / "in" / "EURUSD" / "week9.tsv", TSV_HEADER, *bars[:10], "soon\t1\t3\t1\t2\t5")
+    write_lines(tmp_path / "in" / "EURUSD" / "week10.tsv", TSV_HEADER, *bars[10:])
+    assert main(["chart-files", str(tmp_path / "in"), str(tmp_path)]) == 0
+    names = "candles", "levels", "highlights"
+    candles, levels, highlights = (spark.read.parquet(str(tmp_path / name)) for name in names)
+    assert highlights.select("symbol", "bar_index", "caption").collect() == [("EURUSD", 12, "Volume")]
+    assert (candles.count(), candles.dropna(subset="axis_label").count(), levels.count()) == (20, 4, 6)
+
+
 def test_queries_are_listed_and_run_by_name(small_warehouse, capsys):
     assert main(["queries"]) == 0
     assert "bar_extent" in capsys.readouterr().out

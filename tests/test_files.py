@@ -6,12 +6,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from ledgersift.cli import main
+from ledgersift.jobs import detection
 from ledgersift.jobs.bar_loading import load_complete_bars
 from ledgersift.jobs.detection import detect_strict, report_summary
 from ledgersift.jobs.loading import TransactionLoader
 from ledgersift.jobs.moving_average import export_moving_average
-from ledgersift.sources.bar_files import conform, read_inferred
+from ledgersift.sources import text_files
+from ledgersift.sources.bar_files import conform, read_inferred, read_typed
 from ledgersift.sources.csv_export import export_csv, read_export
 from ledgersift.sources.line_archive import restore_files
 from ledgersift.sources.tables import SCHEMAS
@@ -19,9 +23,12 @@ from ledgersift.sources.transaction_files import read_lenient, read_strict
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import CSV_HEADER, TSV_HEADER, frame, write_lines
 from tests.settings import changed_settings
+from tests.stopping import stop_after_commit
 
 GOOD = "13-01-2024 08:00,T1,A1,60000,Shop,Purchase,Town"
 GOOD_ROW = (datetime(2024, 1, 13, 8), "T1", "A1", 60_000.0, "Shop", "Purchase", "Town")
+BAR_LINE = "2024-03-10 02:30:00\t1\t2.5\t0.5\t2\t7"
+BAR = (datetime(2024, 3, 10, 2, 30), 1.0, 2.5, 0.5, 2.0, 7)
 
 
 def test_lenient_reading_goes_by_position(spark, tmp_path):
@@ -61,16 +68,46 @@ def test_a_file_that_is_read_in_blocks_has_one_header(spark, tmp_path):
     assert load.refused.count() == 1
 
 
-def test_a_long_archived_file_is_restored_in_parts_that_are_refused_together(spark, tmp_path):
-    files = {1: [CSV_HEADER, *(f"{GOOD},{n}" for n in range(6))], 2: [CSV_HEADER, GOOD, GOOD, GOOD, "short"]}
-    lines = [(file, number, line) for file, texts in files.items() for number, line in enumerate(texts, 1)]
+def test_a_long_archived_file_is_restored_as_one_file_and_refused_whole(spark, tmp_path, capsys):
+    last = 260_000
+    text = F.when(F.col("id") == last, "short").otherwise(F.concat(F.lit(f"{GOOD},"), "id"))
+    lines = spark.range(last, 0, -1).select(F.lit(1), "id", text).toDF("file_id", "line_no", "line_text")
+    restore_files(lines, str(tmp_path / "restored"))
+
+    [restored] = tmp_path.glob("restored/**/*.txt")
+    assert restored.read_text().splitlines() == [*(f"{GOOD},{number}" for number in range(1, last)), "short"]
+    assert main(["summary", str(tmp_path / "restored"), "--strict"]) == 0
+    assert "Total anomalies detected: 0" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("few_files", [0, text_files.FEW_FILES])
+def test_a_blank_header_is_restored_verbatim_and_is_still_the_header(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(text_files, "FEW_FILES", few_files)
     folder = tmp_path / "restored"
-    restore_files(frame(lines[::-1], SCHEMAS["txn_csv_lines"]), str(folder), lines_per_part=3)
+    restore_files(frame([(1, 2, GOOD), (1, 1, "")], SCHEMAS["txn_csv_lines"]), str(folder))
+    assert [file.read_text() for file in folder.glob("**/*.txt")] == [f"\n{GOOD}\n"]
+    assert_same_rows(read_lenient(spark, str(folder)), [GOOD.split(",")])
+    assert_same_rows(read_strict(spark, str(folder)).transactions, [GOOD_ROW])
 
-    parts = [part.read_text().splitlines() for part in sorted(folder.glob("file_id=1/*/*.txt"))]
-    assert [part[0] for part in parts] == [CSV_HEADER] * 3
-    assert [line for part in parts for line in part[1:]] == files[1][1:]
-    assert_same_rows(read_strict(spark, str(folder), delivery="file_id").transactions, [GOOD_ROW] * 6)
+
+def test_all_readers_see_the_files_in_nested_folders(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for name in ("a.csv", "feb/b.csv", "year=2024/march/c.csv"):
+        write_lines(inbox / name, CSV_HEADER, GOOD)
+    loader = TransactionLoader(spark, str(tmp_path / "table"))
+    loader.load(str(inbox))
+    tables = loader.result(), read_lenient(spark, str(inbox)), read_strict(spark, str(inbox)).transactions
+    assert [rows.count() for rows in tables] == [3, 3, 3]
+
+
+def test_refusals_beyond_those_printed_are_counted_and_stored(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(detection, "PRINTED_REFUSALS", 2)
+    for number in range(4):
+        write_lines(tmp_path / "inbox" / f"{number}.csv", CSV_HEADER, "short")
+    detect_strict(spark, str(tmp_path / "inbox"), refusals_folder=str(tmp_path / "refused"))
+    printed = capsys.readouterr().err
+    assert printed.count("fewer than seven fields") == 2 and "4 files were refused" in printed
+    assert spark.read.parquet(str(tmp_path / "refused")).count() == 4
 
 
 def test_the_summary_is_printed(spark, tmp_path, capsys):
@@ -106,20 +143,56 @@ def test_loading_splits_by_month_quarantines_the_rest_and_takes_each_file_once(s
     assert list(target.glob("transactions/*/txn_month=2024-02-01"))
 
 
+def test_a_backlog_loads_in_several_commits_and_survives_a_stop_between_them(spark, tmp_path):
+    for number in range(3):
+        write_lines(tmp_path / "inbox" / f"{number}.csv", CSV_HEADER, GOOD, GOOD, "t,T3,A1,$5")
+    loader = TransactionLoader(spark, str(tmp_path / "table"))
+    with stop_after_commit():
+        loader.load(str(tmp_path / "inbox"), batch_bytes=200)
+    assert loader.result().count() == 2
+    loader.load(str(tmp_path / "inbox"), batch_bytes=200)
+    assert (len(loader.store.batch_ids()), loader.result().count(), loader.quarantine().count()) == (3, 6, 3)
+
+
+def _inferred_bars(spark, path):
+    return conform(read_inferred(spark, str(path)).lines).drop("line_id")
+
+
 def test_inferred_bars_are_the_same_whether_or_not_a_column_holds_text(spark, tmp_path):
-    line, bar = "2024-03-10 02:30:00\t1\t2.5\t0.5\t2\t7", (datetime(2024, 3, 10, 2, 30), 1.0, 2.5, 0.5, 2.0, 7)
-    write_lines(tmp_path / "symbol=0700" / "clean.tsv", TSV_HEADER, line)
-    clean = read_inferred(spark, str(tmp_path))
-    assert [kind for _, kind in clean.dtypes] == ["timestamp", "int", "double", "double", "int", "int", "string"]
-    assert_same_rows(conform(clean), [("0700", *bar)])
+    write_lines(tmp_path / "symbol=0700" / "clean.tsv", TSV_HEADER, BAR_LINE)
+    clean = read_inferred(spark, str(tmp_path)).lines.drop("line_id")
+    assert [kind for _, kind in clean.dtypes] == ["timestamp_ntz", "int", "double", "double", "int", "int", "string"]
+    assert_same_rows(_inferred_bars(spark, tmp_path), [("0700", *BAR)])
 
     write_lines(tmp_path / "symbol=0700" / "dirty.tsv", TSV_HEADER, "soon\tn/a\tinf\tNaN\t\t1.5")
-    assert_same_rows(conform(read_inferred(spark, str(tmp_path))), [("0700", *bar), ("0700", *[None] * 6)])
+    assert_same_rows(_inferred_bars(spark, tmp_path), [("0700", *BAR), ("0700", *[None] * 6)])
+
+
+def test_each_bar_file_is_read_by_its_own_header(spark, tmp_path):
+    write_lines(tmp_path / "a.tsv", TSV_HEADER, BAR_LINE)
+    reordered = "Note\tTime\tClose\tHigh\tLow\tOpen\tVolume", "late\t2024-03-10 02:30:00\t2\t2.5\t0.5\t1\t7"
+    write_lines(tmp_path / "b.tsv", *reordered)
+    assert_same_rows(_inferred_bars(spark, tmp_path), [("", *BAR)] * 2)
+
+
+def test_java_number_text_is_no_price_in_either_reader(spark, tmp_path):
+    source = write_lines(tmp_path / "a.tsv", TSV_HEADER, "2024-03-10 02:30:00\t1\t2.5\t0x1p3\t5d\t7")
+    assert_same_rows(_inferred_bars(spark, source), [("", *BAR[:3], None, None, 7)])
+    assert_same_rows(read_typed(spark, source).rejected.select("missing"), [("low_price, close_price",)])
+
+
+def test_a_bar_file_takes_its_symbol_from_its_folder(spark, tmp_path):
+    symbols = {"a.tsv": "", "EURUSD/2024/a.tsv": "EURUSD", "S&P 500+/a.tsv": "S&P 500+", "x/symbol=A%2FB/a.tsv": "A/B"}
+    for name in symbols:
+        write_lines(tmp_path / "my bars" / name, TSV_HEADER, BAR_LINE)
+    expected = [(symbol,) for symbol in symbols.values()]
+    assert_same_rows(_inferred_bars(spark, tmp_path / "my bars").select("symbol"), expected)
+    assert_same_rows(read_typed(spark, f"{tmp_path}/my bars/*").bars.select("symbol"), expected)
 
 
 def test_a_header_without_a_needed_column_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="low, close, volume"):
-        conform(read_inferred(spark, write_lines(tmp_path / "a.tsv", "time\topen\thigh", "x\t1\t2")))
+        read_inferred(spark, write_lines(tmp_path / "a.tsv", "time\topen\thigh", "x\t1\t2"))
 
 
 def test_typed_bars_and_rejected_lines_add_up(spark, tmp_path, capsys):
@@ -152,6 +225,11 @@ def test_a_second_moving_average_run_replaces_the_first(spark, tmp_path, capsys)
     ]
     assert "moving_avg" in capsys.readouterr().out
 
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(FileNotFoundError):
+        export_moving_average(spark, str(tmp_path / "nothing"), str(tmp_path / "out"))
+    assert len(_exported_lines(tmp_path / "out")) == 4
+
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
     rows = [(' a,"b"\n ', datetime(2024, 3, 10, 2, 30, 0, 123456), 0.1 + 0.2), (None, None, None), ("", None, 1e-300)]

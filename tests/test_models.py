@@ -15,7 +15,8 @@ from ledgersift.models.segments import segment_accounts
 from ledgersift.plans import learning
 from ledgersift.plans.inputs import transactions
 from ledgersift.plans.inputs_sql import FLAGGED, TRANSACTIONS, current_versions
-from ledgersift.sources.tables import read_table
+from ledgersift.sources.tables import SCHEMAS, read_table
+from ledgersift.transactions.cleaning import with_valid_amounts
 from tests.comparing import assert_same_rows, roc_area, rows_of, run_sql
 from tests.made_up import amounts, frame
 
@@ -103,6 +104,13 @@ def test_outlier_scores_cover_odd_rows_and_repeat(spark, odd_warehouse):
     assert all(math.isfinite(score) for _, score in scores)
 
 
+def test_merchants_and_locations_compare_exactly(spark):
+    rows = [(number, None, None, None, "A", "5", "Shop", None, "Town") for number in range(20)]
+    raw = frame([*rows, (20, None, None, None, "A", "5", "SHOP ", None, "town")], SCHEMAS["raw_txns"])
+    odd_one = behaviour(with_valid_amounts(raw)).where("row_id = 20").select("merchant_rarity", "location_rarity")
+    assert_same_rows(odd_one, [(1.0, 20 / 21)])
+
+
 @pytest.mark.parametrize("name", ["small_warehouse", "medium_warehouse", "odd_warehouse"])
 def test_segments_are_tight_and_repeatable(spark, request, name):
     warehouse = request.getfixturevalue(name)
@@ -128,6 +136,11 @@ def test_segments_are_used_as_far_as_accounts_differ(spark, different):
     assert_same_rows(used, [(segment,) for segment in range(min(different, 5))])
 
 
+def test_accounts_that_barely_differ_still_fill_the_segments(spark):
+    accounts = {"FAR": [1e9], **{f"A{number}": [100 + number / 100] for number in range(6)}}
+    assert segment_accounts(amounts(accounts)).select("segment").distinct().count() == 5
+
+
 def test_expected_amounts_beat_the_account_mean(spark, medium_warehouse):
     predicted = rows_of(learning.expected_amount_model(spark, medium_warehouse))
     _, by_account = run_sql(

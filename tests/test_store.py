@@ -1,11 +1,13 @@
 """Stored tables, and the batch jobs that maintain them, through repeats and stops."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersift.cli import main
+from ledgersift.jobs.audit_trail import AuditTrail
 from ledgersift.jobs.backfill import DailyDetection
 from ledgersift.jobs.bar_table import BARS, BarTable
 from ledgersift.jobs.ledger import Ledger
@@ -13,7 +15,7 @@ from ledgersift.plans import upkeep_sql
 from ledgersift.sources.folders import list_names
 from ledgersift.sources.store import Store, Table
 from ledgersift.sources.tables import SCHEMAS, read_table
-from ledgersift.workspace import materialize, scratch_folder, scratch_scope, shared_root
+from ledgersift.workspace import materialize, release, scratch_folder, scratch_scope, shared_root
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import START, frame
 from tests.stopping import stop_before_commit
@@ -45,6 +47,23 @@ def test_upserts_replace_remove_and_revive_keys(spark, tmp_path, max_changes):
         assert len(store.live_folders(NOTES.name)) <= max_changes + 1
 
 
+def test_small_folders_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    store = Store(spark, str(tmp_path), max_changes=2)
+    many = spark.range(9_000).selectExpr("md5(string(id)) AS key", "0 AS note")
+    steps = [(many, None), (_notes(("a", 1)), _notes(many.first())), *((_notes((key, 1)), None) for key in "bcde")]
+    for number, (rows, removed) in enumerate(steps):
+
+        def write(batch, rows=rows, removed=removed):
+            batch.append(LOG, rows)
+            batch.upsert(NOTES, rows, removed)
+
+        store.apply(str(number), write)
+    for table in (LOG, NOTES):
+        first, *others = store.live_folders(table.name)
+        assert first.endswith("-0") and len(others) <= 2
+    assert (store.read(LOG).count(), store.read(NOTES).count()) == (9_005, 9_004)
+
+
 def test_a_batch_is_published_whole_and_once(spark, tmp_path):
     store = Store(spark, str(tmp_path))
 
@@ -70,6 +89,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, before = spark.read.parquet(str(tmp_path / "own")), list_names(spark, shared_root(spark))
+    release(own, materialize(own))
+    assert own.count() == 3 and list_names(spark, shared_root(spark)) == before
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
     outer = scratch_folder(spark, "outer")
     with scratch_scope():
@@ -101,6 +127,29 @@ def test_the_ledger_ignores_the_order_and_repetition_of_corrections(spark, tmp_p
     assert_matches_sql(ledger.transactions(), odd_warehouse, upkeep_sql.MERGE_CORRECTIONS)
 
 
+def test_the_audit_trail_ignores_the_order_and_repetition_of_corrections(spark, tmp_path, odd_warehouse):
+    corrections, trail = read_table(spark, odd_warehouse, "txn_corrections"), AuditTrail(spark, str(tmp_path / "trail"))
+    trail.start(read_table(spark, odd_warehouse, "raw_txns"))
+    for number, condition in enumerate(["change_id >= 250", "change_id < 300"]):
+        trail.add(corrections.where(condition), str(number))
+    assert_matches_sql(trail.versions(), odd_warehouse, upkeep_sql.TRANSACTION_AUDIT_TRAIL)
+
+    versions = sorted(rows_of(trail.versions().select("transaction_id", "version_no", "valid_from")))
+    moment = next(start for _, number, start in versions if number > 2)
+    held = {key: number for key, number, start in versions if (start or datetime.min) <= moment}
+    assert main(["audit", trail.store.root, "--at", moment.isoformat(), "--output", str(tmp_path / "held")]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "held")).select("transaction_id", "version_no"), held.items())
+
+
+def test_a_backfill_does_not_finish_days_that_have_not_arrived(spark, tmp_path, odd_warehouse):
+    raw, detection = read_table(spark, odd_warehouse, "raw_txns"), DailyDetection(spark, str(tmp_path))
+    detection.run(raw.limit(0), through=date(2025, 1, 1))
+    detection.run(raw.where(F.col("load_date") <= date(2024, 1, 10)), through=date(2025, 1, 1))
+    assert detection.finished_through() == date(2024, 1, 10)
+    detection.run(raw, through=date(2025, 1, 1))
+    assert_matches_sql(detection.anomalies(), odd_warehouse, upkeep_sql.DAILY_DETECTION_BACKFILL)
+
+
 def test_a_backfill_resumes_at_the_first_unfinished_day(spark, tmp_path, odd_warehouse):
     raw = read_table(spark, odd_warehouse, "raw_txns")
     detection = DailyDetection(spark, str(tmp_path))
@@ -123,9 +172,10 @@ def test_the_bar_table_ignores_the_order_and_repetition_of_batches(spark, tmp_pa
     assert_matches_sql(table.bars(), odd_warehouse, upkeep_sql.UPSERT_BARS_REFRESH_AVERAGE)
 
 
-def test_a_revised_bar_rewrites_only_itself_and_the_two_after_it(spark, tmp_path):
+@pytest.mark.parametrize("days_apart", [1, 4, 30])
+def test_a_revised_bar_rewrites_only_itself_and_the_two_after_it(spark, tmp_path, days_apart):
     def bar(bar_id, day, close):
-        return bar_id, "X", START.replace(day=day), 1.0, 1.0, 1.0, close, 1
+        return bar_id, "X", START + timedelta(day * days_apart), 1.0, 1.0, 1.0, close, 1
 
     table = BarTable(spark, str(tmp_path))
     table.upsert(frame([bar(day, day, 3.0) for day in range(1, 11)], SCHEMAS["price_bars"]), "first")

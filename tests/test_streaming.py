@@ -1,17 +1,22 @@
 """Streaming jobs lose and repeat nothing when they are stopped in the middle of a batch."""
 
+import math
+from collections import Counter, defaultdict
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.plans import streams_sql
 from ledgersift.plans.inputs import timed_transactions
-from ledgersift.plans.streams import STREAM_START
+from ledgersift.plans.streams import STREAM_START, stream_model_refresh
 from ledgersift.sources.tables import SCHEMAS, read_table
-from ledgersift.sources.transaction_files import stream_lenient
+from ledgersift.sources.transaction_files import stream_files
 from ledgersift.streaming.alerts import FixedBaselineAlerts, HighAmountAlerts, LiveAnomalyTable, RunningBaselineAlerts
 from ledgersift.streaming.bars import DailyCandles, MovingAverages
+from ledgersift.streaming.follow_up import AlertFollowUp, alerts_and_reviews
 from ledgersift.streaming.fraud import RefreshingFraudScores, combine_feeds
-from ledgersift.streaming.replay import split_into_waves
+from ledgersift.streaming.replay import replay_table, split_into_waves
 from ledgersift.streaming.transactions import AccountProfiles, FirstArrivals, HourlyTotals
 from ledgersift.transactions.cleaning import with_valid_amounts
 from ledgersift.transactions.evaluation import labelled
@@ -116,19 +121,80 @@ def test_a_high_amount_is_reported_once_per_line(spark, tmp_path):
     job, inbox = HighAmountAlerts(spark, str(tmp_path / "job")), tmp_path / "inbox"
     write_lines(inbox / "a.csv", CSV_HEADER, 't,T1,A,"60,000"', 't,T1,A,"60,000"', "t,T2,A,50000")
     with stop_after_commit():
-        job.catch_up(stream_lenient(spark, str(inbox)))
+        job.catch_up(stream_files(spark, str(inbox)))
     write_lines(inbox / "b.csv", CSV_HEADER, "t,T3,A,1e7")
-    job.catch_up(stream_lenient(spark, str(inbox)))
+    job.catch_up(stream_files(spark, str(inbox)))
     assert_same_rows(job.result().select("transaction_id"), [("T1",), ("T1",), ("T3",)])
 
 
+def test_an_outcome_waits_until_no_review_can_change_it(spark, tmp_path):
+    job, day, week = AlertFollowUp(spark, str(tmp_path / "job")), START + timedelta(1), START + timedelta(7)
+    feed = alerts_and_reviews(*(_stream(spark, tmp_path / name, SCHEMAS[name]) for name in ("raw_txns", "txn_reviews")))
+
+    def deliver(alerts, reviews):
+        raw = [(row_id, time.date(), None, key, None, "60,000") for row_id, time, key in alerts]
+        for name, rows in (("raw_txns", raw), ("txn_reviews", reviews)):
+            frame(rows, SCHEMAS[name]).write.mode("append").parquet(str(tmp_path / name))
+        job.catch_up(feed)
+
+    deliver([(1, START, "tied"), (2, START, "late"), (3, START, None)], [("tied", day, False), ("ahead", day, False)])
+    assert job.result().isEmpty()
+    with stop_before_commit():
+        deliver([(4, day, "ahead"), (5, day, "late")], [("tied", day, True), ("late", day, None), ("late", week, True)])
+    job.catch_up(feed)
+    settled = [(1, "fraud", day), (2, "overdue", None), (3, "overdue", None), (4, "cleared", day)]
+    assert_same_rows(job.result().select("row_id", "outcome", "reviewed_at"), settled)
+    job.close()
+    assert_same_rows(job.result().select("row_id", "outcome", "reviewed_at"), [*settled, (5, "fraud", week)])
+
+
+def _features_on_arrival(raw):
+    """Per `row_id`: the account's rows, the level score and the two rarities, one row after another."""
+    levels, visits, features = defaultdict(list), Counter(), {}
+    for row in with_valid_amounts(raw).orderBy("load_date", "row_id").collect():
+        own = levels[row.account_id]
+        merchant, place = ("merchant", row.account_id, row.merchant), ("place", row.account_id, row.txn_location)
+        own.append(round(math.log1p(abs(row.amount)), 4))
+        visits.update([merchant, place])
+        mean = sum(own) / len(own)
+        variance = (sum((level - mean) ** 2 for level in own) + 5) / (len(own) + 5)
+        features[row.row_id] = (
+            len(own),
+            (own[-1] - mean) / math.sqrt(variance),
+            0.0 if row.merchant is None else 1 / visits[merchant],
+            0.0 if row.txn_location is None else 1 - visits[place] / len(own),
+        )
+    return features
+
+
+def _assert_scored_on_arrival(scores, raw):
+    features = scores.select("row_id", "account_rows", "level_score", "merchant_rarity", "location_rarity")
+    assert_same_rows(features, [(row_id, *values) for row_id, values in _features_on_arrival(raw).items()])
+
+
+def test_features_use_only_earlier_rows_however_many_waves_there_are(spark, tmp_path, odd_warehouse):
+    raw, reviews = (read_table(spark, odd_warehouse, name) for name in ("raw_txns", "txn_reviews"))
+    job = RefreshingFraudScores(spark, str(tmp_path))
+    _assert_scored_on_arrival(replay_table(job, combine_feeds(raw, reviews.limit(0)), "arrived_on", waves=5), raw)
+
+
+def test_the_first_wave_is_scored_by_the_z_rule_and_later_ones_by_newer_models(spark, small_warehouse):
+    features = _features_on_arrival(read_table(spark, small_warehouse, "raw_txns"))
+    scores = stream_model_refresh(spark, small_warehouse).orderBy("load_date").collect()
+    versions = [row.model_version for row in scores]
+    assert len(scores) == len(features) and versions == sorted(versions) and set(versions) == {0, 1, 2}
+    for row in scores[: versions.count(0)]:
+        deviations = min(abs(features[row.row_id][1]), 4)
+        assert row.fraud_score == pytest.approx(1 / (1 + math.exp(-1.5 * (deviations - 3))))
+
+
 def test_the_fraud_model_is_swapped_in_and_survives_stops(spark, tmp_path, medium_warehouse):
     raw, reviews = (read_table(spark, medium_warehouse, name) for name in ("raw_txns", "txn_reviews"))
     job = RefreshingFraudScores(spark, str(tmp_path / "job"))
     _run_with_stops(job, combine_feeds(raw, reviews), "arrived_on", tmp_path / "inbox")
 
     scores = job.result()
-    assert_same_rows(scores.select("row_id"), with_valid_amounts(raw).select("row_id"))
+    _assert_scored_on_arrival(scores, raw)
     assert RefreshingFraudScores(spark, str(tmp_path / "job")).current_model()[0] == 2
     judged = rows_of(labelled(scores, reviews).select("model_version", "fraud_score", "is_fraud"))
     by_rule, by_model = (roc_area([row[1:] for row in judged if row[0] == version]) for version in (0, 1))
