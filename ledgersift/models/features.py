@@ -18,8 +18,9 @@ ACCOUNT_FEATURES = (
 )
 
 # Running totals of an account's rows: of all, of those with one merchant, and of those in one location.
+# Wider decimals would lose their last digits when Spark adds running sums of them.
 HABIT_KEY = ("account_id", "trait", "name")
-HABITS = "account_id string, trait string, name bigint, rows bigint, sum decimal(28, 4), sum_of_squares decimal(34, 8)"
+HABITS = "account_id string, trait string, name bigint, rows bigint, sum decimal(22, 4), sum_of_squares decimal(26, 8)"
 
 # A variance starts from this many imagined rows of variance 1, so that a short history gives no wild score.
 PRIOR_ROWS = 5

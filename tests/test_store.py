@@ -16,7 +16,7 @@ from ledgersift.sources.folders import list_names
 from ledgersift.sources.store import Store, Table
 from ledgersift.sources.tables import SCHEMAS, read_table
 from ledgersift.workspace import materialize, release, scratch_folder, scratch_scope, shared_root
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import START, frame
 from tests.stopping import stop_before_commit
 
