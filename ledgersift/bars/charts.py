@@ -37,13 +37,16 @@ class Chart:
 def build_chart(bars: DataFrame, marks: DataFrame) -> Chart:
     """Lay out the complete bars of each symbol in feed order, with the `marks` that match one of them.
 
-    `bar_id` must be unique within a symbol. One shuffle gives the bars their positions and their chart's axes.
+    `bar_id` must be unique within a symbol.
     """
     drawable = complete(bars)
-    largest = {"max_price": _top(), "negated_min_price": -_bottom(), "max_volume": F.col("volume")}
-    series = Series.of(drawable, SYMBOL, ["bar_id"]).with_position("bar_index", largest=largest)
-    placed = series.to_frame().withColumn("min_price", -F.col("negated_min_price")).withColumns(_scales())
-    candles = placed.join(marked_bars(drawable, marks), ["symbol", "bar_id"], "left").select(
+    return Chart(chart_candles(drawable, marks), grid_levels(extents(drawable)), chart_highlights(drawable, marks))
+
+
+def chart_candles(bars: DataFrame, marks: DataFrame) -> DataFrame:
+    """Every bar's position, scaled prices and volume, direction and axis label, and whether it is `marked`."""
+    marked = _placed(bars).join(marked_bars(bars, marks), ["symbol", "bar_id"], "left")
+    return marked.select(
         "symbol",
         "bar_index",
         "bar_id",
@@ -57,10 +60,13 @@ def build_chart(bars: DataFrame, marks: DataFrame) -> Chart:
         axis_label().alias("axis_label"),
         F.col("marks").isNotNull().alias("marked"),
     )
-    spots = _first_matches(placed, marks, "bar_index", "high_y", "span_y")
-    highlights = attach(with_origin(_unpack(marks)), spots, _BAR_VALUES, "marks", where=F.col("marks").isNotNull())
-    highlights = highlights.select("symbol", "bar_index", "bar_id", "high_y", "span_y", "caption")
-    return Chart(candles, grid_levels(extents(drawable)), highlights)
+
+
+def chart_highlights(bars: DataFrame, marks: DataFrame) -> DataFrame:
+    """The position, scaled height and caption of each mark that matches a bar."""
+    spots = _first_matches(_placed(bars), marks, "bar_index", "high_y", "span_y")
+    matched = attach(with_origin(_unpack(marks)), spots, _BAR_VALUES, "marks", where=F.col("marks").isNotNull())
+    return matched.select("symbol", "bar_index", "bar_id", "high_y", "span_y", "caption")
 
 
 def extents(bars: DataFrame) -> DataFrame:
@@ -138,6 +144,13 @@ def overview(bars: DataFrame, marks: DataFrame, candles: int = CANDLES_ACROSS) -
     )
 
 
+def _placed(bars: DataFrame) -> DataFrame:
+    """Add each bar's position and scales. The shuffle that numbers the bars also finds their chart's axes."""
+    largest = {"max_price": _top(), "negated_min_price": -_bottom(), "max_volume": F.col("volume")}
+    series = Series.of(bars, SYMBOL, ["bar_id"]).with_position("bar_index", largest=largest)
+    return series.to_frame().withColumn("min_price", -F.col("negated_min_price")).withColumns(_scales())
+
+
 def _first_matches(bars: DataFrame, marks: DataFrame, *carried: str) -> DataFrame:
     """Per marked value, its number of `marks`, and the `bar_id` and `carried` columns of its first bar.
 

@@ -12,6 +12,7 @@ _DECIMAL_CHARACTERS = r"^[0-9.+\-eE ]*+\z"
 _DAY_FIRST_TIME = r"(?s)^(?: *(\d\d?)-(\d\d?)-(?!0000)(\d{4}) (\d\d?:\d\d?) *\z|.*)"
 
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_BAR_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -51,5 +52,8 @@ def parse_transaction_time(text: Column) -> Column:
 
 def parse_bar_time(text: Column, time_format: str = BAR_TIME_FORMAT) -> Column:
     """A real time in a Spark datetime pattern, as a timestamp without zone."""
+    if time_format == BAR_TIME_FORMAT:
+        # A cast compiles with the rest of its stage, which the parser for other patterns does not.
+        return F.when(text.rlike(_BAR_TIME), text.try_cast("timestamp_ntz"))
     # `to_timestamp_ntz` raises on bad text, and `try_to_timestamp` goes through the session's zone.
     return F.from_csv(text, "time timestamp_ntz", {"timestampNTZFormat": time_format, "sep": "\t", "quote": ""})["time"]

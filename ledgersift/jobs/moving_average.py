@@ -13,7 +13,6 @@ from ledgersift.sources.bar_files import conform, read_inferred
 from ledgersift.sources.csv_export import export_csv, read_export
 from ledgersift.sources.folders import list_names
 from ledgersift.sources.tables import BAR_FIELDS
-from ledgersift.workspace import materialize
 
 # Ties in time are settled by the values, so the order of lines and files does not matter.
 BAR_ORDER = ("bar_time", "close_price", "open_price", "high_price", "low_price", "volume")
@@ -36,10 +35,9 @@ def export_moving_average(
     load = read_inferred(spark, source, time_format)
     if not load.files and list_names(spark, target):
         raise FileNotFoundError(f"There are no bar files in {source}, so {target} was left as it is.")
-    bars = materialize(conform(load.lines, time_format))
-    # The statistics of the stored table let this count skip the pages that have no undated bar.
-    if undated := bars.where(F.isnull("bar_time")).count():
-        print(f"Bars without a {time_format} time, which sort first: {undated}", file=sys.stderr)
+    if load.undated_lines:
+        print(f"Bars without a {time_format} time, which sort first: {load.undated_lines}", file=sys.stderr)
+    bars = conform(load.lines, time_format)
 
     # Line ids tell exact copies apart, so that even a long run of them can be split.
     order = [*BAR_ORDER, "line_id"]

@@ -11,23 +11,23 @@ from ledgersift.sources.tables import read_table
 
 def candlestick_chart(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every complete bar's position, scaled prices and volume, direction, axis label and mark."""
-    return _chart(spark, warehouse).candles.drop("bar_time")
+    return charts.chart_candles(complete_bars(spark, warehouse), _marks(spark, warehouse)).drop("bar_time")
 
 
 def overlay_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
     """The position, scaled height and caption of the highlight for each mark that matches a bar."""
-    return _chart(spark, warehouse).highlights
+    return charts.chart_highlights(complete_bars(spark, warehouse), _marks(spark, warehouse))
 
 
 def overlay_detected_bars(spark: SparkSession, warehouse: str) -> DataFrame:
     """The highlights of the bars that the z rule finds unusual, in place of hand-made marks."""
     bars = complete_bars(spark, warehouse)
-    return charts.build_chart(bars, detected_marks(bars)).highlights
+    return charts.chart_highlights(bars, detected_marks(bars))
 
 
 def chart_overview(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each series condensed into the 46 candles that fit a chart."""
-    return charts.overview(complete_bars(spark, warehouse), read_table(spark, warehouse, "bar_marks"))
+    return charts.overview(complete_bars(spark, warehouse), _marks(spark, warehouse))
 
 
 def bar_extent(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -66,8 +66,8 @@ def scale_volume(spark: SparkSession, warehouse: str) -> DataFrame:
     return _scaled(spark, warehouse).select("symbol", "bar_id", "volume_share")
 
 
-def _chart(spark: SparkSession, warehouse: str) -> charts.Chart:
-    return charts.build_chart(read_table(spark, warehouse, "price_bars"), read_table(spark, warehouse, "bar_marks"))
+def _marks(spark: SparkSession, warehouse: str) -> DataFrame:
+    return read_table(spark, warehouse, "bar_marks")
 
 
 def _scaled(spark: SparkSession, warehouse: str) -> DataFrame:

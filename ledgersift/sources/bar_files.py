@@ -30,9 +30,10 @@ _MAX_HEADERS = 256
 
 @dataclass(frozen=True)
 class InferredLoad:
-    """The non-blank data `lines` with their `symbol` and a unique `line_id`, and what files they came from."""
+    """The non-blank data `lines` with their `symbol` and a unique `line_id`, and what reading them found."""
 
     lines: DataFrame
+    undated_lines: int
     files: int
     has_symbols: bool
 
@@ -65,16 +66,16 @@ def read_inferred(spark: SparkSession, path: str, time_format: str = BAR_TIME_FO
 
     places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in columns))
     lines = parsed.data_lines(files.withColumn("places", places).drop("header")).where(~F.col("is_blank"))
-    texts = {name: _field(F.col("places")[number]) for number, name in enumerate(columns)}
-    readings = {
-        name: [parse_bar_time(text, time_format)] if name == "time" else [_parse_integer(text), parse_decimal(text)]
-        for name, text in texts.items()
-    }
-    fits = lines.agg(
-        *(F.array(*(F.count(reading) == F.count(texts[name]) for reading in readings[name])) for name in columns)
-    ).first()
-    typed = [[*readings[name], texts[name]][[*fit, True].index(True)].alias(name) for name, fit in zip(columns, fits)]
-    return InferredLoad(lines.select(*typed, "symbol", "line_id"), file_count, has_symbols)
+    texts = (_field(F.col("places")[number]).alias(f"text_{number}") for number in range(len(columns)))
+    lines = lines.select(*texts, "symbol", "line_id")
+
+    # Each column's readings, from the narrowest to the text itself.
+    time, *others = map(F.col, lines.columns[: len(columns)])
+    readings = [[parse_bar_time(time, time_format), time]]
+    readings += [[_parse_integer(text), parse_decimal(text), text] for text in others]
+    total, *readable = lines.agg(F.count("*"), *(F.array(*map(F.count, column)) for column in readings)).first()
+    typed = [column[counts.index(counts[-1])].alias(name) for name, column, counts in zip(columns, readings, readable)]
+    return InferredLoad(lines.select(*typed, "symbol", "line_id"), total - readable[0][0], file_count, has_symbols)
 
 
 def conform(lines: DataFrame, time_format: str = BAR_TIME_FORMAT) -> DataFrame:
