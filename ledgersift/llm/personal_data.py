@@ -23,6 +23,7 @@ DISCOVERED = "identifier"
 # Up to this many word pairs, of 8 bytes each, are broadcast for counting. More are counted through a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
+_FIRST_PART_IN = 32
 _CONTEXT_CHARACTERS = 64
 # Each digit, and the digit sum of its double.
 _LUHN_DOUBLING = "0123456789", "0246813579"
@@ -145,16 +146,28 @@ class PersonalDataFinder:
         edges = uses.where(F.isnotnull("pair")).groupBy("side", "pair", "value").agg(F.sum("rows").alias("count"))
         edges = materialize(edges)
         patterns = edges.groupBy("side", "pair").agg(F.count("*").alias("degree"), F.sum("count").alias("uses"))
-        patterns = materialize(patterns.where(F.col("degree") >= self.min_support))
-
-        specificity = F.least(F.col("uses") / F.col("count"), F.lit(1.0)).alias("specificity")
-        rated = patterns.join(_pair_counts(corpus, patterns), "pair").select("side", "pair", "degree", specificity)
-        rated = materialize(rated.where(F.col("specificity") >= self.min_confidence))
+        rated = self._specific(patterns.where(F.col("degree") >= self.min_support), corpus)
         graph = attach(edges.drop("count"), rated, ["side", "pair"], "degree", where=F.isnotnull("degree"))
         graph = materialize(graph.drop("degree"))
-        release(edges, patterns, rated)
+        release(edges)
         return graph
 
+    def _specific(self, patterns: DataFrame, corpus: DataFrame) -> DataFrame:
+        """The patterns whose `specificity` in the whole corpus reaches `min_confidence`.
+
+        A count only rises, so a pair that is already too common in a small first part of the corpus is out
+        for good. That spares the rest the counting of everyday pairs, which are nearly all occurrences.
+        """
+        is_first = F.pmod("doc.text_hash", _FIRST_PART_IN) == 0
+        uses, occurrences = F.col("uses"), F.col("occurrences")
+        hopeful = materialize(patterns.withColumn("occurrences", F.lit(0)))
+        for part in (corpus.where(is_first), corpus.where(~is_first)):
+            counted = hopeful.join(_pair_counts(part, hopeful), "pair", "left")
+            counted = counted.withColumn("occurrences", occurrences + F.coalesce("count", F.lit(0))).drop("count")
+            previous, hopeful = hopeful, materialize(counted.where(uses >= self.min_confidence * occurrences))
+            release(previous)
+        return hopeful.select("side", "pair", "degree", (uses / F.greatest(uses, occurrences)).alias("specificity"))
+
 
 def _mentions(corpus: DataFrame) -> DataFrame:
     """The valid matches of the rules, and the candidates that overlap none, with their values and contexts hashed.
