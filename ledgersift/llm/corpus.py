@@ -7,13 +7,15 @@ text. Rows that agree in both are one document and get one result. Documents sor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOC = "doc struct<doc_id: bigint, text_hash: bigint>"
+DOC_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+DOC = f"doc {DOC_TYPE}"
 
 
 def texts(documents: DataFrame, *others: Column) -> DataFrame:
     """The `doc` and `text` of every row, and `others`. A null text is empty."""
     text = F.coalesce("text", F.lit(""))
-    doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    # The cast makes the fields nullable, as stored ones are. A join would otherwise add it, and shuffle again.
+    doc = F.struct("doc_id", F.xxhash64(text)).cast(DOC_TYPE)
     return documents.select(doc.alias("doc"), F.make_valid_utf8(text).alias("text"), *others)
 
 
