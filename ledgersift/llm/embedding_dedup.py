@@ -112,7 +112,8 @@ def _units_by_length(vectors: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _ball_centres(nodes: DataFrame, count: int, radius: float) -> list[np.ndarray]:
-    sample = nodes.orderBy("digest").limit(SAMPLED_VECTORS).select("embedding").toArrow()
+    entrants = nodes.sample(min(2 * SAMPLED_VECTORS / max(count, 1), 1.0), seed=0)
+    sample = entrants.orderBy("digest").limit(SAMPLED_VECTORS).select("embedding").toArrow()
     centres, least_crowd = [], max(SAMPLED_PER_BALL, BLOCK_VECTORS * len(sample) / max(count, 1))
     for _, units in _units_by_length(sample["embedding"].combine_chunks()):
         is_near = units @ units.T >= radius
