@@ -176,7 +176,7 @@ def _write(table: Table, rows: DataFrame, folder: str) -> None:
         # Gives each partition few files, and still splits one that is too large for a task.
         rows = rows.hint("rebalance", *table.partition_by)
     elif table.sorted_by:
-        # The hash lets the rows of one frequent value be divided over several files.
-        rows = rows.orderBy(*table.sorted_by, F.xxhash64(*rows.columns))
+        # The key, or else a hash, lets the rows of one frequent value be divided over several files.
+        rows = rows.orderBy(*table.sorted_by, *(table.key or [F.xxhash64(*rows.columns)]))
         options = {"parquet.page.row.count.limit": PAGE_ROWS}
     rows.write.options(**options).partitionBy(*table.partition_by).parquet(folder)
