@@ -29,7 +29,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Each task first replaces about `LINKS_PER_TASK` links by stars, which saves most distributed passes.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [np.stack([batch["node"], batch["other"]]) for batch in batches]
         if ends:
             nodes, places = np.unique(np.hstack(ends), return_inverse=True)
@@ -37,4 +37,4 @@ def linked_groups(links: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": nodes, "other": nodes[roots]})
 
     shares = links.select("node", "other").repartition(links.count() // LINKS_PER_TASK + 1)
-    return connected_components(shares.mapInArrow(contract, "node bigint, other bigint"), "node", "other")
+    return connected_components(shares.mapInArrow(to_stars, "node bigint, other bigint"), "node", "other")

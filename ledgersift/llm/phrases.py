@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from ledgersift.llm.arrays import GOLDEN, bytes_of, offsets_of, owners_of, ranges, runs, span_hashes
+from ledgersift.llm.arrays import GOLDEN, bytes_of, offsets_of, ranges, runs, span_hashes
 from ledgersift.llm.run_index import RunIndex
 
 
