@@ -108,7 +108,7 @@ class ItemIndex:
     def __init__(self, items: pa.Array, max_edit_share: float, recall: float, min_words: int):
         self._words, self._offsets = plain_words(items)
         self._lengths = np.diff(self._offsets)
-        self._max_edits = _edits_allowed(self._lengths, max_edit_share)
+        self._max_edits = _edits_allowed(self._lengths, max_edit_share).tolist()
 
         parts = np.where(self._lengths >= min_words, -(-self._lengths // SEGMENT_WORDS), 0)
         self._item_of, part = owners_of(parts), ranges(0, parts)
@@ -130,11 +130,15 @@ class ItemIndex:
         words, offsets = plain_words(block)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, cell in self._candidates(words, offsets):
-            length, slack = int(self._lengths[item]), 2 * int(self._max_edits[item])
-            first = max(cell * length - slack, 0)
-            around = words[offsets[text] : offsets[text + 1]][first : (cell + 2) * length + slack]
-            edits, end = closest_match(self._words[self._offsets[item] :][:length].tolist(), around.tolist())
-            if edits <= self._max_edits[item]:
+            wanted, allowed = self._words[self._offsets[item] : self._offsets[item + 1]].tolist(), self._max_edits[item]
+            length = len(wanted)
+            first = max(cell * length - 2 * allowed, 0)
+            around = words[offsets[text] : offsets[text + 1]][first : (cell + 2) * length + 2 * allowed].tolist()
+            # Each word of the item that is absent costs an edit, which rules out most chance collisions.
+            if len(set(wanted).difference(around)) > allowed:
+                continue
+            edits, end = closest_match(wanted, around)
+            if edits <= allowed:
                 best[text, item] = min((edits, first + end), best.get((text, item), (length, 0)))
         return ((*pair, *match) for pair, match in best.items())
 
