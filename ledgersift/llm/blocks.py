@@ -41,6 +41,8 @@ def map_blocks(
             _, starts = np.unique((np.cumsum(sizes) - sizes) // block_bytes, return_index=True)
             for start, end in pairwise([*starts, len(batch)]):
                 yield to_batch(work(batch[start:end]))
+        # The worker process lives on, and would keep Arrow's freed memory beside that of its next tasks.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -23,6 +23,7 @@ from ledgersift.workspace import materialize
 # A prior counts as this many documents at least and at most.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1e12
 _SMALLEST_RATE = 1e-6
+_CLASSIFYING_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,8 @@ def _judge(documents: DataFrame, classifier: Classifier, host: Column, path: Col
     sites = host.cast("string").alias("host"), path.cast("string").alias("path")
     corpus = texts(documents, *sites, F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("has_words"))
     schema = f"{DOC}, host string, path string, has_words boolean, " + ", ".join(f"{name} double" for name in faults)
-    evidence = materialize(map_blocks(corpus, classify, schema).withColumn("row", F.monotonically_increasing_id()))
+    classified = map_blocks(corpus, classify, schema, _CLASSIFYING_BYTES)
+    evidence = materialize(classified.withColumn("row", F.monotonically_increasing_id()))
 
     paths = materialize(_site_totals(evidence.where("has_words"), faults))
     moments = paths.agg(*(_moments(fault).alias(fault) for fault in faults)).first()
