@@ -18,9 +18,10 @@ ACCOUNT_FEATURES = (
 )
 
 # Running totals of an account's rows: of all, of those with one merchant, and of those in one location.
-# Wider decimals would lose their last digits when Spark adds running sums of them.
+# Levels are counted in whole steps, because Spark cuts digits off a fraction when it adds sums of sums.
+_STEPS_PER_LEVEL = 10_000
 HABIT_KEY = ("account_id", "trait", "name")
-HABITS = "account_id string, trait string, name bigint, rows bigint, sum decimal(22, 4), sum_of_squares decimal(26, 8)"
+HABITS = "account_id string, trait string, name bigint, rows bigint, sum decimal(38, 0), sum_of_squares decimal(38, 0)"
 
 # A variance starts from this many imagined rows of variance 1, so that a short history gives no wild score.
 PRIOR_ROWS = 5
@@ -58,8 +59,8 @@ def behaviour_on_arrival(transactions: DataFrame, habits: DataFrame) -> tuple[Da
     rows = materialize(_essentials(transactions))
     names = {"account": F.lit(None).cast("long"), "merchant": F.col("merchant"), "location": F.col("location")}
     traits = F.create_map(*(part for trait, name in names.items() for part in (F.lit(trait), name)))
-    level, order = F.col("level"), ["load_date", "row_id"]
-    added = {"rows": F.lit(1), "sum": level, "sum_of_squares": level * level}
+    steps, order = (F.col("level") * _STEPS_PER_LEVEL).cast("long"), ["load_date", "row_id"]
+    added = {"rows": F.lit(1), "sum": steps, "sum_of_squares": steps * steps}
     entries = rows.select("account_id", F.explode(traits).alias("trait", "name"), *order, "level").withColumns(added)
     known = join_on(habits, entries.select(*HABIT_KEY).distinct(), HABIT_KEY, "left_semi")
     entries = materialize(entries.drop("level").unionByName(known, allowMissingColumns=True))
@@ -73,7 +74,8 @@ def behaviour_on_arrival(transactions: DataFrame, habits: DataFrame) -> tuple[Da
 
     by_row = running.groupBy("row_id").agg(
         *(of(trait, "rows").alias(f"{trait}_rows") for trait in names),
-        *(of("account", name).alias(name) for name in ("sum", "sum_of_squares")),
+        (of("account", "sum").cast("double") / _STEPS_PER_LEVEL).alias("sum"),
+        (of("account", "sum_of_squares").cast("double") / _STEPS_PER_LEVEL**2).alias("sum_of_squares"),
     )
     return rows.join(by_row, "row_id").select(*_account_features()), latest(running.drop("row_id"), HABIT_KEY, ["rows"])
 
