@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,30 @@ from ledgersift.workspace import materialize, release
 
 MAX_LABELLED = 20_000
 
-# A term is a lower-case word without its punctuation, or the stem of one. It is telling if it occurs in
-# `LEAST_EXAMPLES` texts with a fault, and in no more without. The most frequent telling terms are kept.
-STEM_LETTERS = 5
+# A term is a lower-case word without its punctuation, or a stem of one. It is telling if `LEAST_EXAMPLES` texts
+# with a fault have it, and at least half of its summed density lies in those. The most frequent ones are kept.
+STEM_LETTERS = (3, 5, 7)
 TERM_LETTERS = 40
 LEAST_EXAMPLES = 3
 MAX_TERMS = 4_096
 
+# Uses of a term are counted per `PAGE_WORDS` words, as if each text were `PADDING_WORDS` longer.
+PAGE_WORDS, PADDING_WORDS = 400, 100
+
 # A constant, the length, and nine shares of the words with their squares.
 STYLE_MEASURES = 20
 
 _STEPS, _STEP_SIZE, _STYLE_PENALTY, _TERM_PENALTY = 400, 1.5, 1.0, 0.3
 
 
+class _Uses(NamedTuple):
+    """Text `owners[i]` uses the term at position `terms[i]` with `densities[i]`. Sorted by text."""
+
+    owners: np.ndarray
+    terms: np.ndarray
+    densities: np.ndarray
+
+
 @dataclass(frozen=True)
 class Classifier:
     """One logistic model per fault, over a shared list of `terms`. Build one with `Classifier.fit`."""
@@ -57,11 +69,13 @@ class Classifier:
         terms = _telling_terms(examples, list(faults))
 
         def describe(block: pa.RecordBatch) -> Columns:
-            style, owners, found = _features(block["text"], terms)
-            lists = pa.LargeListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(block))), found)
-            return block["text_hash"], block["targets"], list(style), lists
+            style, (owners, *values) = _features(block["text"], terms)
+            offsets = offsets_of(np.bincount(owners, minlength=len(block)))
+            lists = (pa.LargeListArray.from_arrays(offsets, each) for each in values)
+            return block["text_hash"], block["targets"], list(style), *lists
 
-        schema = "text_hash bigint, targets array<double>, style array<double>, terms array<smallint>"
+        schema = "text_hash bigint, targets array<double>, style array<double>"
+        schema += ", terms array<smallint>, densities array<float>"
         table = map_blocks(examples, describe, schema).toArrow().sort_by("text_hash")
         release(labelled)
         return cls(terms, {fault: _fit_fault(table, place, len(terms)) for place, fault in enumerate(faults)})
@@ -75,6 +89,14 @@ class Classifier:
         ]
 
 
+def density(uses: np.ndarray | int, words: np.ndarray | int) -> np.ndarray:
+    """How much so many uses of a term count in a text of so many words.
+
+    A long text holds many rare words by chance, so its mere having one says little.
+    """
+    return np.log1p(uses * PAGE_WORDS / (words + PADDING_WORDS))
+
+
 def _labelled_texts(documents: DataFrame, labels: DataFrame, faults: Mapping[str, Column], bound: int) -> DataFrame:
     shares = [F.avg(present.cast("double")) for present in faults.values()]
     chosen = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.array(*shares).alias("targets"))
@@ -89,15 +111,15 @@ def _telling_terms(examples: DataFrame, faults: Sequence[str]) -> pa.Array:
     def count(block: pa.RecordBatch) -> Columns:
         words = Words.of(block["text"])
         forms = _forms(_bare(words.vocabulary))
-        terms = pc.unique(pa.concat_arrays(forms))
-        owners, found = _occurrences(words, forms, terms)
-        targets = np.asarray(block["targets"].flatten()).reshape(len(block), -1).T
-        shares = [np.nan_to_num(share) for target in targets for share in (target, 1 - target)]
-        return terms, *(np.bincount(found, share[owners], len(terms)) for share in shares)
-
-    sides = [(f"with_{place}", f"without_{place}") for place in range(len(faults))]
-    counts = map_blocks(examples, count, ", ".join(["term string", *(f"{a} double, {b} double" for a, b in sides)]))
-    telling = [F.when(F.sum(present) >= F.sum(absent), F.sum(present)) for present, absent in sides]
+        terms = pc.unique(pa.concat_arrays(forms)).drop_null()
+        uses = _uses(words, forms, terms)
+        targets = np.asarray(block["targets"].flatten()).reshape(len(block), -1)[uses.owners].T
+        shares = [share for target in targets for share in (target, (2 * target - 1) * uses.densities)]
+        return terms, *(np.bincount(uses.terms, np.nan_to_num(share), len(terms)) for share in shares)
+
+    sums = [(f"texts_{place}", f"surplus_{place}") for place in range(len(faults))]
+    counts = map_blocks(examples, count, ", ".join(["term string", *(f"{a} double, {b} double" for a, b in sums)]))
+    telling = [F.when(F.round(F.sum(surplus), 9) >= 0, F.sum(faulty)) for faulty, surplus in sums]
     terms = counts.groupBy("term").agg(F.array_max(F.array(*telling)).alias("examples"))
     best = terms.where(F.col("examples") >= LEAST_EXAMPLES).orderBy(F.desc("examples"), "term").limit(MAX_TERMS)
     return pa.array([row.term for row in best.collect()], pa.string())
@@ -108,23 +130,28 @@ def _bare(vocabulary: pa.Array) -> pa.Array:
 
 
 def _forms(bare: pa.Array) -> list[pa.Array]:
-    """The two terms of each word: itself, and its stem with a space in place of the rest."""
+    """The terms of each word: itself, and its stems with a space in place of the rest; null if it is too short."""
     whole = pc.utf8_slice_codeunits(bare, 0, TERM_LETTERS)
-    return [whole, pc.utf8_replace_slice(whole, STEM_LETTERS, TERM_LETTERS, " ")]
+    letters = pc.utf8_length(whole)
+    return [whole] + [
+        pc.if_else(pc.greater_equal(letters, stem), pc.utf8_replace_slice(whole, stem, TERM_LETTERS, " "), None)
+        for stem in STEM_LETTERS
+    ]
 
 
-def _occurrences(words: Words, forms: Sequence[pa.Array], terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term in it, as two sorted arrays of positions."""
+def _uses(words: Words, forms: Sequence[pa.Array], terms: pa.Array) -> _Uses:
     pairs = []
     for form in forms:
         found = positions_in(terms, form)[words.codes]
         pairs.append(words.owners[found >= 0] << 32 | found[found >= 0])
     ordered = np.sort(np.concatenate(pairs))
-    return np.divmod(ordered[runs(ordered)[0]], 1 << 32)
+    firsts, counts = runs(ordered)
+    owners, found = np.divmod(ordered[firsts], 1 << 32)
+    return _Uses(owners, found, density(counts, words.counts[owners]))
 
 
-def _features(block: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of style measures per text, the first a constant, and the occurrences of `terms`."""
+def _features(block: pa.Array, terms: pa.Array) -> tuple[np.ndarray, _Uses]:
+    """A row of style measures per text, the first a constant, and the uses of `terms`."""
     words = Words.of(block)
     bare = _bare(words.vocabulary)
     letters, characters = pc.utf8_length(bare).to_numpy(), pc.utf8_length(words.vocabulary).to_numpy()
@@ -148,13 +175,11 @@ def _features(block: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray,
     # The added words keep the shares of a very short text from looking extreme.
     shares = np.column_stack(counts) / (words.counts[:, None] + 3)
     style = np.column_stack([np.ones(len(block)), np.log1p(words.counts) / 10, shares, shares**2])
-    return style, *_occurrences(words, _forms(bare), terms)
+    return style, _uses(words, _forms(bare), terms)
 
 
-def _log_odds(
-    style: np.ndarray, owners: np.ndarray, found: np.ndarray, style_weights: np.ndarray, term_weights: np.ndarray
-) -> np.ndarray:
-    return style @ style_weights + np.bincount(owners, term_weights[found], len(style))
+def _log_odds(style: np.ndarray, uses: _Uses, style_weights: np.ndarray, term_weights: np.ndarray) -> np.ndarray:
+    return style @ style_weights + np.bincount(uses.owners, term_weights[uses.terms] * uses.densities, len(style))
 
 
 def _fit_fault(examples: pa.Table, place: int, terms: int) -> tuple[np.ndarray, np.ndarray] | None:
@@ -163,8 +188,8 @@ def _fit_fault(examples: pa.Table, place: int, terms: int) -> tuple[np.ndarray,
     targets = pc.list_element(examples["targets"], place).to_numpy()
     if not 0 < targets.sum() < len(targets):
         return None
-    lists = examples["terms"].combine_chunks()
-    owners, found = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    owners = pc.list_parent_indices(examples["terms"].combine_chunks()).to_numpy()
+    uses = _Uses(owners, *(pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "densities")))
     raw = pc.list_flatten(examples["style"]).to_numpy().reshape(len(examples), -1)
     centre, spread = raw.mean(axis=0), raw.std(axis=0) + 0.1
     centre[0] = 0
@@ -172,9 +197,10 @@ def _fit_fault(examples: pa.Table, place: int, terms: int) -> tuple[np.ndarray,
 
     weights, squares = np.zeros(width + terms), np.ones(width + terms)
     for _ in range(_STEPS):
-        errors = (1 + np.tanh(_log_odds(style, owners, found, weights[:width], weights[width:]) / 2)) / 2 - targets
+        errors = (1 + np.tanh(_log_odds(style, uses, weights[:width], weights[width:]) / 2)) / 2 - targets
         style_slope = style.T @ errors + _STYLE_PENALTY * weights[:width]
-        slope = np.concatenate([style_slope, np.bincount(found, errors[owners], terms) + _TERM_PENALTY])
+        term_slope = np.bincount(uses.terms, errors[owners] * uses.densities, terms) + _TERM_PENALTY
+        slope = np.concatenate([style_slope, term_slope])
         squares += slope**2
         weights -= _STEP_SIZE * slope / np.sqrt(squares)
         weights[width:] = np.maximum(weights[width:], 0)

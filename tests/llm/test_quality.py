@@ -7,15 +7,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.llm.classifier import STYLE_MEASURES, Classifier
+from ledgersift.llm.classifier import STYLE_MEASURES, Classifier, density
 from ledgersift.llm.quality import drop_rejected, fit_quality_classifier, judge_documents, site_of
 from ledgersift.llm.queries import document_site
 from ledgersift.llm.tables import SCHEMAS, read_table
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, odd_documents, prose, with_clashing_columns
 
-# Log odds of junk: -6 for any text, 6 with the word "spam", and 0 with the word "doubtful".
-BY_HAND = Classifier(pa.array(["spam", "doubtful"]), {"junk": (-6 * np.eye(STYLE_MEASURES)[0], np.array([12.0, 6.0]))})
+# Log odds of junk: 6 for the text "spam", 0 for the text "doubtful", and -6 for a text with neither word.
+BY_HAND = Classifier(
+    pa.array(["spam", "doubtful"]), {"junk": (-6 * np.eye(STYLE_MEASURES)[0], np.array([12, 6]) / density(1, 1))}
+)
 NO_SITE = "doc", "row"
 
 
@@ -56,7 +58,22 @@ def test_accuracy_on_held_out_labels(spark, medium_warehouse):
 
     assert np.mean([(row.junk_risk > 0.5) == (row.quality == 0) for row in rows]) >= 0.97
     assert np.mean([row.kept for row in rows if row.quality and not row.toxic]) >= 0.95
-    assert np.mean([row.toxic_risk > 0.5 for row in rows if row.toxic]) >= 0.5
+    assert np.mean([row.toxic_risk > 0.5 for row in rows if row.toxic]) >= 0.7
+
+
+def test_unseen_forms_of_an_insult_count_and_a_stray_one_in_a_long_text_does_not(spark):
+    def insulting(seed, words, endings):
+        # The insults are made up for the test.
+        return " ".join([prose(seed, words), *(f"grx{ending}" for ending in endings)])
+
+    texts = [prose(seed, 100) for seed in range(60)]
+    texts += [insulting(seed, 97, range(3 * seed, 3 * seed + 3)) for seed in range(60, 80)]
+    labels = spark.createDataFrame([(number, 1, int(number >= 60)) for number in range(80)], SCHEMAS["labels"])
+    classifier = fit_quality_classifier(documents(spark, enumerate(texts)), labels)
+
+    unseen = [insulting(90, 97, ["ling", "ish", "ery"]), insulting(91, 20_000, ["ish"] * 600)]
+    _, toxic = classifier.log_odds(pa.array([*unseen, insulting(92, 20_000, [180]), prose(93, 100)]))
+    assert list(toxic > 0) == [True, True, False, False]
 
 
 def test_odd_documents_and_labels(spark):
