@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgersift.llm.arrays import GOLDEN, owners_of, ranges
+from ledgersift.llm.arrays import GOLDEN, owners_of, ranges, runs
 from ledgersift.llm.words import hashed_words
 
 # An item is embedded in the largest of these windows that it fills. The embedding's error grows with the
@@ -31,6 +31,7 @@ SAMPLES_PER_WALK = 8
 _TRIALS = 2_000
 _WINDOWS_AT_ONCE = 256
 _PAIR_BITS = 22
+_BITS_PER_SEGMENT = 1_024
 _SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 
 
@@ -116,14 +117,17 @@ class ItemIndex:
         self._shift = length * part // parts
         starts, sizes = self._offsets[self._item_of] + self._shift, length * (part + 1) // parts - self._shift
 
-        # Bit b of an entry says that a word pair with this hash occurs in an item of table b, modulo 8.
-        self._known_pairs, self._tables = np.zeros(1 << _PAIR_BITS, np.uint8), []
+        # Bit b of an entry says that two or three words with this hash occur in an item of table b, modulo 8.
+        self._known_pairs, self._known_triples = np.zeros((2, 1 << _PAIR_BITS), np.uint8)
+        self._tables = []
         windows, pairs = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, sizes, "right") - 1], _pairs(self._words)
         for number, size in enumerate(np.unique(windows).tolist()):
             segments = np.flatnonzero(windows == size)
-            self._known_pairs[pairs[ranges(starts[segments], sizes[segments] - 1)]] |= 1 << number % 8
+            own_pairs = pairs[ranges(starts[segments], sizes[segments] - 1)]
+            self._known_pairs[own_pairs] |= 1 << number % 8
+            self._known_triples[_triples(pairs, ranges(starts[segments], sizes[segments] - 2))] |= 1 << number % 8
             embedded = self._words[starts[segments, None] + np.arange(size)]
-            self._tables.append(_KeyTable(segments, embedded, sizes[segments], max_edit_share, recall))
+            self._tables.append(_KeyTable(segments, embedded, sizes[segments], own_pairs, max_edit_share, recall))
 
     def matches(self, block: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """Yield `(text, item, edits, end)` for the closest match of each item that a text holds."""
@@ -134,7 +138,7 @@ class ItemIndex:
             length = len(wanted)
             first = max(cell * length - 2 * allowed, 0)
             around = words[offsets[text] : offsets[text + 1]][first : (cell + 2) * length + 2 * allowed].tolist()
-            # Each word of the item that is absent costs an edit, which rules out most chance collisions.
+            # Each word of the item that is absent costs an edit, which is quicker to count than the distance.
             if len(set(wanted).difference(around)) > allowed:
                 continue
             edits, end = closest_match(wanted, around)
@@ -145,16 +149,18 @@ class ItemIndex:
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
         """The `(text, item, cell)` whose keys collide. The item would begin in that cell of its own length."""
         owners, found = owners_of(np.diff(offsets)), set()
-        known = self._known_pairs[_pairs(words)]
+        pairs = _pairs(words)
+        known = self._known_pairs[pairs]
         marked = np.flatnonzero(known)
         marked = marked[owners[marked] == owners[marked + 1]]
+        marks = known[marked], self._known_triples[_triples(pairs, marked)]
         for number, table in enumerate(self._tables):
-            hopeful = table.hopeful_starts(marked[known[marked] >> number % 8 & 1 == 1], owners, offsets)
+            hopeful = table.hopeful_starts(*(marked[bits >> number % 8 & 1 == 1] for bits in marks), owners, offsets)
             for begin in range(0, len(hopeful), _WINDOWS_AT_ONCE):
                 starts = hopeful[begin : begin + _WINDOWS_AT_ONCE]
                 places = starts[:, None] + np.arange(table.size)
                 windows = words.take(places, mode="clip") * (places < offsets[owners[starts] + 1, None])
-                window, segment = table.collisions(windows)
+                window, segment = table.collisions(windows, starts, pairs)
                 text, item = owners[starts[window]], self._item_of[segment]
                 cell = (starts[window] - offsets[text] - self._shift[segment]) // self._lengths[item]
                 found.update(zip(text.tolist(), item.tolist(), cell.tolist()))
@@ -164,35 +170,58 @@ class ItemIndex:
 class _KeyTable:
     """The sorted keys of the segments that share a window size."""
 
-    def __init__(self, segments: np.ndarray, windows: np.ndarray, lengths: np.ndarray, share: float, recall: float):
+    def __init__(
+        self,
+        segments: np.ndarray,
+        windows: np.ndarray,
+        lengths: np.ndarray,
+        pairs: np.ndarray,
+        share: float,
+        recall: float,
+    ):
         edits = _edits_allowed(lengths, share)
-        self.size = windows.shape[1]
-        self._reach, self._least_pairs = (lengths + edits).max(), (lengths - 1 - 2 * edits).min()
+        self.size, self._segments, self._reach = windows.shape[1], segments, (lengths + edits).max()
+        self._least_pairs, self._least_triples = (lengths - 1 - 2 * edits).min(), (lengths - 2 - 3 * edits).min()
+        self._pair_sets = np.zeros((len(segments), _BITS_PER_SEGMENT // 8), np.uint8)
+        byte, bit = _place_in_set(pairs)
+        np.bitwise_or.at(self._pair_sets, (owners_of(lengths - 1), byte), bit)
+
         self._walks = walks_for(self.size, int(edits.max()), recall)
         batches = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
         keys = np.vstack([self._walks.keys(batch) for batch in batches])
         order = np.argsort(keys, axis=None)
-        self._keys, self._segments = keys.ravel()[order], segments[order // keys.shape[1]].astype(np.int32)
+        self._keys, self._rows = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
-    def hopeful_starts(self, marked: np.ndarray, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The windows worth embedding, given the places of the word pairs that some segment has.
+    def hopeful_starts(
+        self, pair_places: np.ndarray, triple_places: np.ndarray, owners: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """The windows worth embedding, given the places of the word pairs and triples that some segment has.
 
-        An edit destroys at most two pairs, so a match keeps `_least_pairs` of them within `_reach` words
-        of its start. The windows that this rules out cannot be a match.
+        An edit destroys at most two pairs and three triples, so a match keeps `_least_pairs` and `_least_triples`
+        of them within `_reach` words of its start. The windows that this rules out cannot be a match.
         """
-        lasts = marked[self._least_pairs - 1 :]
-        firsts, previous = marked[: len(lasts)], np.append(-1, marked)[: len(lasts)]
+        lasts = pair_places[self._least_pairs - 1 :]
+        firsts, previous = pair_places[: len(lasts)], np.append(-1, pair_places)[: len(lasts)]
         earliest = np.maximum.reduce([lasts + 2 - self._reach, previous + 1, offsets[owners[lasts]]])
-        return ranges(earliest, np.maximum(firsts + 1 - earliest, 0))
+        starts = ranges(earliest, np.maximum(firsts + 1 - earliest, 0))
+        triples = np.searchsorted(triple_places, starts + self._reach - 2) - np.searchsorted(triple_places, starts)
+        return starts[triples >= self._least_triples]
+
+    def collisions(self, windows: np.ndarray, starts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window and segment that have a key in common. The windows begin at `starts` in the word `pairs`.
 
-    def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a window and a segment that have a key in common."""
+        Keys of everyday words collide by chance, so the window must also be near enough pairs of that very segment.
+        """
         keys = self._walks.keys(windows)
         firsts = np.searchsorted(self._keys, keys)
         window, _ = hits = np.nonzero(self._keys.take(firsts, mode="clip") == keys)
         counts = np.searchsorted(self._keys, keys[hits], "right") - firsts[hits]
-        pairs = np.repeat(window, counts) << 32 | self._segments[ranges(firsts[hits], counts)]
-        return np.divmod(np.unique(pairs), 1 << 32)
+        met = np.sort(np.repeat(window, counts) << 32 | self._rows[ranges(firsts[hits], counts)])
+        window, row = np.divmod(met[runs(met)[0]], 1 << 32)
+
+        nearby = _place_in_set(pairs.take(starts + np.arange(self._reach - 1)[:, None], mode="clip"))
+        shared = sum(self._pair_sets[row, byte[window]] & bit[window] > 0 for byte, bit in zip(*nearby))
+        return window[shared >= self._least_pairs], self._segments[row[shared >= self._least_pairs]]
 
 
 def _edits_allowed(lengths: np.ndarray, share: float) -> np.ndarray:
@@ -203,6 +232,15 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return (words[:-1] * GOLDEN + words[1:] >> 64 - _PAIR_BITS).view(np.int64)
 
 
+def _triples(pairs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    joined = pairs[places] << _PAIR_BITS | pairs.take(places + 1, mode="clip")
+    return (joined.view(np.uint64) * GOLDEN >> 64 - _PAIR_BITS).view(np.int64)
+
+
+def _place_in_set(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs % _BITS_PER_SEGMENT // 8, (1 << pairs % 8).astype(np.uint8)
+
+
 def _edited(words: list[int], within: int, edits: int, random: np.random.Generator) -> list[int]:
     """`words` after replacing, inserting or deleting at so many of the first `within` places."""
     for place in sorted(random.choice(within, edits, replace=False), reverse=True):

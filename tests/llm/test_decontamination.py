@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgersift.llm.cgk import ItemIndex, closest_match
+from ledgersift.llm.cgk import ItemIndex, closest_match, plain_words
 from ledgersift.llm.decontamination import Decontaminator
 from ledgersift.llm.queries import benchmark_contamination
 from ledgersift.llm.tables import SCHEMAS, read_table
@@ -57,6 +57,27 @@ def test_passages_with_the_most_edits_allowed_reach_the_recall(shortest, longest
             assert edits <= len(items[item]) // 5 and (edits, end) == edit_matrix(items[item], texts[text])
 
 
+def test_many_items_of_everyday_words_leave_few_passages_to_verify():
+    chance, vocabulary = random.Random(0), words(0, 2_000)
+    shares = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+    items, texts = (
+        [" ".join(chance.choices(vocabulary, shares, k=size)) for _ in range(count)]
+        for count, size in ((4_000, 30), (50, 500))
+    )
+    index = ItemIndex(pa.array(items), max_edit_share=0.2, recall=0.99, min_words=5)
+    block = pa.array(f"{text} {item}" for text, item in zip(texts, items))
+    assert sorted(index.matches(block)) == [(number, number, 0, 530) for number in range(50)]
+    assert len(index._candidates(*plain_words(block))) <= 3 * len(texts)
+
+
+@pytest.mark.parametrize("share", [0, 0.2, 0.3])
+def test_a_text_that_is_just_a_short_item_is_found(share):
+    items = [prose(size, size) for size in range(2, 12)]
+    index = ItemIndex(pa.array(items), max_edit_share=share, recall=0.9, min_words=2)
+    for number, item in enumerate(items):
+        assert (0, number, 0, number + 2) in index.matches(pa.array([item]))
+
+
 @pytest.mark.parametrize("shard_bytes", [Decontaminator.shard_bytes, 6_000])
 def test_reports_on_odd_documents_and_items(spark, shard_bytes):
     first, second, long, unspaced = prose(1, 20), prose(2, 40), prose(3, 2_000), "春夏秋冬東西南北"
