@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.columns import computed_once
+from ledgersift.operators.joins import join_on
 from ledgersift.operators.series import Series
 from ledgersift.workspace import materialize, release
 
 # Two independent sums tell prefixes apart, also among many billions.
 _SUMS = ("first_sum", "second_sum")
+_TURN = ("conv_id", "turn", "digest")
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class ChatFormat:
 
     Turns are ordered by `turn`, nulls first, and tied turns by a hash of their content. Only that order
     is compared, not the numbers. Of equal conversations, the one with the smallest id stays. A row of the
-    result holds `part_turns` consecutive turn numbers, so no task has to hold a huge conversation whole.
+    result holds at most `part_turns` turns, however they are numbered, so no task holds a huge conversation whole.
 
     A null text is empty and a null role is `unknown_role`. Repeated rows count once. Rows without a `conv_id`
     belong to no conversation and are left out. A marker within a role or text is defused by a space after
@@ -38,27 +40,35 @@ class ChatFormat:
     part_turns: int = 4_096
 
     def render(self, conversations: DataFrame) -> DataFrame:
-        """One row per kept conversation and `part`, which is 0 for turn numbers below `part_turns`.
+        """One row per kept conversation and `part`, which is 0 for its first `part_turns` turns.
 
         Returns `conv_id`, `part`, `copies` (the equal conversations that it stands for), `n_turns`, `text`,
         and `trained_spans`: the code points of what `trained_role` says, end markers included.
         """
         turns = conversations.where(F.isnotnull("conv_id")).select(
             "conv_id",
-            F.expr(f"coalesce(turn div {self.part_turns}, 0)").alias("part"),
             "turn",
             F.coalesce("role", F.lit(self.unknown_role)).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
         )
         turns = turns.withColumn("digest", F.md5(F.concat(F.md5("role"), F.md5("text"))))
-        outline = materialize(turns.drop("role", "text").distinct())
-        kept = materialize(outline.select("conv_id", "part").distinct().join(_maximal(outline), "conv_id"))
-        release(outline)
+        outline = materialize(turns.select(*_TURN).distinct())
+        prefixes = materialize(_prefixes(outline).withColumn("part", F.expr(f"position div {self.part_turns}")))
+        openings = prefixes.where(F.col("position") % self.part_turns == 0).select("conv_id", "part")
+        kept = materialize(openings.join(_maximal(prefixes), "conv_id"))
+        turns = self._with_parts(turns, prefixes)
+        release(outline, prefixes)
 
         content = F.struct("turn", "digest", *(self._defused(name).alias(name) for name in ("role", "text")))
         parts = turns.join(kept, ["conv_id", "part"]).groupBy("conv_id", "part", "copies")
         return self._as_text(parts.agg(F.sort_array(F.collect_set(content)).alias("turns")))
 
+    def _with_parts(self, turns: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """A turn's number mostly tells its part. Joining only the exceptions spares the texts a shuffle."""
+        by_number = F.expr(f"coalesce(turn div {self.part_turns}, 0)")
+        exceptions = materialize(prefixes.where(F.col("part") != by_number).select(*_TURN, "part"))
+        return join_on(turns, exceptions, _TURN, "left").withColumn("part", F.coalesce("part", by_number))
+
     def _defused(self, name: str) -> Column:
         value = F.col(name)
         for marker in (self.turn_start, self.turn_end):
@@ -91,14 +101,17 @@ class ChatFormat:
         )
 
 
-def _maximal(outline: DataFrame) -> DataFrame:
-    """The `conv_id` and `copies` of the conversations that no other continues."""
+def _prefixes(outline: DataFrame) -> DataFrame:
+    """Each turn with its `position` among `n_turns`, and the sums of the prefix that it ends."""
     scattered = outline.withColumn("lot", F.xxhash64("turn", "digest"))
     numbered = Series.of(scattered, ["conv_id"], ["turn", "digest", "lot"]).with_position("position", "n_turns")
     terms = {name: F.xxhash64(F.lit(name), "position", "digest").cast("decimal(20, 0)") for name in _SUMS}
     prefixes = numbered.with_sums(terms).to_frame()
-    prefixes = prefixes.withColumns({name: F.col(name) + term for name, term in terms.items()})
+    return prefixes.withColumns({name: F.col(name) + term for name, term in terms.items()}).drop("lot")
 
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """The `conv_id` and `copies` of the conversations that no other continues."""
     is_whole = F.col("position") == F.col("n_turns") - 1
     wholes = prefixes.where(is_whole).groupBy(*_SUMS)
     wholes = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))

@@ -1,12 +1,16 @@
 """Collapsing and rendering conversations. All turns are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
+import pytest
+
 from ledgersift.llm.chat import ChatFormat
 from ledgersift.llm.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import prose, with_clashing_columns
+from tests.settings import NO_BROADCASTS, changed_settings
 
 
 def conversations(spark, rows):
@@ -56,5 +60,20 @@ def test_a_huge_conversation_comes_in_parts_and_still_absorbs_its_snapshots(spar
     assert "".join(row.text for row in parts[:3]) == chat_ml(turns)
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_parts_have_the_same_size_however_the_turns_are_numbered(spark, settings):
+    numberings = [[None] * 25, [7] * 25, range(1, 26), range(-12, 13), range(10**12, 10**12 + 25_000, 1_000)]
+    rows = [
+        (key, turn, "user", f"{key}-{place}") for key, turns in enumerate(numberings) for place, turn in enumerate(turns)
+    ]
+    with changed_settings(spark, settings):
+        parts = sorted(ChatFormat(part_turns=10).render(conversations(spark, rows + rows[::3])).collect())
+
+    sizes = list(enumerate([10, 10, 5]))
+    assert [row[:4] for row in parts] == [(key, part, 1, size) for key in range(5) for part, size in sizes]
+    said, logged = re.findall(r"\d+-\d+", "".join(row.text for row in parts)), [text for *_, text in rows]
+    assert sorted(said[:50]) == sorted(logged[:50]) and said[50:] == logged[50:]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert ChatFormat().render(conversations(spark, [])).collect() == []
