@@ -13,15 +13,26 @@ from ledgersift.workspace import materialize
 # 2^14 registers count distinct accounts with a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+# With this size, a KLL sketch misses a rank by under 1/20,000 of its rows in 99 of 100 cases.
+QUANTILE_SKETCH_SIZE = 65_535
+MERGE_LANES = 1_024
+
 
 def amount_quantiles(
-    transactions: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999), accuracy: int = 10_000
+    transactions: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999), sketch_size: int = QUANTILE_SKETCH_SIZE
 ) -> DataFrame:
-    """Amount quantiles per transaction type and `overall`, each off by at most 1 / `accuracy` in rank."""
-    groups = transactions.rollup("transaction_type").agg(
+    """Amount quantiles per transaction type and `overall`. Those of up to `sketch_size` amounts are exact.
+
+    Each amount enters one sketch of its input split. These are merged first within `MERGE_LANES` lanes and
+    then across them, so that of a million splits no task merges many more than a thousand per type.
+    """
+    in_lanes = transactions.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("transaction_type", "lane")
+    lanes = in_lanes.agg(F.kll_sketch_agg_double("amount", sketch_size).alias("sketch"))
+    merged, shares = F.kll_merge_agg_double("sketch", sketch_size), [permille / 1000 for permille in permilles]
+    groups = lanes.rollup("transaction_type").agg(
         (F.grouping("transaction_type") == 1).alias("overall"),
-        F.count("*").alias("txn_count"),
-        F.percentile_approx("amount", [permille / 1000 for permille in permilles], accuracy).alias("amounts"),
+        F.kll_sketch_get_n_double(merged).alias("txn_count"),
+        F.kll_sketch_get_quantile_double(merged, F.lit(shares)).alias("amounts"),
     )
     each = groups.select("*", F.posexplode(F.lit(list(permilles))).alias("place", "permille"))
     amount = F.get("amounts", "place").alias("amount")

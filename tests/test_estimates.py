@@ -10,6 +10,7 @@ from ledgersift.plans import estimates
 from ledgersift.plans.inputs import transactions
 from ledgersift.plans.inputs_sql import FLAGGED, TRANSACTIONS
 from ledgersift.plans.review import audit_sample
+from ledgersift.transactions import sketches
 from ledgersift.transactions.triage import draw_for_audit
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -40,6 +41,20 @@ def test_quantiles(spark, warehouse):
         assert _rank_error(groups[overall, kind], amount, permille / 1000) <= count / 10_000 + 1
 
 
+def test_quantiles_of_more_amounts_than_a_sketch_holds_and_more_splits_than_lanes(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_LANES", 3)
+    size = 3_000_000
+    # The amounts are 0 to size - 1 in scrambled order, and the multiples of 3 have a null type.
+    amounts = spark.range(size, numPartitions=16).selectExpr(f"double(id * 1000003 % {size}) AS amount")
+    typed = amounts.selectExpr("amount", "if(amount % 3 = 0, NULL, 'Purchase') AS transaction_type")
+    rows = rows_of(sketches.amount_quantiles(typed))
+
+    counts = {(True, None): size, (False, None): size // 3, (False, "Purchase"): 2 * size // 3}
+    assert Counter(row[:2] for row in rows) == dict.fromkeys(counts, 4)
+    for overall, kind, permille, count, amount in rows:
+        assert count == counts[overall, kind] and abs(amount / size - permille / 1000) <= 1 / 10_000
+
+
 def test_fences(spark, warehouse):
     accounts = {key: values for key, values in _sorted_amounts(warehouse, "account_id").items() if len(values) >= 11}
     rows = rows_of(estimates.approx_account_fences(spark, warehouse))
