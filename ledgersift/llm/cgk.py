@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgersift.llm.arrays import GOLDEN, owners_of, ranges, runs
+from ledgersift.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, runs
 from ledgersift.llm.words import hashed_words
 
 # An item is embedded in the largest of these windows that it fills. The embedding's error grows with the
@@ -100,6 +100,8 @@ def closest_match(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
         rises, falls = (shrank << 1 | ~(level | grew << 1)) & mask, grew << 1 & level & mask
         if distance < best[0]:
             best = distance, end
+            if not distance:
+                break
     return best
 
 
@@ -117,15 +119,15 @@ class ItemIndex:
         self._shift = length * part // parts
         starts, sizes = self._offsets[self._item_of] + self._shift, length * (part + 1) // parts - self._shift
 
-        # Bit b of an entry says that two or three words with this hash occur in an item of table b, modulo 8.
-        self._known_pairs, self._known_triples = np.zeros((2, 1 << _PAIR_BITS), np.uint8)
+        # Bit b of an entry says that two or three words with this hash occur in an item of table b.
+        self._known_pairs, self._known_triples = np.zeros((2, 1 << _PAIR_BITS), np.uint16)
         self._tables = []
         windows, pairs = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, sizes, "right") - 1], _pairs(self._words)
         for number, size in enumerate(np.unique(windows).tolist()):
             segments = np.flatnonzero(windows == size)
             own_pairs = pairs[ranges(starts[segments], sizes[segments] - 1)]
-            self._known_pairs[own_pairs] |= 1 << number % 8
-            self._known_triples[_triples(pairs, ranges(starts[segments], sizes[segments] - 2))] |= 1 << number % 8
+            self._known_pairs[own_pairs] |= 1 << number
+            self._known_triples[_triples(pairs, ranges(starts[segments], sizes[segments] - 2))] |= 1 << number
             embedded = self._words[starts[segments, None] + np.arange(size)]
             self._tables.append(_KeyTable(segments, embedded, sizes[segments], own_pairs, max_edit_share, recall))
 
@@ -155,7 +157,7 @@ class ItemIndex:
         marked = marked[owners[marked] == owners[marked + 1]]
         marks = known[marked], self._known_triples[_triples(pairs, marked)]
         for number, table in enumerate(self._tables):
-            hopeful = table.hopeful_starts(*(marked[bits >> number % 8 & 1 == 1] for bits in marks), owners, offsets)
+            hopeful = table.hopeful_starts(*(marked[bits >> number & 1 == 1] for bits in marks), owners, offsets)
             for begin in range(0, len(hopeful), _WINDOWS_AT_ONCE):
                 starts = hopeful[begin : begin + _WINDOWS_AT_ONCE]
                 places = starts[:, None] + np.arange(table.size)
@@ -168,7 +170,7 @@ class ItemIndex:
 
 
 class _KeyTable:
-    """The sorted keys of the segments that share a window size."""
+    """The sorted keys of the segments that share a window size, in slots that their leading bits address."""
 
     def __init__(
         self,
@@ -191,6 +193,9 @@ class _KeyTable:
         keys = np.vstack([self._walks.keys(batch) for batch in batches])
         order = np.argsort(keys, axis=None)
         self._keys, self._rows = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
+        self._slot_bits = keys.size.bit_length()
+        filling = np.bincount(self._slots(self._keys), minlength=1 << self._slot_bits)
+        self._slot_offsets = offsets_of(filling).astype(np.int32)
 
     def hopeful_starts(
         self, pair_places: np.ndarray, triple_places: np.ndarray, owners: np.ndarray, offsets: np.ndarray
@@ -212,17 +217,22 @@ class _KeyTable:
 
         Keys of everyday words collide by chance, so the window must also be near enough pairs of that very segment.
         """
-        keys = self._walks.keys(windows)
-        firsts = np.searchsorted(self._keys, keys)
-        window, _ = hits = np.nonzero(self._keys.take(firsts, mode="clip") == keys)
-        counts = np.searchsorted(self._keys, keys[hits], "right") - firsts[hits]
-        met = np.sort(np.repeat(window, counts) << 32 | self._rows[ranges(firsts[hits], counts)])
+        keys = self._walks.keys(windows).ravel("F")
+        slots = self._slots(keys)
+        firsts = self._slot_offsets[slots]
+        counts = self._slot_offsets[slots + 1] - firsts
+        asked, stored = owners_of(counts), ranges(firsts, counts)
+        is_equal = keys[asked] == self._keys[stored]
+        met = np.sort(asked[is_equal] % len(windows) << 32 | self._rows[stored[is_equal]])
         window, row = np.divmod(met[runs(met)[0]], 1 << 32)
 
         nearby = _place_in_set(pairs.take(starts + np.arange(self._reach - 1)[:, None], mode="clip"))
         shared = sum(self._pair_sets[row, byte[window]] & bit[window] > 0 for byte, bit in zip(*nearby))
         return window[shared >= self._least_pairs], self._segments[row[shared >= self._least_pairs]]
 
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> 64 - self._slot_bits).view(np.int64)
+
 
 def _edits_allowed(lengths: np.ndarray, share: float) -> np.ndarray:
     return np.floor(np.round(lengths * share, 9)).astype(np.int64)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgersift.llm.cgk import ItemIndex, closest_match, plain_words
+from ledgersift.llm.cgk import ItemIndex, Walks, closest_match, plain_words
 from ledgersift.llm.decontamination import Decontaminator
 from ledgersift.llm.queries import benchmark_contamination
 from ledgersift.llm.tables import SCHEMAS, read_table
@@ -70,6 +70,13 @@ def test_many_items_of_everyday_words_leave_few_passages_to_verify():
     assert len(index._candidates(*plain_words(block))) <= 3 * len(texts)
 
 
+def test_the_word_pairs_of_long_items_do_not_get_windows_embedded_for_short_ones(monkeypatch):
+    items = [[f"w{size}x{place}" for place in range(size)] for size in range(5, 65)]
+    index = ItemIndex(pa.array(map(" ".join, items)), max_edit_share=0.2, recall=0.99, min_words=5)
+    monkeypatch.setattr(Walks, "keys", lambda *_: pytest.fail("No window of these texts can be a match."))
+    assert list(index.matches(pa.array(" ".join(item[:6]) for item in items if len(item) >= 15))) == []
+
+
 @pytest.mark.parametrize("share", [0, 0.2, 0.3])
 def test_a_text_that_is_just_a_short_item_is_found(share):
     items = [prose(size, size) for size in range(2, 12)]
