@@ -63,9 +63,7 @@ def test_a_huge_conversation_comes_in_parts_and_still_absorbs_its_snapshots(spar
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
 def test_parts_have_the_same_size_however_the_turns_are_numbered(spark, settings):
     numberings = [[None] * 25, [7] * 25, range(1, 26), range(-12, 13), range(10**12, 10**12 + 25_000, 1_000)]
-    rows = [
-        (key, turn, "user", f"{key}-{place}") for key, turns in enumerate(numberings) for place, turn in enumerate(turns)
-    ]
+    rows = [(key, turn, "user", f"{key}-{at}") for key, turns in enumerate(numberings) for at, turn in enumerate(turns)]
     with changed_settings(spark, settings):
         parts = sorted(ChatFormat(part_turns=10).render(conversations(spark, rows + rows[::3])).collect())
 
