@@ -4,9 +4,13 @@ A token with a digit is a variable field. The tree sorts lines into leaves by th
 and then by their leading tokens. Within a leaf, a token that few of the lines have at its position is
 a variable field too. Counting, in place of the usual line-by-line merging, makes the templates
 independent of the order of the lines, and lets a large leaf be spread over the cluster.
+
+That finds the templates which dominate their leaf. The other lines are counted again without them and
+sorted further down the tree, until nothing new recurs. So a leaf can hold any number of templates.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +38,11 @@ class TemplateTree:
     is. So must a line of nothing but numbered tokens. With `keep_first`, the first text that has a
     template keeps those lines, so that the corpus loses no content altogether.
 
+    For the lines that this leaves without a recurring template, no share of the leaf is asked. Of its tokens
+    that `min_documents` of them have, a line takes as many as must be fixed: the first, the last, the rarest
+    and the commonest. Lines of `min_documents` texts that agree on such a branch have a template, whose
+    fields are the places where they differ. The rest is counted again until no branch recurs.
+
     Lines end at line feeds, and blank lines always stay. Copies of a text count once and are treated
     alike, so repeated rows do not make their own lines recur. A null text stays null and a text that
     loses all its lines becomes empty. Ids may be null or repeat; null comes first. Texts and lines of any
@@ -86,7 +95,9 @@ class TemplateTree:
 
     def _recurring(self, lines: DataFrame) -> DataFrame:
         totals = F.count_distinct("text_hash").alias("texts"), F.count("*").alias("lines"), F.min("doc").alias("first")
-        return lines.groupBy("template_id").agg(*totals).where(F.col("texts") >= self.min_documents)
+        counted = lines.groupBy("template_id").agg(*totals, F.bool_or("on_branch").alias("on_branch"))
+        # A branch recurs even if most of its lines count for a closer template.
+        return counted.where(F.col("on_branch") | (F.col("texts") >= self.min_documents)).drop("on_branch")
 
     def _parse(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The shapes with their templates, and the lines with their `template_id`, of leaves that are busy enough."""
@@ -109,14 +120,21 @@ class TemplateTree:
         busy = attach(shapes, leaves.where(is_busy), ["leaf"], "shapes", where=is_busy)
         spelled = materialize(_with_tokens(busy, corpus))
 
-        templates = materialize(self._generalize(spelled))
-        placed = attach(lines, templates.drop("template"), _SHAPE, "copies", where=F.col("copies").isNotNull())
-        placed = materialize(placed.select("doc", "text_hash", "line_no", "template_id"))
-        release(lines, shapes, spelled)
+        dominant, first_placed = _place(lines, self._generalize(spelled))
+        release(lines, shapes)
+        branches = self._recurring_branches(self._unsettled(spelled, first_placed))
+        release(spelled)
+        if not branches:
+            return dominant, first_placed
+
+        both = dominant.join(_branch_templates(reduce(DataFrame.union, branches)), _SHAPE, "left")
+        chosen = F.coalesce("closest", "template").alias("template"), F.isnotnull("closest").alias("on_branch")
+        templates, placed = _place(first_placed, both.select(*_SHAPE, "copies", *chosen))
+        release(dominant, first_placed, *branches)
         return templates, placed
 
     def _generalize(self, shapes: DataFrame) -> DataFrame:
-        """Give every shape its template."""
+        """Give every shape its template by the tokens that dominate its leaf."""
         fields = shapes.select(*_SHAPE, "texts", "leaf_texts", F.posexplode("tokens").alias("position", "token"))
         fields = fields.withColumn("field", F.xxhash64("leaf", "position", "token"))
         enough = F.greatest(F.lit(self.min_documents), self.fixed_share * F.max("leaf_texts"))
@@ -131,10 +149,78 @@ class TemplateTree:
             F.transform("fixed", lambda position: F.struct(position.alias("at"), tokens[position].alias("token"))),
             F.transform(variable, lambda position: F.struct(position.alias("at"), F.lit(WILDCARD).alias("token"))),
         )
-        is_similar = F.array_size("fixed") >= F.greatest(F.lit(self.depth + 2), self.similarity * F.size(tokens))
+        is_similar = F.array_size("fixed") >= self._least_fixed(tokens)
         template = F.array_join(F.when(is_similar, F.sort_array(parts)["token"]).otherwise(tokens), " ")
         named = shapes.join(positions, _SHAPE, "left").select(*_SHAPE, "copies", template.alias("template"))
-        return named.withColumn("template_id", F.unhex(F.md5("template")))
+        return named.withColumn("on_branch", F.lit(False))
+
+    def _least_fixed(self, tokens: Column) -> Column:
+        return F.greatest(F.lit(self.depth + 2), F.ceil(self.similarity * F.size(tokens)).cast("int"))
+
+    def _unsettled(self, shapes: DataFrame, lines: DataFrame) -> DataFrame:
+        """The shapes with words but no recurring template, and their `holders`: fewer than `min_documents` texts."""
+        left = attach(lines, self._recurring(lines), ["template_id"], "lines", where=F.col("lines").isNull())
+        holders = left.groupBy(*_SHAPE).agg(F.collect_set("text_hash").alias("holders"))
+        worded = shapes.where(~F.col("tokens")[0].rlike("[0-9]"))
+        return worded.select(*_SHAPE, "tokens").join(holders, _SHAPE)
+
+    def _recurring_branches(self, shapes: DataFrame) -> list[DataFrame]:
+        """For each count that finds any, the shapes on each recurring `branch`. The next count is without them."""
+        found, left = [], materialize(shapes)
+        while True:
+            branched = materialize(self._with_branches(left))
+            members = branched.select(*_SHAPE, "tokens", "holders", F.explode("branches").alias("branch"))
+            totals = F.count_distinct("holder").alias("texts"), F.count("*").alias("weight")
+            counted = members.select("branch", F.explode("holders").alias("holder")).groupBy("branch").agg(*totals)
+            recurs = F.col("texts") >= self.min_documents
+            recurring = materialize(counted.where(recurs))
+            if recurring.isEmpty():
+                release(left, branched, recurring)
+                return found
+            settled = attach(members.drop("holders"), recurring, ["branch"], "weight", where=recurs)
+            found.append(materialize(settled.drop("texts", "weight")))
+            previous, left = left, materialize(branched.drop("branches").join(found[-1], _SHAPE, "left_anti"))
+            release(previous, branched, recurring)
+
+    def _with_branches(self, shapes: DataFrame) -> DataFrame:
+        """The shapes that have enough common tokens for a template, with the hashes of their `branches`."""
+        fields = shapes.select(*_SHAPE, F.size("holders").alias("texts"), F.posexplode("tokens").alias("at", "token"))
+        fields = fields.where(F.col("at") >= self.depth).withColumn("field", F.xxhash64("leaf", "at", "token"))
+        counted = fields.groupBy("field").agg(F.sum("texts").alias("support"))
+        is_common = F.col("support") >= self.min_documents
+        fields = attach(fields.drop("texts", "token"), counted.where(is_common), ["field"], "support", where=is_common)
+        orders = fields.groupBy(*_SHAPE).agg(
+            F.sort_array(F.collect_list(F.struct("at", "field")))["field"].alias("by_position"),
+            F.sort_array(F.collect_list(F.struct("support", "at", "field")))["field"].alias("by_support"),
+        )
+
+        needed = self._least_fixed(F.col("tokens")) - self.depth
+        ends = [F.slice(order, start, needed) for order in ("by_position", "by_support") for start in (1, -needed)]
+        branches = F.array_distinct(F.array(*(F.xxhash64(F.sort_array(end)) for end in ends)))
+        hopeful = shapes.join(orders, _SHAPE).where(F.size("by_position") >= needed)
+        return hopeful.select(*shapes.columns, branches.alias("branches"))
+
+
+def _branch_templates(members: DataFrame) -> DataFrame:
+    """For each shape, the `closest` template of its branches, which is the one with the fewest fields."""
+    fields = members.select("branch", F.posexplode("tokens").alias("at", "token"))
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    places = fields.groupBy("branch", "at").agg(agreed.alias("token"), F.count("*").alias("shapes"))
+    templates = places.groupBy("branch").agg(
+        F.count_if(F.col("token") == WILDCARD).alias("fields"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("at", "token")))["token"], " ").alias("template"),
+        F.max("shapes").alias("shapes"),
+    )
+    offered = attach(members.select(*_SHAPE, "branch"), templates, ["branch"], "shapes")
+    return offered.groupBy(*_SHAPE).agg(F.min(F.struct("fields", "template"))["template"].alias("closest"))
+
+
+def _place(lines: DataFrame, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store `shapes` and those of `lines` that have one of them, both with the id of the shape's template."""
+    shapes = materialize(shapes.withColumn("template_id", F.unhex(F.md5("template"))))
+    lines = lines.select("doc", "text_hash", "line_no", *_SHAPE)
+    placed = attach(lines, shapes.drop("template"), _SHAPE, "copies", where=F.col("copies").isNotNull())
+    return shapes, materialize(placed.drop("copies"))
 
 
 def _tokens(line: Column) -> Column:

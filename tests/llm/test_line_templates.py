@@ -1,9 +1,11 @@
 """Line templates on cases worked by hand, and against plain Python."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.llm.line_templates import WILDCARD, TemplateTree
@@ -17,6 +19,24 @@ def shape_of(line):
     return tuple(tokens if set(masked) == {WILDCARD} else masked)
 
 
+def on_recurring_branches(shapes, holders, tree):
+    """Those of the `shapes` of one leaf that this count or a later one finds on a recurring branch."""
+    support = Counter(field for shape in shapes for field in enumerate(shape) for _ in holders[shape])
+    branches = defaultdict(set)
+    for shape in shapes:
+        needed = max(2, math.ceil(tree.similarity * len(shape)) - tree.depth)
+        common = [field for field in list(enumerate(shape))[tree.depth :] if support[field] >= tree.min_documents]
+        if len(common) >= needed:
+            for order in (common, sorted(common, key=support.get)):
+                branches[frozenset(order[:needed])].add(shape)
+                branches[frozenset(order[-needed:])].add(shape)
+    found = set()
+    for members in branches.values():
+        if len(set().union(*map(holders.get, members))) >= tree.min_documents:
+            found |= members
+    return found and found | on_recurring_branches(shapes - found, holders, tree)
+
+
 def brute_force(rows, tree):
     holders, leaves, users = defaultdict(set), defaultdict(list), defaultdict(set)
     for _, text in rows:
@@ -33,9 +53,13 @@ def brute_force(rows, tree):
             is_similar = sum(fixed) >= max(tree.depth + 2, tree.similarity * len(shape))
             templates[shape] = tuple(token if keep or not is_similar else WILDCARD for token, keep in zip(shape, fixed))
             users[templates[shape]] |= holders[shape]
+    recurring = {shape for shape in holders if len(users[templates[shape]]) >= tree.min_documents}
+    for shapes in leaves.values():
+        worded = {shape for shape in shapes if not re.search("[0-9]", "".join(shape))}
+        recurring |= on_recurring_branches(worded - recurring, holders, tree)
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
-        goes = [len(users[templates.get(shape_of(line))]) >= tree.min_documents for line in lines]
+        goes = [shape_of(line) in recurring for line in lines]
         rest = text and "\n".join(line for line, dropped in zip(lines, goes) if not dropped)
         yield doc_id, len(lines), [number for number, dropped in enumerate(goes) if dropped], rest
 
@@ -52,6 +76,42 @@ def test_variable_fields_are_generalized(spark):
     assert_same_rows(TemplateTree().templates(corpus), expected)
 
 
+def name(number):
+    """A made-up name without digits, different for every number."""
+    return "".join(chr(ord("k") + int(digit)) for digit in str(number)).title()
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_template_is_found_beside_a_hot_line(spark, keep_first):
+    lines = [f"Posted by {name(number)} in the forum" for number in range(100)] + ["Posted by staff on our blog"] * 401
+    rows = [(number, f"{line}\n{name(number)}") for number, line in enumerate([*lines, "Posted by someone on a whim"])]
+    cleaned = TemplateTree(keep_first=keep_first).clean_texts(documents(spark, rows))
+    whole = {0, 100, 501} if keep_first else {501}
+    expected = [(number, text if number in whole else name(number)) for number, text in rows]
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("count", [6, 40])
+def test_a_leaf_holds_any_number_of_templates(spark, count):
+    # These log lines are made up for the test. The name stands at any place.
+    messages = [[f"{word}{name(kind)}" for word in ("did", "thing", "at", "place")] for kind in range(count)]
+    messages = [" ".join([*words[: kind % 5], WILDCARD, *words[kind % 5 :]]) for kind, words in enumerate(messages)]
+    rows = [
+        (number, f"2020-01-01 10:00 {messages[number // 10]}".replace(WILDCARD, name(number)))
+        for number in range(10 * count)
+    ]
+    expected = [(f"<*> <*> {message}", 10, 10) for message in messages]
+    assert_same_rows(TemplateTree().templates(documents(spark, rows)), expected)
+
+
+def test_names_may_be_more_common_than_the_words_of_their_templates(spark):
+    # These log lines are made up for the test.
+    messages = [f"{WILDCARD} did{name(kind)} {WILDCARD} at{name(kind)}" for kind in range(30)]
+    lines = [f"1 2 {message}".replace(WILDCARD, name(user)) for message in messages for user in range(6)]
+    found = TemplateTree().clean_texts(documents(spark, enumerate(lines)))
+    assert {row.text for row in found.collect()} == {""}
+
+
 def test_lines_match_plain_python(spark, assert_native):
     chance, tree = random.Random(1), TemplateTree()
 
