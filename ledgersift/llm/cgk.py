@@ -118,6 +118,7 @@ class ItemIndex:
         length, parts = self._lengths[self._item_of], parts[self._item_of]
         self._shift = length * part // parts
         starts, sizes = self._offsets[self._item_of] + self._shift, length * (part + 1) // parts - self._shift
+        self._sizes, self._max_segment_edits = sizes, _edits_allowed(sizes, max_edit_share).tolist()
 
         # Bit b of an entry says that two or three words with this hash occur in an item of table b.
         self._known_pairs, self._known_triples = np.zeros((2, 1 << _PAIR_BITS), np.uint16)
@@ -132,24 +133,40 @@ class ItemIndex:
             self._tables.append(_KeyTable(segments, embedded, sizes[segments], own_pairs, max_edit_share, recall))
 
     def matches(self, block: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """Yield `(text, item, edits, end)` for the closest match of each item that a text holds."""
+        """Yield `(text, item, edits, end)` for the closest match of each item that a text holds whole."""
+        return ((text, item, edits, end) for text, item, is_part, edits, end in self.leaks(block) if not is_part)
+
+    def leaks(self, block: pa.Array) -> Iterator[tuple[int, int, bool, int, int]]:
+        """Yield `(text, item, is_part, edits, end)` for the closest match of each item, or else of a segment of it."""
         words, offsets = plain_words(block)
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, cell in self._candidates(words, offsets):
-            wanted, allowed = self._words[self._offsets[item] : self._offsets[item + 1]].tolist(), self._max_edits[item]
-            length = len(wanted)
+        passages = set()
+        for text, segment, item_cell, segment_cell in self._candidates(words, offsets):
+            item = int(self._item_of[segment])
+            start, length = int(self._offsets[item]), int(self._lengths[item])
+            passages.add((text, item, False, start, length, self._max_edits[item], item_cell))
+            if (size := int(self._sizes[segment])) < length:
+                start += int(self._shift[segment])
+                passages.add((text, item, True, start, size, self._max_segment_edits[segment], segment_cell))
+
+        best: dict[tuple[int, int], tuple[bool, int, int]] = {}
+        for text, item, is_part, start, length, allowed, cell in passages:
+            wanted = self._words[start : start + length].tolist()
             first = max(cell * length - 2 * allowed, 0)
             around = words[offsets[text] : offsets[text + 1]][first : (cell + 2) * length + 2 * allowed].tolist()
-            # Each word of the item that is absent costs an edit, which is quicker to count than the distance.
+            # Each wanted word that is absent costs an edit, which is quicker to count than the distance.
             if len(set(wanted).difference(around)) > allowed:
                 continue
             edits, end = closest_match(wanted, around)
             if edits <= allowed:
-                best[text, item] = min((edits, first + end), best.get((text, item), (length, 0)))
+                match = is_part, edits, first + end
+                best[text, item] = min(match, best.get((text, item), match))
         return ((*pair, *match) for pair, match in best.items())
 
-    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
-        """The `(text, item, cell)` whose keys collide. The item would begin in that cell of its own length."""
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int, int]]:
+        """The `(text, segment, item cell, segment cell)` whose keys collide.
+
+        The item and the segment would each begin in that cell of its own length.
+        """
         owners, found = owners_of(np.diff(offsets)), set()
         pairs = _pairs(words)
         known = self._known_pairs[pairs]
@@ -164,8 +181,9 @@ class ItemIndex:
                 windows = words.take(places, mode="clip") * (places < offsets[owners[starts] + 1, None])
                 window, segment = table.collisions(windows, starts, pairs)
                 text, item = owners[starts[window]], self._item_of[segment]
-                cell = (starts[window] - offsets[text] - self._shift[segment]) // self._lengths[item]
-                found.update(zip(text.tolist(), item.tolist(), cell.tolist()))
+                place = starts[window] - offsets[text]
+                cells = (place - self._shift[segment]) // self._lengths[item], place // self._sizes[segment]
+                found.update(zip(*(column.tolist() for column in (text, segment, *cells))))
         return found
 
 

@@ -30,7 +30,8 @@ class Decontaminator:
     the most edits allowed is found. A shard of the benchmark holds about `shard_bytes` of text.
 
     Each line of an item that has `min_line_words` words is looked for too. That finds a question without
-    its answer, and an item of which line deduplication has removed the middle.
+    its answer, and an item of which line deduplication has removed the middle. An item or line of over 64
+    words is cut into equal segments of at most 64, and each is a match on its own, which finds excerpts.
 
     An item with fewer than `min_words` words, such as a null or empty one, proves nothing and matches nothing.
     Repeated items count once, and an item's id may be null. A null or empty document is clean. Document ids
@@ -51,7 +52,7 @@ class Decontaminator:
     def leaks(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per document and item in it: `doc_id`, `item_id`, and `is_part`, `edits` and `end_word` of the match.
 
-        That is the closest match of the whole item or, if there is none, of one of its lines.
+        That is the closest match of the whole item or, if there is none, of one of its lines or segments.
         """
         return self._search(documents, benchmark).select("doc.doc_id", "item_id", "is_part", "edits", "end_word")
 
@@ -86,9 +87,10 @@ class Decontaminator:
         shared = corpus.sparkSession.sparkContext.broadcast((index, *labels))
 
         def search(block: pa.RecordBatch) -> Columns:
-            item_index, item_ids, is_part = shared.value
-            text, item, edits, end = np.array(list(item_index.matches(block["text"])), np.int64).reshape(-1, 4).T
-            return block["doc"].take(text), item_ids.take(item), is_part[item], edits, end
+            item_index, item_ids, is_line = shared.value
+            found = np.array(list(item_index.leaks(block["text"])), np.int64)
+            text, item, is_segment, edits, end = found.reshape(-1, 5).T
+            return block["doc"].take(text), item_ids.take(item), is_line[item] | (is_segment > 0), edits, end
 
         schema = f"{DOC}, item_id bigint, is_part boolean, edits int, end_word int"
         leaks = materialize(map_blocks(corpus, search, schema, _SEARCH_BYTES))

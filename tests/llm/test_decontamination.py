@@ -118,6 +118,21 @@ def test_a_long_line_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
     assert_same_rows(leaks, [(1, 9, False, 1, 40), (2, 9, True, 0, 12)])
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak(spark):
+    item = [f"w{place}" for place in range(200)]
+    texts = [item, item[:150], words(1, 500) + item[100:120] + ["other"] + item[121:150], item[50:70]]
+    corpus = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = Decontaminator().leaks(corpus, benchmark(spark, [(9, " ".join(item))]))
+    assert_same_rows(leaks, [(0, 9, False, 0, 200), (1, 9, True, 0, 50), (2, 9, True, 1, 550)])
+
+
+def test_an_excerpt_that_spans_a_segment_is_found_wherever_it_begins():
+    item = words(1, 640)
+    index = ItemIndex(pa.array([" ".join(item)]), max_edit_share=0.2, recall=0.99, min_words=5)
+    texts = [" ".join(words(2, start % 90) + item[start : start + 127]) for start in range(640 - 126)]
+    assert sorted(leak[:4] for leak in index.leaks(pa.array(texts))) == [(n, 0, True, 0) for n in range(len(texts))]
+
+
 def test_empty_tables(spark):
     assert Decontaminator().report(documents(spark, []), benchmark(spark, [(1, prose(1, 9))])).collect() == []
     report = Decontaminator().report(documents(spark, [(1, prose(1, 9))]), benchmark(spark, []))
