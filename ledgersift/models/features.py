@@ -1,11 +1,14 @@
 """How each transaction compares with the habits of its account, and with all others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgersift.operators.cut_points import CHUNK
+from ledgersift.operators.group_sizes import SMALL_GROUP
 from ledgersift.operators.joins import attach, join_on
 from ledgersift.operators.series import Series
-from ledgersift.operators.versions import latest
+from ledgersift.operators.sieve import sieve
+from ledgersift.session import shuffle_width
 from ledgersift.transactions.cleaning import with_parsed_times
 from ledgersift.transactions.detector import ACCOUNT
 from ledgersift.workspace import materialize
@@ -18,10 +21,19 @@ ACCOUNT_FEATURES = (
 )
 
 # Running totals of an account's rows: of all, of those with one merchant, and of those in one location.
+# Only the first kind has sums of levels. No level is negative, so no total ever falls.
 # Levels are counted in whole steps, because Spark cuts digits off a fraction when it adds sums of sums.
 _STEPS_PER_LEVEL = 10_000
 HABIT_KEY = ("account_id", "trait", "name")
 HABITS = "account_id string, trait string, name bigint, rows bigint, sum decimal(38, 0), sum_of_squares decimal(38, 0)"
+_SUMS = ("sum", "sum_of_squares")
+_TOTALS = ("rows", *_SUMS)
+_NAMED_TRAITS = ("merchant", "location")
+_TRAITS = ("account", *_NAMED_TRAITS)
+_ARRIVAL = ("load_date", "row_id")
+
+# A task sorts its rows once per trait. Adaptive execution, which goes by compressed size, would give it too many.
+_ROWS_PER_TASK = 200_000
 
 # A variance starts from this many imagined rows of variance 1, so that a short history gives no wild score.
 PRIOR_ROWS = 5
@@ -54,30 +66,91 @@ def behaviour(transactions: DataFrame) -> DataFrame:
 def behaviour_on_arrival(transactions: DataFrame, habits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `ACCOUNT_FEATURES` of every transaction by its account's rows up to itself, and the `HABITS` it changes.
 
-    `habits` holds the totals of all earlier deliveries. They enter each series as a row that sorts first.
+    `habits` holds the totals of all earlier deliveries, and may hold outdated ones beside them. The transactions
+    are read several times but shuffled once, by account and chunk, which serves the windows of all three traits.
     """
-    rows = materialize(_essentials(transactions))
-    names = {"account": F.lit(None).cast("long"), "merchant": F.col("merchant"), "location": F.col("location")}
-    traits = F.create_map(*(part for trait, name in names.items() for part in (F.lit(trait), name)))
-    steps, order = (F.col("level") * _STEPS_PER_LEVEL).cast("long"), ["load_date", "row_id"]
-    added = {"rows": F.lit(1), "sum": steps, "sum_of_squares": steps * steps}
-    entries = rows.select("account_id", F.explode(traits).alias("trait", "name"), *order, "level").withColumns(added)
-    known = join_on(habits, entries.select(*HABIT_KEY).distinct(), HABIT_KEY, "left_semi")
-    entries = materialize(entries.drop("level").unionByName(known, allowMissingColumns=True))
-
-    running = Series.of(entries, HABIT_KEY, order).with_sums({f"earlier_{name}": F.col(name) for name in added})
-    totals = [(F.col(name) + F.col(f"earlier_{name}")).cast(habits.schema[name].dataType).alias(name) for name in added]
-    running = materialize(running.to_frame().where(F.isnotnull("row_id")).select(*HABIT_KEY, "row_id", *totals))
-
-    def of(trait: str, name: str) -> Column:
-        return F.max(F.when(F.col("trait") == trait, F.col(name)))
-
-    by_row = running.groupBy("row_id").agg(
-        *(of(trait, "rows").alias(f"{trait}_rows") for trait in names),
-        (of("account", "sum").cast("double") / _STEPS_PER_LEVEL).alias("sum"),
-        (of("account", "sum_of_squares").cast("double") / _STEPS_PER_LEVEL**2).alias("sum_of_squares"),
+    chunked = Series.of(transactions, ACCOUNT, _ARRIVAL).rows
+    names = {trait: F.when(F.col("trait") == trait, F.col("name")) for trait in _NAMED_TRAITS}
+    opening = _opening_habits(chunked, habits).withColumns(names).drop("name")
+    rows = _essentials(chunked, CHUNK).drop("level").unionByName(opening, allowMissingColumns=True)
+    spark = transactions.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, transactions.count() // _ROWS_PER_TASK)
+    rows = rows.repartition(min(tasks, shuffle_width(spark)), *ACCOUNT, CHUNK)
+    # The hash leads the sorts because numbers sort much faster than text.
+    rows = rows.withColumns({"level": _level(), "_hash": F.xxhash64(*ACCOUNT, CHUNK)})
+
+    for trait in reversed(_TRAITS):
+        is_named = trait in _NAMED_TRAITS
+        # The opening habits have no `row_id`, so they sort first.
+        window = Window.partitionBy("_hash", *ACCOUNT, CHUNK, *[trait] * is_named).orderBy(*_ARRIVAL)
+        added = {"rows": F.count("row_id"), **({} if is_named else _step_sums())}
+        columns = {f"closes_{trait}": F.lead("row_id").over(window).isNull()}
+        for name, total in added.items():
+            before = F.max(F.when(F.col("trait") == trait, F.col(name))).over(window)
+            columns[f"{trait}_{name}"] = F.coalesce(before, F.lit(0)) + total.over(window)
+        rows = rows.withColumns(columns)
+    running = materialize(rows.where(F.isnotnull("row_id")).drop("_hash", "level", "trait", *_TOTALS), compact=True)
+
+    in_levels = {
+        "level": _level(),
+        "sum": F.col("account_sum").cast("double") / _STEPS_PER_LEVEL,
+        "sum_of_squares": F.col("account_sum_of_squares").cast("double") / _STEPS_PER_LEVEL**2,
+    }
+    return running.withColumns(in_levels).select(*_account_features()), _closing_habits(running)
+
+
+def _opening_habits(chunked: DataFrame, habits: DataFrame) -> DataFrame:
+    """The habits with which each chunk starts.
+
+    Most accounts simply bring their stored ones along. An account that is cut, or has a long history, could have
+    too many for one task, so each of its chunks gets only those it uses, with its earlier chunks added.
+    """
+    is_large = (F.col("trait") == "account") & (F.col("rows") > SMALL_GROUP)
+    large = habits.where(is_large).select(*ACCOUNT, F.lit(True).alias("is_large")).distinct()
+    busy_rows = join_on(chunked, F.broadcast(large), ACCOUNT, "left").where(F.isnotnull(CHUNK) | F.col("is_large"))
+    traits = F.inline(F.array(*(F.struct(*_habit_of(trait)) for trait in _TRAITS)))
+    entries = busy_rows.select(*ACCOUNT, CHUNK, _level().alias("level"), *_names()).select("*", traits)
+    added = {"rows": F.count("*"), **_step_sums()}
+    used = materialize(
+        entries.withColumn("level", F.when(F.col("trait") == "account", F.col("level")))
+        .groupBy(*HABIT_KEY, CHUNK)
+        .agg(*(total.alias(f"added_{name}") for name, total in added.items()))
     )
-    return rows.join(by_row, "row_id").select(*_account_features()), latest(running.drop("row_id"), HABIT_KEY, ["rows"])
+
+    busy = F.broadcast(used.select(*ACCOUNT).union(large.select(*ACCOUNT)).distinct())
+    both = used.unionByName(join_on(habits, busy, ACCOUNT, "left_semi"), allowMissingColumns=True)
+    is_used, zero = F.isnotnull("added_rows"), F.lit(0)
+    earlier = Window.partitionBy(*HABIT_KEY).orderBy(is_used, CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {
+        name: F.coalesce(F.max(name).over(earlier), zero) + F.coalesce(F.sum(f"added_{name}").over(earlier), zero)
+        for name in _TOTALS
+    }
+    carried = both.withColumns(totals).where(is_used).select(*HABIT_KEY, *_TOTALS, CHUNK)
+    touched, _ = sieve(habits, chunked, ACCOUNT)
+    return carried.unionByName(join_on(touched, busy, ACCOUNT, "left_anti"), allowMissingColumns=True)
+
+
+def _closing_habits(running: DataFrame) -> DataFrame:
+    """The totals on the last row of each habit. Only the chunks of cut accounts need to be compared."""
+
+    def habit(trait: str) -> Column:
+        sums = [(F.col(f"account_{name}") if trait == "account" else F.lit(None)).alias(name) for name in _SUMS]
+        count, closes = F.col(f"{trait}_rows").alias("rows"), F.col(f"closes_{trait}").alias("closes")
+        return F.struct(*_habit_of(trait), count, *sums, closes)
+
+    closing = running.select(*ACCOUNT, CHUNK, F.inline(F.array(*map(habit, _TRAITS)))).where("closes")
+    of_cut = closing.where(F.isnotnull(CHUNK)).groupBy(*HABIT_KEY).agg(*(F.max(name).alias(name) for name in _TOTALS))
+    return closing.where(F.isnull(CHUNK)).select(*of_cut.columns).union(of_cut)
+
+
+def _habit_of(trait: str) -> list[Column]:
+    name = F.col(trait) if trait in _NAMED_TRAITS else F.lit(None).cast("long")
+    return [F.lit(trait).alias("trait"), name.alias("name")]
+
+
+def _step_sums() -> dict[str, Column]:
+    steps = (F.col("level") * _STEPS_PER_LEVEL).cast("long")
+    return {name: F.sum(value.cast("decimal(18, 0)")) for name, value in zip(_SUMS, (steps, steps * steps))}
 
 
 def _account_features() -> list[Column | str]:
@@ -93,7 +166,7 @@ def _account_features() -> list[Column | str]:
     ]
 
 
-def _essentials(transactions: DataFrame) -> DataFrame:
+def _essentials(transactions: DataFrame, *others: str) -> DataFrame:
     return with_parsed_times(transactions).select(
         "row_id",
         "load_date",
@@ -102,13 +175,21 @@ def _essentials(transactions: DataFrame) -> DataFrame:
         "amount",
         F.lower(F.trim("transaction_type")).alias("kind"),
         F.hour("txn_time").alias("hour"),
-        # Decimals add up the same in any order, so every run gives the same features.
-        F.log1p(F.abs("amount")).cast("decimal(8, 4)").alias("level"),
-        _name_key("merchant").alias("merchant"),
-        _name_key("txn_location").alias("location"),
+        _level().alias("level"),
+        *_names(),
+        *others,
     )
 
 
+def _level() -> Column:
+    """Decimals add up the same in any order, so every run gives the same features."""
+    return F.log1p(F.abs("amount")).cast("decimal(8, 4)")
+
+
+def _names() -> list[Column]:
+    return [_name_key("merchant").alias("merchant"), _name_key("txn_location").alias("location")]
+
+
 def _name_key(name: str) -> Column:
     """A short stand-in for the exact text of a name; null for a missing one."""
     return F.when(F.isnotnull(name), F.xxhash64(name))

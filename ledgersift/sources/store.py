@@ -26,7 +26,7 @@ from ledgersift.operators.joins import join_on
 from ledgersift.operators.pruning import covering
 from ledgersift.operators.versions import latest
 from ledgersift.sources.folders import create_marker, list_names, size_in_bytes
-from ledgersift.workspace import scratch_scope
+from ledgersift.workspace import COMPACT_PARQUET, scratch_scope
 
 # A lookup in a sorted table reads whole pages, so these are kept short.
 PAGE_ROWS = 256
@@ -40,6 +40,7 @@ class Table:
     """A table of a `Store`. One with a `key` takes upserts; one without is only appended to.
 
     A table is either divided into folders by `partition_by`, or `sorted_by` the columns that batches look up.
+    With `sorts_each_file`, writing takes no shuffle, but a lookup reads a page of every file.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    sorts_each_file: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -88,6 +90,12 @@ class Store:
         """At least the part of a table whose `keys` occur in `rows`. If it is sorted by them, little else is read."""
         return self.read(table).where(covering(rows, keys)) if self.live_folders(table.name) else self.read(table)
 
+    def read_versions_around(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like `read_around` without any shuffle: a key may come once per live folder, and removals are ignored."""
+        folders = self.live_folders(table.name)
+        versions = self.scan(table, folders).where(~F.col(_REMOVED).eqNullSafe(True)).select(*table.columns)
+        return versions.where(covering(rows, keys)) if folders else versions
+
     def read_matching(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Exactly the part of a table whose `keys` occur in `rows`. For few `rows`, the table is not shuffled."""
         stored = self.read_around(table, rows, keys) if table.sorted_by else self.read(table)
@@ -171,12 +179,15 @@ def _overlay(table: Table, older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def _write(table: Table, rows: DataFrame, folder: str) -> None:
-    options = {}
+    options = dict(COMPACT_PARQUET)
     if table.partition_by:
         # Gives each partition few files, and still splits one that is too large for a task.
         rows = rows.hint("rebalance", *table.partition_by)
     elif table.sorted_by:
-        # The key, or else a hash, lets the rows of one frequent value be divided over several files.
-        rows = rows.orderBy(*table.sorted_by, *(table.key or [F.xxhash64(*rows.columns)]))
-        options = {"parquet.page.row.count.limit": PAGE_ROWS}
+        options["parquet.page.row.count.limit"] = str(PAGE_ROWS)
+        if table.sorts_each_file:
+            rows = rows.sortWithinPartitions(*table.sorted_by)
+        else:
+            # The key, or else a hash, lets the rows of one frequent value be divided over several files.
+            rows = rows.orderBy(*table.sorted_by, *(table.key or [F.xxhash64(*rows.columns)]))
     rows.write.options(**options).partitionBy(*table.partition_by).parquet(folder)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.models.features import ACCOUNT_FEATURES, HABIT_KEY, HABITS, behaviour_on_arrival
 from ledgersift.models.fraud import FraudModel
+from ledgersift.operators.sieve import sieve
 from ledgersift.sources.store import Batch, Table
 from ledgersift.sources.tables import SCHEMAS
 from ledgersift.streaming.job import StreamJob
@@ -35,7 +36,12 @@ class RefreshingFraudScores(StreamJob):
     must arrive in the order of `load_date` and `row_id`.
     """
 
-    output = Table("scores", f"{ACCOUNT_FEATURES}, fraud_score double, model_version int", sorted_by=_TRANSACTION)
+    output = Table(
+        "scores",
+        f"{ACCOUNT_FEATURES}, fraud_score double, model_version int",
+        sorted_by=_TRANSACTION,
+        sorts_each_file=True,
+    )
     habits = Table("habits", HABITS, key=HABIT_KEY, sorted_by=HABIT_KEY)
     reviews = Table("reviews", SCHEMAS["txn_reviews"], sorted_by=_TRANSACTION)
     examples = Table("examples", f"{ACCOUNT_FEATURES}, is_fraud boolean", key=_TRANSACTION)
@@ -47,19 +53,17 @@ class RefreshingFraudScores(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         is_review = F.col("reviewed_at").isNotNull()
-        arrived, reviews = with_valid_amounts(rows.where(~is_review)), rows.where(is_review)
-        features, habits = behaviour_on_arrival(arrived, self.store.read_around(self.habits, arrived, ACCOUNT))
+        arrived, reviews = rows.where(~is_review), rows.where(is_review)
+        known = self.store.read_versions_around(self.habits, arrived, ACCOUNT)
+        features, habits = behaviour_on_arrival(with_valid_amounts(arrived), known)
         batch.upsert(self.habits, habits)
         version, model = self.current_model()
-        scored = materialize(model.score(features).withColumn("model_version", F.lit(version)))
+        scored = model.score(features).withColumn("model_version", F.lit(version))
         batch.append(self.output, scored)
         batch.append(self.reviews, reviews)
 
         # Training uses the features as they were on arrival, which is all that scoring will ever see.
-        touched = rows.select("transaction_id").dropna()
-        changed = materialize(
-            labelled(self._so_far(self.output, touched, scored), self._so_far(self.reviews, touched, reviews))
-        ).select(*self.examples.columns)
+        changed = self._examples_among(rows.select("transaction_id").dropna(), scored, reviews)
         batch.upsert(self.examples, changed)
         if reviews.isEmpty():
             return
@@ -68,5 +72,13 @@ class RefreshingFraudScores(StreamJob):
         if retrained.terms:
             retrained.save(self.store.spark, batch.folder(_MODELS))
 
-    def _so_far(self, table: Table, touched: DataFrame, added: DataFrame) -> DataFrame:
-        return self.store.read_matching(table, touched, _TRANSACTION).unionByName(added.select(*table.columns))
+    def _examples_among(self, touched: DataFrame, scored: DataFrame, reviews: DataFrame) -> DataFrame:
+        """The `touched` transactions that have a verdict. Few have a review, and only their scores are looked up."""
+        nearby = self._so_far(self.reviews, touched, reviews)
+        reviewed, _ = sieve(touched, nearby, _TRANSACTION)
+        relevant = materialize(nearby.join(reviewed.distinct(), "transaction_id", "left_semi"))
+        candidates, _ = sieve(self._so_far(self.output, relevant, scored), relevant, _TRANSACTION)
+        return materialize(labelled(candidates, relevant).select(*self.examples.columns), compact=True)
+
+    def _so_far(self, table: Table, wanted: DataFrame, added: DataFrame) -> DataFrame:
+        return self.store.read_around(table, wanted, _TRANSACTION).unionByName(added.select(*table.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgersift.sources.line_archive import restore_files
 from ledgersift.sources.transaction_files import stream_files
 from ledgersift.streaming.job import StreamJob
-from ledgersift.workspace import scratch_folder
+from ledgersift.workspace import COMPACT_PARQUET, scratch_folder
 
 WAVES = 3
 
@@ -52,7 +52,7 @@ def staged_stream(history: DataFrame, order: Column | str, waves: int = WAVES) -
 
     def deliver() -> Iterator[int]:
         for number, rows in enumerate(split_into_waves(history, order, waves)):
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{inbox}/wave-{number}")
+            rows.write.options(maxRecordsPerFile=rows_per_file, **COMPACT_PARQUET).parquet(f"{inbox}/wave-{number}")
             yield number
 
     return spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(inbox), deliver()

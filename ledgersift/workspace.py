@@ -15,6 +15,9 @@ from ledgersift.sources.folders import resolve
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Parquet options for tables with a row per transaction. Ids and running totals are stored as differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -54,13 +57,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage, lets later readers prune columns, and gives the optimizer a measured
-    size on which to choose between a broadcast and a shuffle.
+    size on which to choose between a broadcast and a shuffle. A `compact` table is written as `COMPACT_PARQUET`.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+    return _store(rows, scratch_folder(rows.sparkSession, "table"), compact)
 
 
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -79,14 +82,14 @@ def release(*tables: DataFrame) -> None:
             file_system.cancelDeleteOnExit(path)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, compact: bool = False) -> DataFrame:
     spark = rows.sparkSession
     with ExitStack() as settings:
         # Nothing can need the shuffle files behind a written table, so Spark may free them at once.
         if spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false":
             spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
             settings.callback(spark.conf.set, SHUFFLE_CLEANUP_SETTING, "false")
-        rows.write.mode("append").parquet(folder)
+        rows.write.options(**(COMPACT_PARQUET if compact else {})).mode("append").parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
     return table
