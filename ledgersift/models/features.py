@@ -1,5 +1,7 @@
 """How each transaction compares with the habits of its account, and with all others."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ _ROWS_PER_TASK = 200_000
 PRIOR_ROWS = 5
 
 
-def behaviour(transactions: DataFrame) -> DataFrame:
+def behaviour(transactions: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The `ACCOUNT_FEATURES`, `hour_share` and `overall_score` of every row. Only `kind` and `hour` can be null.
 
     * `level` is ln(1 + |amount|), and `level_offset` its distance from the account's mean.
@@ -47,14 +49,16 @@ def behaviour(transactions: DataFrame) -> DataFrame:
     * `hour_share` is the share of all rows made in that hour of the day, or 1/24 for an unknown hour.
     * `merchant_rarity` is one over the account's visits to the merchant, or 0 without a merchant.
     * `location_rarity` is the share of the account's rows made elsewhere, or 0 without a location.
+
+    `choose` may pick, by ids and `load_date`, the rows to describe. All rows count towards the habits either way.
     """
-    rows = materialize(_essentials(transactions))
+    rows = materialize(_essentials(transactions), compact=True)
     overall = [F.lit(total) for total in rows.agg(F.count("*"), *_level_sums()).first()]
     # At most 25 rows: the hours of the day, and null.
     hours = F.broadcast(rows.groupBy("hour").agg((F.count("*") / overall[0]).alias("hour_share")))
     visits = rows.groupBy("account_id", "merchant").agg(F.count("*").alias("merchant_rows"))
 
-    known = attach(rows, visits, ["account_id", "merchant"], "merchant_rows")
+    known = attach(choose(rows) if choose else rows, visits, ["account_id", "merchant"], "merchant_rows")
     known = attach(known, _habits(rows), ["account_id", "location"], "location_rows").join(hours, "hour", "left")
     return known.select(
         *_account_features(),

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.parsing import finite, is_finite, parse_decimal, parse_transaction_time, without_commas
 from ledgersift.operators.columns import computed_once
+from ledgersift.operators.sieve import sieve
 from ledgersift.operators.versions import latest
+from ledgersift.workspace import materialize
 
 
 def with_parsed_amounts(raw: DataFrame) -> DataFrame:
@@ -33,6 +35,14 @@ def current_versions(rows: DataFrame) -> DataFrame:
     return latest(rows.where(F.col("transaction_id").isNotNull()), ["transaction_id"], ["row_id"])
 
 
+def current_stored_versions(table: DataFrame) -> DataFrame:
+    """Like `current_versions`, for rows that are cheap to read again. Of most rows, only the id is shuffled."""
+    rows = table.where(F.col("transaction_id").isNotNull())
+    repeated = materialize(rows.groupBy("transaction_id").count().where(F.col("count") > 1))
+    candidates, single = sieve(rows, repeated, ["transaction_id"])
+    return single.unionByName(current_versions(candidates))
+
+
 def identity() -> Column:
     """A second grouping key that keeps rows without a `transaction_id` apart from each other."""
     return F.when(F.col("transaction_id").isNull(), F.col("row_id"))

@@ -1,8 +1,11 @@
 """Jobs over all transactions shuffle them rarely, even where no table is small enough for Spark to broadcast."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersift.jobs.fraud_scoring import train_and_score
 from ledgersift.models import features
 from ledgersift.operators import sieve
 from ledgersift.sources.tables import SCHEMAS
@@ -67,3 +70,18 @@ def test_long_histories_and_outdated_habits_give_the_same_features(spark, monkey
         last, changed = features.behaviour_on_arrival(rows.where(F.floor(F.col("row_id") / 1000) == wave), habits)
         habits = materialize(habits.unionByName(changed))
     assert_same_rows(last, at_once.where("row_id >= 2000"))
+
+
+def _reviews(raw):
+    """Made-up verdicts on a few of the transactions, by which the high amounts are fraud."""
+    return raw.where("row_id % 111 = 0").selectExpr(
+        "transaction_id", "TIMESTAMP_NTZ '2024-07-01' AS reviewed_at", "amount = '9000' AS is_fraud"
+    )
+
+
+def test_only_scored_and_labelled_rows_are_joined_with_their_habits(spark, tmp_path, raw):
+    rows = with_valid_amounts(raw.withColumn("merchant", F.lit("Shop")))
+    with measured(spark) as work:
+        scored = train_and_score(rows, _reviews(raw), date(2024, 5, 1), str(tmp_path / "model")).scored
+    assert_same_rows(scored.select("row_id"), raw.where(F.month("load_date") == 6).select("row_id"))
+    assert sum(work.shuffled) < 2 * ROWS
