@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.jobs.fraud_scoring import train_and_score
 from ledgersift.models import features
 from ledgersift.operators import sieve
+from ledgersift.plans.learning import explain_fraud_scores
 from ledgersift.sources.tables import SCHEMAS
 from ledgersift.streaming.fraud import RefreshingFraudScores, combine_feeds
 from ledgersift.transactions.cleaning import with_valid_amounts
@@ -85,3 +86,12 @@ def test_only_scored_and_labelled_rows_are_joined_with_their_habits(spark, tmp_p
         scored = train_and_score(rows, _reviews(raw), date(2024, 5, 1), str(tmp_path / "model")).scored
     assert_same_rows(scored.select("row_id"), raw.where(F.month("load_date") == 6).select("row_id"))
     assert sum(work.shuffled) < 2 * ROWS
+
+
+def test_explaining_scores_shuffles_little_more_than_the_ids(spark, tmp_path, raw):
+    raw.withColumn("merchant", F.lit("Shop")).write.parquet(str(tmp_path / "raw_txns.parquet"))
+    _reviews(raw).write.parquet(str(tmp_path / "txn_reviews.parquet"))
+    with measured(spark) as work:
+        explained = materialize(explain_fraud_scores(spark, str(tmp_path)))
+    assert_same_rows(explained.select("row_id"), raw.where("month(load_date) = 6 AND amount = '9000'").select("row_id"))
+    assert sum(work.shuffled) < 2 * ROWS
