@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.operators.series import Series
+from ledgersift.operators.sieve import matching
 from ledgersift.sources.store import Batch, Store, Table
-from ledgersift.transactions.cleaning import current_versions
+from ledgersift.transactions.cleaning import current_stored_versions
 from ledgersift.workspace import materialize
 
 VERSIONS = Table(
@@ -38,7 +39,9 @@ class AuditTrail:
             "change_id": F.lit(None).cast("bigint"),
             "is_delete": F.lit(False),
         }
-        self.store.apply(_FIRST_BATCH, lambda batch: batch.upsert(VERSIONS, current_versions(raw).withColumns(first)))
+        self.store.apply(
+            _FIRST_BATCH, lambda batch: batch.upsert(VERSIONS, current_stored_versions(raw).withColumns(first))
+        )
 
     def add(self, corrections: DataFrame, batch_id: str) -> None:
         """Give each new correction its place among the versions. Only versions that this changes are written."""
@@ -57,7 +60,8 @@ class AuditTrail:
         return self.versions().where(has_begun & (F.isnull("valid_to") | (F.col("valid_to") > moment)))
 
     def _process(self, corrections: DataFrame, batch: Batch) -> None:
-        stored = materialize(self.store.read_matching(VERSIONS, corrections, ["transaction_id"]))
+        nearby = self.store.read_around(VERSIONS, corrections, ["transaction_id"])
+        stored = materialize(matching(nearby, corrections, ["transaction_id"]))
         new = corrections.dropDuplicates(["change_id"]).join(stored, list(VERSIONS.key), "left_anti")
         both = stored.unionByName(new.withColumnRenamed("changed_at", "valid_from"), allowMissingColumns=True)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.sources.store import Batch, Store, Table
 from ledgersift.sources.tables import SCHEMAS, TRANSACTION_FIELDS
-from ledgersift.transactions.cleaning import current_versions
+from ledgersift.transactions.cleaning import current_stored_versions
 from ledgersift.transactions.corrections import CHANGE_ORDER, winning_changes
 
 # A withdrawn transaction keeps a row, so that an older correction that comes late cannot revive it.
@@ -27,7 +27,9 @@ class Ledger:
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "is_delete": F.lit(False),
         }
-        self.store.apply(_FIRST_BATCH, lambda batch: batch.upsert(LEDGER, current_versions(raw).withColumns(unchanged)))
+        self.store.apply(
+            _FIRST_BATCH, lambda batch: batch.upsert(LEDGER, current_stored_versions(raw).withColumns(unchanged))
+        )
 
     def merge(self, corrections: DataFrame, batch_id: str) -> None:
         """Apply those corrections that are newer than what the table holds. Only they are written."""

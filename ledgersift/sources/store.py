@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from ledgersift.operators.joins import join_on
 from ledgersift.operators.pruning import covering
+from ledgersift.operators.sieve import not_matching
 from ledgersift.operators.versions import latest
 from ledgersift.sources.folders import create_marker, list_names, size_in_bytes
 from ledgersift.workspace import COMPACT_PARQUET, scratch_scope
@@ -31,6 +32,9 @@ from ledgersift.workspace import COMPACT_PARQUET, scratch_scope
 # A lookup in a sorted table reads whole pages, so these are kept short.
 PAGE_ROWS = 256
 
+# A first folder this many times larger than the changes after it is read twice rather than shuffled.
+_LARGE_BASE = 4
+
 _FOLDER = re.compile(r"commit=(?P<commit>[^.]+)(?P<merged>\.whole|\.after(?P<kept>\d+))?")
 _REMOVED = "is_removed"
 
@@ -117,7 +121,11 @@ class Store:
         changes = self.scan(table, folders[1:])
         if len(folders) > 2:
             changes = latest(changes, table.key, ["commit"])
-        return _overlay(table, self.scan(table, folders[:1]), changes).drop("commit")
+        base = self.scan(table, folders[:1])
+        base_size, *other_sizes = (size_in_bytes(self.spark, folder) for folder in folders)
+        if base_size > _LARGE_BASE * sum(other_sizes):
+            return not_matching(base, self.scan(table, folders[1:]), table.key).unionByName(changes).drop("commit")
+        return _overlay(table, base, changes).drop("commit")
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders of a table, with the commit that wrote each."""

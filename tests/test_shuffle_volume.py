@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersift.jobs.audit_trail import AuditTrail
 from ledgersift.jobs.fraud_scoring import train_and_score
 from ledgersift.models import features
 from ledgersift.operators import sieve
@@ -95,3 +96,17 @@ def test_explaining_scores_shuffles_little_more_than_the_ids(spark, tmp_path, ra
         explained = materialize(explain_fraud_scores(spark, str(tmp_path)))
     assert_same_rows(explained.select("row_id"), raw.where("month(load_date) = 6 AND amount = '9000'").select("row_id"))
     assert sum(work.shuffled) < 2 * ROWS
+
+
+def test_correcting_and_reading_the_audit_trail_leave_untouched_versions_in_place(spark, tmp_path, raw):
+    corrections = raw.where("row_id % 101 = 0").selectExpr(
+        "row_id AS change_id", "TIMESTAMP_NTZ '2024-07-01' AS changed_at", "false AS is_delete", *raw.columns[2:]
+    )
+    trail = AuditTrail(spark, str(tmp_path))
+    trail.start(raw)
+    with measured(spark) as work:
+        trail.add(corrections, "corrections")
+        versions = materialize(trail.versions())
+    assert versions.count() == ROWS - 100 + corrections.count()
+    assert versions.where(F.isnull("valid_to")).count() == ROWS - 100
+    assert sum(work.shuffled) < ROWS / 2
