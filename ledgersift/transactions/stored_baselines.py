@@ -16,8 +16,8 @@ def extend_baselines(batch: Batch, transactions: DataFrame) -> DataFrame:
 
     Returns, for each account among them, the moments that were `stored`, those `added` and the new `baseline`.
     """
-    added = transactions.groupBy("account_id").agg(*Moments.of("amount").aliased("added"))
-    stored = batch.store.read_matching(BASELINES, transactions, ACCOUNT).select(
+    added = materialize(transactions.groupBy("account_id").agg(*Moments.of("amount").aliased("added")))
+    stored = batch.store.read_around(BASELINES, added, ACCOUNT).select(
         "account_id", *Moments.named("baseline").aliased("stored")
     )
     merged = Moments.named("stored").merge(Moments.named("added"))

@@ -11,6 +11,7 @@ from ledgersift.models import features
 from ledgersift.operators import sieve
 from ledgersift.plans.learning import explain_fraud_scores
 from ledgersift.sources.tables import SCHEMAS
+from ledgersift.streaming.alerts import LiveAnomalyTable
 from ledgersift.streaming.fraud import RefreshingFraudScores, combine_feeds
 from ledgersift.transactions.cleaning import with_valid_amounts
 from ledgersift.workspace import materialize
@@ -110,3 +111,13 @@ def test_correcting_and_reading_the_audit_trail_leave_untouched_versions_in_plac
     assert versions.count() == ROWS - 100 + corrections.count()
     assert versions.where(F.isnull("valid_to")).count() == ROWS - 100
     assert sum(work.shuffled) < ROWS / 2
+
+
+def test_the_live_anomaly_table_does_not_shuffle_normal_amounts(spark, tmp_path, raw):
+    job = LiveAnomalyTable(spark, str(tmp_path))
+    rows = job.prepare(raw)
+    job.store.apply("first", lambda batch: job.process(rows.where(F.col("row_id") < ROWS / 2), batch))
+    with measured(spark) as work:
+        job.store.apply("second", lambda batch: job.process(rows.where(F.col("row_id") >= ROWS / 2), batch))
+    assert_same_rows(job.result(), job.detector.detect(rows).select(*job.output.columns))
+    assert max(work.shuffled) < ROWS / 20
