@@ -1,19 +1,19 @@
 """Accounts seen as a graph, linked by the merchants they share."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.components import connected_components
 from ledgersift.operators.joins import attach
 from ledgersift.transactions.cleaning import with_valid_times
 from ledgersift.transactions.detector import ACCOUNT, SAMPLE_DETECTOR, Detector
-from ledgersift.workspace import materialize
+from ledgersift.workspace import materialize, release
 
 # An account or merchant with more links than this has them dealt out over several tasks.
 LINKS_PER_SHARD = 10_000
 
-# Steps in one plan share their shuffles of the links. Storing the risks between plans keeps the lineage short.
-STEPS_PER_PLAN = 4
+# At most this many merchants, those with the most links, are hubs: their risk reaches their accounts by broadcast.
+MAX_HUBS = 1_000_000
 
 
 def rings(transactions: DataFrame, detector: Detector = SAMPLE_DETECTOR) -> DataFrame:
@@ -41,11 +41,13 @@ def propagate_risk(
     own_weight: float = 0.5,
     detector: Detector = SAMPLE_DETECTOR,
     links_per_shard: int = LINKS_PER_SHARD,
+    max_hubs: int = MAX_HUBS,
 ) -> DataFrame:
     """Each account's anomaly rate, and its `risk` after those rates have spread through shared merchants.
 
     In a step, every merchant takes the mean risk of its accounts, and every account then mixes the
     mean of its merchants with its own rate. An account without a merchant keeps its own rate.
+    Links travel as lists, so a step shuffles a few rows per account and merchant, not one per link.
     """
     known = transactions.where(F.col("account_id").isNotNull())
     visits = materialize(
@@ -57,16 +59,26 @@ def propagate_risk(
     own_rate = (F.sum("anomalies") / F.sum("rows")).alias("own_rate")
     accounts = _nodes(visits, "account_id", "account", links_per_shard, own_rate)
     merchants = _nodes(pairs, "merchant", "shop", links_per_shard)
-    named_links = attach(attach(pairs, accounts, ACCOUNT, "account_links"), merchants, ["merchant"], "shop_links")
-    links = materialize(named_links.drop("account_id", "merchant", "account_links", "shop_links"))
+    is_hub = F.col("shop_links") > _most_links_without_hub(merchants, max_hubs)
+    # Hubs get the odd numbers, so a number alone tells them apart.
+    merchants = merchants.withColumn("shop", 2 * F.col("shop") + is_hub.cast("long"))
+    links = attach(attach(pairs, merchants, ["merchant"], "shop_links"), accounts, ACCOUNT, "account_links")
+    of_accounts = _link_lists(links, "account", "shop", "account_shards", "own_rate")
+    of_others = None if merchants.where(~is_hub).isEmpty() else _link_lists(links.where(~is_hub), "shop", "account")
 
     mixed = own_weight * F.max("own_rate") + (1 - own_weight) * F.avg("risk")
-    current = accounts.where(F.col("account_shards") > 0).withColumn("risk", F.col("own_rate"))
-    for step in range(steps):
-        if step and step % STEPS_PER_PLAN == 0:
-            current = materialize(current)
-        at_merchants = _send(links, current, "account", "shop").agg(F.avg("risk").alias("risk"))
-        current = _send(links, at_merchants, "shop", "account").agg(mixed.alias("risk"))
+    current, stored = accounts.where(F.col("account_shards") > 0).withColumn("risk", F.col("own_rate")), []
+    for _ in range(steps):
+        sent = _send(of_accounts, current, "account", "shop")
+        at_merchants = materialize(sent.groupBy("shop").agg(F.avg("risk").alias("risk")))
+        release(*stored)
+        stored = [at_merchants]
+        hubs = F.broadcast(at_merchants.where(F.col("shop") % 2 == 1))
+        returned = of_accounts.withColumn("shop", F.explode("targets")).join(hubs, "shop", "left")
+        if of_others is not None:
+            others = at_merchants.join(merchants.where(~is_hub), "shop")
+            returned = returned.unionByName(_send(of_others, others, "shop", "account"), allowMissingColumns=True)
+        current = returned.groupBy("account").agg(F.max("account_shards").alias("account_shards"), mixed.alias("risk"))
     return accounts.join(current.select("account", "risk"), "account", "left").select(
         "account_id", "own_rate", F.coalesce("risk", "own_rate").alias("risk")
     )
@@ -84,9 +96,24 @@ def _nodes(pairs: DataFrame, key: str, side: str, links_per_shard: int, *extras:
     return materialize(nodes.withColumn(side, F.monotonically_increasing_id()))
 
 
-def _send(links: DataFrame, values: DataFrame, source: str, target: str) -> GroupedData:
-    """Pass each `source` node's `risk` along its links, one copy per shard, and group them by `target`."""
+def _most_links_without_hub(merchants: DataFrame, max_hubs: int) -> int:
+    """The smallest number of links that at most `max_hubs` merchants exceed."""
+    # Among n links there are fewer than sqrt(2n) different counts.
+    for links, count in sorted(merchants.groupBy("shop_links").count().collect(), reverse=True):
+        max_hubs -= count
+        if max_hubs < 0:
+            return links
+    return 0
+
+
+def _link_lists(links: DataFrame, source: str, target: str, *extras: str) -> DataFrame:
+    """Per `source` node and shard, the list of its `targets`."""
+    shard = F.pmod(F.xxhash64(target), F.col(f"{source}_shards")).alias("shard")
+    return materialize(links.groupBy(source, shard, *extras).agg(F.sort_array(F.collect_list(target)).alias("targets")))
+
+
+def _send(lists: DataFrame, values: DataFrame, source: str, target: str) -> DataFrame:
+    """Pass each `source` node's `risk` to its targets, by way of one copy per shard."""
     shards = F.col(f"{source}_shards")
     copies = values.select(source, "risk", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-    sent = links.withColumn("shard", F.pmod(F.xxhash64(target), shards)).join(copies, [source, "shard"])
-    return sent.groupBy(target, f"{target}_shards")
+    return lists.join(copies, [source, "shard"]).select(F.explode("targets").alias(target), "risk")

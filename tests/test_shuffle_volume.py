@@ -9,13 +9,16 @@ from ledgersift.jobs.audit_trail import AuditTrail
 from ledgersift.jobs.fraud_scoring import train_and_score
 from ledgersift.models import features
 from ledgersift.operators import sieve
+from ledgersift.plans.inputs import transactions
 from ledgersift.plans.learning import explain_fraud_scores
+from ledgersift.plans.screening_sql import RISK_PROPAGATION
 from ledgersift.sources.tables import SCHEMAS
 from ledgersift.streaming.alerts import LiveAnomalyTable
 from ledgersift.streaming.fraud import RefreshingFraudScores, combine_feeds
 from ledgersift.transactions.cleaning import with_valid_amounts
+from ledgersift.transactions.network import propagate_risk
 from ledgersift.workspace import materialize
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import frame
 from tests.measuring import measured
 from tests.settings import NO_BROADCASTS, changed_settings
@@ -121,3 +124,16 @@ def test_the_live_anomaly_table_does_not_shuffle_normal_amounts(spark, tmp_path,
         job.store.apply("second", lambda batch: job.process(rows.where(F.col("row_id") >= ROWS / 2), batch))
     assert_same_rows(job.result(), job.detector.detect(rows).select(*job.output.columns))
     assert max(work.shuffled) < ROWS / 20
+
+
+def test_the_steps_of_risk_propagation_do_not_shuffle_single_links(spark, raw):
+    with measured(spark) as work:
+        assert len(propagate_risk(with_valid_amounts(raw)).collect()) == 199
+    # Rows meet their baselines and become links, and the links get the numbers of both their ends.
+    assert sum(rows > ROWS / 2 for rows in work.shuffled) <= 4
+
+
+@pytest.mark.parametrize("max_hubs", [0, 3])
+def test_the_number_of_hubs_does_not_change_the_risk(spark, odd_warehouse, max_hubs):
+    actual = propagate_risk(transactions(spark, odd_warehouse), links_per_shard=4, max_hubs=max_hubs)
+    assert_matches_sql(actual, odd_warehouse, RISK_PROPAGATION)
