@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.models.features import behaviour
 from ledgersift.models.fraud import FraudModel, Quality, measure
-from ledgersift.operators.sieve import sieve
+from ledgersift.operators.sieve import sieve, sieve_unless
 from ledgersift.transactions.cleaning import current_stored_versions
 from ledgersift.transactions.evaluation import verdicts
 from ledgersift.workspace import materialize
@@ -32,9 +32,10 @@ def train_and_score(transactions: DataFrame, reviews: DataFrame, score_from: dat
     is_later, labels = F.col("load_date") >= score_from, materialize(verdicts(reviews))
 
     def needed(rows: DataFrame) -> DataFrame:
-        current = current_stored_versions(rows)
-        earlier, _ = sieve(current.where(~is_later), labels, ["transaction_id"])
-        return current.where(is_later).unionByName(earlier)
+        # A row numbered below all the later ones replaces none of them, so it matters only if it has a verdict.
+        [first_later] = rows.where(is_later).agg(F.min("row_id")).first()
+        versions = sieve_unless(is_later | (F.col("row_id") >= first_later), rows, labels, ["transaction_id"])
+        return sieve_unless(is_later, current_stored_versions(versions), labels, ["transaction_id"])
 
     rows = materialize(behaviour(transactions, needed), compact=True)
     reviewed, _ = sieve(rows, labels, ["transaction_id"])

@@ -53,13 +53,22 @@ def behaviour(transactions: DataFrame, choose: Callable[[DataFrame], DataFrame]
     `choose` may pick, by ids and `load_date`, the rows to describe. All rows count towards the habits either way.
     """
     rows = materialize(_essentials(transactions), compact=True)
-    overall = [F.lit(total) for total in rows.agg(F.count("*"), *_level_sums()).first()]
+    count, *sums = rows.agg(F.count("*"), *_level_sums()).first()
+    overall = [F.lit(total) for total in (count, *sums)]
     # At most 25 rows: the hours of the day, and null.
     hours = F.broadcast(rows.groupBy("hour").agg((F.count("*") / overall[0]).alias("hour_share")))
-    visits = rows.groupBy("account_id", "merchant").agg(F.count("*").alias("merchant_rows"))
-
-    known = attach(choose(rows) if choose else rows, visits, ["account_id", "merchant"], "merchant_rows")
-    known = attach(known, _habits(rows), ["account_id", "location"], "location_rows").join(hours, "hour", "left")
+    large = F.broadcast(materialize(rows.groupBy(*ACCOUNT).count().where(F.col("count") > SMALL_GROUP)))
+
+    if choose:
+        chosen = choose(rows)
+        history = rows.select(*ACCOUNT, *_NAMED_TRAITS, "level", F.lit(True).alias("counts"))
+        both = chosen.withColumn("is_chosen", F.lit(True)).unionByName(history, allowMissingColumns=True)
+    else:
+        chosen, both = rows, rows.withColumns({"is_chosen": F.lit(True), "counts": F.lit(True)})
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
+    of_small = _with_habits_by_window(join_on(both, large, ACCOUNT, "left_anti"), tasks)
+    of_large = _with_habits_by_join(*(join_on(side, large, ACCOUNT, "left_semi") for side in (chosen, rows)))
+    known = of_small.unionByName(of_large).join(hours, "hour", "left")
     return known.select(
         *_account_features(),
         F.coalesce("hour_share", F.lit(1 / 24)).alias("hour_share"),
@@ -199,6 +208,25 @@ def _name_key(name: str) -> Column:
     return F.when(F.isnotnull(name), F.xxhash64(name))
 
 
+def _with_habits_by_window(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each row that `is_chosen`, with the totals of every row of its account that `counts`. One shuffle serves all."""
+    # The hash leads the sorts because numbers sort much faster than text.
+    rows = rows.repartition(tasks, *ACCOUNT).withColumn("_hash", F.xxhash64(*ACCOUNT))
+    for trait in _NAMED_TRAITS:
+        rows = rows.withColumn(f"{trait}_rows", F.count("counts").over(Window.partitionBy("_hash", *ACCOUNT, trait)))
+    level, account = F.when(F.col("counts"), F.col("level")), Window.partitionBy("_hash", *ACCOUNT)
+    totals = {"account_rows": F.count("counts"), "sum": F.sum(level), "sum_of_squares": F.sum(level * level)}
+    rows = rows.withColumns({name: total.over(account) for name, total in totals.items()})
+    return rows.where("is_chosen").drop("_hash", "is_chosen", "counts")
+
+
+def _with_habits_by_join(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `chosen` rows with the totals of all `rows`, for accounts that are too large for one task."""
+    visits = rows.groupBy("account_id", "merchant").agg(F.count("*").alias("merchant_rows"))
+    known = attach(chosen, visits, ["account_id", "merchant"], "merchant_rows")
+    return attach(known, _habits(rows), ["account_id", "location"], "location_rows")
+
+
 def _habits(rows: DataFrame) -> DataFrame:
     """Per account and location, its rows there. The account's totals ride along, which saves the rows a join."""
     places = rows.groupBy("account_id", "location").agg(F.count("*").alias("location_rows"), *_level_sums())

@@ -22,15 +22,16 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     This is a Bloom filter with one word per slot. The more keys are wanted, the more others pass with
     them, so an exact step must follow. Rows with equal keys stay together. Both sides need the same key types.
     """
-    mask = F.lit(0).cast("long")
-    for start in (40, 46, 52, 58):
-        place = F.shiftright(F.xxhash64(*keys), start).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    words = F.broadcast(wanted.groupBy(slot(keys).alias("_slot")).agg(F.bit_or(mask).alias("_word")))
-    passes = (slot(keys) == F.col("_slot")) & (F.bitwise_not("_word").bitwiseAND(mask) == 0)
+    words, passes = _bloom_filter(wanted, keys)
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
+def sieve_unless(exempt: Column, rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are `exempt` or pass the `sieve`, in a single scan."""
+    words, passes = _bloom_filter(wanted, keys)
+    return rows.join(words, passes, "left").where(exempt | F.isnotnull("_slot")).drop(*words.columns)
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the rows whose `keys` occur in `wanted`, with null equal to null. Few others are shuffled."""
     candidates, _ = sieve(rows, wanted, keys)
@@ -41,3 +42,13 @@ def not_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     """The rows that `matching` leaves out. They are read twice, but few of them are shuffled."""
     candidates, others = sieve(rows, unwanted, keys)
     return others.unionByName(join_on(candidates, unwanted.select(*keys), keys, "left_anti"))
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """At most one word per slot, and the condition on which a row that may be wanted joins its word."""
+    mask = F.lit(0).cast("long")
+    for start in (40, 46, 52, 58):
+        place = F.shiftright(F.xxhash64(*keys), start).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = F.broadcast(wanted.groupBy(slot(keys).alias("_slot")).agg(F.bit_or(mask).alias("_word")))
+    return words, (slot(keys) == F.col("_slot")) & (F.bitwise_not("_word").bitwiseAND(mask) == 0)

@@ -102,6 +102,33 @@ def test_explaining_scores_shuffles_little_more_than_the_ids(spark, tmp_path, ra
     assert sum(work.shuffled) < 2 * ROWS
 
 
+def test_explaining_scores_shuffles_the_history_once_however_many_merchants_it_has(spark, tmp_path, raw):
+    raw.write.parquet(str(tmp_path / "raw_txns.parquet"))
+    _reviews(raw).write.parquet(str(tmp_path / "txn_reviews.parquet"))
+    with measured(spark) as work:
+        explained = materialize(explain_fraud_scores(spark, str(tmp_path)))
+    assert_same_rows(explained.select("row_id"), raw.where("month(load_date) = 6 AND amount = '9000'").select("row_id"))
+    assert sum(work.shuffled) < 1.6 * ROWS
+
+
+def test_features_are_the_same_for_large_accounts_and_for_chosen_rows(monkeypatch, raw):
+    rows = with_valid_amounts(raw.where("row_id < 3000").union(raw.where("row_id < 500")))
+    expected = materialize(features.behaviour(rows))
+    monkeypatch.setattr(features, "SMALL_GROUP", 15)
+    assert_same_rows(features.behaviour(rows), expected)
+    assert_same_rows(features.behaviour(rows, lambda known: known.where("amount < 9")), expected.where("amount < 9"))
+
+
+def test_a_later_transaction_can_be_replaced_by_a_row_with_an_earlier_date(tmp_path, raw):
+    later = raw.where(F.col("row_id").between(ROWS - 300, ROWS - 200))
+    backdated = later.where("row_id % 2 = 0").withColumns(
+        {"row_id": F.col("row_id") + ROWS, "load_date": F.lit(date(2024, 1, 1))}
+    )
+    rows, reviews = with_valid_amounts(later.unionByName(backdated)), frame([], SCHEMAS["txn_reviews"])
+    scored = train_and_score(rows, reviews, date(2024, 5, 1), str(tmp_path / "model")).scored
+    assert_same_rows(scored.select("row_id"), later.where("row_id % 2 = 1").select("row_id"))
+
+
 def test_correcting_and_reading_the_audit_trail_leave_untouched_versions_in_place(spark, tmp_path, raw):
     corrections = raw.where("row_id % 101 = 0").selectExpr(
         "row_id AS change_id", "TIMESTAMP_NTZ '2024-07-01' AS changed_at", "false AS is_delete", *raw.columns[2:]
