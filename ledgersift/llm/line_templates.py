@@ -12,12 +12,14 @@ sorted further down the tree, until nothing new recurs. So a leaf can hold any n
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.llm.corpus import texts, whole_rows
 from ledgersift.operators.columns import computed_once
-from ledgersift.operators.joins import attach
+from ledgersift.operators.group_sizes import SMALL_GROUP
+from ledgersift.operators.joins import HEAVY_ROWS, attach
+from ledgersift.session import shuffle_width
 from ledgersift.workspace import materialize, release
 
 WILDCARD = "<*>"
@@ -115,13 +117,15 @@ class TemplateTree:
                 F.min(F.struct("doc", "line_no")).alias("example"),
             )
         )
-        leaves = shapes.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("shapes"))
+        leaves = shapes.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("leaf_shapes"))
         is_busy = F.col("leaf_texts") >= self.min_documents
-        busy = attach(shapes, leaves.where(is_busy), ["leaf"], "shapes", where=is_busy)
+        # Stored first, so that all shapes and their shuffle files are gone before the texts are shuffled.
+        busy = materialize(attach(shapes, leaves.where(is_busy), ["leaf"], "leaf_shapes", where=is_busy))
+        release(shapes)
         spelled = materialize(_with_tokens(busy, corpus))
 
         dominant, first_placed = _place(lines, self._generalize(spelled))
-        release(lines, shapes)
+        release(lines, busy)
         branches = self._recurring_branches(self._unsettled(spelled, first_placed))
         release(spelled)
         if not branches:
@@ -135,13 +139,8 @@ class TemplateTree:
 
     def _generalize(self, shapes: DataFrame) -> DataFrame:
         """Give every shape its template by the tokens that dominate its leaf."""
-        fields = shapes.select(*_SHAPE, "texts", "leaf_texts", F.posexplode("tokens").alias("position", "token"))
-        fields = fields.withColumn("field", F.xxhash64("leaf", "position", "token"))
-        enough = F.greatest(F.lit(self.min_documents), self.fixed_share * F.max("leaf_texts"))
-        fixed = fields.groupBy("field").agg(F.count("*").alias("shapes"), (F.sum("texts") >= enough).alias("is_fixed"))
-        fields = fields.select(*_SHAPE, "position", "field")
-        fields = attach(fields, fixed.where("is_fixed"), ["field"], "shapes", where=F.col("is_fixed"))
-        positions = fields.groupBy(*_SHAPE).agg(F.collect_list("position").alias("fixed"))
+        enough = F.greatest(F.lit(self.min_documents), self.fixed_share * F.col("leaf_texts"))
+        shapes = _with_common_tokens(shapes, F.col("texts"), enough).withColumn("fixed", F.col("common.at"))
 
         tokens = F.col("tokens")
         variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), "fixed")
@@ -151,7 +150,7 @@ class TemplateTree:
         )
         is_similar = F.array_size("fixed") >= self._least_fixed(tokens)
         template = F.array_join(F.when(is_similar, F.sort_array(parts)["token"]).otherwise(tokens), " ")
-        named = shapes.join(positions, _SHAPE, "left").select(*_SHAPE, "copies", template.alias("template"))
+        named = shapes.select(*_SHAPE, "copies", template.alias("template"))
         return named.withColumn("on_branch", F.lit(False))
 
     def _least_fixed(self, tokens: Column) -> Column:
@@ -162,7 +161,7 @@ class TemplateTree:
         left = attach(lines, self._recurring(lines), ["template_id"], "lines", where=F.col("lines").isNull())
         holders = left.groupBy(*_SHAPE).agg(F.collect_set("text_hash").alias("holders"))
         worded = shapes.where(~F.col("tokens")[0].rlike("[0-9]"))
-        return worded.select(*_SHAPE, "tokens").join(holders, _SHAPE)
+        return worded.select(*_SHAPE, "leaf_shapes", "tokens").join(holders, _SHAPE)
 
     def _recurring_branches(self, shapes: DataFrame) -> list[DataFrame]:
         """For each count that finds any, the shapes on each recurring `branch`. The next count is without them."""
@@ -184,23 +183,54 @@ class TemplateTree:
 
     def _with_branches(self, shapes: DataFrame) -> DataFrame:
         """The shapes that have enough common tokens for a template, with the hashes of their `branches`."""
-        fields = shapes.select(*_SHAPE, F.size("holders").alias("texts"), F.posexplode("tokens").alias("at", "token"))
-        fields = fields.where(F.col("at") >= self.depth).withColumn("field", F.xxhash64("leaf", "at", "token"))
-        counted = fields.groupBy("field").agg(F.sum("texts").alias("support"))
-        is_common = F.col("support") >= self.min_documents
-        fields = attach(fields.drop("texts", "token"), counted.where(is_common), ["field"], "support", where=is_common)
-        orders = fields.groupBy(*_SHAPE).agg(
-            F.sort_array(F.collect_list(F.struct("at", "field")))["field"].alias("by_position"),
-            F.sort_array(F.collect_list(F.struct("support", "at", "field")))["field"].alias("by_support"),
-        )
+        counted = _with_common_tokens(shapes, F.size("holders"), F.lit(self.min_documents))
+        common = F.filter("common", lambda token: token.at >= self.depth)
+        orders = {
+            "by_position": F.sort_array(F.transform(common, lambda token: token.dropFields("support")))["field"],
+            "by_support": F.sort_array(common)["field"],
+        }
 
         needed = self._least_fixed(F.col("tokens")) - self.depth
-        ends = [F.slice(order, start, needed) for order in ("by_position", "by_support") for start in (1, -needed)]
+        ends = [F.slice(order, start, needed) for order in orders for start in (1, -needed)]
         branches = F.array_distinct(F.array(*(F.xxhash64(F.sort_array(end)) for end in ends)))
-        hopeful = shapes.join(orders, _SHAPE).where(F.size("by_position") >= needed)
+        hopeful = counted.where(F.size(common) >= needed).withColumns(orders)
         return hopeful.select(*shapes.columns, branches.alias("branches"))
 
 
+def _with_common_tokens(shapes: DataFrame, texts: Column, enough: Column) -> DataFrame:
+    """Add, as `common`, the tokens of each shape that `enough` of the `texts` in its leaf have at that position.
+
+    Each is given by that `support`, its position `at` and its hash `field`. The larger a corpus, the more of its
+    ordinary lines share a leaf by chance, and a shuffled row per token takes many times the room of the text. So a
+    leaf that is small enough is counted within one task. Only the tokens of the others are spread by a shuffle.
+    """
+
+    def fields(rows: DataFrame, *others: Column) -> DataFrame:
+        split = rows.select("*", F.posexplode("tokens").alias("at", "token"))
+        return split.select(*_SHAPE, "at", F.xxhash64("leaf", "at", "token").alias("field"), *others)
+
+    is_small = (F.col("leaf_shapes") < HEAVY_ROWS) & (F.col("leaf_shapes") * F.size("tokens") <= SMALL_GROUP)
+    weights, token = (texts.alias("texts"), enough.alias("enough")), F.struct("support", "at", "field")
+    is_common, is_first = F.col("support") >= F.col("enough"), F.col("at") == 0
+
+    # The shape rides on its first token, because a join would shuffle it again.
+    small = shapes.where(is_small).repartition(shuffle_width(shapes.sparkSession), "leaf")
+    of_small = (
+        fields(small, *weights, F.when(is_first, F.struct(*shapes.columns)).alias("row"))
+        .withColumn("support", F.sum("texts").over(Window.partitionBy("field", "leaf")))
+        .where(is_common | is_first)
+        .groupBy(*_SHAPE)
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_list(F.when(is_common, token)).alias("common"))
+    )
+
+    large = shapes.where(~is_small)
+    totals = F.sum("texts").alias("support"), F.max("enough").alias("enough"), F.count("*").alias("shapes")
+    counted = fields(large, *weights).groupBy("field").agg(*totals)
+    found = attach(fields(large), counted.where(is_common), ["field"], "shapes", where=is_common)
+    of_large = large.join(found.groupBy(*_SHAPE).agg(F.collect_list(token).alias("common")), _SHAPE, "left")
+    return of_small.select("row.*", "common").unionByName(of_large)
+
+
 def _branch_templates(members: DataFrame) -> DataFrame:
     """For each shape, the `closest` template of its branches, which is the one with the fewest fields."""
     fields = members.select("branch", F.posexplode("tokens").alias("at", "token"))
@@ -231,7 +261,7 @@ def _tokens(line: Column) -> Column:
 
 def _with_tokens(shapes: DataFrame, corpus: DataFrame) -> DataFrame:
     """Read the tokens of each shape from the line that is its example."""
-    wanted = F.collect_list(F.struct(*_SHAPE, "texts", "leaf_texts", "copies", "example.line_no"))
+    wanted = F.collect_list(F.struct(*_SHAPE, "texts", "leaf_texts", "leaf_shapes", "copies", "example.line_no"))
     examples = shapes.groupBy(F.col("example.doc").alias("doc")).agg(wanted.alias("wanted"))
     found = computed_once(corpus.dropDuplicates(["doc"]).join(examples, "doc"), {"lines": F.split("text", "\n")})
     spelled = F.transform("wanted", lambda shape: shape.withField("line", F.col("lines")[shape.line_no]))

@@ -8,9 +8,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ledgersift.llm import line_templates
 from ledgersift.llm.line_templates import WILDCARD, TemplateTree
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, odd_documents, prose
+from tests.measuring import measured
+from tests.settings import NO_BROADCASTS, changed_settings
 
 
 def shape_of(line):
@@ -131,6 +134,31 @@ def test_lines_match_plain_python(spark, assert_native):
     assert (dropped[400], dropped[500], dropped[501]) == (0, 0, 20_000)
 
 
+def test_lines_that_only_start_alike_are_not_shuffled_token_by_token(spark):
+    lines, tokens = 300, 200
+    rows = [
+        (number, " ".join(["About", name(number % 20), *(name(number * tokens + at) for at in range(tokens))]))
+        for number in range(lines)
+    ]
+    with changed_settings(spark, NO_BROADCASTS), measured(spark) as work:
+        cleaned = TemplateTree().clean_texts(documents(spark, rows)).select("doc_id", "text").collect()
+    assert_same_rows(cleaned, rows)
+    assert sum(work.shuffled) < lines * tokens / 5
+
+
+@pytest.mark.parametrize("heavy_rows", [1, 20])
+def test_leaves_too_large_for_one_task_match_plain_python(spark, monkeypatch, heavy_rows):
+    monkeypatch.setattr(line_templates, "HEAVY_ROWS", heavy_rows)
+    chance, tree = random.Random(2), TemplateTree()
+
+    def line():
+        rest = [chance.choice([*"dde", name(chance.randrange(6)), name(chance.randrange(99))]) for _ in range(6)]
+        return " ".join([chance.choice(["a b"] * 9 + ["a c"]), *rest[: chance.randrange(7)]])
+
+    rows = [(number, f"{line()}\n{line()}") for number in range(200)]
+    assert_same_rows(tree.clean_texts(documents(spark, rows)).collect(), brute_force(rows, tree))
+
+
 def test_the_first_text_can_keep_its_lines_and_rows_keep_their_columns(spark):
     def table(rows):
         return documents(spark, rows).withColumn("n_chars", F.length("text"))
